@@ -7,8 +7,10 @@ from sessionbook.clock import RunClock
 from sessionbook.functions.validity import is_valid
 from sessionbook.operators.changes import changed_values
 from sessionbook.operators.components import component_roots
+from sessionbook.operators.hot_keys import find_hot_keys, split_on_hot_keys
 from sessionbook.operators.joins import salted_join
-from sessionbook.schemas import ATTRIBUTES, CLASS_SESSION_KEY, LISTING_KEY
+from sessionbook.operators.sorting import led_by_hash
+from sessionbook.schemas import ATTRIBUTES, CLASS_SESSION_KEY, LISTING_KEY, SESSION_KEY
 from sessionbook.sources.scratch import Scratch
 
 
@@ -61,16 +63,25 @@ def identity_groups(feed_rows: DataFrame) -> DataFrame:
 def attribute_changes(feed_rows: DataFrame) -> DataFrame:
     """Log each change of name, type or maturity from one published day of a session to the next.
 
-    A day is represented by its latest arrival, then by the greatest values.
+    A day is represented by its latest arrival, then by the greatest values. Hot sessions are cut
+    down to those rows first, after which one shuffle by session serves both steps.
     """
-    by_day = Window.partitionBy(*CLASS_SESSION_KEY).orderBy("dt")
-    days = (
-        feed_rows.where("dt is not null")
-        .groupBy(*CLASS_SESSION_KEY, "dt")
-        .agg(F.max(F.struct("loaded_at", F.struct(*ATTRIBUTES).alias("row"))).row.alias("today"))
-        .withColumns({"previous_day": F.lag("dt").over(by_day), "before": F.lag("today").over(by_day)})
-        .where("before != today")
+    publication = F.struct("loaded_at", F.struct(*ATTRIBUTES).alias("attributes")).alias("row")
+    dated = feed_rows.where("dt is not null").select(*CLASS_SESSION_KEY, "dt", publication)
+    dated, key = led_by_hash(dated, CLASS_SESSION_KEY)
+
+    def one_per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, "dt").agg(F.max("row").alias("row"))
+
+    by_day = Window.partitionBy(*key).orderBy("dt")
+    thinned = split_on_hot_keys(dated, find_hot_keys(dated, SESSION_KEY), one_per_day)
+    days = one_per_day(thinned.repartition(*key)).select(
+        *CLASS_SESSION_KEY,
+        "dt",
+        F.col("row.attributes").alias("today"),
+        F.lag("row.attributes").over(by_day).alias("before"),
+        F.lag("dt").over(by_day).alias("previous_day"),
     )
-    return changed_values(days, "before", "today", ATTRIBUTES).select(
+    return changed_values(days.where("before != today"), "before", "today", ATTRIBUTES).select(
         *CLASS_SESSION_KEY, "dt", "column_name", "previous_day", "old_value", "new_value"
     )

@@ -57,6 +57,10 @@ class RunClock:
         """Return the day that lies so many days before the run day."""
         return self.run_day - timedelta(days=days)
 
+    def later(self, delay: timedelta) -> "RunClock":
+        """Return the clock of a run that starts so much later."""
+        return RunClock(self.run_time + delay, self.silence_days)
+
     def columns(self) -> dict[str, Column]:
         """Return the constant columns through which SQL rules see this clock."""
         return {

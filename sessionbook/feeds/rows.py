@@ -1,37 +1,63 @@
 """Results at the grain of feed rows.
 
-A window by session would send every row of a session that is published all day long to one task.
-These functions aggregate instead, and where need be join the result back with a salt.
+A window by session takes a single shuffle, but would send every row of a session that is published
+all day long to one task. Such hot sessions are aggregated instead and joined back with a salt.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.operators.day_sets import first_day_totals
+from sessionbook.operators.hot_keys import find_hot_keys, split_on_hot_keys
 from sessionbook.operators.joins import salted_join
-from sessionbook.register.bounds import day_bounds
-from sessionbook.schemas import CLASS_SESSION_KEY, FEED_COLUMNS, FEED_SESSION_KEY
+from sessionbook.operators.sorting import led_by_hash
+from sessionbook.register.bounds import DAY_BOUNDS, day_bounds
+from sessionbook.schemas import CLASS_SESSION_KEY, FEED_COLUMNS, FEED_SESSION_KEY, SESSION_KEY
 
 
 def with_bounds(feed_rows: DataFrame) -> DataFrame:
     """Give every row, valid or not, the first day, last day and last deal of its session."""
-    bounds = feed_rows.groupBy(*CLASS_SESSION_KEY).agg(*day_bounds())
-    rows = feed_rows.select(*CLASS_SESSION_KEY, "dt", "loaded_at")
-    return salted_join(rows, bounds, CLASS_SESSION_KEY)
+    hot = find_hot_keys(feed_rows, SESSION_KEY)
+    own = [*CLASS_SESSION_KEY, "dt", "loaded_at"]
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        bounds = rows.groupBy(*CLASS_SESSION_KEY).agg(*day_bounds())
+        return salted_join(rows.select(*own), bounds, CLASS_SESSION_KEY, hot=hot)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        rows, key = led_by_hash(rows, CLASS_SESSION_KEY)
+        session = Window.partitionBy(*key)
+        bounds = (F.expr(bound).over(session).alias(name) for name, bound in DAY_BOUNDS.items())
+        return rows.select(*own, *bounds)
+
+    return split_on_hot_keys(feed_rows, hot, by_join, by_window)
 
 
 def on_first_day(feed_rows: DataFrame) -> DataFrame:
     """Keep all rows of each session's first day in each feed; ``tied_rows`` says how many."""
-    first_days = first_day_totals(feed_rows, FEED_SESSION_KEY, tied_rows=F.count("*"))
-    rows = feed_rows.where("dt is not null").select("feed", *FEED_COLUMNS)
-    return salted_join(rows, first_days, [*FEED_SESSION_KEY, "dt"])
+    dated = feed_rows.where("dt is not null").select("feed", *FEED_COLUMNS)
+    hot = find_hot_keys(dated, SESSION_KEY)
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        first_days = first_day_totals(rows, FEED_SESSION_KEY, tied_rows=F.count("*"))
+        return salted_join(rows, first_days, [*FEED_SESSION_KEY, "dt"], hot=hot)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        rows, key = led_by_hash(rows, FEED_SESSION_KEY)
+        by_day = Window.partitionBy(*key).orderBy("dt")
+        # Spark applies a filter on the rank to each input partition already, before the shuffle.
+        first = rows.withColumn("place", F.rank().over(by_day)).where("place = 1")
+        return first.select(*dated.columns, F.count("*").over(by_day).alias("tied_rows"))
+
+    return split_on_hot_keys(dated, hot, by_join, by_window)
 
 
 def compacted(feed_rows: DataFrame) -> DataFrame:
     """Keep one row per feed, session and day: the latest arrival, then the greatest values."""
     latest = F.max(F.struct("loaded_at", "lasttradedate", "matdate", "shortname", "typecode"))
+    rows, key = led_by_hash(feed_rows, FEED_SESSION_KEY)
     return (
-        feed_rows.groupBy(*FEED_SESSION_KEY, "dt")
+        rows.groupBy(*key, "dt")
         .agg(
             latest.alias("latest"),
             F.count("*").alias("source_rows"),

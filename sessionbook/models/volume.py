@@ -10,38 +10,32 @@ from sessionbook.operators.day_sets import keys_per_day
 from sessionbook.schemas import FEED_SESSION_KEY
 
 _SERIES = ["feed", "boardid"]
-# All in weekdays.
-_FIT_DAYS, _BASELINE_DAYS = 20, 10
-# A day's weight in the level halves every so many weekdays back.
-_HALF_LIFE = 5
+# In weekdays.
+_FIT_DAYS, _BASELINE_DAYS = 40, 10
+# Limits for the share of the level that the latest day makes up.
+_MIN_SMOOTHING, _MAX_SMOOTHING = 0.05, 0.8
+_TREND_DAMPING = 0.5
 
 
 def forecast_volumes(feed_rows: DataFrame, first_day: date, horizon: int = 10) -> DataFrame:
     """Forecast ``horizon`` weekdays from ``first_day``, beside the actual volumes and a plain mean.
 
-    Each series gets an exponentially weighted level and a linear trend, which counts only as far
-    as it explains the series. Days on which a whole feed was lost or short are left out of the
-    fit, since they say nothing about a board. No row of ``first_day`` or later is used for it.
+    Each series gets an exponentially smoothed level and a damped trend, which counts only as far
+    as it explains the series. Forecasts are whole sessions, and use no row of ``first_day`` or
+    later. The counts per board and day are the only work that grows with the feeds.
     """
     past = _weekdays(first_day - timedelta(days=1), -1, _FIT_DAYS)[::-1]
     volumes = _volumes(feed_rows, past, _weekdays(first_day, 1, horizon))
-
-    feed_day, feed = Window.partitionBy("feed", "dt"), Window.partitionBy("feed")
-    volumes = (
-        volumes.withColumn("delivered", F.sum(F.expr("if(t < 0, volume, null)")).over(feed_day))
-        .withColumn("usual", F.median("delivered").over(feed))
-        .withColumn("fitted", F.expr("if(2 * delivered >= usual, volume, null)"))
-        .withColumn("weight", F.expr(f"nvl2(fitted, pow(2, t / {_HALF_LIFE}), null)"))
-    )
     model = {
-        "level": "sum(weight * fitted) / sum(weight)",
+        "level": "sum(weight * sound) / sum(weight)",
         "level_time": "sum(weight * t) / sum(weight)",
-        "trend": "coalesce(regr_slope(fitted, t) * regr_r2(fitted, t), 0)",
+        "trend": f"coalesce({_TREND_DAMPING} * regr_slope(sound, t) * regr_r2(sound, t), 0)",
         "baseline_keys": f"avg(volume) filter (where t between -{_BASELINE_DAYS} and -1)",
         "future": "collect_list(struct(dt, t, volume)) filter (where t >= 0)",
     }
     return (
-        volumes.groupBy(*_SERIES)
+        _with_weights(_with_sound_volumes(volumes))
+        .groupBy(*_SERIES)
         .agg(*(F.expr(value).alias(name) for name, value in model.items()))
         .select("*", F.inline("future"))
         .selectExpr(
@@ -49,11 +43,35 @@ def forecast_volumes(feed_rows: DataFrame, first_day: date, horizon: int = 10) -
             "dt",
             "volume as actual_keys",
             "baseline_keys",
-            "greatest(level + trend * (t - level_time), 0) as forecast_keys",
+            "rint(greatest(level + trend * (t - level_time), 0)) as forecast_keys",
         )
     )
 
 
+def _with_sound_volumes(volumes: DataFrame) -> DataFrame:
+    """Add the volumes to fit to: those of past days on which the feed was not lost or short."""
+    delivered = F.sum(F.expr("if(t < 0, volume, null)")).over(Window.partitionBy("feed", "dt"))
+    return (
+        volumes.withColumn("delivered", delivered)
+        .withColumn("usual", F.median("delivered").over(Window.partitionBy("feed")))
+        .withColumn("sound", F.expr("if(2 * delivered >= usual, volume, null)"))
+    )
+
+
+def _with_weights(volumes: DataFrame) -> DataFrame:
+    """Let old days fade fast in a series whose changes last, and slowly in one that only jitters."""
+    series = Window.partitionBy(*_SERIES)
+    step = F.col("sound") - F.lag("sound").over(series.orderBy("t"))
+    jitter = F.try_divide(F.avg(F.pow("step", 2)).over(series), 2 * F.var_pop("sound").over(series))
+    persistence = "greatest(1 - jitter, 0)"
+    smoothing = f"least(greatest(pow({persistence}, 2), {_MIN_SMOOTHING}), {_MAX_SMOOTHING})"
+    return (
+        volumes.withColumn("step", step)
+        .withColumn("jitter", jitter)
+        .withColumn("weight", F.expr(f"nvl2(sound, pow(1 - {smoothing}, -t), null)"))
+    )
+
+
 def _volumes(feed_rows: DataFrame, past: list[date], future: list[date]) -> DataFrame:
     """Return each series' volume on each of the days, with ``t`` counting from the first ahead."""
     days = [*past, *future]

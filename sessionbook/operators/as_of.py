@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionbook.operators.sorting import led_by_hash
+
 _SLICE_SECONDS = 60
 
 
@@ -30,6 +32,7 @@ def attach_next_mark(
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
         sweep_key.append("_slice")
 
+    timeline, sweep_key = led_by_hash(timeline, sweep_key)
     backwards = Window.partitionBy(*sweep_key).orderBy(F.desc("_at"))
     return (
         timeline.withColumn("_next", F.min("mark").over(backwards))

@@ -1,6 +1,6 @@
-"""Find the keys that hold too many rows to be sent to one task."""
+"""Find the keys that hold too many rows to be sent to one task, and treat them apart."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,3 +26,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fair_share = sum(loads.values()) / _MAX_HOT_SLOTS
     hot_slots = sorted(number for number, load in loads.items() if load > fair_share)
     return slot.isin(hot_slots) if hot_slots else None
+
+
+def split_on_hot_keys(
+    rows: DataFrame,
+    hot: Column | None,
+    for_hot: Callable[[DataFrame], DataFrame],
+    for_others: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Transform the rows of hot keys in one way and all others in another, and pool the results.
+
+    Ordinary keys can then take a cheap plan that needs each of them in one task.
+    """
+    if hot is None:
+        return for_others(rows)
+    return for_others(rows.where(~hot)).unionByName(for_hot(rows.where(hot)))

@@ -6,7 +6,7 @@ to Spark, which makes it by size and shuffles otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.operators.hot_keys import find_hot_keys
@@ -30,15 +30,20 @@ def join_on(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Column | None = None,
 ) -> DataFrame:
     """Inner or left join of rows with any skew to a lookup that has few rows per key.
 
     The rows of a hot key are spread over many tasks, each with its own copy of that key's lookup
     rows. The salt includes the input partition so that even exact copies are spread, and a
-    retried task computes the same salt again.
+    retried task computes the same salt again. Unless ``hot`` is given, a scan of ``rows`` finds it.
     """
-    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how)
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), _SALTS)

@@ -6,11 +6,12 @@ latest value.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionbook.operators.hot_keys import find_hot_keys
+from sessionbook.operators.hot_keys import find_hot_keys, split_on_hot_keys
 from sessionbook.operators.joins import join_on, salted_join
 
 # Distinct values that one task ranks at most: about 17 seconds' worth of microseconds.
@@ -32,16 +33,16 @@ def rank_by_number(
 ) -> DataFrame:
     """Add each row's rank by a whole number, within its group or else in the whole table."""
     numbered = rows.withColumn("_number", number)
+    in_slices = partial(_rank_in_slices, name=name, groups=groups, descending=descending)
     if not groups:
-        return _rank_in_slices(numbered, name, groups, descending).drop("_number")
-
-    window = Window.partitionBy(*groups).orderBy(_order("_number", descending))
-    rank = F.rank().over(window).cast("long")
-    hot = find_hot_keys(rows, groups)
-    if hot is None:
-        return numbered.withColumn(name, rank).drop("_number")
-    large = _rank_in_slices(numbered.where(hot), name, groups, descending)
-    return numbered.where(~hot).withColumn(name, rank).unionByName(large).drop("_number")
+        return in_slices(numbered).drop("_number")
+    rank = F.rank().over(Window.partitionBy(*groups).orderBy(_order("_number", descending)))
+    return split_on_hot_keys(
+        numbered,
+        find_hot_keys(rows, groups),
+        for_hot=in_slices,
+        for_others=lambda small: small.withColumn(name, rank.cast("long")),
+    ).drop("_number")
 
 
 def _rank_in_slices(

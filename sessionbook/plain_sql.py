@@ -13,6 +13,11 @@ from sessionbook.clock import DEFAULT_CLOCK, RunClock
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    """Tell whether SQL states a query's result. Estimates, models and sequences of runs have none."""
+    return name in _FILES
+
+
 def plain_sql(name: str, clock: RunClock = DEFAULT_CLOCK) -> str:
     """Return one self-contained statement over views that are named after the input tables."""
     literals = {

@@ -3,7 +3,6 @@
 The input folder is left as it is. The jobs publish to ``output``, or to a new shared folder.
 """
 
-from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 
@@ -122,7 +121,7 @@ def same_day_rerun(
     """Make the daily run and another five hours later, and return the rows that move again."""
     warehouse = _adopted(spark, folder, output)
     first = _after_daily_run(warehouse, folder, clock)
-    second = _after_daily_run(warehouse, folder, _later(clock, timedelta(hours=5)))
+    second = _after_daily_run(warehouse, folder, clock.later(timedelta(hours=5)))
     return moved_rows(first.register(), second.register())
 
 
@@ -131,7 +130,7 @@ def reset_and_reload(
 ) -> DataFrame:
     """Rebuild the stored tables, with the daily run half an hour after the first fill."""
     warehouse = _adopted(spark, folder, output).folder.uri
-    listing = run_rebuild(spark, folder, warehouse, clock, _later(clock, timedelta(minutes=30)))
+    listing = run_rebuild(spark, folder, warehouse, clock, clock.later(timedelta(minutes=30)))
     return listing.register
 
 
@@ -210,10 +209,6 @@ def _after_merge(warehouse: Warehouse, folder: str, asset_class: str, clock: Run
     return Tables(warehouse.spark, warehouse.folder.uri).register()
 
 
-def _later(clock: RunClock, delay: timedelta) -> RunClock:
-    return replace(clock, run_time=clock.run_time + delay)
-
-
 def _table_state(version: Version, table: str, clock: RunClock) -> DataFrame:
     stamp = F.col("update_date" if table == REGISTER else "dt")
     return version.read(table).agg(

@@ -43,20 +43,23 @@ def missing_days(feed_rows: DataFrame) -> DataFrame:
     def place(day: str) -> str:
         return f"int(array_position(board_days, {day}))"
 
-    runs = "transform(slice(places, 2, size(places)), (place, i) -> place - places[i] - 1)"
+    # Looking a day up is the costly part, and nothing can be missing between adjacent days.
+    runs = f"""
+        transform(slice(days, 2, size(days)), (day, i) ->
+            if(day = days[i] + 1, 0, {place("day")} - {place("days[i]")} - 1))"""
+    before_longest = "element_at(days, int(array_position(runs, array_max(runs))))"
     return (
         sessions.selectExpr(
             "*", f"{place('element_at(days, -1)')} - {place('days[0]')} + 1 as expected_days"
         )
         .where("expected_days > size(days)")
-        .selectExpr("*", f"transform(days, day -> {place('day')}) as places")
         .selectExpr("*", f"{runs} as runs")
         .selectExpr(
             *FEED_SESSION_KEY,
             "expected_days",
             "expected_days - size(days) as missing_days",
             "array_max(runs) as longest_run",
-            "board_days[places[int(array_position(runs, array_max(runs))) - 1]] as run_from",
+            f"element_at(board_days, {place(before_longest)} + 1) as run_from",
         )
     )
 

@@ -8,18 +8,19 @@ from sessionbook.functions.times import arrival_of, publication_order
 from sessionbook.functions.validity import is_valid
 from sessionbook.schemas import ATTRIBUTES, CLASS_SESSION_KEY, FEEDS
 
-BOUNDS = (*ATTRIBUTES, "begin_session_date", "max_dayoftrade", "max_lasttradedate")
+DAY_BOUNDS = {
+    "begin_session_date": "min(dt)",
+    "max_dayoftrade": "max(dt)",
+    "max_lasttradedate": "max(lasttradedate)",
+}
+BOUNDS = (*ATTRIBUTES, *DAY_BOUNDS)
 
 _FEED_BITS = {feed: 1 << position for position, feed in enumerate(FEEDS)}
 
 
 def day_bounds() -> list[Column]:
     """Return the aggregates for a session's first day, last day and last deal."""
-    return [
-        F.min("dt").alias("begin_session_date"),
-        F.max("dt").alias("max_dayoftrade"),
-        F.max("lasttradedate").alias("max_lasttradedate"),
-    ]
+    return [F.expr(f"{bound} as {name}") for name, bound in DAY_BOUNDS.items()]
 
 
 def session_bounds(feed_rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

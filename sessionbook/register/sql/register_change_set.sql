@@ -1,5 +1,6 @@
 -- The stored values that the daily run changes.
-with compared as (
+with merged as materialized $daily_actualization,
+compared as materialized (
     select t.id,
            unnest(['end_session_date', 'matdate', 'max_dayoftrade', 'max_lasttradedate',
                    'is_traded', 'listed_from', 'listed_till']) as column_name,
@@ -11,7 +12,7 @@ with compared as (
                    m.listed_till::text]) as new_value,
            m.update_date = $run_time as stamped
     from session_register t
-    join $daily_actualization m on m.id = t.id
+    join merged m on m.id = t.id
 )
 select *, id in (select register_id from $daily_history_append where id is null) as archived
 from compared

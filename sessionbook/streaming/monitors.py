@@ -1,4 +1,8 @@
-"""Running totals over the arriving rows: session bounds, board counts and reopening alerts."""
+"""Running totals over the arriving rows: session bounds, board counts and reopening alerts.
+
+Totals that need a join are taken batch by batch and added to the stored ones. Inside a stateful
+stream, the join could not be salted, and a security that floods a feed would go to one task.
+"""
 
 from operator import add
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionbook.operators.joins import join_on
+from sessionbook.operators.joins import salted_join
 from sessionbook.register.bounds import day_bounds
 from sessionbook.schemas import BOND_FEEDS, LISTING_KEY, SESSION_KEY
 from sessionbook.sources.warehouse import Draft
@@ -32,11 +36,7 @@ def start_bond_bounds(stream: FeedStream) -> StreamingQuery:
 
 
 def start_board_day_counts(stream: FeedStream) -> StreamingQuery:
-    """Count rows per board and trading day, and those whose security is unlisted or not traded.
-
-    Each batch is counted by security and day before it meets the listings, so a security that
-    floods a feed reaches the join as one row per day.
-    """
+    """Count rows per board and trading day, and those whose security is unlisted or not traded."""
     listed = stream.inputs.listings().groupBy(*LISTING_KEY)
     listed = listed.agg(F.expr("any(is_traded <=> 1) as traded"))
     combiners = {
@@ -47,16 +47,13 @@ def start_board_day_counts(stream: FeedStream) -> StreamingQuery:
     }
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        days = batch.groupBy(*LISTING_KEY, "dt").agg(
-            F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
-        )
         totals = (
-            join_on(days, listed, LISTING_KEY, "left")
+            salted_join(batch, listed, LISTING_KEY, "left")
             .groupBy(*BOARD_DAY_COUNTS.key)
             .agg(
-                F.expr("sum(rows) as row_count"),
-                F.expr("sum(if(traded is null, rows, 0)) as unlisted_rows"),
-                F.expr("sum(if(not traded, rows, 0)) as not_traded_rows"),
+                F.expr("count(*) as row_count"),
+                F.expr("count_if(traded is null) as unlisted_rows"),
+                F.expr("count_if(not traded) as not_traded_rows"),
                 F.expr("max(loaded_at) as last_loaded_at"),
             )
         )
@@ -78,18 +75,15 @@ def start_reopening_alerts(stream: FeedStream) -> StreamingQuery:
     }
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        days = batch.groupBy(*SESSION_KEY, "dt").agg(
-            F.count("*").alias("rows"), F.min("loaded_at").alias("loaded_at")
-        )
         alerts = (
-            join_on(days, closed, SESSION_KEY)
+            salted_join(batch, closed, SESSION_KEY)
             .where("dt > max_dayoftrade")
             .groupBy("id", "end_session_date")
             .agg(
                 F.min("dt").alias("first_new_day"),
                 F.max("dt").alias("last_new_day"),
                 F.min("loaded_at").alias("first_loaded_at"),
-                F.sum("rows").alias("new_rows"),
+                F.count("*").alias("new_rows"),
             )
         )
         REOPENING_ALERTS.accumulate(draft, alerts, combiners)

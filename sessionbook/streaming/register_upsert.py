@@ -20,6 +20,7 @@ from sessionbook.plans.upsert import stage_upsert
 from sessionbook.register.source import session_source
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import HISTORY, REGISTER
+from sessionbook.sources.tables import INPUT_FOLDER, Tables
 from sessionbook.sources.warehouse import Draft
 from sessionbook.streaming.runner import FeedStream
 
@@ -37,17 +38,18 @@ def start_register_upsert(stream: FeedStream, clock: RunClock) -> StreamingQuery
     Started again with the same clock, the job goes on with the same run; with a later clock, its
     next batch begins a new run from the tables as they are then.
     """
-    stage = partial(_stage, listings=stream.inputs.listings(), clock=clock)
+    stage = partial(_stage, inputs=stream.inputs, clock=clock)
     return stream.start(STREAMED_RUN, stream.rows(), stage)
 
 
-def _stage(draft: Draft, batch: DataFrame, listings: DataFrame, clock: RunClock) -> None:
+def _stage(draft: Draft, batch: DataFrame, inputs: Tables, clock: RunClock) -> None:
+    draft.notes[INPUT_FOLDER] = inputs.folder
     if not is_last_run(draft, STREAMED_RUN, clock):
         draft.notes[_START_VERSION] = draft.number - 1
 
     def merge(draft: Draft) -> list[Step]:
         issued = _rewind(draft)
-        sessions = session_source(fold_in(draft, batch, _BOUNDS), listings, clock)
+        sessions = session_source(fold_in(draft, batch, _BOUNDS), inputs.listings(), clock)
         return stage_upsert(draft, sessions, clock, issued=issued)
 
     concurrently(
