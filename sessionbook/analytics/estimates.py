@@ -33,7 +33,7 @@ def distinct_securities(feed_rows: DataFrame) -> DataFrame:
 
 
 def arrival_delays(feed_rows: DataFrame) -> DataFrame:
-    """Estimate per feed and month the seconds from the end of a trading day to its rows' arrival."""
+    """Estimate per feed and month how many seconds after their trading day rows arrive."""
     quantiles = F.percentile_approx("delay", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         feed_rows.where("dt is not null")

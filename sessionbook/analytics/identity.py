@@ -50,7 +50,8 @@ def identity_groups(feed_rows: DataFrame) -> DataFrame:
         links = salted_join(uses, least_codes, ["id_iss"]).select("securityid", "least_code")
         roots = component_roots(links, scratch).toDF("securityid", "root")
         codes = uses.groupBy("securityid").agg(*span).join(roots, "securityid", "left")
-        members = Scratch(spark).store(codes.withColumn("group_id", F.coalesce("root", "securityid")))
+        members = codes.withColumn("group_id", F.coalesce("root", "securityid"))
+        members = Scratch(spark).store(members)
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"),
         *span,

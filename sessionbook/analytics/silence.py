@@ -43,7 +43,8 @@ def threshold_sensitivity(feed_rows: DataFrame, clock: RunClock, max_days: int =
         concat(
             array(struct('current' as kind, datediff(run_day, element_at(days, -1)) as length),
                   struct('longest' as kind, array_max(gaps) as length)),
-            transform(filter(gaps, gap -> gap > 1), gap -> struct('past' as kind, gap as length)))"""
+            transform(filter(gaps, gap -> gap > 1),
+                      gap -> struct('past' as kind, gap as length)))"""
 
     def beyond_limit(kind: str) -> str:
         return f"sum(if(kind = '{kind}' and length > silence_days, count, 0))"
@@ -70,7 +71,8 @@ def survival_curve(register: DataFrame, clock: RunClock) -> DataFrame:
 
     Open sessions count as at risk up to the run day.
     """
-    duration = F.datediff(F.coalesce("end_session_date", F.lit(clock.run_day)), "begin_session_date")
+    last_day = F.coalesce("end_session_date", F.lit(clock.run_day))
+    duration = F.datediff(last_day, "begin_session_date")
     board = Window.partitionBy("boardid")
     log_survival = F.sum(F.expr("log1p(-ended / at_risk)")).over(board.orderBy("duration_days"))
     return (

@@ -14,5 +14,6 @@ steps as (
     where closed
     group by boardid, duration_days
 )
-select *, product(1 - ended / at_risk) over (partition by boardid order by duration_days) as survival
+select *,
+       product(1 - ended / at_risk) over (partition by boardid order by duration_days) as survival
 from steps

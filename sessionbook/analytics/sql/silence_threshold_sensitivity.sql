@@ -1,7 +1,8 @@
 -- The effect of each silence limit from 1 to 30 days on each board.
 with days as (
     select *, dt - lag(dt) over (
-               partition by asset_class, securityid, boardid, tradingsession, id_iss order by dt) as gap
+               partition by asset_class, securityid, boardid, tradingsession, id_iss order by dt
+           ) as gap
     from (select distinct asset_class, securityid, boardid, tradingsession, id_iss, dt
           from $dated_feed_rows)
 ),

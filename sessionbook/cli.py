@@ -77,14 +77,14 @@ def _adopt_tables(spark: SparkSession, options: Namespace) -> None:
 
 def _initial_load(spark: SparkSession, options: Namespace) -> None:
     """Fill an empty register from the feeds."""
-    folders = (options.input, options.warehouse)
-    _print_run(run_initial_load(spark, *folders, _clock(options), options.incremental))
+    settings = _settings_for(run_initial_load, options)
+    _print_run(run_initial_load(spark, options.input, options.warehouse, **settings))
 
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Bring the register up to date and extend its history."""
-    folders = (options.input, options.warehouse)
-    _print_run(run_daily(spark, *folders, _clock(options), options.incremental, options.strict))
+    settings = _settings_for(run_daily, options)
+    _print_run(run_daily(spark, options.input, options.warehouse, **settings))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -144,7 +144,7 @@ _COMMANDS = {
     "create-tables": (_create_tables, "warehouse"),
     "import-tables": (_import_tables, "input warehouse"),
     "adopt-tables": (_adopt_tables, "input warehouse"),
-    "initial-load": (_initial_load, f"input warehouse {_CLOCK} --incremental"),
+    "initial-load": (_initial_load, f"input warehouse {_CLOCK} --incremental --strict"),
     "daily": (_daily, f"input warehouse {_CLOCK} --incremental --strict"),
     "backfill": (_backfill, "input warehouse first_day last_day --silence-days"),
     "rebuild": (_rebuild, f"input warehouse {_CLOCK} --rows"),

@@ -71,8 +71,10 @@ def score_anomalies(feed_rows: DataFrame) -> DataFrame:
     sessions = Scratch(feed_rows.sparkSession).store(evidence)
     norms = sessions.groupBy("boardid").agg(
         *(
-            F.expr(f"struct(avg({value}) as mean, greatest(stddev_pop({value}), {floor}) as spread)")
-            .alias(name)
+            F.struct(
+                F.expr(f"avg({value}) as mean"),
+                F.expr(f"greatest(stddev_pop({value}), {floor}) as spread"),
+            ).alias(name)
             for name, (value, floor) in _SYMPTOMS.items()
         )
     )

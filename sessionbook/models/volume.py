@@ -59,7 +59,7 @@ def _with_sound_volumes(volumes: DataFrame) -> DataFrame:
 
 
 def _with_weights(volumes: DataFrame) -> DataFrame:
-    """Let old days fade fast in a series whose changes last, and slowly in one that only jitters."""
+    """Let old days fade fast where changes last, and slowly where a series only jitters."""
     series = Window.partitionBy(*_SERIES)
     step = F.col("sound") - F.lag("sound").over(series.orderBy("t"))
     jitter = F.try_divide(F.avg(F.pow("step", 2)).over(series), 2 * F.var_pop("sound").over(series))

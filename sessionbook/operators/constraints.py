@@ -11,13 +11,13 @@ REPEATED_KEY = "repeated_key"
 
 def count_violations(
     rows: DataFrame, faults: Mapping[str, str], unique_key: Sequence[str] = ()
-) -> dict[str, int]:
-    """Count in one pass the rows with each fault, and the rows beyond the first of each key."""
+) -> DataFrame:
+    """Count in one row the rows with each fault, and the rows beyond the first of each key."""
     counts = [f"count_if({test}) as {name}" for name, test in faults.items()]
     if unique_key:
         distinct_keys = f"count(distinct struct({', '.join(unique_key)}))"
         counts.append(f"count(*) - {distinct_keys} as {REPEATED_KEY}")
-    return rows.selectExpr(*counts).first().asDict()
+    return rows.selectExpr(*counts)
 
 
 def enforce(
@@ -28,7 +28,7 @@ def enforce(
     known_repeats: int = 0,
 ) -> None:
     """Raise ``ConstraintViolation`` on any fault, or on more repeated keys than are known."""
-    counts = count_violations(rows, faults, unique_key)
+    counts = count_violations(rows, faults, unique_key).first().asDict()
     allowed = {REPEATED_KEY: known_repeats}
     violations = {name: count for name, count in counts.items() if count > allowed.get(name, 0)}
     if violations:

@@ -10,11 +10,16 @@ from pathlib import Path
 
 from sessionbook.clock import DEFAULT_CLOCK, RunClock
 
+# These statements leave the ids of new rows null, because which row gets which id is not fixed.
+WITHOUT_NEW_IDS = frozenset(
+    {"initial_load", "bond_merge", "share_merge", "daily_actualization", "daily_history_append"}
+)
+
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_plain_sql(name: str) -> bool:
-    """Tell whether SQL states a query's result. Estimates, models and sequences of runs have none."""
+    """Tell whether a query has a statement; estimates, models and series of runs do not."""
     return name in _FILES
 
 

@@ -11,9 +11,9 @@ from sessionbook.functions.validity import SIZE_FAULTS, null_faults
 from sessionbook.operators.constraints import enforce
 from sessionbook.plans.intake import Intake
 from sessionbook.plans.runs import Run, Step, run_job
+from sessionbook.plans.strict import FaultySource, refuse_faulty_source
 from sessionbook.plans.tables import issue_ids, last_id, refuse_id_overflow, stage_empty_tables
 from sessionbook.register.bounds import feed_names
-from sessionbook.register.source import session_source
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import REGISTER, REGISTER_SCHEMA, SESSION_KEY, STAMPS
 from sessionbook.sources.scratch import Scratch
@@ -22,6 +22,7 @@ from sessionbook.sources.warehouse import Draft, Warehouse
 
 INITIAL_LOAD = "initial_load"
 QUARANTINED_KEYS = "quarantined_keys"
+_SEVERAL_FEEDS = "several_feeds"
 
 
 def run_initial_load(
@@ -29,43 +30,49 @@ def run_initial_load(
     input_folder: str,
     warehouse_folder: str,
     clock: RunClock,
+    *,
     incremental: bool = False,
+    strict: bool = False,
 ) -> Run:
     """Fill an empty register from the feeds and listings. The run's one step counts its rows.
 
     The first fill takes each feed on its own, so a session found in several feeds would be
     inserted several times. Such keys are quarantined, like invalid rows, and left to the daily
-    run, which pools the feeds. ``incremental`` is explained at ``Intake``.
+    run, which pools the feeds. With ``strict`` they stop the run, as does anything else that needs
+    cleaning. ``incremental`` is explained at ``Intake``.
     """
+    inputs = Tables(spark, input_folder)
 
     def stage(draft: Draft) -> list[Step]:
         if REGISTER not in draft.tables:
             stage_empty_tables(draft)
         elif not draft.read(REGISTER).isEmpty():
             raise SessionbookError("the register already has rows; empty it first")
-        inputs = Tables(spark, input_folder)
-        intake = Intake(draft, inputs, clock.run_time if incremental else None)
+        intake = Intake(draft, inputs, clock, incremental)
+        if strict:
+            refuse_faulty_source(draft, inputs)
         step, _ = concurrently(
-            spark,
-            lambda: _fill(draft, session_source(intake.bounds(), inputs.listings(), clock), clock),
-            intake.quarantine,
+            spark, lambda: _fill(draft, intake.sessions(), clock), intake.quarantine
         )
+        if strict and step.inserted_rows < step.source_rows:
+            keys = draft.read(QUARANTINED_KEYS)
+            raise FaultySource({_SEVERAL_FEEDS: keys.count()}, keys)
         return [step]
 
     return run_job(Warehouse(spark, warehouse_folder), INITIAL_LOAD, clock, stage)
 
 
 def _fill(draft: Draft, sessions: DataFrame, clock: RunClock) -> Step:
+    # A key has one row per asset class here, so this window is never large.
     in_any_class = F.bit_or("feed_bits").over(Window.partitionBy(*SESSION_KEY))
     with Scratch(draft.spark) as scratch:
         sessions = scratch.store(sessions.withColumn("feed_bits", in_any_class))
-        source_rows, inserted, _ = concurrently(
+        inserted, left_out = concurrently(
             draft.spark,
-            sessions.count,
             partial(_insert, draft, sessions.where("bit_count(feed_bits) = 1"), clock),
             partial(_quarantine_keys, draft, sessions.where("bit_count(feed_bits) > 1")),
         )
-    return Step("first_fill", source_rows, 0, inserted, inserted)
+    return Step("first_fill", inserted + left_out, 0, inserted, inserted)
 
 
 def _insert(draft: Draft, sessions: DataFrame, clock: RunClock) -> int:
@@ -78,8 +85,7 @@ def _insert(draft: Draft, sessions: DataFrame, clock: RunClock) -> int:
     return last_id(draft, REGISTER) - previous_last_id
 
 
-def _quarantine_keys(draft: Draft, sessions: DataFrame) -> None:
-    keys = sessions.select(
-        *SESSION_KEY, feed_names("feed_bits").alias("feeds"), F.lit("several_feeds").alias("reasons")
-    )
-    draft.replace(QUARANTINED_KEYS, keys.distinct())
+def _quarantine_keys(draft: Draft, sessions: DataFrame) -> int:
+    keys = sessions.select(*SESSION_KEY, feed_names("feed_bits").alias("feeds")).distinct()
+    keys = keys.withColumn("reasons", F.lit(_SEVERAL_FEEDS))
+    return draft.replace(QUARANTINED_KEYS, keys).count()

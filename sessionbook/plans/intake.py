@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionbook.clock import RunClock
 from sessionbook.feeds.quarantine import QUARANTINED_ROWS, invalid_rows
 from sessionbook.register.bounds import session_bounds
+from sessionbook.register.source import session_source
 from sessionbook.schemas import FEEDS, LISTINGS
 from sessionbook.sources.tables import INPUT_FOLDER, Tables
 from sessionbook.sources.warehouse import Draft
@@ -24,41 +26,47 @@ def fold_in(draft: Draft, delivery: DataFrame, table: str = SESSION_BOUNDS) -> D
 
 
 def forget_arrivals(draft: Draft) -> None:
-    """Drop the stored bounds, so that the next incremental run reads the feeds from the start."""
-    draft.tables.pop(SESSION_BOUNDS, None)
+    """Drop what earlier runs took in, so that the feeds are read from their start again."""
+    for table in (SESSION_BOUNDS, QUARANTINED_ROWS):
+        draft.tables.pop(table, None)
     draft.notes.pop(_ARRIVED_UNTIL, None)
 
 
 class Intake:
     """The feed rows that one run takes in.
 
-    By default these are all rows, so days withdrawn from a feed are noticed. With ``until``, they
-    are the rows loaded after the previous such run and up to that instant, and the rest is known
-    from stored bounds. This costs a day's rows instead of all history, and relies on every row
+    By default these are all rows, so days withdrawn from a feed are noticed. An incremental run
+    takes the rows loaded after the previous such run and up to its own run time, and knows the
+    rest from stored bounds. It reads a day's rows instead of all history, and relies on every row
     being readable by the time in its ``loaded_at``.
     """
 
-    def __init__(self, draft: Draft, inputs: Tables, until: datetime | None = None):
+    def __init__(self, draft: Draft, inputs: Tables, clock: RunClock, incremental: bool):
         inputs.require_columns(*FEEDS, LISTINGS)
         draft.notes[INPUT_FOLDER] = inputs.folder
         self._draft = draft
-        self._incremental = until is not None
+        self._clock = clock
+        self._incremental = incremental
+        self._listings = inputs.listings()
         self._rows = inputs.feeds()
 
-        since = draft.notes.get(_ARRIVED_UNTIL) if until else None
-        if since:
-            self._rows = self._rows.where(F.col("loaded_at") > datetime.fromisoformat(since))
+        if incremental and _ARRIVED_UNTIL in draft.notes:
+            since = datetime.fromisoformat(draft.notes[_ARRIVED_UNTIL])
+            self._rows = self._rows.where(F.col("loaded_at") > since)
         else:
             forget_arrivals(draft)
-            draft.tables.pop(QUARANTINED_ROWS, None)
-        if until:
-            self._rows = self._rows.where(F.col("loaded_at") <= until)
-            draft.notes[_ARRIVED_UNTIL] = until.isoformat()
+        if incremental:
+            self._rows = self._rows.where(F.col("loaded_at") <= clock.run_time)
+            draft.notes[_ARRIVED_UNTIL] = clock.run_time.isoformat()
 
     def quarantine(self) -> None:
         """Write the invalid rows, with their reasons, to the quarantine table."""
         self._draft.append(QUARANTINED_ROWS, invalid_rows(self._rows))
 
-    def bounds(self) -> DataFrame:
-        """Return the bounds of all sessions, as silence and maturity also end those without news."""
-        return fold_in(self._draft, self._rows) if self._incremental else session_bounds(self._rows)
+    def sessions(self) -> DataFrame:
+        """Return all sessions, since silence and maturity also end those without a new row."""
+        if self._incremental:
+            bounds = fold_in(self._draft, self._rows)
+        else:
+            bounds = session_bounds(self._rows)
+        return session_source(bounds, self._listings, self._clock)

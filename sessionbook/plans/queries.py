@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 from sessionbook.clock import DEFAULT_CLOCK, RunClock
 from sessionbook.errors import RunFailed
-from sessionbook.plans.daily import SOURCE_FAULTS, FaultySource, run_daily, stage_daily
+from sessionbook.plans.daily import run_daily, run_merge, stage_daily
 from sessionbook.plans.initial_load import run_initial_load
 from sessionbook.plans.intake import fold_in
-from sessionbook.plans.runs import Step, read_run_log, run_job
+from sessionbook.plans.runs import read_run_log
 from sessionbook.plans.sequences import run_backfill, run_rebuild
+from sessionbook.plans.strict import SOURCE_FAULTS, FaultySource
 from sessionbook.plans.tables import adopt_tables, describe_table, import_tables, issue_ids
-from sessionbook.plans.upsert import stage_upsert
 from sessionbook.quality.keys import count_source_faults
-from sessionbook.register.bounds import session_bounds
 from sessionbook.register.previews import bounds_changes, moved_rows, unregistered_keys
-from sessionbook.register.source import session_source
-from sessionbook.schemas import BOND, FEEDS_OF_CLASS, HISTORY, REGISTER, SESSION_KEY, SHARE
+from sessionbook.schemas import BOND, HISTORY, REGISTER, SESSION_KEY, SHARE
 from sessionbook.sources.scratch import Scratch, output_warehouse
 from sessionbook.sources.tables import Tables
-from sessionbook.sources.warehouse import Draft, Version, Warehouse
+from sessionbook.sources.warehouse import Version, Warehouse
 
 _SHORT_NAMES = {REGISTER: "register", HISTORY: "history"}
 _WEEK = 7
@@ -104,7 +102,7 @@ def daily_run_restart(
 ) -> DataFrame:
     """Stop a daily run just before it publishes and restart it; return what readers find."""
     warehouse = _adopted(spark, folder, output)
-    stage_daily(warehouse.draft(), folder, clock)
+    stage_daily(warehouse.draft(), Tables(spark, folder), clock)
     stopped = warehouse.latest()
     _after_daily_run(warehouse, folder, clock)
     states = (
@@ -139,7 +137,8 @@ def scheduled_backfill(
 ) -> DataFrame:
     """Replay a first fill and a week of daily runs; return the register with its archive counts."""
     warehouse = output_warehouse(spark, output).folder.uri
-    run_backfill(spark, folder, warehouse, clock.days_back(_WEEK), clock.run_day, clock.silence_days)
+    first_day = clock.days_back(_WEEK)
+    run_backfill(spark, folder, warehouse, first_day, clock.run_day, clock.silence_days)
     tables = Tables(spark, warehouse)
     copies = tables.history().groupBy("register_id").count().toDF("id", "archived_copies")
     return tables.register().join(copies, "id", "left").fillna(0, "archived_copies")
@@ -149,14 +148,18 @@ def bond_merge(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:
     """Merge the bond sessions alone into the stored register, and return it."""
-    return _after_merge(_adopted(spark, folder, output), folder, BOND, clock)
+    warehouse = _adopted(spark, folder, output).folder.uri
+    run_merge(spark, folder, warehouse, clock, BOND)
+    return Tables(spark, warehouse).register()
 
 
 def share_merge(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:
     """Merge the share sessions alone into the stored register, and return it."""
-    return _after_merge(_adopted(spark, folder, output), folder, SHARE, clock)
+    warehouse = _adopted(spark, folder, output).folder.uri
+    run_merge(spark, folder, warehouse, clock, SHARE)
+    return Tables(spark, warehouse).register()
 
 
 def new_session_ids(
@@ -197,18 +200,6 @@ def _after_daily_run(warehouse: Warehouse, folder: str, clock: RunClock) -> Tabl
     return Tables(warehouse.spark, warehouse.folder.uri)
 
 
-def _after_merge(warehouse: Warehouse, folder: str, asset_class: str, clock: RunClock) -> DataFrame:
-    inputs = Tables(warehouse.spark, folder)
-
-    def stage(draft: Draft) -> list[Step]:
-        bounds = session_bounds(inputs.feeds(FEEDS_OF_CLASS[asset_class]))
-        sessions = session_source(bounds, inputs.listings(), clock)
-        return stage_upsert(draft, sessions, clock, archive=False)
-
-    run_job(warehouse, f"{asset_class}_merge", clock, stage)
-    return Tables(warehouse.spark, warehouse.folder.uri).register()
-
-
 def _table_state(version: Version, table: str, clock: RunClock) -> DataFrame:
     stamp = F.col("update_date" if table == REGISTER else "dt")
     return version.read(table).agg(

@@ -5,6 +5,7 @@ with in_one_feed as (
     group by all
     having count(distinct feed) = 1
 )
-select null::bigint as id, s.* exclude (asset_class), $run_time as add_date, $run_time as update_date
+select null::bigint as id, s.* exclude (asset_class),
+       $run_time as add_date, $run_time as update_date
 from $session_sources s
 join in_one_feed t on $same_session

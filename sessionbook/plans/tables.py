@@ -4,9 +4,9 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from sessionbook.errors import ConstraintViolation
 from sessionbook.functions.validity import null_faults
@@ -15,7 +15,7 @@ from sessionbook.operators.ids import assign_ids
 from sessionbook.plans.intake import forget_arrivals
 from sessionbook.plans.runs import LAST_RUN
 from sessionbook.runtime import concurrently
-from sessionbook.schemas import HISTORY, MAX_ID, REGISTER, SCHEMAS, SESSION_KEY
+from sessionbook.schemas import HISTORY, MAX_ID, REGISTER, SCHEMAS, SESSION_KEY, UNIQUE_KEYS
 from sessionbook.sources.tables import INPUT_FOLDER, Tables
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
@@ -24,8 +24,6 @@ logger = logging.getLogger(__name__)
 # Warehouse note: rows beyond the first of their session key that an adopted register came with.
 ADOPTED_REPEATS = "adopted_repeats"
 
-_UNIQUE_KEYS = {REGISTER: SESSION_KEY, HISTORY: ()}
-
 
 def create_tables(warehouse: Warehouse) -> Version:
     """Publish an empty register and history in place of any earlier ones.
@@ -46,7 +44,7 @@ def import_tables(warehouse: Warehouse, inputs: Tables) -> Version:
 
     def copy(table: str) -> None:
         rows = draft.append(table, inputs.read(table))
-        enforce(table, rows, null_faults(SCHEMAS[table]), _UNIQUE_KEYS[table])
+        enforce(table, rows, null_faults(SCHEMAS[table]), UNIQUE_KEYS[table])
         _count_on_from_stored_ids(draft, table)
 
     concurrently(draft.spark, partial(copy, REGISTER), partial(copy, HISTORY))
@@ -64,7 +62,7 @@ def adopt_tables(warehouse: Warehouse, inputs: Tables) -> Version:
         draft.link(table, SCHEMAS[table], inputs.paths(table))
     violations, *_ = concurrently(
         draft.spark,
-        lambda: count_violations(draft.read(REGISTER), {}, SESSION_KEY),
+        lambda: count_violations(draft.read(REGISTER), {}, SESSION_KEY).first(),
         partial(_count_on_from_stored_ids, draft, REGISTER),
         partial(_count_on_from_stored_ids, draft, HISTORY),
     )
@@ -109,24 +107,21 @@ def refuse_id_overflow(draft: Draft, table: str, previous_last_id: int) -> None:
 
 def describe_table(version: Version, table: str) -> DataFrame:
     """Return a table's data dictionary: each column's stored definition and what it holds."""
-    columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(not field.nullable).alias("required"),
-            F.expr("count(*) as row_count"),
-            F.expr(f"count_if({field.name} is null) as null_count"),
-            F.expr(
-                f"max(octet_length({field.name}))" if field.dataType == StringType() else "int(null)"
-            ).alias("max_bytes"),
-            F.lit(field.metadata.get("comment")).alias("description"),
-        )
-        for ordinal, field in enumerate(version.table(table).schema, 1)
-    ]
+    fields = version.table(table).schema
+    columns = [_described(field, ordinal) for ordinal, field in enumerate(fields, 1)]
     return version.read(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def _described(field: StructField, ordinal: int) -> Column:
+    width = f"max(octet_length({field.name}))" if field.dataType == StringType() else "int(null)"
+    facts = f"""
+        struct('{field.name}' as column_name, {ordinal} as ordinal,
+               '{field.dataType.simpleString()}' as data_type, {not field.nullable} as required,
+               count(*) as row_count, count(*) - count({field.name}) as null_count,
+               {width} as max_bytes)"""
+    return F.expr(facts).withField("description", F.lit(field.metadata["comment"]))
+
+
 def _draft_from(warehouse: Warehouse, inputs: Tables) -> Draft:
     inputs.require_columns(REGISTER, HISTORY)
     draft = warehouse.draft()

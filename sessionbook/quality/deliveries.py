@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionbook.clock import RunClock
 from sessionbook.functions.labels import first_label
 from sessionbook.functions.times import due_time, is_late, seconds_between
 from sessionbook.operators.day_sets import day_masks, days_from_masks, keys_per_day
 from sessionbook.operators.joins import join_on
 from sessionbook.schemas import FEED_SESSION_KEY, FEEDS, SESSION_KEY
 
+_BOARD_KEY = ("feed", "boardid")
 _VERDICTS = {"missing": "row_count = 0", "short": "key_count * 2 < previous_keys"}
 
 
@@ -20,12 +22,13 @@ def delivery_completeness(feed_rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_if(is_late()).alias("late_rows"))
     )
     keys = keys_per_day(feed_rows, FEED_SESSION_KEY, ["feed"])
-    # Offering each count to every feed, which takes only its own, gives lost days their zeros.
-    every_feed = rows.unionByName(keys, allowMissingColumns=True).withColumnRenamed("feed", "origin")
     counts = ("row_count", "key_count", "late_rows")
     earlier = Window.partitionBy("feed").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    # Offering each count to every feed, which takes only its own, gives lost days their zeros.
     return (
-        every_feed.withColumn("feed", F.explode(F.lit(list(FEEDS))))
+        rows.unionByName(keys, allowMissingColumns=True)
+        .withColumnRenamed("feed", "origin")
+        .withColumn("feed", F.explode(F.lit(list(FEEDS))))
         .groupBy("feed", "dt")
         .agg(*(F.expr(f"sum(if(feed = origin, nvl({name}, 0), 0)) as {name}") for name in counts))
         .withColumn("previous_keys", F.last(F.expr("nullif(key_count, 0)"), True).over(earlier))
@@ -35,10 +38,9 @@ def delivery_completeness(feed_rows: DataFrame) -> DataFrame:
 
 def missing_days(feed_rows: DataFrame) -> DataFrame:
     """Per feed and session, count the days it skipped while its board was published."""
-    board_key = ["feed", "boardid"]
     masks = day_masks(feed_rows, FEED_SESSION_KEY)
-    boards = days_from_masks(masks, board_key).withColumnRenamed("days", "board_days")
-    sessions = join_on(days_from_masks(masks, FEED_SESSION_KEY), boards, board_key)
+    boards = days_from_masks(masks, _BOARD_KEY).withColumnRenamed("days", "board_days")
+    sessions = join_on(days_from_masks(masks, FEED_SESSION_KEY), boards, _BOARD_KEY)
 
     def place(day: str) -> str:
         return f"int(array_position(board_days, {day}))"
@@ -64,6 +66,28 @@ def missing_days(feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def closures_by_calendar(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
+    """Count the sessions that the silence rule closed although they missed no day of their board.
+
+    This happens when holidays or lost deliveries, with a weekend, silence a whole board.
+    """
+    masks = day_masks(feed_rows, FEED_SESSION_KEY)
+    silences = f"""
+        filter(
+            transform(slice(days, 2, size(days)),
+                      (day, i) -> struct(days[i] as last_day, day as next_day)),
+            gap -> datediff(gap.next_day, gap.last_day) > {clock.silence_days})"""
+    of_sessions, of_boards = (
+        days_from_masks(masks, key).selectExpr(*_BOARD_KEY, f"inline({silences})")
+        for key in (FEED_SESSION_KEY, _BOARD_KEY)
+    )
+    return (
+        of_sessions.groupBy(of_boards.columns)
+        .agg(F.count("*").alias("session_count"))
+        .join(of_boards, of_boards.columns)
+    )
+
+
 def late_rows_by_session(feed_rows: DataFrame) -> DataFrame:
     """For sessions with late rows, compare their first and last day with and without those."""
     timely_day = F.when(~is_late(), F.col("dt"))

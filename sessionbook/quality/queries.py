@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionbook.clock import DEFAULT_CLOCK, RunClock
+from sessionbook.feeds.quarantine import counts_by_reason, invalid_rows
 from sessionbook.quality import deliveries, keys, listings, register
-from sessionbook.schemas import BOND_FEEDS
+from sessionbook.schemas import BOND_FEEDS, HISTORY, REGISTER
 from sessionbook.sources.tables import Tables
 
 
@@ -47,6 +48,18 @@ def session_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.missing_days(Tables(spark, folder).feeds())
 
 
+def calendar_closures(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Breaks of a whole board that closed its sessions by mistake, and how many."""
+    return deliveries.closures_by_calendar(Tables(spark, folder).feeds(), clock)
+
+
+def feed_fault_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid rows per feed and broken rule, without writing a quarantine."""
+    return counts_by_reason(invalid_rows(Tables(spark, folder).feeds()))
+
+
 def late_row_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How rows that missed their daily run shift each session's first and last day."""
     return deliveries.late_rows_by_session(Tables(spark, folder).feeds())
@@ -57,6 +70,19 @@ def register_audit(spark: SparkSession, folder: str, clock: RunClock = DEFAULT_C
     return register.contradictions(Tables(spark, folder).register(), clock)
 
 
+def history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows that were archived twice, have lost their register row or contradict it."""
+    tables = Tables(spark, folder)
+    return register.history_issues(tables.register(), tables.history())
+
+
+def table_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each constraint of register and history, to check them before an import."""
+    tables = Tables(spark, folder)
+    of_register = register.constraint_report(REGISTER, tables.register())
+    return of_register.union(register.constraint_report(HISTORY, tables.history()))
+
+
 def maturity_drift(spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Stored bonds whose maturity is not the latest published one."""
     tables = Tables(spark, folder)

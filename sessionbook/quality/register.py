@@ -1,4 +1,4 @@
-"""Register rows that contradict themselves or the feeds."""
+"""Stored rows that break their constraints or contradict themselves, each other or the feeds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from sessionbook.clock import RunClock
 from sessionbook.functions.labels import all_labels, first_label
 from sessionbook.functions.times import publication_order
-from sessionbook.operators.joins import join_on
-from sessionbook.schemas import SESSION_KEY
+from sessionbook.functions.validity import SIZE_FAULTS, null_faults
+from sessionbook.operators.constraints import count_violations
+from sessionbook.operators.joins import join_on, salted_join
+from sessionbook.schemas import MAX_ID, SCHEMAS, SESSION_KEY, UNIQUE_KEYS
 
 _CONTRADICTIONS = {
     "no_begin": "begin_session_date is null",
@@ -20,6 +22,14 @@ _CONTRADICTIONS = {
     "open_not_traded": "end_session_date is null and is_traded = 0",
 }
 
+_HISTORY_ISSUES = {
+    "archived_twice": "first_copy is null",
+    "archived_before_stamp": "dt < update_date",
+    "orphan": "current_key is null",
+    "other_session": "current_key != archived_key",
+    "last_day_went_back": "current_last_day < max_dayoftrade",
+}
+
 _DRIFTS = {
     "now_dated": "stored_matdate is null",
     "now_perpetual": "latest_matdate is null",
@@ -33,6 +43,37 @@ def contradictions(register: DataFrame, clock: RunClock) -> DataFrame:
     return register.withColumns(clock.columns()).select("id", issue, *SESSION_KEY)
 
 
+def constraint_report(table: str, rows: DataFrame) -> DataFrame:
+    """Count the violations of every constraint of the register or history, zeros included."""
+    faults = {**null_faults(SCHEMAS[table]), **SIZE_FAULTS, "id_range": f"id > {MAX_ID}"}
+    return (
+        count_violations(rows, faults, UNIQUE_KEYS[table])
+        .withColumn("table_name", F.lit(table))
+        .unpivot("table_name", None, "constraint_name", "violations")
+    )
+
+
+def history_issues(register: DataFrame, history: DataFrame) -> DataFrame:
+    """Return one row per history row and way in which it does not fit the other stored rows."""
+    key = f"struct({', '.join(SESSION_KEY)})"
+    copies = history.selectExpr(
+        "id", "register_id", f"{key} as archived_key", "max_dayoftrade", "update_date", "dt"
+    )
+    current = register.selectExpr(
+        "id as register_id", f"{key} as current_key", "max_dayoftrade as current_last_day"
+    )
+    first_copies = (
+        history.groupBy(history.drop("id", "dt").columns)
+        .agg(F.min("id").alias("id"))
+        .selectExpr("id", "true as first_copy")
+    )
+    return (
+        salted_join(copies, current, ["register_id"], "left")
+        .join(first_copies, "id", "left")
+        .select("id", F.explode(all_labels(_HISTORY_ISSUES)).alias("issue"), "register_id", "dt")
+    )
+
+
 def outdated_maturities(register: DataFrame, bond_rows: DataFrame, clock: RunClock) -> DataFrame:
     """List the register rows whose maturity is not that of their session's latest publication."""
     latest = (
@@ -44,7 +85,7 @@ def outdated_maturities(register: DataFrame, bond_rows: DataFrame, clock: RunClo
         .select(*SESSION_KEY, "latest.*")
     )
     stored = register.selectExpr(*SESSION_KEY, "id", "matdate as stored_matdate")
-    wrongly_matured = "(stored_matdate < run_day) is true and (latest_matdate < run_day) is not true"
+    wrongly_matured = "(stored_matdate < run_day and nvl(latest_matdate >= run_day, true)) is true"
     return (
         join_on(stored, latest, SESSION_KEY)
         .where("stored_matdate is distinct from latest_matdate")

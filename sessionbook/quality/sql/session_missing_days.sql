@@ -3,7 +3,8 @@ with present as (
     select distinct feed, securityid, boardid, tradingsession, id_iss, dt from $dated_feed_rows
 ),
 spans as (
-    select feed, securityid, boardid, tradingsession, id_iss, min(dt) as lo, max(dt) as hi, list(dt) as days
+    select feed, securityid, boardid, tradingsession, id_iss,
+           min(dt) as lo, max(dt) as hi, list(dt) as days
     from present
     group by all
 ),

@@ -27,7 +27,8 @@ def plan_merge(register: DataFrame, sessions: DataFrame, clock: RunClock) -> Dat
 
     Bonds are applied first, and shares see their result. Both archive by the stored row.
     """
-    plan = join_on(_packed(register, "stored"), _classes_side_by_side(sessions), SESSION_KEY, "full")
+    stored = _packed(register, "stored")
+    plan = join_on(stored, _classes_side_by_side(sessions), SESSION_KEY, "full")
     plan = plan.selectExpr("*", "stored.*", "stored is not null as present")
     plan = reduce(_apply_class, ASSET_CLASSES, plan.withColumns(clock.columns()))
     return plan.drop("old", "new", "present")
@@ -82,14 +83,13 @@ def _apply_class(plan: DataFrame, asset_class: str) -> DataFrame:
         name: f"if({inserted}, {first}, if({matched}, {rules.updates.get(name, name)}, {name}))"
         for name, first in first_values.items()
     }
-    plan = _with_sql(_with_sql(plan, {"old": "stored", "new": asset_class}), verdicts)
-    return _with_sql(_with_sql(plan, {"old": _struct(_ROW_VALUES)}), values)
+    judged = _with_sql(_with_sql(plan, {"old": "stored", "new": asset_class}), verdicts)
+    return _with_sql(judged.withColumn("old", F.expr(_struct(_ROW_VALUES))), values)
 
 
 def _with_sql(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Set all columns at once, so that every expression reads the values from before."""
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.selectExpr(*kept, *(f"{value} as {name}" for name, value in columns.items()))
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
 
 
 def _struct(fields: Sequence[str]) -> str:
@@ -97,10 +97,11 @@ def _struct(fields: Sequence[str]) -> str:
 
 
 def _copies(rows: DataFrame, origin: str, asset_class: str) -> DataFrame:
-    omitted = MERGE_RULES[asset_class].not_archived
+    values = {name: f"{origin}.{name}" for name in _ROW_VALUES}
+    values |= dict.fromkeys(MERGE_RULES[asset_class].not_archived, "date(null)")
     return rows.selectExpr(
         f"{origin}.id as register_id",
         *SESSION_KEY,
-        *(f"date(null) as {name}" if name in omitted else f"{origin}.{name}" for name in _ROW_VALUES),
+        *(f"{value} as {name}" for name, value in values.items()),
         "run_time as dt",
     )

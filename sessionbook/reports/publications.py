@@ -71,7 +71,11 @@ def trace(
         )
 
     published = feed_rows.where(on_board).selectExpr(
-        "'feed' as origin", *SESSION_KEY, "shortname", "dt as trading_day", "loaded_at as recorded_at"
+        "'feed' as origin",
+        *SESSION_KEY,
+        "shortname",
+        "dt as trading_day",
+        "loaded_at as recorded_at",
     )
     ranked = rank_by_day(published, "trading_day", "sort_rank", descending=True)
     return (

@@ -123,6 +123,12 @@ def job_run_report(spark: SparkSession, folder: str) -> DataFrame:
     return scheduler.job_runs(tables.read("job_log"), tables.read("job_run_details"))
 
 
+def job_log_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduler runs with a log entry but no details, or the reverse."""
+    tables = Tables(spark, folder)
+    return scheduler.half_logged_runs(tables.read("job_log"), tables.read("job_run_details"))
+
+
 def job_missed_days(spark: SparkSession, folder: str, day: date = _LAST_RUN_DAY) -> DataFrame:
     """Stretches of days, up to the given one, on which a daily job never succeeded."""
     tables = Tables(spark, folder)

@@ -32,9 +32,8 @@ def job_status(jobs: DataFrame, log: DataFrame) -> DataFrame:
 
 def job_runs(log: DataFrame, details: DataFrame) -> DataFrame:
     """Show each run's outcome, duration, processor time and delay, ranked newest first per job."""
-    runs = rank_by_number(
-        log.join(details, "log_id"), F.unix_micros("log_date"), "sort_rank", JOB_KEY, descending=True
-    )
+    runs = log.join(details, "log_id")
+    runs = rank_by_number(runs, F.unix_micros("log_date"), "sort_rank", JOB_KEY, descending=True)
     return runs.select(
         "log_id",
         *JOB_KEY,
@@ -52,6 +51,23 @@ def job_runs(log: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def half_logged_runs(log: DataFrame, details: DataFrame) -> DataFrame:
+    """List the runs that only one of the two logs knows, and that ``job_runs`` thus leaves out."""
+    starts = details.selectExpr("log_id", "actual_start_date", "true as detailed")
+    return (
+        log.selectExpr("*", "true as logged")
+        .join(starts, "log_id", "full")
+        .where("logged is null or (detailed is null and status is not null)")
+        .selectExpr(
+            "log_id",
+            "if(logged, 'no_details', 'no_log_entry') as issue",
+            *JOB_KEY,
+            "status",
+            "coalesce(log_date, actual_start_date) as known_at",
+        )
+    )
+
+
 def missed_stretches(jobs: DataFrame, log: DataFrame, last_due_day: date) -> DataFrame:
     """Find the stretches of days on which an enabled daily job never succeeded.
 

@@ -30,6 +30,8 @@ CLASS_SESSION_KEY = ("asset_class", *SESSION_KEY)
 FEED_SESSION_KEY = ("feed", *SESSION_KEY)
 LISTING_KEY = ("securityid", "boardid")
 JOB_KEY = ("owner", "job_name")
+# The history has none: a session may be archived any number of times.
+UNIQUE_KEYS = {REGISTER: SESSION_KEY, HISTORY: ()}
 
 ATTRIBUTES = ("shortname", "typecode", "matdate")
 LISTING_FACTS = ("is_traded", "listed_from", "listed_till")

@@ -46,11 +46,12 @@ def _stage(draft: Draft, batch: DataFrame) -> None:
 def _matches(arrivals: DataFrame) -> DataFrame:
     """Give each evening arrival the earliest main arrival within the distance on either side."""
     evening = arrivals.where("feed = 'bond_evening'").drop("feed")
-    main = arrivals.where("feed = 'bond_main'").selectExpr(*_DAY_KEY, "struct(loaded_at at) as mark")
+    main = arrivals.where("feed = 'bond_main'")
+    marks = main.selectExpr(*_DAY_KEY, "struct(loaded_at as at) as mark")
     earliest = F.timestamp_micros(F.unix_micros("loaded_at") - _MAX_DISTANCE_MICROS)
     near = F.unix_micros("mark.at") - F.unix_micros("loaded_at") <= _MAX_DISTANCE_MICROS
     return (
-        attach_next_mark(evening, main, _DAY_KEY, earliest, find_hot_keys(arrivals, _DAY_KEY))
+        attach_next_mark(evening, marks, _DAY_KEY, earliest, find_hot_keys(arrivals, _DAY_KEY))
         .select(*EVENING_MATCHES.key, F.when(near, F.col("mark.at")).alias("main_loaded_at"))
         .withColumn("matched", F.col("main_loaded_at").isNotNull())
     )

@@ -59,8 +59,8 @@ def _store_new_rows(draft: Draft, valid: DataFrame) -> None:
     arrivals = draft.append(_ARRIVALS, arrivals)
     rows = valid.distinct()
     if INGESTED_ROWS in draft.tables:
-        period = arrivals.selectExpr("unix_micros(min(earliest))", "unix_micros(max(latest))").first()
-        start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in period)
+        period = arrivals.selectExpr("unix_micros(min(earliest))", "unix_micros(max(latest))")
+        start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in period.first())
         stored = draft.read(INGESTED_ROWS).where(F.col("loaded_at").between(start, end))
         rows = join_on(rows, stored, valid.columns, "left_anti")
     draft.append(INGESTED_ROWS, rows)

@@ -29,7 +29,9 @@ def start_bond_bounds(stream: FeedStream) -> StreamingQuery:
         .where("dt is not null")
         .groupBy(*SESSION_KEY)
         .agg(
-            *day_bounds(), F.max("loaded_at").alias("last_loaded_at"), F.count("*").alias("row_count")
+            *day_bounds(),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.count("*").alias("row_count"),
         )
     )
     return stream.start(BOND_BOUNDS.name, bounds, BOND_BOUNDS.upsert, output_mode="update")

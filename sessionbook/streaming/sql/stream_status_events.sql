@@ -12,7 +12,8 @@ checks as (
 ),
 states as (
     select t.*, max(s.dt) as last_day,
-           if(min(t.check_day - s.dt) > $run_day - $silent_before, 'closed', 'open') as session_state
+           if(min(t.check_day - s.dt) > $run_day - $silent_before, 'closed', 'open')
+               as session_state
     from checks t
     join shares s on $same_session and s.arrival <= t.check_day + interval 10 hours
     group by all

@@ -93,11 +93,12 @@ def _merged_periods(periods: DataFrame, silence_days: int) -> DataFrame:
 def _events(periods: DataFrame, silence_days: int) -> DataFrame:
     """Open and close each period. One that is silent on arrival only counts as a first sighting."""
     session = Window.partitionBy(*SESSION_KEY)
+    closing_check = f"period_end + {silence_days + 1}"
     events = f"""
         inline(if(
             opens,
             array(struct(start, 'open', last_day),
-                  struct(period_end + {silence_days + 1} as start, 'closed', period_end as last_day)),
+                  struct({closing_check} as start, 'closed', period_end as last_day)),
             array(struct(start, 'closed', last_day))
         )) as (check_day, session_state, last_day)"""
     return (

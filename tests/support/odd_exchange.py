@@ -5,6 +5,7 @@ and keys shared between feeds are common instead of rare.
 """
 
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 from sessionbook.schemas import BOND_FEEDS, FEEDS, SESSION_KEY
@@ -82,12 +83,14 @@ def _feeds(random: Random, keys: list[dict]) -> dict[str, list[dict]]:
         days = [last, *(last - random.randrange(random.choice([3, 9, 20])) for _ in range(8))]
         days = days[: random.randint(1, 9)]
         usual = _attributes(random)
-        for feed in random.choice([*([feed] for feed in FEEDS), BOND_FEEDS, random.sample(FEEDS, 3)]):
+        feed_sets = [*([feed] for feed in FEEDS), BOND_FEEDS, random.sample(FEEDS, 3)]
+        for feed in random.choice(feed_sets):
             feeds[feed] += [_publication(random, key, usual, offset) for offset in days]
     for rows in feeds.values():
         for _ in range(len(rows) // 2):
             row = _publication(random, keys[0], {}, random.choice([-14, -13, -13, -13, -7, -2]))
-            rows.append({**row, "loaded_at": row["loaded_at"] + timedelta(hours=random.randrange(4))})
+            row["loaded_at"] += timedelta(hours=random.randrange(4))
+            rows.append(row)
         rows += random.sample(rows, len(rows) // 10)
         random.shuffle(rows)
     return feeds
@@ -138,24 +141,26 @@ def _stored_session(random: Random, key: dict) -> dict:
 
 def _history(random: Random, register: list[dict]) -> list[dict]:
     originals = random.choices(register, k=90) + register[:1] * 45
-    archive_times = [at(-60), at(-59), at(-59, 0, 1), at(-12, 5), at(-12, 10), at(-6, 10), at(-2, 5)]
-    return [
+    run_times = [at(-60), at(-59), at(-59, 0, 1), at(-12, 5), at(-12, 10), at(-6, 10), at(-2, 5)]
+    copies = [
         {
             **_stored_session(random, {name: original[name] for name in SESSION_KEY}),
-            "id": row_id,
-            "register_id": original["id"] + (random.random() < 0.05),
-            "dt": random.choice(archive_times),
+            "register_id": original["id"] + random.choice([0] * 20 + [1, 3]),
+            "dt": random.choice(run_times),
         }
-        for row_id, original in zip(random.sample(range(1, 10**9), len(originals)), originals)
+        for original in originals
     ]
+    copies += random.sample(copies, 10)
+    ids = random.sample(range(1, 10**9), len(copies))
+    return [{**copy, "id": row_id} for copy, row_id in zip(copies, ids)]
 
 
 def _scheduler(random: Random) -> dict[str, list[dict]]:
     def instant():
-        moment = at(random.randint(-12, 1), random.choice([0, 10, 24]), random.choice([-1, 0, 600_000]))
-        return moment if random.random() < 0.9 else None
+        hours, microseconds = random.choice([0, 10, 24]), random.choice([-1, 0, 600_000])
+        return at(random.randint(-12, 1), hours, microseconds) if random.random() < 0.9 else None
 
-    names = [(owner, job) for owner in ("DATA", "data") for job in ("LOAD", "CHECK", "SEND", "IDLE")]
+    names = list(product(("DATA", "data"), ("LOAD", "CHECK", "SEND", "IDLE")))
     jobs = [
         {
             "owner": owner,

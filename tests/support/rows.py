@@ -34,7 +34,8 @@ def feed_row(securityid: str, offset: int, **values) -> dict:
 
 
 def register_row(row_id: int, securityid: str, **values) -> dict:
-    return {"id": row_id, **key(securityid), "add_date": LONG_AGO, "update_date": LONG_AGO, **values}
+    stamps = {"add_date": LONG_AGO, "update_date": LONG_AGO}
+    return {"id": row_id, **key(securityid), **stamps, **values}
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:

@@ -16,14 +16,19 @@ def exact(folder, select, rest, rows="dated_feed_rows"):
     return connect(folder).sql(f"select {select} from ({plain_sql(rows)}) {rest}").fetchall()
 
 
+def by_group(estimates):
+    return {row[:2]: row[2:] for row in estimates.collect()}
+
+
 def test_distinct_counts_are_within_five_percent(spark, folder):
     truth = exact(
         folder,
         """boardid, date_trunc('month', dt)::date as month_start, count(*),
-           count(distinct securityid), count(distinct (securityid, boardid, tradingsession, id_iss))""",
+           count(distinct securityid),
+           count(distinct (securityid, boardid, tradingsession, id_iss))""",
         "group by cube (boardid, month_start)",
     )
-    found = {row[:2]: row[2:] for row in queries.approx_distinct_securities(spark, folder).collect()}
+    found = by_group(queries.approx_distinct_securities(spark, folder))
     assert len(found) == len(truth)
     for board, month, rows, *distinct in truth:
         assert found[board, month][0] == rows
@@ -37,7 +42,7 @@ def test_delay_quantiles_are_within_a_thousandth_of_their_rank(spark, folder):
            list(floor(epoch(loaded_at) - epoch(dt + 1))::bigint)""",
         "group by all",
     )
-    found = {row[:2]: row[2:] for row in queries.approx_arrival_delays(spark, folder).collect()}
+    found = by_group(queries.approx_arrival_delays(spark, folder))
     assert len(found) == len(truth)
     for feed, month, delays in truth:
         assert found[feed, month][:3] == (len(delays), min(delays), max(delays))
@@ -54,7 +59,7 @@ def test_all_heavy_securities_and_no_light_ones_are_found(spark, folder):
         "group by feed, securityid",
         rows="feed_union",
     )
-    found = {row[:2]: row[2:] for row in queries.approx_heavy_securities(spark, folder).collect()}
+    found = by_group(queries.approx_heavy_securities(spark, folder))
     assert found and set(found) <= {row[:2] for row in truth}
     for feed, code, rows, feed_rows in truth:
         if (feed, code) in found:

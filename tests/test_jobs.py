@@ -63,6 +63,17 @@ def test_first_fill_quarantines_invalid_rows_and_keys_in_several_feeds(spark, wa
     assert published.read(quarantine.QUARANTINED_ROWS).first().reasons == "shortname_wide"
 
 
+def test_a_strict_first_fill_stops_on_a_key_in_several_feeds(spark, warehouse, tmp_path):
+    rows = [feed_row("TWO", -1)]
+    folder = write_tables(tmp_path, bond_main=rows, bond_evening=[feed_row("TWO", -2)])
+    with pytest.raises(RunFailed, match="several_feeds: 1"):
+        run_initial_load(spark, folder, warehouse.folder.uri, CLOCK, strict=True)
+    assert warehouse.latest().number == 0
+    folder = write_tables(tmp_path, bond_main=rows)
+    run_initial_load(spark, folder, warehouse.folder.uri, CLOCK, strict=True)
+    assert warehouse.latest().read(REGISTER).count() == 1
+
+
 def test_first_fill_refuses_a_register_with_rows(spark, warehouse, clean_folder):
     adopt(warehouse, clean_folder)
     with pytest.raises(RunFailed, match="already has rows"):
@@ -180,7 +191,7 @@ def test_import_replaces_the_tables_and_describes_them(spark, warehouse, clean_f
     adopt(warehouse, clean_folder)
     described = queries.create_and_import_tables(spark, odd_folder, warehouse.folder.uri).collect()
 
-    required = {"id", "securityid", "boardid", "id_iss", "add_date", "update_date", "register_id", "dt"}
+    required = "id securityid boardid id_iss add_date update_date register_id dt".split()
     tables = odd_exchange()
     assert len(described) == 36
     for column in described:
@@ -227,7 +238,9 @@ def test_accepted_and_quarantined_rows_make_up_the_feeds(spark, warehouse, odd_f
     accepted = published.read(quarantine.ACCEPTED_ROWS).drop("asset_class")
     quarantined = published.read(quarantine.QUARANTINED_ROWS)
     assert_same_rows(accepted.union(quarantined.drop("reasons")), feed_rows.drop("asset_class"))
-    faults = [(row.feed, reason) for row in quarantined.collect() for reason in row.reasons.split(",")]
+    faults = [
+        (row.feed, reason) for row in quarantined.collect() for reason in row.reasons.split(",")
+    ]
     counts = published.read(quarantine.QUARANTINE_COUNTS).collect()
     assert sorted(counts) == sorted({(*fault, faults.count(fault)) for fault in faults})
 

@@ -116,7 +116,7 @@ def test_planted_anomalies_are_flagged_with_their_symptom(spark, tmp_path):
     rows += [feed_row("repeats", offset) for offset in days] * 5
     rows += [feed_row("delays", offset, loaded_at=at(offset + 3)) for offset in days]
     rows += [feed_row("attributes", offset, shortname=str(offset)) for offset in days]
-    rows += [feed_row(f"RARE{n}", offset, boardid="DEALS") for n in range(9) for offset in (-30, -1)]
+    rows += [feed_row(f"RARE{n}", offset, boardid="THIN") for n in range(9) for offset in (-30, -1)]
     scores = queries.session_anomaly_scores(spark, write_tables(tmp_path, bond_main=rows))
     assert scores.count() == 53
     assert dict(scores.where("flagged").select("securityid", "main_symptom").collect()) == {

@@ -51,7 +51,9 @@ def test_salted_join_equals_a_plain_join_and_spreads_copies(spark, skewed, how):
 def test_rank_counts_the_earlier_rows(spark, groups, descending):
     random = Random(1)
     numbers = [None, 0, 1, -1, 2**24 - 1, 2**24, 2**40, -(2**40), 2**63 - 1]
-    rows = [(n, random.choice([None, "hot", str(n % 40)]), random.choice(numbers)) for n in range(300)]
+    rows = [
+        (n, random.choice([None, "hot", str(n % 40)]), random.choice(numbers)) for n in range(300)
+    ]
 
     def position(number):
         value = float("inf") if number is None else number
@@ -105,7 +107,8 @@ def test_issued_ids_are_kept(spark):
 
 
 def test_days_survive_block_borders_and_the_epoch(spark):
-    days = [date(1970, 1, 1) + timedelta(days=n) for n in (-65, -64, -1, 0, 62, 63, 64, 127, 40_000)]
+    offsets = (-65, -64, -1, 0, 62, 63, 64, 127, 40_000)
+    days = [date(1970, 1, 1) + timedelta(days=offset) for offset in offsets]
     rows = [(1, dt) for dt in [*days[::-1], *days, None]] + [(2, None)]
     found = days_by_key(spark.createDataFrame(rows, "k int, dt date"), ["k"])
     assert dict(found.collect()) == {1: days}

@@ -4,23 +4,16 @@ import pytest
 
 from sessionbook.catalog import named_queries
 from sessionbook.clock import RunClock
-from sessionbook.plain_sql import has_plain_sql
+from sessionbook.plain_sql import WITHOUT_NEW_IDS, has_plain_sql
 from tests.support.compare import assert_same_but_for_new_ids, assert_same_rows, expected
 from tests.support.rows import at
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
-HAND_OUT_IDS = {
-    "initial_load",
-    "bond_merge",
-    "share_merge",
-    "daily_actualization",
-    "daily_history_append",
-}
 
 
 def check(spark, name, folder, **settings):
-    compare = assert_same_but_for_new_ids if name in HAND_OUT_IDS else assert_same_rows
+    compare = assert_same_but_for_new_ids if name in WITHOUT_NEW_IDS else assert_same_rows
     wanted = expected(name, folder, **settings)
     compare(QUERIES[name](spark, folder, **settings), wanted)
     return wanted.num_rows

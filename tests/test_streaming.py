@@ -109,11 +109,11 @@ def test_a_streamed_run_ends_like_the_daily_run_and_keeps_its_ids(
 
 
 def test_a_later_clock_begins_a_new_streamed_run(spark, warehouse, tmp_path):
-    landing = Landing(tmp_path / "landing", {})
+    landing, output = Landing(tmp_path / "landing", {}), warehouse.folder.uri
     for offset, run_day in ((-9, -1), (-1, 0)):
         landing.deliver(share_main=[feed_row("BACK", offset)])
         clock = RunClock.scheduled(day(run_day))
-        register = queries.stream_register_upsert(spark, landing.folder, clock, warehouse.folder.uri)
+        register = queries.stream_register_upsert(spark, landing.folder, clock, output)
     bounds = ["begin_session_date", "end_session_date"]
     assert register.select(bounds).collect() == [(day(-9), None)]
     history = Tables(spark, warehouse.folder.uri).history()
