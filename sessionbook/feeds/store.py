@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.schemas import SCHEMAS, SESSION_KEY
-from sessionbook.sources.tables import INPUT_FOLDER, Tables
+from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
 
 _DAY_FOLDER = "trading_day"
@@ -21,7 +21,7 @@ def store_feed(warehouse: Warehouse, inputs: Tables, feed: str) -> None:
     by_day = inputs.read(feed).hint("rebalance", "dt").withColumn(_DAY_FOLDER, F.col("dt"))
     by_day.write.partitionBy(_DAY_FOLDER).parquet(warehouse.folder.path(entry))
     draft.link(feed, SCHEMAS[feed], warehouse.folder.subfolders(entry))
-    draft.notes[INPUT_FOLDER] = inputs.folder
+    inputs.note_as_input_of(draft)
     draft.publish()
 
 

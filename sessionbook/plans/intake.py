@@ -10,7 +10,7 @@ from sessionbook.feeds.quarantine import QUARANTINED_ROWS, invalid_rows
 from sessionbook.register.bounds import session_bounds
 from sessionbook.register.source import session_source
 from sessionbook.schemas import FEEDS, LISTINGS
-from sessionbook.sources.tables import INPUT_FOLDER, Tables
+from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft
 
 SESSION_BOUNDS = "session_bounds"
@@ -43,7 +43,7 @@ class Intake:
 
     def __init__(self, draft: Draft, inputs: Tables, clock: RunClock, incremental: bool):
         inputs.require_columns(*FEEDS, LISTINGS)
-        draft.notes[INPUT_FOLDER] = inputs.folder
+        inputs.note_as_input_of(draft)
         self._draft = draft
         self._clock = clock
         self._incremental = incremental

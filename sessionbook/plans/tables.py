@@ -16,7 +16,7 @@ from sessionbook.plans.intake import forget_arrivals
 from sessionbook.plans.runs import LAST_RUN
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import HISTORY, MAX_ID, REGISTER, SCHEMAS, SESSION_KEY, UNIQUE_KEYS
-from sessionbook.sources.tables import INPUT_FOLDER, Tables
+from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -126,7 +126,7 @@ def _draft_from(warehouse: Warehouse, inputs: Tables) -> Draft:
     inputs.require_columns(REGISTER, HISTORY)
     draft = warehouse.draft()
     stage_empty_tables(draft)
-    draft.notes[INPUT_FOLDER] = inputs.folder
+    inputs.note_as_input_of(draft)
     return draft
 
 

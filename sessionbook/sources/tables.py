@@ -20,11 +20,10 @@ from sessionbook.schemas import (
     SCHEMAS,
     SHARE,
 )
-from sessionbook.sources.files import Folder
-from sessionbook.sources.warehouse import Warehouse
+from sessionbook.sources.warehouse import Draft, Warehouse
 
-# Warehouse note: the input folder of the job that last published the register.
-INPUT_FOLDER = "input_folder"
+# Warehouse note: the input folder of its latest job.
+_INPUT_FOLDER = "input_folder"
 
 # Spark skips files that are a week older than the newest one; a late delivery must still count.
 _MAX_FILE_AGE = "36500d"
@@ -40,13 +39,23 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         warehouse = Warehouse(spark, folder)
+        self._folder = warehouse.folder
         self._published = warehouse.latest()
-        self.folder: str = self._published.notes.get(INPUT_FOLDER, warehouse.folder.uri)
+        upstream = self._published.notes.get(_INPUT_FOLDER)
+        self._upstream = Tables(spark, upstream) if upstream else None
+
+    def note_as_input_of(self, draft: Draft) -> None:
+        """Let readers of the draft's warehouse find here the tables that it does not hold."""
+        if self._folder.uri != draft.warehouse.folder.uri:
+            draft.notes[_INPUT_FOLDER] = self._folder.uri
 
     def paths(self, name: str) -> Sequence[str]:
         """Return the files or folders that hold a table."""
-        stored = self._published.tables.get(name)
-        return stored.folders if stored else [f"{self.folder}/{name}.parquet"]
+        if name in self._published.tables:
+            return self._published.table(name).folders
+        if self._upstream:
+            return self._upstream.paths(name)
+        return [self._folder.path(f"{name}.parquet")]
 
     def read(self, name: str) -> DataFrame:
         """Return a table with its declared columns; any others are ignored."""
@@ -85,14 +94,16 @@ class Tables:
             raise SchemaMismatch(f"{name} lacks the columns {', '.join(missing)}")
 
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
+        if self._upstream:
+            return self._upstream._stream(name, files_per_batch)
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         entry = f"{name}.parquet"
-        if Folder(self.spark, self.folder).has_file(entry):
+        if self._folder.has_file(entry):
             # A stream takes a folder or a pattern, so a lone file is given as a pattern.
             entry = "{" + entry + "}"
-        return reader.parquet(f"{self.folder}/{entry}")
+        return reader.parquet(self._folder.path(entry))
 
 
 def _pool(feeds: dict[str, DataFrame]) -> DataFrame:

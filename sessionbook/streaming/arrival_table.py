@@ -1,0 +1,61 @@
+"""An append-only table of feed rows that can be read by period of arrival."""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sessionbook.sources.warehouse import Draft, Version
+
+
+class Period(NamedTuple):
+    """A span of arrival times in epoch microseconds, both ends included."""
+
+    start: int
+    end: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, start: str = "loaded_at", end: str = "loaded_at") -> "Period":
+        """Return a period that covers all rows."""
+        bounds = (f"nvl(unix_micros({bound}), 0)" for bound in (f"min({start})", f"max({end})"))
+        return cls(*rows.selectExpr(*bounds).first())
+
+    def widened(self, microseconds: int) -> "Period":
+        """Return the period with a margin on both sides."""
+        return Period(self.start - microseconds, self.end + microseconds)
+
+    def overlaps(self, other: "Period") -> bool:
+        """Tell whether the periods have an instant in common."""
+        return self.start <= other.end and other.start <= self.end
+
+    def covers_row(self) -> Column:
+        """Tell whether a row's ``loaded_at`` lies in the period."""
+        return F.col("loaded_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in self))
+
+
+@dataclass(frozen=True)
+class ArrivalTable:
+    """Each batch is noted with its period, so looking back opens only the batches that matter."""
+
+    name: str
+
+    def append(self, draft: Draft, rows: DataFrame, period: Period) -> DataFrame:
+        """Add a batch whose rows all lie in the period, and return it as written."""
+        draft.notes[self._note] = [*draft.notes.get(self._note, []), period]
+        return draft.append(self.name, rows)
+
+    def read(self, version: Version, period: Period) -> DataFrame | None:
+        """Return the rows that arrived in a period, or None if no batch overlaps it."""
+        if self.name not in version.tables:
+            return None
+        schema, folders = version.table(self.name)
+        batches = zip(folders, version.notes[self._note], strict=True)
+        wanted = [folder for folder, bounds in batches if period.overlaps(Period(*bounds))]
+        if not wanted:
+            return None
+        return version.spark.read.schema(schema).parquet(*wanted).where(period.covers_row())
+
+    @property
+    def _note(self) -> str:
+        return f"{self.name}_periods"

@@ -5,7 +5,7 @@ rows back until it passes. Here an evening row is published at once, matched or
 when a partner arrives, however late.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,43 +15,44 @@ from sessionbook.operators.joins import salted_join
 from sessionbook.schemas import BOND_FEEDS, LISTING_KEY
 from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.warehouse import Draft
+from sessionbook.streaming.arrival_table import ArrivalTable, Period
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
 
 _DAY_KEY = (*LISTING_KEY, "dt")
 _MAX_DISTANCE_MICROS = 24 * 3_600 * 1_000_000
-_ARRIVALS = "bond_arrivals"
+_ARRIVALS = ArrivalTable("bond_arrivals")
 
 EVENING_MATCHES = KeyedTable("evening_matches", (*_DAY_KEY, "loaded_at"))
 
 
 def start_evening_match(stream: FeedStream) -> StreamingQuery:
-    """Match anew the evening rows of every security, board and day that a batch has rows for."""
+    """Match each batch's evening rows, and match anew those that it may hold partners for."""
     rows = stream.rows(BOND_FEEDS).where("dt is not null").select("feed", *_DAY_KEY, "loaded_at")
     return stream.start(EVENING_MATCHES.name, rows, _stage)
 
 
 def _stage(draft: Draft, batch: DataFrame) -> None:
-    earlier = draft.read(_ARRIVALS) if _ARRIVALS in draft.tables else None
-    arrivals = draft.append(_ARRIVALS, batch.distinct())
+    period = Period.of(batch)
+    affected = period.widened(_MAX_DISTANCE_MICROS)
+    earlier = _ARRIVALS.read(draft, affected.widened(_MAX_DISTANCE_MICROS))
+    arrivals = _ARRIVALS.append(draft, batch.distinct(), period)
     with Scratch(draft.spark) as scratch:
         if earlier is not None:
-            days = [row.dt for row in arrivals.select("dt").distinct().collect()]
-            touched = arrivals.select(*_DAY_KEY).distinct()
-            related = salted_join(earlier.where(F.col("dt").isin(days)), touched, _DAY_KEY)
+            related = salted_join(earlier, arrivals.select(*_DAY_KEY).distinct(), _DAY_KEY)
             arrivals = scratch.store(arrivals.unionByName(related).distinct())
-        EVENING_MATCHES.upsert(draft, _matches(arrivals))
+        evening = arrivals.where("feed = 'bond_evening'").where(affected.covers_row())
+        main = arrivals.where("feed = 'bond_main'")
+        EVENING_MATCHES.upsert(draft, _matches(evening, main, find_hot_keys(arrivals, _DAY_KEY)))
 
 
-def _matches(arrivals: DataFrame) -> DataFrame:
+def _matches(evening: DataFrame, main: DataFrame, hot: Column | None) -> DataFrame:
     """Give each evening arrival the earliest main arrival within the distance on either side."""
-    evening = arrivals.where("feed = 'bond_evening'").drop("feed")
-    main = arrivals.where("feed = 'bond_main'")
     marks = main.selectExpr(*_DAY_KEY, "struct(loaded_at as at) as mark")
     earliest = F.timestamp_micros(F.unix_micros("loaded_at") - _MAX_DISTANCE_MICROS)
     near = F.unix_micros("mark.at") - F.unix_micros("loaded_at") <= _MAX_DISTANCE_MICROS
     return (
-        attach_next_mark(evening, marks, _DAY_KEY, earliest, find_hot_keys(arrivals, _DAY_KEY))
+        attach_next_mark(evening, marks, _DAY_KEY, earliest, hot)
         .select(*EVENING_MATCHES.key, F.when(near, F.col("mark.at")).alias("main_loaded_at"))
         .withColumn("matched", F.col("main_loaded_at").isNotNull())
     )

@@ -9,9 +9,10 @@ from sessionbook.functions.validity import is_valid
 from sessionbook.operators.joins import join_on
 from sessionbook.runtime import concurrently
 from sessionbook.sources.warehouse import Draft, Version
+from sessionbook.streaming.arrival_table import ArrivalTable, Period
 from sessionbook.streaming.runner import FeedStream
 
-INGESTED_ROWS = "ingested_rows"
+INGESTED_ROWS = ArrivalTable("ingested_rows")
 INGEST_QUARANTINE = "ingest_quarantine"
 _ARRIVALS = "ingest_arrivals"
 
@@ -29,7 +30,7 @@ def start_ingest(stream: FeedStream) -> StreamingQuery:
 def ingest_counts(version: Version) -> DataFrame:
     """Count per feed and day the rows stored, quarantined and dropped as repeats."""
     arrived = version.read(_ARRIVALS).selectExpr("feed", "dt", "'valid' as kind", "rows")
-    stored = version.read(INGESTED_ROWS).selectExpr("feed", "dt", "'stored'", "1")
+    stored = version.read(INGESTED_ROWS.name).selectExpr("feed", "dt", "'stored'", "1")
     quarantined = version.read(INGEST_QUARANTINE).selectExpr("feed", "dt", "'quarantined'", "1")
     kinds = ("stored", "quarantined", "valid")
     return (
@@ -56,11 +57,9 @@ def _store_new_rows(draft: Draft, valid: DataFrame) -> None:
         F.min("loaded_at").alias("earliest"),
         F.max("loaded_at").alias("latest"),
     )
-    arrivals = draft.append(_ARRIVALS, arrivals)
+    period = Period.of(draft.append(_ARRIVALS, arrivals), "earliest", "latest")
     rows = valid.distinct()
-    if INGESTED_ROWS in draft.tables:
-        period = arrivals.selectExpr("unix_micros(min(earliest))", "unix_micros(max(latest))")
-        start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in period.first())
-        stored = draft.read(INGESTED_ROWS).where(F.col("loaded_at").between(start, end))
+    stored = INGESTED_ROWS.read(draft, period)
+    if stored is not None:
         rows = join_on(rows, stored, valid.columns, "left_anti")
-    draft.append(INGESTED_ROWS, rows)
+    INGESTED_ROWS.append(draft, rows, period)

@@ -20,7 +20,7 @@ from sessionbook.plans.upsert import stage_upsert
 from sessionbook.register.source import session_source
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import HISTORY, REGISTER
-from sessionbook.sources.tables import INPUT_FOLDER, Tables
+from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft
 from sessionbook.streaming.runner import FeedStream
 
@@ -43,7 +43,7 @@ def start_register_upsert(stream: FeedStream, clock: RunClock) -> StreamingQuery
 
 
 def _stage(draft: Draft, batch: DataFrame, inputs: Tables, clock: RunClock) -> None:
-    draft.notes[INPUT_FOLDER] = inputs.folder
+    inputs.note_as_input_of(draft)
     if not is_last_run(draft, STREAMED_RUN, clock):
         draft.notes[_START_VERSION] = draft.number - 1
 

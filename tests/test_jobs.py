@@ -11,6 +11,7 @@ from sessionbook.feeds.store import store_feed, withdraw_day
 from sessionbook.plans import queries, upsert
 from sessionbook.plans.daily import run_daily
 from sessionbook.plans.initial_load import QUARANTINED_KEYS, run_initial_load
+from sessionbook.plans.intake import fold_in
 from sessionbook.plans.runs import read_run_log
 from sessionbook.plans.tables import adopt_tables, create_tables, import_tables
 from sessionbook.register.bounds import session_bounds
@@ -232,6 +233,14 @@ def test_new_ids_go_to_the_unregistered_keys_and_are_never_reused(spark, warehou
     assert ids == list(range(next_id, next_id + 2 * len(new_keys)))
 
 
+def test_folding_a_delivery_in_twice_changes_nothing(spark, warehouse, odd_folder):
+    feed_rows, draft = Tables(spark, odd_folder).feeds(), warehouse.draft()
+    early, late = (feed_rows.where(f"loaded_at {side} '2022-04-20'") for side in ("<", ">="))
+    for delivery in (late, early, late):
+        bounds = fold_in(draft, delivery)
+    assert_same_rows(bounds, session_bounds(feed_rows))
+
+
 def test_accepted_and_quarantined_rows_make_up_the_feeds(spark, warehouse, odd_folder):
     feed_rows = Tables(spark, odd_folder).feeds()
     published = quarantine.split_feeds(warehouse, feed_rows)

@@ -69,6 +69,19 @@ def test_a_feed_may_be_partitioned_by_day_with_columns_in_any_order(spark, tmp_p
     assert_same_rows(copy.feeds(["bond_evening"]), original.feeds(["bond_evening"]))
 
 
+def test_a_warehouse_takes_the_tables_it_lacks_from_its_input(spark, tmp_path, odd_folder):
+    upstream, downstream = (Warehouse(spark, str(tmp_path / name)) for name in ("up", "down"))
+    for warehouse, folder in ((upstream, odd_folder), (downstream, upstream.folder.uri)):
+        draft = warehouse.draft()
+        Tables(spark, folder).note_as_input_of(draft)
+        draft.publish()
+    landing = Tables(spark, odd_folder)
+    upstream.save("bond_main", landing.read("bond_main").where("false"))
+    tables = Tables(spark, downstream.folder.uri)
+    assert tables.read("bond_main").isEmpty()
+    assert tables.paths("share_main") == landing.paths("share_main")
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept = Scratch(spark).store(spark.range(3))
     with Scratch(spark) as scratch:

@@ -9,11 +9,12 @@ from sessionbook.schemas import FEEDS, SESSION_KEY
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft
 from sessionbook.streaming import monitors, queries, status_events
+from sessionbook.streaming.arrival_table import ArrivalTable, Period
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
-from tests.support.compare import assert_same_but_for_new_ids, assert_same_rows, expected
+from tests.support.compare import assert_same_but_for_new_ids, assert_same_rows, expected, records
 from tests.support.odd_exchange import odd_exchange
-from tests.support.rows import day, feed_row, write_rows
+from tests.support.rows import at, day, feed_row, write_rows
 
 PARTS = 3
 
@@ -136,6 +137,31 @@ def test_a_session_closes_only_once_its_check_has_passed(spark, warehouse, tmp_p
     assert events_after(feed_row("A", -10), feed_row("B", -9)) == [opened, closed, back]
 
 
+def test_an_evening_row_is_revised_by_a_partner_up_to_a_day_away(spark, warehouse, tmp_path):
+    landing = Landing(tmp_path / "landing", {})
+
+    def matches_after(feed, *hours):
+        landing.deliver(**{feed: [feed_row("A", -9, loaded_at=at(-9, hour)) for hour in hours]})
+        table = queries.stream_main_evening_match(spark, landing.folder, warehouse.folder.uri)
+        return [row["main_loaded_at"] for row in records(table.orderBy("loaded_at"))]
+
+    assert matches_after("bond_evening", 24, 72) == [None, None]
+    assert matches_after("bond_main", 0) == [at(-9), None]
+    assert matches_after("bond_main", 48) == [at(-9), at(-9, 48)]
+    assert matches_after("bond_main", 70) == [at(-9), at(-9, 48)]
+
+
+def test_looking_back_opens_only_the_batches_of_the_period(spark, warehouse):
+    table, draft = ArrivalTable("arrivals"), warehouse.draft()
+    for start in (0, 10, 20):
+        rows = spark.range(start, start + 5, 1, 1).selectExpr("timestamp_micros(id) as loaded_at")
+        table.append(draft, rows, Period.of(rows))
+    draft.publish()
+    found = table.read(warehouse.latest(), Period(14, 21))
+    assert (found.count(), len(found.inputFiles())) == (3, 2)
+    assert table.read(warehouse.latest(), Period(5, 9)) is None
+
+
 def test_files_per_batch_splits_a_backlog(spark, warehouse, landing, odd_folder):
     for part in range(PARTS):
         landing.deliver_part(part)
