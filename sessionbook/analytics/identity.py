@@ -7,7 +7,7 @@ from sessionbook.clock import RunClock
 from sessionbook.functions.validity import is_valid
 from sessionbook.operators.changes import changed_values
 from sessionbook.operators.components import component_roots
-from sessionbook.operators.hot_keys import find_hot_keys, split_on_hot_keys
+from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import salted_join
 from sessionbook.operators.sorting import led_by_hash
 from sessionbook.schemas import ATTRIBUTES, CLASS_SESSION_KEY, LISTING_KEY, SESSION_KEY
@@ -75,7 +75,7 @@ def attribute_changes(feed_rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key, "dt").agg(F.max("row").alias("row"))
 
     by_day = Window.partitionBy(*key).orderBy("dt")
-    thinned = split_on_hot_keys(dated, find_hot_keys(dated, SESSION_KEY), one_per_day)
+    thinned = find_hot_keys(dated, SESSION_KEY).split(dated, for_hot=one_per_day)
     days = one_per_day(thinned.repartition(*key)).select(
         *CLASS_SESSION_KEY,
         "dt",

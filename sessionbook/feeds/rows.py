@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.operators.day_sets import first_day_totals
-from sessionbook.operators.hot_keys import find_hot_keys, split_on_hot_keys
+from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import salted_join
 from sessionbook.operators.sorting import led_by_hash
 from sessionbook.register.bounds import DAY_BOUNDS, day_bounds
@@ -30,7 +30,7 @@ def with_bounds(feed_rows: DataFrame) -> DataFrame:
         bounds = (F.expr(bound).over(session).alias(name) for name, bound in DAY_BOUNDS.items())
         return rows.select(*own, *bounds)
 
-    return split_on_hot_keys(feed_rows, hot, by_join, by_window)
+    return hot.split(feed_rows, for_hot=by_join, for_others=by_window)
 
 
 def on_first_day(feed_rows: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def on_first_day(feed_rows: DataFrame) -> DataFrame:
         first = rows.withColumn("place", F.rank().over(by_day)).where("place = 1")
         return first.select(*dated.columns, F.count("*").over(by_day).alias("tied_rows"))
 
-    return split_on_hot_keys(dated, hot, by_join, by_window)
+    return hot.split(dated, for_hot=by_join, for_others=by_window)
 
 
 def compacted(feed_rows: DataFrame) -> DataFrame:

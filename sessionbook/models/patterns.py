@@ -19,9 +19,9 @@ _PATTERN = {
     "gap_share": "longest_pause / span",
     "silence": f"least(greatest(datediff(run_day, last_day) / {_FULL_SILENCE_DAYS}, 0), 1)",
 }
-# K-means can settle on a poor split; it then gets another start.
+# K-means gets another start if it leaves a cluster empty, or more than this share of the scatter.
+_MAX_COST = 0.5
 _MAX_STARTS = 5
-_MAX_UNEXPLAINED = 0.5
 
 # Each symptom with the least spread it is given, so that uniform boards do not magnify trifles.
 _SYMPTOMS = {
@@ -112,15 +112,14 @@ def _calendars(feed_rows: DataFrame) -> DataFrame:
 
 def _centres(points: DataFrame, clusters: int) -> list[tuple[float, ...]]:
     """Fit k-means to distinct points, each weighted by its ``count``."""
-    few = points.select(*_PATTERN).take(clusters + 1)
-    if len(few) <= clusters:
-        return sorted(map(tuple, few))
-
     scatter = " + ".join(
         f"sum(count * {name} * {name}) - pow(sum(count * {name}), 2) / sum(count)"
         for name in _PATTERN
     )
-    good_enough = _MAX_UNEXPLAINED * points.selectExpr(scatter).first()[0]
+    point_count, good_enough = points.selectExpr("count(*)", f"({scatter}) * {_MAX_COST}").first()
+    if point_count <= clusters:
+        return sorted(map(tuple, points.select(*_PATTERN).collect()))
+
     vectors = points.select(array_to_vector(F.array(*_PATTERN)).alias("features"), "count")
     fits = []
     for seed in range(_MAX_STARTS):

@@ -5,30 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionbook.operators.hot_keys import HotKeys
 from sessionbook.operators.sorting import led_by_hash
 
 _SLICE_SECONDS = 60
 
 
 def attach_next_mark(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], instant: Column, hot: Column | None
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], instant: Column, hot: HotKeys
 ) -> DataFrame:
     """Add ``mark`` to each row: its key's least mark at or after ``instant``, or else null.
 
     ``marks`` holds the keys and a struct ``mark`` whose first field, ``at``, is its instant; later
     fields break ties. Rows and marks are sorted together and swept once, so no pairs are formed.
 
-    ``hot`` comes from ``find_hot_keys``. Those keys are swept minute by minute in separate tasks,
-    for which the caller should first collapse their rows and marks of equal instants.
+    Hot keys are swept minute by minute in separate tasks, for which the caller should first
+    collapse their rows and marks of equal instants.
     """
     timeline = rows.withColumn("_at", instant).unionByName(
         marks.withColumn("_at", F.col("mark.at")), allowMissingColumns=True
     )
     sweep_key = list(keys)
-    if hot is not None:
+    if hot:
         minute = F.floor(F.unix_seconds("_at") / _SLICE_SECONDS)
-        timeline = timeline.withColumn("_slice", F.when(hot, minute))
-        carried = _marks_of_later_slices(timeline.where(hot), keys)
+        timeline = timeline.withColumn("_slice", F.when(hot.condition, minute))
+        carried = _marks_of_later_slices(timeline.where(hot.condition), keys)
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
         sweep_key.append("_slice")
 

@@ -1,6 +1,7 @@
 """Find the keys that hold too many rows to be sent to one task, and treat them apart."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +13,51 @@ _MIN_HOT_ROWS = 10_000
 _SLOTS = 32_768
 _MAX_HOT_SLOTS = 1_024
 
+_Transform = Callable[[DataFrame], DataFrame]
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a condition on the key columns that holds for every hot key, or None without any.
 
-    A key is hot if it has more than about a thousandth of the rows. Rows are counted by hash slot
-    instead of by key, so the shuffle and its result stay small however many keys there are. Keys
-    that share a slot with a hot key pass the condition too, which costs work but not accuracy.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hash slots of some key columns that hold hot keys. It is false if there are none.
+
+    Keys that share a slot with a hot key count as hot too, which costs work but not accuracy.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    slot = F.pmod(F.xxhash64(*keys), _SLOTS)
-    loads = dict(rows.groupBy(slot).count().where(F.col("count") >= min_rows).collect())
-    fair_share = sum(loads.values()) / _MAX_HOT_SLOTS
-    hot_slots = sorted(number for number, load in loads.items() if load > fair_share)
-    return slot.isin(hot_slots) if hot_slots else None
 
+    keys: Sequence[str]
+    slots: Sequence[int]
+
+    def __bool__(self) -> bool:
+        return bool(self.slots)
+
+    @property
+    def condition(self) -> Column:
+        """Whether a row's key is hot; never null."""
+        return _slot(self.keys).isin(*self.slots)
+
+    def split(
+        self, rows: DataFrame, for_hot: _Transform, for_others: _Transform = lambda rows: rows
+    ) -> DataFrame:
+        """Transform the rows of hot keys in one way and all others in another, and pool them.
 
-def split_on_hot_keys(
-    rows: DataFrame,
-    hot: Column | None,
-    for_hot: Callable[[DataFrame], DataFrame],
-    for_others: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Transform the rows of hot keys in one way and all others in another, and pool the results.
+        Ordinary keys can then take a cheap plan that needs each of them in one task.
+        """
+        if not self:
+            return for_others(rows)
+        hot = self.condition
+        return for_others(rows.where(~hot)).unionByName(for_hot(rows.where(hot)))
 
-    Ordinary keys can then take a cheap plan that needs each of them in one task.
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Scan the key columns for keys that have more than about a thousandth of the rows.
+
+    Rows are counted by hash slot instead of by key, so the shuffle and its result stay small
+    however many keys there are.
     """
-    if hot is None:
-        return for_others(rows)
-    return for_others(rows.where(~hot)).unionByName(for_hot(rows.where(hot)))
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    loads = dict(rows.groupBy(_slot(keys)).count().where(F.col("count") >= min_rows).collect())
+    fair_share = sum(loads.values()) / _MAX_HOT_SLOTS
+    return HotKeys(keys, sorted(slot for slot, load in loads.items() if load > fair_share))
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _SLOTS)

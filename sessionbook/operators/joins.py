@@ -6,12 +6,14 @@ to Spark, which makes it by size and shuffles otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionbook.operators.hot_keys import find_hot_keys
+from sessionbook.operators.hot_keys import HotKeys, find_hot_keys
 
-_SALTS = 1_024
+# Salts land on shuffle partitions at random, so it takes several for each to get an even spread.
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 1_024
 
 
 def join_on(
@@ -34,7 +36,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner or left join of rows with any skew to a lookup that has few rows per key.
 
@@ -44,12 +46,14 @@ def salted_join(
     """
     if hot is None:
         hot = find_hot_keys(rows, keys)
-    if hot is None:
+    if not hot:
         return join_on(rows, lookup, keys, how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), _SALTS)
-    every_salt = F.sequence(F.lit(0), F.when(hot, _SALTS - 1).otherwise(0))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    every_salt = F.sequence(F.lit(0), F.when(hot.condition, salts - 1).otherwise(0))
     return join_on(
-        rows.withColumn("_salt", F.when(hot, salt).otherwise(0)),
+        rows.withColumn("_salt", F.when(hot.condition, salt).otherwise(0)),
         lookup.withColumn("_salt", F.explode(every_salt)),
         [*keys, "_salt"],
         how,

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionbook.operators.hot_keys import find_hot_keys, split_on_hot_keys
+from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import join_on, salted_join
 
 # Distinct values that one task ranks at most: about 17 seconds' worth of microseconds.
@@ -37,12 +37,10 @@ def rank_by_number(
     if not groups:
         return in_slices(numbered).drop("_number")
     rank = F.rank().over(Window.partitionBy(*groups).orderBy(_order("_number", descending)))
-    return split_on_hot_keys(
-        numbered,
-        find_hot_keys(rows, groups),
-        for_hot=in_slices,
-        for_others=lambda small: small.withColumn(name, rank.cast("long")),
-    ).drop("_number")
+    ranked = find_hot_keys(rows, groups).split(
+        numbered, in_slices, for_others=lambda small: small.withColumn(name, rank.cast("long"))
+    )
+    return ranked.drop("_number")
 
 
 def _rank_in_slices(

@@ -9,10 +9,11 @@ from sessionbook.clock import RunClock
 from sessionbook.errors import SessionbookError
 from sessionbook.functions.validity import SIZE_FAULTS, null_faults
 from sessionbook.operators.constraints import enforce
+from sessionbook.plans.id_counters import issue_ids, last_id
 from sessionbook.plans.intake import Intake
 from sessionbook.plans.runs import Run, Step, run_job
 from sessionbook.plans.strict import FaultySource, refuse_faulty_source
-from sessionbook.plans.tables import issue_ids, last_id, refuse_id_overflow, stage_empty_tables
+from sessionbook.plans.tables import stage_empty_tables
 from sessionbook.register.bounds import feed_names
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import REGISTER, REGISTER_SCHEMA, SESSION_KEY, STAMPS
@@ -79,7 +80,6 @@ def _insert(draft: Draft, sessions: DataFrame, clock: RunClock) -> int:
     previous_last_id = last_id(draft, REGISTER)
     rows = sessions.withColumns(dict.fromkeys(STAMPS, F.lit(clock.run_time)))
     rows = issue_ids(draft, REGISTER, rows, SESSION_KEY)
-    refuse_id_overflow(draft, REGISTER, previous_last_id)
     faults = {**null_faults(REGISTER_SCHEMA), **SIZE_FAULTS}
     enforce(REGISTER, draft.replace(REGISTER, rows), faults, SESSION_KEY)
     return last_id(draft, REGISTER) - previous_last_id

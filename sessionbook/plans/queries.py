@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from sessionbook.clock import DEFAULT_CLOCK, RunClock
 from sessionbook.errors import RunFailed
 from sessionbook.plans.daily import run_daily, run_merge, stage_daily
+from sessionbook.plans.id_counters import reserve_ids
 from sessionbook.plans.initial_load import run_initial_load
 from sessionbook.plans.intake import fold_in
 from sessionbook.plans.runs import read_run_log
 from sessionbook.plans.sequences import run_backfill, run_rebuild
 from sessionbook.plans.strict import SOURCE_FAULTS, FaultySource
-from sessionbook.plans.tables import adopt_tables, describe_table, import_tables, issue_ids
+from sessionbook.plans.tables import adopt_tables, describe_table, import_tables
 from sessionbook.quality.keys import count_source_faults
-from sessionbook.register.previews import bounds_changes, moved_rows, unregistered_keys
-from sessionbook.schemas import BOND, HISTORY, REGISTER, SESSION_KEY, SHARE
-from sessionbook.sources.scratch import Scratch, output_warehouse
+from sessionbook.register.previews import bounds_changes, moved_rows
+from sessionbook.schemas import BOND, HISTORY, REGISTER, SHARE
+from sessionbook.sources.scratch import output_warehouse
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Version, Warehouse
 
@@ -166,13 +167,7 @@ def new_session_ids(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:
     """Hand out register ids, never to be used again, to the session keys that have none yet."""
-    draft = _adopted(spark, folder, output).draft()
-    keys = unregistered_keys(draft.read(REGISTER), Tables(spark, folder).feeds())
-    with Scratch(spark) as scratch:
-        numbered = issue_ids(draft, REGISTER, scratch.store(keys), SESSION_KEY)
-        issued = draft.replace("issued_ids", numbered.withColumn("add_date", F.lit(clock.run_time)))
-    draft.publish()
-    return issued
+    return reserve_ids(_adopted(spark, folder, output), Tables(spark, folder).feeds(), clock)
 
 
 def incremental_session_bounds(

@@ -1,21 +1,19 @@
-"""Create, fill from stored rows and empty the register and history, and hand out their ids."""
+"""Create the register and history tables, fill them from stored rows, and describe them."""
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from sessionbook.errors import ConstraintViolation
 from sessionbook.functions.validity import null_faults
 from sessionbook.operators.constraints import REPEATED_KEY, count_violations, enforce
-from sessionbook.operators.ids import assign_ids
+from sessionbook.plans.id_counters import skip_stored_ids
 from sessionbook.plans.intake import forget_arrivals
 from sessionbook.plans.runs import LAST_RUN
 from sessionbook.runtime import concurrently
-from sessionbook.schemas import HISTORY, MAX_ID, REGISTER, SCHEMAS, SESSION_KEY, UNIQUE_KEYS
+from sessionbook.schemas import HISTORY, REGISTER, SCHEMAS, SESSION_KEY, UNIQUE_KEYS
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
@@ -45,7 +43,7 @@ def import_tables(warehouse: Warehouse, inputs: Tables) -> Version:
     def copy(table: str) -> None:
         rows = draft.append(table, inputs.read(table))
         enforce(table, rows, null_faults(SCHEMAS[table]), UNIQUE_KEYS[table])
-        _count_on_from_stored_ids(draft, table)
+        skip_stored_ids(draft, table)
 
     concurrently(draft.spark, partial(copy, REGISTER), partial(copy, HISTORY))
     return draft.publish()
@@ -63,8 +61,8 @@ def adopt_tables(warehouse: Warehouse, inputs: Tables) -> Version:
     violations, *_ = concurrently(
         draft.spark,
         lambda: count_violations(draft.read(REGISTER), {}, SESSION_KEY).first(),
-        partial(_count_on_from_stored_ids, draft, REGISTER),
-        partial(_count_on_from_stored_ids, draft, HISTORY),
+        partial(skip_stored_ids, draft, REGISTER),
+        partial(skip_stored_ids, draft, HISTORY),
     )
     if repeats := violations[REPEATED_KEY]:
         logger.warning("%d rows of the adopted register repeat a session key", repeats)
@@ -81,30 +79,6 @@ def stage_empty_tables(draft: Draft) -> None:
     forget_arrivals(draft)
 
 
-def last_id(version: Version, table: str) -> int:
-    """Return the highest id that a table has ever had, or 0."""
-    return version.notes.get(_id_note(table), 0)
-
-
-def issue_ids(
-    draft: Draft,
-    table: str,
-    rows: DataFrame,
-    identity: Sequence[str],
-    issued: DataFrame | None = None,
-) -> DataFrame:
-    """Number new rows of a table as ``assign_ids`` does, and move its counter on."""
-    numbered = assign_ids(rows, identity, last_id(draft, table), issued)
-    draft.notes[_id_note(table)] = numbered.last_id
-    return numbered.rows
-
-
-def refuse_id_overflow(draft: Draft, table: str, previous_last_id: int) -> None:
-    """Stop a run that would take a table's ids past the ten digits that they fitted so far."""
-    if previous_last_id <= MAX_ID < last_id(draft, table):
-        raise ConstraintViolation(table, {"id_range": last_id(draft, table) - MAX_ID})
-
-
 def describe_table(version: Version, table: str) -> DataFrame:
     """Return a table's data dictionary: each column's stored definition and what it holds."""
     fields = version.table(table).schema
@@ -128,12 +102,3 @@ def _draft_from(warehouse: Warehouse, inputs: Tables) -> Draft:
     stage_empty_tables(draft)
     inputs.note_as_input_of(draft)
     return draft
-
-
-def _count_on_from_stored_ids(draft: Draft, table: str) -> None:
-    highest = draft.read(table).agg(F.max("id")).first()[0]
-    draft.notes[_id_note(table)] = max(last_id(draft, table), highest or 0)
-
-
-def _id_note(table: str) -> str:
-    return f"{table}_last_id"

@@ -7,7 +7,8 @@ from sessionbook.clock import RunClock
 from sessionbook.functions.labels import first_label
 from sessionbook.functions.times import due_time, is_late, seconds_between
 from sessionbook.operators.day_sets import day_masks, days_from_masks, keys_per_day
-from sessionbook.operators.joins import join_on
+from sessionbook.operators.hot_keys import find_hot_keys
+from sessionbook.operators.joins import salted_join
 from sessionbook.schemas import FEED_SESSION_KEY, FEEDS, SESSION_KEY
 
 _BOARD_KEY = ("feed", "boardid")
@@ -40,7 +41,8 @@ def missing_days(feed_rows: DataFrame) -> DataFrame:
     """Per feed and session, count the days it skipped while its board was published."""
     masks = day_masks(feed_rows, FEED_SESSION_KEY)
     boards = days_from_masks(masks, _BOARD_KEY).withColumnRenamed("days", "board_days")
-    sessions = join_on(days_from_masks(masks, FEED_SESSION_KEY), boards, _BOARD_KEY)
+    sessions = days_from_masks(masks, FEED_SESSION_KEY)
+    sessions = salted_join(sessions, boards, _BOARD_KEY, hot=find_hot_keys(feed_rows, _BOARD_KEY))
 
     def place(day: str) -> str:
         return f"int(array_position(board_days, {day}))"

@@ -13,7 +13,7 @@ from sessionbook.clock import as_utc
 from sessionbook.functions.labels import first_label
 from sessionbook.operators.as_of import attach_next_mark
 from sessionbook.operators.day_sets import days_by_key
-from sessionbook.operators.hot_keys import find_hot_keys, split_on_hot_keys
+from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import join_on, salted_join
 from sessionbook.operators.ranking import rank_by_number
 from sessionbook.schemas import SESSION_COLUMNS, SESSION_KEY, STAMPS
@@ -27,7 +27,7 @@ def version_timeline(register: DataFrame, history: DataFrame) -> DataFrame:
         "register_id", "history_id", "valid_to", "add_date", *_TIMELINE_VALUES
     )
     hot = find_hot_keys(history, ["register_id"])
-    return split_on_hot_keys(versions, hot, _chain_across_tasks, _chain_in_one_task).selectExpr(
+    return hot.split(versions, _chain_across_tasks, _chain_in_one_task).selectExpr(
         "register_id",
         "int(version_no) as version_no",
         "history_id",
@@ -96,8 +96,8 @@ def feed_rows_by_version(
     )
     both = feed_rows.select(*SESSION_KEY).union(history.select(*SESSION_KEY))
     hot = find_hot_keys(both, SESSION_KEY)
-    arrivals = split_on_hot_keys(
-        arrivals, hot, lambda rows: rows.groupBy(*SESSION_KEY, "loaded_at").agg(*totals)
+    arrivals = hot.split(
+        arrivals, for_hot=lambda rows: rows.groupBy(*SESSION_KEY, "loaded_at").agg(*totals)
     )
     by_copy = (
         attach_next_mark(arrivals, archived, SESSION_KEY, F.col("loaded_at"), hot)

@@ -5,12 +5,12 @@ rows back until it passes. Here an evening row is published at once, matched or
 when a partner arrives, however late.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionbook.operators.as_of import attach_next_mark
-from sessionbook.operators.hot_keys import find_hot_keys
+from sessionbook.operators.hot_keys import HotKeys, find_hot_keys
 from sessionbook.operators.joins import salted_join
 from sessionbook.schemas import BOND_FEEDS, LISTING_KEY
 from sessionbook.sources.scratch import Scratch
@@ -46,7 +46,7 @@ def _stage(draft: Draft, batch: DataFrame) -> None:
         EVENING_MATCHES.upsert(draft, _matches(evening, main, find_hot_keys(arrivals, _DAY_KEY)))
 
 
-def _matches(evening: DataFrame, main: DataFrame, hot: Column | None) -> DataFrame:
+def _matches(evening: DataFrame, main: DataFrame, hot: HotKeys) -> DataFrame:
     """Give each evening arrival the earliest main arrival within the distance on either side."""
     marks = main.selectExpr(*_DAY_KEY, "struct(loaded_at as at) as mark")
     earliest = F.timestamp_micros(F.unix_micros("loaded_at") - _MAX_DISTANCE_MICROS)

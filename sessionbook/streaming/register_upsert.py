@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionbook.clock import RunClock
 from sessionbook.feeds.quarantine import invalid_rows
+from sessionbook.plans.id_counters import last_id
 from sessionbook.plans.intake import fold_in
 from sessionbook.plans.runs import Step, is_last_run, stage_run
-from sessionbook.plans.tables import last_id
 from sessionbook.plans.upsert import stage_upsert
 from sessionbook.register.source import session_source
 from sessionbook.runtime import concurrently

@@ -34,8 +34,8 @@ def largest_partition_share(rows):
 
 def test_only_crowded_keys_are_hot(skewed):
     hot = find_hot_keys(skewed, ["k"])
-    assert [row.k for row in skewed.where(hot).distinct().collect()] == [None]
-    assert find_hot_keys(skewed.dropna(), ["k"]) is None
+    assert [row.k for row in skewed.where(hot.condition).distinct().collect()] == [None]
+    assert not find_hot_keys(skewed.dropna(), ["k"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -78,14 +78,17 @@ def test_next_mark_is_the_least_at_or_after_each_row(spark, split):
         for n, k, second in rows
     }
     schema = "n int, k int, second long"
+    probes = spark.createDataFrame(rows, schema)
+    hot = find_hot_keys(probes.where(f"{split} and k is distinct from 2"), ["k"])
+    assert len(hot.slots) == 3 * split
     found = attach_next_mark(
-        spark.createDataFrame(rows, schema),
+        probes,
         spark.createDataFrame(marks, schema).selectExpr(
             "k", "struct(timestamp_seconds(second) as at, n) as mark"
         ),
         ["k"],
         F.timestamp_seconds("second"),
-        F.expr("k is distinct from 2") if split else None,
+        hot,
     )
     assert sorted(found.select("n", "mark.n").collect()) == sorted(wanted.items())
 
