@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "--feed": {"choices": FEEDS, "help": "feed to trace it in"},
     "--output": {"help": "warehouse for the tables that the query publishes"},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
+    "--keep": {"type": int, "default": 30, "help": "latest versions that must stay readable"},
     "--rows": {"type": int, "default": 20, "help": "rows to print"},
 }
 
@@ -127,6 +128,12 @@ def _run_log(spark: SparkSession, options: Namespace) -> None:
     log.orderBy("started_at", ascending=False).show(options.rows, truncate=False)
 
 
+def _unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of old versions and failed runs, which you may remove."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
+        print(folder)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Print or save the result of a named query."""
     query = named_queries().get(options.name)
@@ -152,6 +159,7 @@ _COMMANDS = {
     "withdraw-day": (_withdraw_day, "warehouse feed day"),
     "stream": (_stream, f"job input warehouse {_CLOCK} --interval --files-per-batch"),
     "run-log": (_run_log, "warehouse --rows"),
+    "unused-folders": (_unused_folders, "warehouse --keep"),
     "query": (
         _query,
         f"name input {_CLOCK} --day --instant --security --board --feed --output --save --rows",

@@ -28,7 +28,7 @@ def store_feed(warehouse: Warehouse, inputs: Tables, feed: str) -> None:
 def withdraw_day(warehouse: Warehouse, feed: str, day: date) -> DataFrame:
     """Publish a stored feed without one trading day, and return the rows taken out.
 
-    Their files stay with the earlier versions, so a withdrawal can be inspected or undone.
+    Their files stay with the earlier versions, which can still be read.
     """
     draft = warehouse.draft()
     schema, folders = draft.table(feed)

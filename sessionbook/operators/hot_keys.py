@@ -1,7 +1,8 @@
 """Find the keys that hold too many rows to be sent to one task, and treat them apart."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ MIN_HOT_ROWS_SETTING = "spark.sessionbook.minHotRows"
 _MIN_HOT_ROWS = 10_000
 
 _SLOTS = 32_768
-_MAX_HOT_SLOTS = 1_024
+# Limits on the number of shares that the rows are divided into, and thus on the hot slots.
+_MIN_SHARES, _MAX_SHARES = 8, 1_024
 
 _Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +26,8 @@ class HotKeys:
     """
 
     keys: Sequence[str]
-    slots: Sequence[int]
+    # The number of shares that each hot slot holds.
+    slots: Mapping[int, int]
 
     def __bool__(self) -> bool:
         return bool(self.slots)
@@ -34,6 +37,12 @@ class HotKeys:
         """Whether a row's key is hot; never null."""
         return _slot(self.keys).isin(*self.slots)
 
+    @property
+    def shares(self) -> Column:
+        """How many partitions' worth of rows a hot key has; null for other keys."""
+        entries = ", ".join(f"{slot}L, {shares}" for slot, shares in self.slots.items())
+        return F.when(self.condition, F.expr(f"map({entries})")[_slot(self.keys)])
+
     def split(
         self, rows: DataFrame, for_hot: _Transform, for_others: _Transform = lambda rows: rows
     ) -> DataFrame:
@@ -48,15 +57,24 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Scan the key columns for keys that have more than about a thousandth of the rows.
+    """Scan the key columns for keys that alone exceed a shuffle partition's share of the rows.
 
     Rows are counted by hash slot instead of by key, so the shuffle and its result stay small
     however many keys there are.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    loads = dict(rows.groupBy(_slot(keys)).count().where(F.col("count") >= min_rows).collect())
-    fair_share = sum(loads.values()) / _MAX_HOT_SLOTS
-    return HotKeys(keys, sorted(slot for slot, load in loads.items() if load > fair_share))
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    loads = dict(
+        rows.groupBy(_slot(keys).alias("slot"))
+        .count()
+        .groupBy(F.expr(f"if(count >= {min_rows}, slot, null)"))
+        .sum("count")
+        .collect()
+    )
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = sum(loads.values()) / min(max(partitions, _MIN_SHARES), _MAX_SHARES)
+    loads.pop(None, None)
+    return HotKeys(keys, {slot: ceil(load / share) for slot, load in loads.items() if load > share})
 
 
 def _slot(keys: Sequence[str]) -> Column:

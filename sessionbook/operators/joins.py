@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from sessionbook.operators.hot_keys import HotKeys, find_hot_keys
 
-# Salts land on shuffle partitions at random, so it takes several for each to get an even spread.
-_SALTS_PER_PARTITION = 8
-_MAX_SALTS = 1_024
+# Salts land on shuffle partitions at random, so only small pieces spread evenly.
+_SALTS_PER_SHARE = 8
 
 
 def join_on(
@@ -48,10 +47,9 @@ def salted_join(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return join_on(rows, lookup, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+    salts = F.coalesce(hot.shares * _SALTS_PER_SHARE, F.lit(1))
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-    every_salt = F.sequence(F.lit(0), F.when(hot.condition, salts - 1).otherwise(0))
+    every_salt = F.sequence(F.lit(0), salts - 1)
     return join_on(
         rows.withColumn("_salt", F.when(hot.condition, salt).otherwise(0)),
         lookup.withColumn("_salt", F.explode(every_salt)),

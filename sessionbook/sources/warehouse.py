@@ -6,6 +6,7 @@ latest version file, so whatever a stopped or failed job has written is never se
 """
 
 import json
+import re
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 from urllib.parse import urlparse
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from sessionbook.errors import PublishConflict, SessionbookError
 from sessionbook.sources.files import Folder
 
+_ENTRY = re.compile(r"/v(?P<version>\d+)-\w+$")
+
 
 class StoredTable(NamedTuple):
     """The schema of a table and the Parquet folders that hold its rows."""
@@ -135,6 +138,20 @@ class Warehouse:
         draft.replace(name, rows)
         return draft.publish().read(name)
 
+    def unused_folders(self, kept_versions: int) -> list[str]:
+        """List the folders that neither the latest so many versions nor a running job needs."""
+        latest = self.latest().number
+        kept = [self.version(number) for number in range(latest, 0, -1)[:kept_versions]]
+        used = [f"{path}/" for v in kept for table in v.tables.values() for path in table.folders]
+        return [
+            folder
+            for table in self.folder.subfolders("")
+            for folder in self.folder.subfolders(table.rpartition("/")[2])
+            if (written_for := _ENTRY.search(folder))
+            and int(written_for["version"]) <= latest
+            and not any(path.startswith(f"{folder}/") for path in used)
+        ]
+
     def _locate(self, folder: str) -> str:
         return folder if urlparse(folder).scheme else self.folder.path(folder)
 

@@ -40,10 +40,12 @@ class ArrivalTable:
 
     name: str
 
-    def append(self, draft: Draft, rows: DataFrame, period: Period) -> DataFrame:
-        """Add a batch whose rows all lie in the period, and return it as written."""
+    def append(self, draft: Draft, rows: DataFrame) -> tuple[DataFrame, Period]:
+        """Add a batch, and return it as written together with its period."""
+        written = draft.append(self.name, rows)
+        period = Period.of(written)
         draft.notes[self._note] = [*draft.notes.get(self._note, []), period]
-        return draft.append(self.name, rows)
+        return written, period
 
     def read(self, version: Version, period: Period) -> DataFrame | None:
         """Return the rows that arrived in a period, or None if no batch overlaps it."""

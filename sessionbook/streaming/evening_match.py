@@ -13,9 +13,8 @@ from sessionbook.operators.as_of import attach_next_mark
 from sessionbook.operators.hot_keys import HotKeys, find_hot_keys
 from sessionbook.operators.joins import salted_join
 from sessionbook.schemas import BOND_FEEDS, LISTING_KEY
-from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.warehouse import Draft
-from sessionbook.streaming.arrival_table import ArrivalTable, Period
+from sessionbook.streaming.arrival_table import ArrivalTable
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
 
@@ -33,21 +32,19 @@ def start_evening_match(stream: FeedStream) -> StreamingQuery:
 
 
 def _stage(draft: Draft, batch: DataFrame) -> None:
-    period = Period.of(batch)
+    arrived, period = _ARRIVALS.append(draft, batch)
     affected = period.widened(_MAX_DISTANCE_MICROS)
-    earlier = _ARRIVALS.read(draft, affected.widened(_MAX_DISTANCE_MICROS))
-    arrivals = _ARRIVALS.append(draft, batch.distinct(), period)
-    with Scratch(draft.spark) as scratch:
-        if earlier is not None:
-            related = salted_join(earlier, arrivals.select(*_DAY_KEY).distinct(), _DAY_KEY)
-            arrivals = scratch.store(arrivals.unionByName(related).distinct())
-        evening = arrivals.where("feed = 'bond_evening'").where(affected.covers_row())
-        main = arrivals.where("feed = 'bond_main'")
-        EVENING_MATCHES.upsert(draft, _matches(evening, main, find_hot_keys(arrivals, _DAY_KEY)))
+    nearby = _ARRIVALS.read(draft, affected.widened(_MAX_DISTANCE_MICROS))
+    evening = nearby.where("feed = 'bond_evening'").where(affected.covers_row()).distinct()
+    if EVENING_MATCHES.name in draft.tables:
+        evening = salted_join(evening, arrived.select(*_DAY_KEY).distinct(), _DAY_KEY)
+    main = nearby.where("feed = 'bond_main'")
+    EVENING_MATCHES.upsert(draft, _matches(evening, main, find_hot_keys(nearby, _DAY_KEY)))
 
 
 def _matches(evening: DataFrame, main: DataFrame, hot: HotKeys) -> DataFrame:
     """Give each evening arrival the earliest main arrival within the distance on either side."""
+    main = hot.split(main, for_hot=lambda rows: rows.distinct())
     marks = main.selectExpr(*_DAY_KEY, "struct(loaded_at as at) as mark")
     earliest = F.timestamp_micros(F.unix_micros("loaded_at") - _MAX_DISTANCE_MICROS)
     near = F.unix_micros("mark.at") - F.unix_micros("loaded_at") <= _MAX_DISTANCE_MICROS

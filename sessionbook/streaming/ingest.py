@@ -62,4 +62,4 @@ def _store_new_rows(draft: Draft, valid: DataFrame) -> None:
     stored = INGESTED_ROWS.read(draft, period)
     if stored is not None:
         rows = join_on(rows, stored, valid.columns, "left_anti")
-    INGESTED_ROWS.append(draft, rows, period)
+    INGESTED_ROWS.append(draft, rows)

@@ -45,6 +45,22 @@ def test_the_latest_version_is_found_among_many(warehouse):
         warehouse.draft().publish()
 
 
+def test_only_folders_of_old_versions_and_failed_jobs_are_unused(spark, warehouse):
+    def staged(table):
+        draft = warehouse.draft()
+        draft.replace(table, spark.range(1))
+        return draft, draft.table(table).folders[0]
+
+    warehouse.save("steady", spark.range(1))
+    _, failed = staged("changing")
+    draft, replaced = staged("changing")
+    draft.publish()
+    warehouse.save("changing", spark.range(2))
+    staged("still_running")
+    assert warehouse.unused_folders(kept_versions=2) == [failed]
+    assert warehouse.unused_folders(kept_versions=1) == sorted([failed, replaced])
+
+
 def test_a_warehouse_can_be_moved(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "old place")).save("numbers", spark.range(4))
     (tmp_path / "old place").rename(tmp_path / "new place")

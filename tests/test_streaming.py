@@ -155,7 +155,7 @@ def test_looking_back_opens_only_the_batches_of_the_period(spark, warehouse):
     table, draft = ArrivalTable("arrivals"), warehouse.draft()
     for start in (0, 10, 20):
         rows = spark.range(start, start + 5, 1, 1).selectExpr("timestamp_micros(id) as loaded_at")
-        table.append(draft, rows, Period.of(rows))
+        table.append(draft, rows)
     draft.publish()
     found = table.read(warehouse.latest(), Period(14, 21))
     assert (found.count(), len(found.inputFiles())) == (3, 2)
