@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionbook.clock import RunClock
 from sessionbook.functions.times import is_late
 from sessionbook.operators.day_sets import days_by_key, gaps
-from sessionbook.operators.joins import join_on, salted_join
+from sessionbook.operators.joins import join_on, small_lookup_join
 from sessionbook.schemas import ATTRIBUTES, SESSION_KEY
 from sessionbook.sources.scratch import Scratch
 
@@ -85,7 +85,7 @@ def score_anomalies(feed_rows: DataFrame) -> DataFrame:
     total = " + ".join(f"pow({name}_score, 2)" for name in _SYMPTOMS)
     worst = ", ".join(f"struct({name}_score as score, '{name}' as name)" for name in _SYMPTOMS)
     return (
-        salted_join(sessions, norms, ["boardid"])
+        small_lookup_join(sessions, norms, ["boardid"])
         .selectExpr(*sessions.columns, *scores)
         .selectExpr("*", f"sqrt({total}) as anomaly_score")
         .selectExpr(

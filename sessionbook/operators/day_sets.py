@@ -10,38 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def day_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return one row per key and ``block`` of 64 days, with one bit of ``mask`` for each day."""
-    return (
-        rows.where("dt is not null")
-        .groupBy(*keys, F.expr("shiftright(unix_date(dt), 6) as block"))
-        .agg(F.expr("bit_or(shiftleft(1L, unix_date(dt) & 63)) as mask"))
-    )
-
-
-def days_from_masks(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return one row per key with ``days`` ascending. The masks may be those of a finer key."""
-    blocks = F.sort_array(F.collect_list(F.struct("block", "mask")))
-    days = F.flatten(F.transform(blocks, lambda part: _days_of(part["block"], part["mask"])))
-    return (
-        masks.groupBy(*keys, "block")
-        .agg(F.bit_or("mask").alias("mask"))
-        .groupBy(*keys)
-        .agg(days.alias("days"))
-    )
-
-
 def days_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return one row per key with ``days``, its distinct days in ascending order."""
-    return days_from_masks(day_masks(rows, keys), keys)
+    days = """
+        flatten(transform(sort_array(collect_list(struct(start, mask))), block ->
+            transform(filter(sequence(0, 63), bit -> getbit(block.mask, bit) = 1Y),
+                      bit -> block.start + bit)))"""
+    # Masks are tiny for the work they stand for, so Spark must not merge partitions by their size.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    masks = _day_masks(rows, keys).repartition(partitions, *keys)
+    return masks.groupBy(*keys).agg(F.expr(days).alias("days"))
 
 
 def keys_per_day(rows: DataFrame, keys: Sequence[str], groups: Sequence[str]) -> DataFrame:
     """Count as ``key_count`` the distinct keys of each day and group, a part of the key."""
     return (
-        day_masks(rows, keys)
-        .select(*groups, F.explode(_days_of(F.col("block"), F.col("mask"))).alias("dt"))
-        .groupBy(*groups, "dt")
+        _day_masks(rows, keys)
+        .selectExpr(*groups, "start", "mask", "explode(sequence(0, 63)) as bit")
+        .where("getbit(mask, bit) = 1")
+        .groupBy(*groups, F.expr("start + bit as dt"))
         .agg(F.count("*").alias("key_count"))
     )
 
@@ -62,6 +49,10 @@ def gaps(days: str) -> Column:
     return F.expr(f"transform(slice({days}, 2, size({days})), (d, i) -> datediff(d, {days}[i]))")
 
 
-def _days_of(block: Column, mask: Column) -> Column:
-    bits = F.filter(F.expr("sequence(0, 63)"), lambda bit: F.getbit(mask, bit) == 1)
-    return F.transform(bits, lambda bit: F.date_from_unix_date(block * 64 + bit))
+def _day_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return one row per key and block of 64 days from ``start``, with a bit set for each day."""
+    return (
+        rows.where("dt is not null")
+        .groupBy(*keys, F.expr("date_sub(dt, unix_date(dt) & 63) as start"))
+        .agg(F.expr("bit_or(shiftleft(1L, unix_date(dt) & 63)) as mask"))
+    )

@@ -1,7 +1,6 @@
 """Equi-joins on keys in which null equals null.
 
-None of them asks for a broadcast: every table here grows with the data, so that choice is left
-to Spark, which makes it by size and shuffles otherwise.
+Listings and register grow with the feeds, so nothing is broadcast without a check of its size.
 """
 
 from collections.abc import Sequence
@@ -13,6 +12,7 @@ from sessionbook.operators.hot_keys import HotKeys, find_hot_keys
 
 # Salts land on shuffle partitions at random, so only small pieces spread evenly.
 _SALTS_PER_SHARE = 8
+_MAX_BROADCAST_ROWS = 200_000
 
 
 def join_on(
@@ -56,3 +56,15 @@ def salted_join(
         [*keys, "_salt"],
         how,
     ).drop("_salt")
+
+
+def small_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = _MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Inner join to a narrow lookup that should be small: broadcast if it is, salted if not.
+
+    The lookup is counted first, and should be cheap to compute twice.
+    """
+    if lookup.count() <= max_rows:
+        return join_on(rows, F.broadcast(lookup), keys)
+    return salted_join(rows, lookup, keys)

@@ -1,6 +1,7 @@
 """Named queries that run the jobs on a folder of tables and return what they published.
 
-The input folder is left as it is. The jobs publish to ``output``, or to a new shared folder.
+The input folder is left as it is. The jobs publish to ``output``, or to a new shared folder. They
+start from the register in ``output`` if it has one, and otherwise from that in the input folder.
 """
 
 from datetime import timedelta
@@ -18,7 +19,7 @@ from sessionbook.plans.intake import fold_in
 from sessionbook.plans.runs import read_run_log
 from sessionbook.plans.sequences import run_backfill, run_rebuild
 from sessionbook.plans.strict import SOURCE_FAULTS, FaultySource
-from sessionbook.plans.tables import adopt_tables, describe_table, import_tables
+from sessionbook.plans.tables import adopt_unless_present, describe_table, import_tables
 from sessionbook.quality.keys import count_source_faults
 from sessionbook.register.previews import bounds_changes, moved_rows
 from sessionbook.schemas import BOND, HISTORY, REGISTER, SHARE
@@ -186,7 +187,7 @@ def incremental_session_bounds(
 
 def _adopted(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
     warehouse = output_warehouse(spark, output)
-    adopt_tables(warehouse, Tables(spark, folder))
+    adopt_unless_present(warehouse, Tables(spark, folder))
     return warehouse
 
 

@@ -70,6 +70,12 @@ def adopt_tables(warehouse: Warehouse, inputs: Tables) -> Version:
     return draft.publish()
 
 
+def adopt_unless_present(warehouse: Warehouse, inputs: Tables) -> None:
+    """Adopt the stored tables, unless the warehouse already has a register to go on from."""
+    if REGISTER not in warehouse.latest().tables:
+        adopt_tables(warehouse, inputs)
+
+
 def stage_empty_tables(draft: Draft) -> None:
     """Empty both tables in a draft, and forget the runs that filled them."""
     for table in (REGISTER, HISTORY):

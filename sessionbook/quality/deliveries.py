@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from sessionbook.clock import RunClock
 from sessionbook.functions.labels import first_label
 from sessionbook.functions.times import due_time, is_late, seconds_between
-from sessionbook.operators.day_sets import day_masks, days_from_masks, keys_per_day
-from sessionbook.operators.hot_keys import find_hot_keys
-from sessionbook.operators.joins import salted_join
+from sessionbook.operators.day_sets import days_by_key, gaps, keys_per_day
+from sessionbook.operators.joins import small_lookup_join
 from sessionbook.schemas import FEED_SESSION_KEY, FEEDS, SESSION_KEY
+from sessionbook.sources.scratch import Scratch
 
 _BOARD_KEY = ("feed", "boardid")
 _VERDICTS = {"missing": "row_count = 0", "short": "key_count * 2 < previous_keys"}
@@ -38,34 +38,34 @@ def delivery_completeness(feed_rows: DataFrame) -> DataFrame:
 
 
 def missing_days(feed_rows: DataFrame) -> DataFrame:
-    """Per feed and session, count the days it skipped while its board was published."""
-    masks = day_masks(feed_rows, FEED_SESSION_KEY)
-    boards = days_from_masks(masks, _BOARD_KEY).withColumnRenamed("days", "board_days")
-    sessions = days_from_masks(masks, FEED_SESSION_KEY)
-    sessions = salted_join(sessions, boards, _BOARD_KEY, hot=find_hot_keys(feed_rows, _BOARD_KEY))
+    """Per feed and session, count the days it skipped while its board was published.
 
-    def place(day: str) -> str:
-        return f"int(array_position(board_days, {day}))"
-
-    # Looking a day up is the costly part, and nothing can be missing between adjacent days.
-    runs = f"""
-        transform(slice(days, 2, size(days)), (day, i) ->
-            if(day = days[i] + 1, 0, {place("day")} - {place("days[i]")} - 1))"""
-    before_longest = "element_at(days, int(array_position(runs, array_max(runs))))"
-    return (
-        sessions.selectExpr(
-            "*", f"{place('element_at(days, -1)')} - {place('days[0]')} + 1 as expected_days"
-        )
-        .where("expected_days > size(days)")
-        .selectExpr("*", f"{runs} as runs")
+    Rows are moved to a calendar in which their board's days follow each other without a break, so
+    that every gap which remains in a session is a run of skipped days.
+    """
+    dated = feed_rows.where("dt is not null").select(*FEED_SESSION_KEY, "dt")
+    position = F.row_number().over(Window.partitionBy(*_BOARD_KEY).orderBy("dt"))
+    calendar = Scratch(feed_rows.sparkSession).store(
+        dated.select(*_BOARD_KEY, "dt")
+        .distinct()
+        .withColumn("board_day", F.date_from_unix_date(position))
+    )
+    moved = small_lookup_join(dated, calendar, [*_BOARD_KEY, "dt"])
+    span = "datediff(element_at(days, -1), days[0]) + 1"
+    sessions = (
+        days_by_key(moved.withColumn("dt", F.col("board_day")), FEED_SESSION_KEY)
+        .where(f"{span} > size(days)")
+        .withColumn("gaps", gaps("days"))
         .selectExpr(
             *FEED_SESSION_KEY,
-            "expected_days",
-            "expected_days - size(days) as missing_days",
-            "array_max(runs) as longest_run",
-            f"element_at(board_days, {place(before_longest)} + 1) as run_from",
+            f"{span} as expected_days",
+            f"{span} - size(days) as missing_days",
+            "array_max(gaps) - 1 as longest_run",
+            "element_at(days, int(array_position(gaps, array_max(gaps)))) + 1 as board_day",
         )
     )
+    real_days = calendar.withColumnRenamed("dt", "run_from")
+    return small_lookup_join(sessions, real_days, [*_BOARD_KEY, "board_day"]).drop("board_day")
 
 
 def closures_by_calendar(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
@@ -73,14 +73,13 @@ def closures_by_calendar(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
 
     This happens when holidays or lost deliveries, with a weekend, silence a whole board.
     """
-    masks = day_masks(feed_rows, FEED_SESSION_KEY)
     silences = f"""
         filter(
             transform(slice(days, 2, size(days)),
                       (day, i) -> struct(days[i] as last_day, day as next_day)),
             gap -> datediff(gap.next_day, gap.last_day) > {clock.silence_days})"""
     of_sessions, of_boards = (
-        days_from_masks(masks, key).selectExpr(*_BOARD_KEY, f"inline({silences})")
+        days_by_key(feed_rows, key).selectExpr(*_BOARD_KEY, f"inline({silences})")
         for key in (FEED_SESSION_KEY, _BOARD_KEY)
     )
     return (

@@ -1,18 +1,25 @@
 -- The stored values that the daily run changes.
-with merged as materialized $daily_actualization,
-compared as materialized (
-    select t.id,
+with both_states as (
+    select false as merged, * from $stored_register
+    union all
+    select true, * from $daily_actualization where id is not null
+),
+cells as (
+    select id, merged, update_date,
            unnest(['end_session_date', 'matdate', 'max_dayoftrade', 'max_lasttradedate',
                    'is_traded', 'listed_from', 'listed_till']) as column_name,
-           unnest([t.end_session_date::text, t.matdate::text, t.max_dayoftrade::text,
-                   t.max_lasttradedate::text, t.is_traded::text, t.listed_from::text,
-                   t.listed_till::text]) as old_value,
-           unnest([m.end_session_date::text, m.matdate::text, m.max_dayoftrade::text,
-                   m.max_lasttradedate::text, m.is_traded::text, m.listed_from::text,
-                   m.listed_till::text]) as new_value,
-           m.update_date = $run_time as stamped
-    from session_register t
-    join merged m on m.id = t.id
+           unnest([end_session_date::text, matdate::text, max_dayoftrade::text,
+                   max_lasttradedate::text, is_traded::text, listed_from::text,
+                   listed_till::text]) as content
+    from both_states
+),
+compared as (
+    select id, column_name,
+           max(content) filter (not merged) as old_value,
+           max(content) filter (merged) as new_value,
+           bool_or(merged and update_date = $run_time) as stamped
+    from cells
+    group by id, column_name
 )
 select *, id in (select register_id from $daily_history_append where id is null) as archived
 from compared

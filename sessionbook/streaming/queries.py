@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbook.clock import DEFAULT_CLOCK, RunClock
-from sessionbook.plans.tables import adopt_tables
-from sessionbook.schemas import REGISTER
+from sessionbook.plans.tables import adopt_unless_present
 from sessionbook.sources.scratch import output_warehouse
 from sessionbook.sources.tables import Tables
 from sessionbook.streaming import evening_match, ingest, monitors, status_events
@@ -74,8 +73,7 @@ def stream_register_upsert(
 ) -> DataFrame:
     """Make the daily run from streaming feeds, starting from the stored tables."""
     stream = _stream(spark, folder, output)
-    if REGISTER not in stream.warehouse.latest().tables:
-        adopt_tables(stream.warehouse, stream.inputs)
+    adopt_unless_present(stream.warehouse, stream.inputs)
     start_register_upsert(stream, clock).awaitTermination()
     return Tables(spark, stream.warehouse_folder).register()
 

@@ -13,7 +13,7 @@ from sessionbook.schemas import SCHEMAS
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """Return an in-memory connection with a copy of each input table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     connection.execute("set timezone = 'UTC'")
     for table in SCHEMAS:
         connection.execute(f"create table {table} as from '{folder}/{table}.parquet'")

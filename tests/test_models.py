@@ -11,7 +11,7 @@ from sessionbook.clock import DEFAULT_CLOCK
 from sessionbook.models import queries
 from sessionbook.models.reopening import predict_reopening
 from sessionbook.models.volume import forecast_volumes
-from sessionbook.schemas import SESSION_KEY
+from sessionbook.schemas import ATTRIBUTES, SESSION_KEY
 from sessionbook.sources.tables import Tables
 from tests.support.compare import assert_same_rows, expected, records
 from tests.support.rows import at, day, feed_row, write_tables
@@ -109,6 +109,23 @@ def test_fewer_patterns_than_clusters_each_get_their_own(spark, tmp_path):
     assert dict(clusters.collect()) == {"A": 0, "B": 0, "C": 1}
 
 
+def test_anomaly_evidence_and_scores_on_odd_rows(spark, odd_folder):
+    sessions = defaultdict(list)
+    for row in records(expected("feed_rows_with_lateness", odd_folder)):
+        sessions[tuple(row[name] for name in SESSION_KEY)].append(row)
+    scores = queries.session_anomaly_scores(spark, odd_folder).collect()
+    assert len(scores) == len(sessions)
+    for score in scores:
+        rows = sessions[score[:4]]
+        assert (score.row_count, score.day_count) == (len(rows), len({row["dt"] for row in rows}))
+        assert score.late_rows == sum(row["lateness"] > 0 for row in rows)
+        assert score.spellings == len({tuple(row[name] for name in ATTRIBUTES) for row in rows})
+        board = np.log1p([s.longest_pause for s in scores if s.boardid == score.boardid])
+        excess = (np.log1p(score.longest_pause) - board.mean()) / max(board.std(), 0.25)
+        assert score.gaps_score == pytest.approx(max(excess, 0))
+        assert score.gaps_score <= score.anomaly_score < float("inf")
+
+
 def test_planted_anomalies_are_flagged_with_their_symptom(spark, tmp_path):
     days = range(-30, 0)
     rows = [feed_row(f"USUAL{n}", offset) for n in range(40) for offset in days]

@@ -13,7 +13,7 @@ from sessionbook.operators.constraints import enforce
 from sessionbook.operators.day_sets import days_by_key
 from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.ids import assign_ids
-from sessionbook.operators.joins import join_on, salted_join
+from sessionbook.operators.joins import join_on, salted_join, small_lookup_join
 from sessionbook.operators.ranking import rank_by_number
 from sessionbook.sources.scratch import Scratch
 from tests.support.compare import assert_same_rows
@@ -46,6 +46,15 @@ def test_salted_join_equals_a_plain_join_and_spreads_copies(spark, skewed, how):
     assert largest_partition_share(salted) < 0.2 < 1 / 3 < largest_partition_share(plain)
 
 
+@pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed, capsys, max_rows, broadcast):
+    lookup = spark.range(10).selectExpr("nullif(id, 0) as k", "-id as value")
+    joined = small_lookup_join(skewed, lookup, ["k"], max_rows)
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert_same_rows(joined, join_on(skewed, lookup, ["k"]))
+
+
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("groups", [(), ("g",)])
 def test_rank_counts_the_earlier_rows(spark, groups, descending):

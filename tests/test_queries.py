@@ -53,3 +53,16 @@ def test_other_queries_find_nothing_in_empty_tables(spark, name, empty_folder):
 )
 def test_with_another_run_time_and_silence_limit(spark, name, odd_folder):
     assert check(spark, name, odd_folder, clock=RunClock(at(-1, 23.5), silence_days=4)) > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "descending"),
+    [
+        ("report_updated_on_day", "update_date", True),
+        ("report_history_on_day", "update_date", True),
+        ("report_open_maturing", "matdate", False),
+    ],
+)
+def test_lists_come_in_order(spark, odd_folder, name, column, descending):
+    values = [row[column] for row in QUERIES[name](spark, odd_folder).collect()]
+    assert len(set(values)) > 1 and values == sorted(values, reverse=descending)

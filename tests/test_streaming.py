@@ -31,7 +31,9 @@ class Landing:
         self._deliveries += 1
         for feed in FEEDS:
             file = self.path / f"{feed}.parquet" / f"{self._deliveries}.parquet"
-            write_rows(file, feed, feeds.get(feed, []))
+            hidden_until_whole = file.with_name(f".{file.name}")
+            write_rows(hidden_until_whole, feed, feeds.get(feed, []))
+            hidden_until_whole.rename(file)
 
     def deliver_part(self, part):
         """Deliver a share of every feed; the rows are in no order of time."""
@@ -172,6 +174,21 @@ def test_files_per_batch_splits_a_backlog(spark, warehouse, landing, odd_folder)
     assert_same_rows(bounds, expected("stream_session_bounds", odd_folder))
 
 
+def test_a_job_with_an_interval_keeps_taking_deliveries(spark, warehouse, landing, odd_folder):
+    landing.deliver_part(0)
+    stream = FeedStream(spark, landing.folder, warehouse.folder.uri, interval="1 second")
+    job = monitors.start_board_day_counts(stream)
+    try:
+        for part in range(1, PARTS):
+            job.processAllAvailable()
+            landing.deliver_part(part)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    counts = monitors.BOARD_DAY_COUNTS.read(warehouse.latest())
+    assert_same_rows(counts, expected("stream_board_day_counts", odd_folder))
+
+
 def test_a_keyed_table_shows_the_latest_rows_of_each_key_across_compactions(spark, warehouse):
     table, wanted = KeyedTable("groups", ["k"], max_parts=2), {}
     for step, groups in enumerate([{None: 3, 1: 1}, {None: 1}, {2: 2}, {1: 2}]):
