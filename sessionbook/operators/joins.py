@@ -37,7 +37,7 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Inner or left join of rows with any skew to a lookup that has few rows per key.
+    """Inner, left or full join of rows with any skew to a lookup that has few rows per key.
 
     The rows of a hot key are spread over many tasks, each with its own copy of that key's lookup
     rows. The salt includes the input partition so that even exact copies are spread, and a
@@ -47,6 +47,11 @@ def salted_join(
         hot = find_hot_keys(rows, keys)
     if not hot:
         return join_on(rows, lookup, keys, how)
+    if how == "full":
+        # Copies of a lookup row that find no partner must not pass for unmatched rows.
+        unmatched = join_on(lookup, rows.select(*keys).distinct(), keys, "left_anti")
+        matched = salted_join(rows, lookup, keys, "left", hot)
+        return matched.unionByName(unmatched, allowMissingColumns=True)
     salts = F.coalesce(hot.shares * _SALTS_PER_SHARE, F.lit(1))
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     every_salt = F.sequence(F.lit(0), salts - 1)

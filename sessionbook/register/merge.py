@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
 from sessionbook.functions.lifecycle import MERGE_RULES
-from sessionbook.operators.joins import join_on
+from sessionbook.operators.joins import join_on, salted_join
 from sessionbook.schemas import ASSET_CLASSES, SESSION_KEY, SESSION_VALUES, STAMPS
 
 _ROW_VALUES = (*SESSION_VALUES, *STAMPS)
 
 
-def plan_merge(register: DataFrame, sessions: DataFrame, clock: RunClock) -> DataFrame:
+def plan_merge(
+    register: DataFrame, sessions: DataFrame, clock: RunClock, unique_keys: bool = False
+) -> DataFrame:
     """Work out all that a run does to the register, in one join for both asset classes.
 
     ``sessions`` comes from ``session_source``. The plan is the merged register, with a null id
@@ -26,9 +28,11 @@ def plan_merge(register: DataFrame, sessions: DataFrame, clock: RunClock) -> Dat
     * ``ambiguous``: a class holds the key twice, so the plan must not be carried out.
 
     Bonds are applied first, and shares see their result. Both archive by the stored row.
+    ``unique_keys`` vouches that the register holds no key twice, which saves a search for hot ones.
     """
     stored = _packed(register, "stored")
-    plan = join_on(stored, _classes_side_by_side(sessions), SESSION_KEY, "full")
+    join = join_on if unique_keys else salted_join
+    plan = join(stored, _classes_side_by_side(sessions), SESSION_KEY, "full")
     plan = plan.selectExpr("*", "stored.*", "stored is not null as present")
     plan = reduce(_apply_class, ASSET_CLASSES, plan.withColumns(clock.columns()))
     return plan.drop("old", "new", "present")

@@ -1,7 +1,8 @@
 """Running totals over the arriving rows: session bounds, board counts and reopening alerts.
 
 Totals that need a join are taken batch by batch and added to the stored ones. Inside a stateful
-stream, the join could not be salted, and a security that floods a feed would go to one task.
+stream, the rows could be neither aggregated nor salted before the join, and a security that floods
+a feed would go to one task.
 """
 
 from operator import add
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionbook.operators.joins import salted_join
+from sessionbook.operators.joins import join_on, salted_join
 from sessionbook.register.bounds import day_bounds
 from sessionbook.schemas import BOND_FEEDS, LISTING_KEY, SESSION_KEY
 from sessionbook.sources.warehouse import Draft
@@ -77,15 +78,18 @@ def start_reopening_alerts(stream: FeedStream) -> StreamingQuery:
     }
 
     def stage(draft: Draft, batch: DataFrame) -> None:
+        days = batch.groupBy(*SESSION_KEY, "dt").agg(
+            F.count("*").alias("rows"), F.min("loaded_at").alias("loaded_at")
+        )
         alerts = (
-            salted_join(batch, closed, SESSION_KEY)
+            join_on(days, closed, SESSION_KEY)
             .where("dt > max_dayoftrade")
             .groupBy("id", "end_session_date")
             .agg(
                 F.min("dt").alias("first_new_day"),
                 F.max("dt").alias("last_new_day"),
                 F.min("loaded_at").alias("first_loaded_at"),
-                F.count("*").alias("new_rows"),
+                F.sum("rows").alias("new_rows"),
             )
         )
         REOPENING_ALERTS.accumulate(draft, alerts, combiners)

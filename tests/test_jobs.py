@@ -162,13 +162,19 @@ def test_a_run_stops_before_its_ids_outgrow_ten_digits(warehouse, tmp_path):
         daily(warehouse, folder)
 
 
-def test_repeated_keys_of_an_adopted_register_are_each_updated(warehouse, tmp_path, caplog):
-    twins = [register_row(row_id, "TWIN", **CLOSED) for row_id in (1, 2)]
-    folder = write_tables(tmp_path, share_main=[feed_row("TWIN", -1)], session_register=twins)
+@pytest.mark.usefixtures("hostile_settings")
+@pytest.mark.parametrize("rows", [2, 50])
+def test_repeated_keys_of_an_adopted_register_are_each_updated(warehouse, tmp_path, caplog, rows):
+    folder = write_tables(
+        tmp_path,
+        share_main=[feed_row("TWIN", -1), feed_row("NEW", -1)],
+        session_register=[register_row(row_id, "TWIN", **CLOSED) for row_id in range(rows)],
+    )
     adopt(warehouse, folder)
     run = daily(warehouse, folder)
-    assert "1 rows of the adopted register repeat a session key" in caplog.text
-    assert run.steps[1::2] == [("share_history", 1, 1, 2, 2), ("share_merge", 1, 1, 0, 2)]
+    assert f"{rows - 1} rows of the adopted register repeat a session key" in caplog.text
+    assert run.steps[1] == ("share_history", 2, 1, rows, rows)
+    assert run.steps[3] == ("share_merge", 2, 1, 1, rows + 1)
     register = Tables(warehouse.spark, warehouse.folder.uri).register()
     assert_same_but_for_new_ids(register, expected("daily_actualization", folder))
 

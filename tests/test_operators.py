@@ -38,9 +38,9 @@ def test_only_crowded_keys_are_hot(skewed):
     assert not find_hot_keys(skewed.dropna(), ["k"])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_salted_join_equals_a_plain_join_and_spreads_copies(spark, skewed, how):
-    lookup = spark.range(1_500).selectExpr("nullif(id, 0) as k", "-id as value")
+    lookup = spark.range(-50, 1_500).selectExpr("nullif(id, 0) as k", "-id as value")
     plain, salted = join_on(skewed, lookup, ["k"], how), salted_join(skewed, lookup, ["k"], how)
     assert_same_rows(salted, plain)
     assert largest_partition_share(salted) < 0.2 < 1 / 3 < largest_partition_share(plain)
