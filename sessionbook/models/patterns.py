@@ -1,4 +1,4 @@
-"""Group sessions by how they are published, and score those that stand out on their board."""
+"""Group sessions by how they are published."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
-from sessionbook.functions.times import is_late
 from sessionbook.operators.day_sets import days_by_key, gaps
-from sessionbook.operators.joins import join_on, small_lookup_join
-from sessionbook.schemas import ATTRIBUTES, SESSION_KEY
+from sessionbook.schemas import SESSION_KEY
 from sessionbook.sources.scratch import Scratch
 
 # A silence of this many days counts as complete.
@@ -23,15 +21,6 @@ _PATTERN = {
 _MAX_COST = 0.5
 _MAX_STARTS = 5
 
-# Each symptom with the least spread it is given, so that uniform boards do not magnify trifles.
-_SYMPTOMS = {
-    "gaps": ("ln(1 + longest_pause)", 0.25),
-    "repeats": ("ln(row_count / day_count)", 0.05),
-    "delays": ("late_rows / (row_count + 5)", 0.02),
-    "attributes": ("ln(spellings)", 0.25),
-}
-_FLAG_SCORE = 4
-
 
 def cluster_sessions(feed_rows: DataFrame, clock: RunClock, clusters: int = 4) -> DataFrame:
     """Cluster sessions by the share of days published, their longest pause and their silence.
@@ -40,7 +29,7 @@ def cluster_sessions(feed_rows: DataFrame, clock: RunClock, clusters: int = 4) -
     """
     spark = feed_rows.sparkSession
     patterns = Scratch(spark).store(
-        _calendars(feed_rows)
+        publication_patterns(feed_rows)
         .withColumns(clock.columns())
         .selectExpr(*SESSION_KEY, *(f"{value} as {name}" for name, value in _PATTERN.items()))
     )
@@ -49,54 +38,8 @@ def cluster_sessions(feed_rows: DataFrame, clock: RunClock, clusters: int = 4) -
     return patterns.withColumn("cluster_id", _nearest(centres))
 
 
-def score_anomalies(feed_rows: DataFrame) -> DataFrame:
-    """Score how far a session's pauses, repeats, late rows and spellings exceed its board's.
-
-    Each ``<symptom>_score`` counts standard deviations above the board's mean, and is 0 below it.
-    ``anomaly_score`` is their Euclidean sum and ``main_symptom`` the greatest of them, if any.
-    ``flagged`` marks the sessions worth a look by hand.
-    """
-    traffic = (
-        feed_rows.where("dt is not null")
-        .groupBy(*SESSION_KEY, *ATTRIBUTES)
-        .agg(F.count("*").alias("rows"), F.count_if(is_late()).alias("late"))
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("late").alias("late_rows"),
-            F.count("*").alias("spellings"),
-        )
-    )
-    evidence = join_on(_calendars(feed_rows), traffic, SESSION_KEY).drop("span", "last_day")
-    sessions = Scratch(feed_rows.sparkSession).store(evidence)
-    norms = sessions.groupBy("boardid").agg(
-        *(
-            F.struct(
-                F.expr(f"avg({value}) as mean"),
-                F.expr(f"greatest(stddev_pop({value}), {floor}) as spread"),
-            ).alias(name)
-            for name, (value, floor) in _SYMPTOMS.items()
-        )
-    )
-    scores = [
-        f"greatest(({value} - {name}.mean) / {name}.spread, 0) as {name}_score"
-        for name, (value, _) in _SYMPTOMS.items()
-    ]
-    total = " + ".join(f"pow({name}_score, 2)" for name in _SYMPTOMS)
-    worst = ", ".join(f"struct({name}_score as score, '{name}' as name)" for name in _SYMPTOMS)
-    return (
-        small_lookup_join(sessions, norms, ["boardid"])
-        .selectExpr(*sessions.columns, *scores)
-        .selectExpr("*", f"sqrt({total}) as anomaly_score")
-        .selectExpr(
-            "*",
-            f"if(anomaly_score > 0, greatest({worst}).name, null) as main_symptom",
-            f"anomaly_score >= {_FLAG_SCORE} as flagged",
-        )
-    )
-
-
-def _calendars(feed_rows: DataFrame) -> DataFrame:
+def publication_patterns(feed_rows: DataFrame) -> DataFrame:
+    """Give each session its number of days, longest pause, span and last day."""
     return (
         days_by_key(feed_rows, SESSION_KEY)
         .withColumn("gaps", gaps("days"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionbook.clock import DEFAULT_CLOCK, RunClock
-from sessionbook.models.patterns import cluster_sessions, score_anomalies
+from sessionbook.models.anomalies import score_anomalies
+from sessionbook.models.patterns import cluster_sessions
 from sessionbook.models.reopening import predict_reopening
 from sessionbook.models.volume import forecast_volumes
 from sessionbook.sources.tables import Tables

@@ -67,6 +67,13 @@ def merge_vs_rebuild_drift(
     return previews.drift_from_rebuild(_plan(Tables(spark, folder), clock))
 
 
+def sessions_due_to_close(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Open sessions that mature today, or fall silent tomorrow unless they are published."""
+    return previews.due_to_close(session_bounds(Tables(spark, folder).feeds()), clock)
+
+
 def register_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that are new, gone, ahead or behind in the feeds, compared with the register."""
     tables = Tables(spark, folder)

@@ -23,10 +23,11 @@ def with_listing_facts(rows: DataFrame, listings: DataFrame) -> DataFrame:
 
 def session_source(bounds: DataFrame, listings: DataFrame, clock: RunClock) -> DataFrame:
     """Add to session bounds their listing facts and the end that a new register row would get."""
+    return with_first_end(with_listing_facts(bounds, listings).drop("listing_rows"), clock)
+
+
+def with_first_end(bounds: DataFrame, clock: RunClock) -> DataFrame:
+    """Set ``end_session_date`` by maturity and silence alone, without regard to the register."""
     helpers = {"new": F.struct("matdate", "max_dayoftrade"), **clock.columns()}
-    return (
-        with_listing_facts(bounds, listings)
-        .withColumns(helpers)
-        .withColumn("end_session_date", F.expr(FIRST_END))
-        .drop("listing_rows", *helpers)
-    )
+    ended = bounds.withColumns(helpers).withColumn("end_session_date", F.expr(FIRST_END))
+    return ended.drop(*helpers)

@@ -1,0 +1,6 @@
+-- Open sessions on their maturity day, or on the last day before they count as silent.
+select asset_class, securityid, boardid, tradingsession, id_iss, shortname, matdate, max_dayoftrade,
+       if(matdate = $run_day, 'maturity', 'silence') as cause
+from $session_sources
+where matdate = $run_day
+   or (max_dayoftrade = $silent_before and (matdate is null or matdate > $run_day + 1))

@@ -57,7 +57,10 @@ class Version:
 
 
 class Draft(Version):
-    """The next version while it is being written. Only its own job can read it."""
+    """The next version while it is being written. Only its own job can read it.
+
+    Several threads may write to a draft, as long as each keeps to its own tables and notes.
+    """
 
     def link(self, name: str, schema: StructType, folders: Sequence[str] = ()) -> None:
         """Let a table consist of existing folders, or of none, without copying any rows."""
@@ -140,6 +143,8 @@ class Warehouse:
 
     def unused_folders(self, kept_versions: int) -> list[str]:
         """List the folders that neither the latest so many versions nor a running job needs."""
+        if kept_versions < 1:
+            raise SessionbookError("the latest version must be kept")
         latest = self.latest().number
         kept = [self.version(number) for number in range(latest, 0, -1)[:kept_versions]]
         used = [f"{path}/" for v in kept for table in v.tables.values() for path in table.folders]

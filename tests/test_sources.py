@@ -59,6 +59,8 @@ def test_only_folders_of_old_versions_and_failed_jobs_are_unused(spark, warehous
     staged("still_running")
     assert warehouse.unused_folders(kept_versions=2) == [failed]
     assert warehouse.unused_folders(kept_versions=1) == sorted([failed, replaced])
+    with pytest.raises(SessionbookError):
+        warehouse.unused_folders(kept_versions=0)
 
 
 def test_a_warehouse_can_be_moved(spark, tmp_path):
