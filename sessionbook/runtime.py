@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A backfill repeats the same few hundred generated classes for every day.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Fused with its join, the merge rules make a method that is too long for the JIT compiler.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state has a row per session, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
