@@ -51,7 +51,7 @@ def run_initial_load(
             raise SessionbookError("the register already has rows; empty it first")
         intake = Intake(draft, inputs, clock, incremental)
         if strict:
-            refuse_faulty_source(draft, inputs)
+            refuse_faulty_source(draft, intake)
         step, _ = concurrently(
             spark, lambda: _fill(draft, intake.sessions(), clock), intake.quarantine
         )

@@ -47,26 +47,28 @@ class Intake:
         self._draft = draft
         self._clock = clock
         self._incremental = incremental
-        self._listings = inputs.listings()
-        self._rows = inputs.feeds()
+        self.listings = inputs.listings()
+        self.visible_rows = inputs.feeds()
+        if incremental:
+            self.visible_rows = self.visible_rows.where(F.col("loaded_at") <= clock.run_time)
 
+        self._new_rows = self.visible_rows
         if incremental and _ARRIVED_UNTIL in draft.notes:
             since = datetime.fromisoformat(draft.notes[_ARRIVED_UNTIL])
-            self._rows = self._rows.where(F.col("loaded_at") > since)
+            self._new_rows = self._new_rows.where(F.col("loaded_at") > since)
         else:
             forget_arrivals(draft)
         if incremental:
-            self._rows = self._rows.where(F.col("loaded_at") <= clock.run_time)
             draft.notes[_ARRIVED_UNTIL] = clock.run_time.isoformat()
 
     def quarantine(self) -> None:
         """Write the invalid rows, with their reasons, to the quarantine table."""
-        self._draft.append(QUARANTINED_ROWS, invalid_rows(self._rows))
+        self._draft.append(QUARANTINED_ROWS, invalid_rows(self._new_rows))
 
     def sessions(self) -> DataFrame:
         """Return all sessions, since silence and maturity also end those without a new row."""
         if self._incremental:
-            bounds = fold_in(self._draft, self._rows)
+            bounds = fold_in(self._draft, self._new_rows)
         else:
-            bounds = session_bounds(self._rows)
-        return session_source(bounds, self._listings, self._clock)
+            bounds = session_bounds(self._new_rows)
+        return session_source(bounds, self.listings, self._clock)

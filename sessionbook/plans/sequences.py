@@ -11,7 +11,7 @@ from sessionbook.plans.initial_load import run_initial_load
 from sessionbook.plans.runs import Run, last_run
 from sessionbook.plans.tables import create_tables
 from sessionbook.reports.register import updated_on
-from sessionbook.schemas import REGISTER
+from sessionbook.schemas import FEEDS, LISTINGS, REGISTER
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
 
@@ -31,6 +31,8 @@ def run_rebuild(
     daily_clock: RunClock,
 ) -> DayListing:
     """Empty both tables, do the first fill and then a daily run, publishing after each."""
+    # A mistyped input folder must not leave readers with empty tables.
+    Tables(spark, input_folder).require_columns(*FEEDS, LISTINGS)
     create_tables(Warehouse(spark, warehouse_folder))
     run_initial_load(spark, input_folder, warehouse_folder, load_clock)
     run_daily(spark, input_folder, warehouse_folder, daily_clock)

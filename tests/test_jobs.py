@@ -141,6 +141,15 @@ def test_a_strict_run_names_its_faults_and_their_keys(warehouse, tmp_path):
     assert warehouse.latest().number == before.number
 
 
+def test_a_strict_incremental_run_ignores_rows_that_have_not_arrived(warehouse, tmp_path):
+    late_copy = feed_row("TIE", -1, loaded_at=RUN_TIME + timedelta(hours=1))
+    folder = write_tables(tmp_path, bond_main=[feed_row("TIE", -1), late_copy])
+    adopt(warehouse, folder)
+    daily(warehouse, folder, strict=True, incremental=True)
+    with pytest.raises(RunFailed, match="first_day_tie"):
+        daily(warehouse, folder, CLOCK.later(timedelta(days=1)), strict=True, incremental=True)
+
+
 @pytest.mark.parametrize("code", ["BACK", "NEW"])
 def test_a_source_that_holds_a_key_twice_is_refused(spark, warehouse, clean_folder, code):
     adopt(warehouse, clean_folder)

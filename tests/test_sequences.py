@@ -2,12 +2,15 @@
 
 from datetime import timedelta
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from sessionbook.clock import DEFAULT_CLOCK as CLOCK
 from sessionbook.clock import RunClock
 from sessionbook.feeds.quarantine import QUARANTINED_ROWS
 from sessionbook.plain_sql import plain_sql
 from sessionbook.plans import queries
-from sessionbook.plans.sequences import run_backfill
+from sessionbook.plans.sequences import run_backfill, run_rebuild
 from sessionbook.schemas import FEEDS, HISTORY, REGISTER
 from tests.support.compare import (
     assert_same_but_for_new_ids,
@@ -57,6 +60,12 @@ def test_a_rebuild_leaves_nothing_of_the_old_tables_but_their_ids(spark, warehou
     assert warehouse.latest().read(HISTORY).isEmpty()
 
 
+def test_a_rebuild_from_a_missing_folder_empties_nothing(spark, warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_rebuild(spark, str(tmp_path / "mistyped"), warehouse.folder.uri, CLOCK, CLOCK)
+    assert warehouse.latest().number == 0
+
+
 def test_a_stopped_backfill_resumes_and_equals_full_runs_day_by_day(spark, warehouse, odd_folder):
     duck = connect(odd_folder)
     duck.execute("delete from session_history")
