@@ -34,6 +34,11 @@ def start_spark(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time, so that one's last tasks do not idle the cluster.
 

@@ -9,6 +9,8 @@ from sessionbook.errors import SessionbookError
 from sessionbook.sources.files import OwnFolder
 from sessionbook.sources.warehouse import Warehouse
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a local session may go without."""
@@ -30,7 +32,8 @@ def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
 class Scratch:
     """Intermediate results as written tables, which outlive the executors that computed them.
 
-    Used in a ``with`` block, it removes its own folder at the end.
+    Used in a ``with`` block, it removes its own folder at the end. Within the block, Spark frees
+    the shuffle files of each query when that ends, since later steps read the written tables.
     """
 
     def __init__(self, spark: SparkSession):
@@ -44,7 +47,17 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":
+        self._earlier_setting = self._spark.conf.get(_DROP_SHUFFLE_FILES)
+        self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._spark.conf.set(_DROP_SHUFFLE_FILES, self._earlier_setting)
         self._folder.remove()
+
+
+def durable(rows: DataFrame) -> DataFrame:
+    """Write a result to the shared folder, so that the scratch tables it came from can go."""
+    path = f"{shared_folder(rows.sparkSession)}/result-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
