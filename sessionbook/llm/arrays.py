@@ -2,6 +2,8 @@
 
 import numpy as np
 
+_MAX_STEPS = 32
+
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Return the bounds of consecutive rows of the given lengths."""
@@ -46,9 +48,15 @@ def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
 def sum_rows(matrix: np.ndarray, picks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum the rows of ``matrix`` that each row of ``picks`` names: a sparse 0/1 matrix product.
 
-    Rows are visited longest first, so that each step adds to one contiguous block.
+    Rows are visited longest first, so that each step adds to one contiguous block. Long rows are
+    summed in parts, which keeps the steps few.
     """
     counts = np.diff(bounds)
+    if counts.max(initial=0) > _MAX_STEPS:
+        n_parts = -(-counts // _MAX_STEPS)
+        part_starts = np.repeat(bounds[:-1], n_parts) + _MAX_STEPS * ranges(0, n_parts)
+        parts = sum_rows(matrix, picks, np.append(part_starts, bounds[-1]))
+        return sum_rows(parts, np.arange(len(parts)), bounds_of(n_parts))
     order = np.argsort(-counts, kind="stable")
     starts = bounds[order]
     sums = np.zeros((len(counts), matrix.shape[1]), matrix.dtype)

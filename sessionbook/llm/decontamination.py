@@ -1,7 +1,7 @@
 """Benchmark decontamination: latent semantic retrieval, then subsequence and answer checks."""
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +19,13 @@ from sessionbook.llm.frames import (
     valid_text,
     with_findings,
 )
-from sessionbook.llm.latent import PASSAGE_WORDS, Passages, fit_term_vectors, term_ids
+from sessionbook.llm.latent import PASSAGE_WORDS, LatentIndex, Passages, build_index, term_ids
 from sessionbook.llm.words import Vocabulary, split_terms
 from sessionbook.sources.scratch import Scratch, durable
 
-_LEAKS = "doc_id long, text_hash long, item_id long, overlap double, cosine double, answer_found boolean"
+_LEAKS = """doc_id long, text_hash long,
+            item_id long, overlap double, cosine double, answer_found boolean"""
 _CLOSING_WORDS = 4
-_QUERY_BLOCK = 1_024
 
 
 class Criteria(NamedTuple):
@@ -34,19 +34,29 @@ class Criteria(NamedTuple):
     min_overlap: float = 0.7
     # A looser paraphrase is a leak too if it gives the answer away.
     min_overlap_with_answer: float = 0.5
+    # What retrieval asks of a window and one passage of an item; see ``LatentIndex.search``.
     min_cosine: float = 0.3
-    # The least projection on a query passage, as a share of that passage's own length.
-    min_projection: float = 0.45
+    min_share: float = 0.4
     # Shorter items would be found by chance.
     min_item_words: int = 8
 
 
+class _Region(NamedTuple):
+    """The words ``start:end`` of a row's text, in which an item may lie."""
+
+    row: int
+    item: int
+    start: int
+    end: int
+    cosine: float
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
     rank: int = 128,
-    max_shard_bytes: int = 1_000_000,
+    max_shard_bytes: int = 500_000,
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, the benchmark items found in the text, by ``item_id``.
 
@@ -57,17 +67,16 @@ def find_contamination(
 
     The benchmark is sent to the documents in shards of at most ``max_shard_bytes``, unless one item
     is larger, and each shard takes its own passes over them. Null, empty and too short items are
-    never found, and null or empty texts are clean. Rows are judged by their text, whatever their id.
+    never found, and null or empty texts are clean. Rows are judged by their text, whatever the id.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with Scratch(spark) as scratch:
-        found = [spark.createDataFrame([], _LEAKS)]
+        found = [spark.createDataFrame([], _LEAKS).limit(0)]
         for shard in _shards(_items(benchmark), max_shard_bytes):
             items = BenchmarkItems(shard, criteria)
-            if len(items.vocabulary):
-                term_vectors = fit_term_vectors(docs, items.passages, items.vocabulary, rank)
-                search = LeakSearch(items, term_vectors, criteria)
-                found.append(scratch.store(map_chunks(texts, search.leaks, _LEAKS)))
+            if items.ids:
+                index = build_index(docs, items.passages, items.vocabulary, rank)
+                found.append(scratch.store(map_chunks(texts, partial(items.leaks, index), _LEAKS)))
         evidence = F.struct("item_id", "overlap", "cosine", "answer_found")
         findings = durable(
             reduce(DataFrame.union, found)
@@ -85,24 +94,36 @@ class BenchmarkItems:
     """The items of one shard as word ids, and the exact checks against them."""
 
     def __init__(self, items: pa.Table, criteria: Criteria):
-        items = items.filter(split_terms(items["text"].combine_chunks()).counts >= criteria.min_item_words)
+        n_words = split_terms(items["text"].combine_chunks()).counts
+        items = items.filter(n_words >= criteria.min_item_words)
         texts, answers = (items[name].combine_chunks() for name in ("text", "answer"))
         self.ids = items["item_id"].to_pylist()
         self.vocabulary = Vocabulary(split_terms(pa.concat_arrays([texts, answers])).hashes())
-        self._words, self.bounds = term_ids(texts, self.vocabulary)
+        self._words, self._bounds = term_ids(texts, self.vocabulary)
         self._answers, self._answer_bounds = term_ids(answers, self.vocabulary)
         self._criteria = criteria
-        self.passages = Passages.cut(self._words, self.bounds, evenly=True)
+        self.passages = Passages.cut(self._words, self._bounds, evenly=True)
+
+    def leaks(self, index: LatentIndex, batch: pa.RecordBatch) -> Columns:
+        """Return a row for each region of the batch's texts that leaks an item."""
+        ids, bounds = term_ids(batch["text"], self.vocabulary)
+        found = []
+        for row, item, start, end, cosine in _merged(self._regions(index, ids, bounds)):
+            if verdict := self.check(item, ids[bounds[row] : bounds[row + 1]], start, end):
+                found.append((row, self.ids[item], round(cosine, 3), *verdict))
+        rows, *evidence = zip(*found) if found else [()] * 5
+        names = ("item_id", "cosine", "overlap", "answer_found")
+        return repeated(batch, TEXT_KEY, np.array(rows, np.int64)) | dict(zip(names, evidence))
 
     def check(self, item: int, text: np.ndarray, start: int, end: int) -> tuple[float, bool] | None:
-        """Return the overlap and whether the answer is there, if ``text[start:end]`` leaks an item."""
-        words = self._words[self.bounds[item] : self.bounds[item + 1]].tolist()
+        """Return the overlap and whether the answer is near, if ``text[start:end]`` is a leak."""
+        words = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
         matcher, region = SubsequenceMatcher(words), text[start:end].tolist()
         if matcher.common_length(region) < self._criteria.min_overlap_with_answer * len(words):
             return None
-        width, step = 3 * len(words) // 2, max(len(words) // 8, 1)
-        stretches = (region[at : at + width] for at in range(0, max(len(region) - width, 0) + step, step))
-        overlap = max(map(matcher.common_length, stretches)) / len(words)
+        width, step = 3 * len(words) // 2, len(words) // 64 + 1
+        starts = range(0, max(len(region) - width, 0) + step, step)
+        overlap = max(matcher.common_length(region[at : at + width]) for at in starts) / len(words)
 
         answer = self._answers[self._answer_bounds[item] : self._answer_bounds[item + 1]].tolist()
         answer = answer or words[-_CLOSING_WORDS:]
@@ -111,62 +132,29 @@ class BenchmarkItems:
         needed = self._criteria.min_overlap_with_answer if answered else self._criteria.min_overlap
         return (overlap, answered) if overlap >= needed else None
 
-
-class LeakSearch:
-    """Compares every window of two passages of a text with every passage of the items.
-
-    A window is long enough to hold any one of those passages whole, wherever that starts.
-    """
-
-    def __init__(self, items: BenchmarkItems, term_vectors: np.ndarray, criteria: Criteria):
-        self._items, self._term_vectors, self._criteria = items, term_vectors, criteria
-        queries = items.passages.times(term_vectors)
-        self._query_lengths = np.linalg.norm(queries, axis=1).clip(min=1e-9)
-        self._directions = queries / self._query_lengths[:, None]
-
-    def leaks(self, batch: pa.RecordBatch) -> Columns:
-        """Return a row for each stretch of the batch's texts that leaks an item."""
-        ids, bounds = term_ids(batch["text"], self._items.vocabulary)
-        found = []
-        for row, item, start, end, cosine in self._regions(Passages.cut(ids, bounds), bounds):
-            if verdict := self._items.check(item, ids[bounds[row] : bounds[row + 1]], start, end):
-                found.append((row, self._items.ids[item], round(cosine, 3), *verdict))
-        rows, *evidence = zip(*found) if found else [()] * 5
-        names = ("item_id", "cosine", "overlap", "answer_found")
-        return repeated(batch, TEXT_KEY, np.array(rows, np.int64)) | dict(zip(names, evidence))
-
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Yield window, query passage and cosine of the pairs that are close in the latent space."""
-        windows = passages.times(self._term_vectors)
-        windows[:-1] += windows[1:] * (passages.texts[1:] == passages.texts[:-1])[:, None]
-        lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows))
-        for first in range(0, len(self._directions), _QUERY_BLOCK):
-            block = slice(first, first + _QUERY_BLOCK)
-            projections = windows @ self._directions[block].T
-            large = projections >= self._criteria.min_projection * self._query_lengths[block]
-            window, query = np.divmod(np.flatnonzero(large), large.shape[1])
-            cosines = projections[window, query] / lengths[window]
-            close = cosines >= self._criteria.min_cosine
-            yield from zip(window[close].tolist(), (first + query[close]).tolist(), cosines[close].tolist())
-
-    def _regions(self, passages: Passages, bounds: np.ndarray) -> list[tuple]:
-        """Widen each candidate to where its whole item could lie, and merge those that overlap."""
-        queries, item_bounds = self._items.passages, self._items.bounds
-        widened = []
-        for window, query, cosine in self._candidates(passages):
+    def _regions(
+        self, index: LatentIndex, ids: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[_Region]:
+        """Widen each retrieved window to where the whole item could lie."""
+        passages, queries = Passages.cut(ids, bounds), self.passages
+        retrieved = index.search(passages, self._criteria.min_cosine, self._criteria.min_share)
+        for window, query, cosine in retrieved:
             row, item = passages.texts[window], queries.texts[query]
             at = passages.word_bounds[window] - bounds[row]
-            before = queries.word_bounds[query + 1] - item_bounds[item]
-            after = item_bounds[item + 1] - queries.word_bounds[query]
-            start, end = max(at - 3 * before // 2, 0), at + 2 * PASSAGE_WORDS + 3 * after // 2
-            widened.append((row, item, start, end, cosine))
-        merged = []
-        for row, item, start, end, cosine in sorted(widened):
-            if merged and merged[-1][:2] == (row, item) and start <= merged[-1][3]:
-                _, _, start, last_end, last_cosine = merged.pop()
-                end, cosine = max(end, last_end), max(cosine, last_cosine)
-            merged.append((row, item, start, end, cosine))
-        return merged
+            before = 3 * (queries.word_bounds[query + 1] - self._bounds[item]) // 2
+            after = 3 * (self._bounds[item + 1] - queries.word_bounds[query]) // 2
+            yield _Region(row, item, max(at - before, 0), at + 2 * PASSAGE_WORDS + after, cosine)
+
+
+def _merged(regions: Iterator[_Region]) -> list[_Region]:
+    merged = []
+    for region in sorted(regions):
+        if merged and merged[-1][:2] == region[:2] and region.start <= merged[-1].end:
+            last = merged.pop()
+            end, cosine = max(last.end, region.end), max(last.cosine, region.cosine)
+            region = last._replace(end=end, cosine=cosine)
+        merged.append(region)
+    return merged
 
 
 def _items(benchmark: DataFrame) -> DataFrame:

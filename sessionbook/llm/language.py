@@ -25,8 +25,8 @@ _DIMENSIONS = 16
 _SLAB_BYTES = 1 << 16
 
 _SNIPPET_BYTES = (12, 400)
-_BATCH_SNIPPETS = 64
-_MIN_STEPS = 200
+_BATCH_SNIPPETS = 16
+_MIN_STEPS = 500
 _LEARNING_RATE = 0.3
 _CALIBRATION_EVERY = 5
 

@@ -1,26 +1,35 @@
-"""A latent semantic space for a corpus and a set of query passages, by distributed randomised SVD.
+"""Latent semantic search for a set of query passages in a corpus, by distributed randomised SVD.
 
 Texts are cut into passages, which are rows of a TF-IDF matrix with binary term frequencies. Its
 columns are the words of the queries, since no other word can make a passage resemble a query.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sessionbook.llm.arrays import bounds_of, distinct_pairs, owners_of, ranges, run_starts, sum_rows
+from sessionbook.llm.arrays import (
+    bounds_of,
+    distinct_pairs,
+    owners_of,
+    ranges,
+    run_starts,
+    sum_rows,
+)
 from sessionbook.llm.frames import sum_over_texts
 from sessionbook.llm.words import Vocabulary, split_terms
 
 PASSAGE_WORDS = 32
 
 _OVERSAMPLING = 16
+_QUERY_BLOCK = 1_024
 
 
 class Passages(NamedTuple):
-    """Runs of words, and the distinct vocabulary terms in each as a sparse matrix."""
+    """Runs of words, and the distinct vocabulary terms in each as a sparse 0/1 matrix."""
 
     # The text of each passage, and the first word of each and the end of the last, over all texts.
     texts: np.ndarray
@@ -30,70 +39,119 @@ class Passages(NamedTuple):
 
     @classmethod
     def cut(cls, ids: np.ndarray, text_bounds: np.ndarray, evenly: bool = False) -> "Passages":
-        """Cut texts every ``PASSAGE_WORDS`` words, or evenly into as many passages as that gives."""
+        """Cut texts every ``PASSAGE_WORDS`` words, or into as many passages of equal length."""
         counts = np.diff(text_bounds)
         n_passages = -(-counts // PASSAGE_WORDS)
         texts, numbers = owners_of(bounds_of(n_passages)), ranges(0, n_passages)
-        skipped = numbers * counts[texts] // n_passages[texts] if evenly else numbers * PASSAGE_WORDS
-        word_bounds = np.append(text_bounds[texts] + skipped, len(ids))
-        known = np.flatnonzero(ids >= 0)
+        spans = counts if evenly else n_passages * PASSAGE_WORDS
+        starts = text_bounds[texts] + numbers * spans[texts] // n_passages[texts]
+        word_bounds, known = np.append(starts, len(ids)), np.flatnonzero(ids >= 0)
         rows, terms = distinct_pairs(owners_of(word_bounds)[known], ids[known])
         return cls(texts, word_bounds, terms, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        """Multiply the 0/1 matrix of passages and terms by a matrix with a row per term."""
+        """Multiply by a matrix with a row per term."""
         return sum_rows(matrix, self.terms, self.term_bounds)
 
     def add_gram_product(self, total: np.ndarray, matrix: np.ndarray) -> None:
-        """Add to ``total`` the transpose of that 0/1 matrix times ``self.times(matrix)``."""
+        """Add to ``total`` the transpose of this matrix times ``self.times(matrix)``."""
         terms, rows = distinct_pairs(self.terms, owners_of(self.term_bounds))
         firsts = run_starts(terms)
         total[terms[firsts]] += sum_rows(self.times(matrix), rows, np.append(firsts, len(terms)))
 
 
+class LatentIndex:
+    """Query passages in the latent space, to be compared with every window of a corpus.
+
+    A window is a passage and the next of its text, so it can hold any query wherever that starts.
+    """
+
+    def __init__(self, queries: Passages, idf: np.ndarray, singular_vectors: np.ndarray):
+        self._queries = queries
+        self._idf = idf
+        self._term_vectors = (idf[:, None] * singular_vectors).astype(np.float32, order="C")
+        places = queries.times(self._term_vectors)
+        self._lengths = np.linalg.norm(places, axis=1).clip(min=1e-9)
+        self._directions = places / self._lengths[:, None]
+
+    def search(
+        self, passages: Passages, min_cosine: float, min_share: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """Yield window, query and cosine of each close pair.
+
+        One rare word in common can make the cosine high, so the window must also account for
+        ``min_share`` of the query: first in the latent space, and then by the query's own terms.
+        """
+        continued = np.append(passages.texts[1:] == passages.texts[:-1], False)
+        windows = passages.times(self._term_vectors)
+        windows[:-1] += windows[1:] * continued[:-1, None]
+        lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows))
+        for first in range(0, len(self._directions), _QUERY_BLOCK):
+            block = slice(first, first + _QUERY_BLOCK)
+            projections = windows @ self._directions[block].T
+            large = np.flatnonzero(projections >= min_share * self._lengths[block])
+            window, query = np.divmod(large, projections.shape[1])
+            cosines = projections[window, query] / lengths[window]
+            close = np.flatnonzero(cosines >= min_cosine)
+            shares = self._shares(passages, continued, window[close], first + query[close])
+            close = close[shares >= min_share]
+            yield from zip(window[close], first + query[close], cosines[close].tolist())
+
+    def _shares(
+        self, passages: Passages, continued: np.ndarray, windows: np.ndarray, queries: np.ndarray
+    ) -> np.ndarray:
+        """Return for each pair the part of the query's term weight that the window holds."""
+        counts = np.diff(self._queries.term_bounds)[queries]
+        pairs = owners_of(bounds_of(counts))
+        terms = self._queries.terms[ranges(self._queries.term_bounds[queries], counts)]
+        cells, held = owners_of(passages.term_bounds) << 32 | passages.terms, False
+        for rows in (windows, windows + continued[windows]):
+            wanted = rows[pairs] << 32 | terms
+            held |= cells.take(np.searchsorted(cells, wanted), mode="clip") == wanted
+        return np.bincount(pairs, self._idf[terms] * held) / np.bincount(pairs, self._idf[terms])
+
+
 def term_ids(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Return the id of every word of the texts, or -1, and each text's bounds among them."""
     terms = split_terms(texts)
     return vocabulary.ids(terms.hashes()), terms.bounds
 
 
-def fit_term_vectors(
+def build_index(
     docs: DataFrame, queries: Passages, vocabulary: Vocabulary, rank: int, seed: int = 0
-) -> np.ndarray:
-    """Return a row per term; the sum of its terms' rows is a passage's place in the latent space.
+) -> LatentIndex:
+    """Fit a latent space of so many dimensions to all passages of the documents and the queries.
 
-    One pass over all documents counts the passages of each term. A second multiplies the Gram
-    matrix of all their TF-IDF rows by random vectors, from which the leading right singular vectors
+    One pass over the documents counts the passages of each term. A second multiplies the Gram
+    matrix of their TF-IDF rows by random vectors, from which the leading right singular vectors
     follow as in Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011). The
     queries are stacked under the corpus with as much weight as all of it, so none is drowned out.
     """
-
-    def passages_of(texts: pa.Array) -> Passages:
-        return Passages.cut(*term_ids(texts, vocabulary))
+    n_terms, n_queries = len(vocabulary), len(queries.texts)
 
     def count(total: np.ndarray, texts: pa.Array) -> None:
-        passages = passages_of(texts)
-        total += np.append(np.bincount(passages.terms, minlength=len(vocabulary)), len(passages.texts))
-
-    *frequencies, n_passages = sum_over_texts(docs, count, np.zeros(len(vocabulary) + 1, np.int64))
-    frequencies += np.bincount(queries.terms, minlength=len(vocabulary))
-    idf = np.log1p((n_passages + len(queries.texts)) / np.maximum(frequencies, 1))[:, None]
-
-    random = np.random.default_rng(seed).normal(size=(len(vocabulary), rank + _OVERSAMPLING))
-    probes = np.linalg.qr(random).Q
-    weighted = (idf * probes).astype(np.float32)
-    of_corpus = sum_over_texts(
-        docs,
-        lambda total, texts: passages_of(texts).add_gram_product(total, weighted),
-        np.zeros_like(weighted),
-    )
-    sketch = of_corpus * (len(queries.texts) / max(n_passages, 1))
+        passages = Passages.cut(*term_ids(texts, vocabulary))
+        total += np.append(np.bincount(passages.terms, minlength=n_terms), len(passages.texts))
+
+    counts = sum_over_texts(docs, count, np.zeros(n_terms + 1, np.int64))
+    holders, n_passages = counts[:-1] + np.bincount(queries.terms, minlength=n_terms), counts[-1]
+    idf = np.log1p((n_passages + n_queries) / np.maximum(holders, 1))
+
+    random = np.random.default_rng(seed)
+    probes = np.linalg.qr(random.normal(size=(n_terms, rank + _OVERSAMPLING))).Q
+    weighted = (idf[:, None] * probes).astype(np.float32, order="C")
+
+    def multiply(total: np.ndarray, texts: pa.Array) -> None:
+        Passages.cut(*term_ids(texts, vocabulary)).add_gram_product(total, weighted)
+
+    sketch = sum_over_texts(docs, multiply, np.zeros_like(weighted))
+    sketch *= n_queries / max(n_passages, 1)
     queries.add_gram_product(sketch, weighted)
-    return (idf * _leading_eigenvectors(idf * sketch, probes)[:, :rank]).astype(np.float32)
+    return LatentIndex(queries, idf, _eigenvectors(idf[:, None] * sketch, probes)[:, :rank])
 
 
-def _leading_eigenvectors(sketch: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """Recover them from a positive semidefinite matrix times orthonormal probes (Nystrom's method)."""
+def _eigenvectors(sketch: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Recover the leading ones of a Gram matrix from its product with orthonormal probes."""
     shifted = sketch + 1e-5 * np.linalg.norm(sketch) * probes
     core = probes.T @ shifted
     factor = np.linalg.cholesky((core + core.T) / 2)
