@@ -67,7 +67,9 @@ def _unique_positions(words: Sequence[int], span: range) -> dict[int, int]:
     return {word: position for word, position in positions.items() if position >= 0}
 
 
-def _common_end(template: Sequence[int], text: Sequence[int], left: range, right: range) -> list[Pair]:
+def _common_end(
+    template: Sequence[int], text: Sequence[int], left: range, right: range
+) -> list[Pair]:
     for i, j in ((left[0], right[0]), (left[-1], right[-1])):
         if template[i] == text[j]:
             return [(i, j)]

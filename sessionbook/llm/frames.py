@@ -59,7 +59,9 @@ def with_computed(
     return _unpacked(docs.withColumn(name, result), name, schema.names)
 
 
-def map_chunks(rows: DataFrame, emit: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, emit: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Return the rows that ``emit`` makes of each cache-sized chunk of rows with a ``text``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -33,7 +33,7 @@ _CALIBRATION_EVERY = 5
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained classifier. A text's logits are scaled by ``sharpness * length ** length_power``."""
+    """A trained classifier. Logits are scaled by ``sharpness * length ** length_power``."""
 
     languages: tuple[str, ...]
     embeddings: np.ndarray

@@ -43,7 +43,9 @@ _BSD_CLAUSES = """
     disclaimer in the documentation and/or other materials provided with the distribution."""
 
 TEMPLATES = (
-    Template("Apache-2.0", PERMISSIVE, "Licensed under the Apache License, Version 2.0", "Apache 2"),
+    Template(
+        "Apache-2.0", PERMISSIVE, "Licensed under the Apache License, Version 2.0", "Apache 2"
+    ),
     Template(
         "Apache-2.0",
         PERMISSIVE,
@@ -64,7 +66,8 @@ TEMPLATES = (
     Template(
         "BSD-3-Clause",
         PERMISSIVE,
-        f"""{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors
+        f"""{_BSD_CLAUSES}
+        Neither the name of the copyright holder nor the names of its contributors
         may be used to endorse or promote products derived from this software without specific prior
         written permission.""",
         "endorse",
@@ -94,7 +97,7 @@ TEMPLATES = (
         for name, family, version in _GNU
         for wording in (
             f"licensed under the GNU {family} General Public License, version {version}",
-            f"""is free software: you can redistribute it and/or modify it under the terms of the GNU
+            f"""free software: you can redistribute it and/or modify it under the terms of the GNU
             {family} General Public License as published by the Free Software Foundation, either
             version {version} of the License, or (at your option) any later version.""",
         )

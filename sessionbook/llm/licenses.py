@@ -31,7 +31,7 @@ class Match(NamedTuple):
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
 ) -> DataFrame:
-    """Add all ``matches``, best first, and the ``license``, ``category`` and ``coverage`` of the best.
+    """Add all ``matches``, best first, and the best's ``license``, ``category`` and ``coverage``.
 
     Coverage is the share of a template's words that align, regardless of case and punctuation, with
     a stretch of text at most one and a half times as long. Of overlapping matches, the one with the

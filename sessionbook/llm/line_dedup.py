@@ -43,7 +43,9 @@ def line_symbols(docs: DataFrame) -> DataFrame:
     """Return the place and fingerprint of every line of every distinct row with an id."""
     fingerprints = F.transform(
         F.split("text", "\n"),
-        lambda line: F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")),
+        lambda line: F.struct(
+            F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
+        ),
     )
     return (
         keyed_texts(docs)

@@ -1,4 +1,4 @@
-"""Shingle sets, their fast similarity sketches, and exact comparison of a bounded group of texts."""
+"""Shingle sets, their fast similarity sketches, and the exact comparison of a few texts."""
 
 from dataclasses import dataclass
 from fractions import Fraction
@@ -36,7 +36,7 @@ class Similarity:
     rows_per_band: int = 4
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the sorted distinct shingle hashes of all texts, and each text's bounds in them."""
+        """Return each text's sorted distinct shingle hashes in one array, and their bounds."""
         words = split_words(pc.ascii_lower(texts))
         widths = np.minimum(words.counts, self.shingle_words)
         counts = np.where(widths, words.counts - widths + 1, 0)
@@ -53,7 +53,7 @@ class Similarity:
         return keys.view(np.int64)
 
     def accepts(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """Tell in whole numbers whether sets of these sizes, sharing so much, are similar enough."""
+        """Tell in whole numbers whether sets of these sizes share enough."""
         needed, out_of = Fraction(str(self.threshold)).as_integer_ratio()
         return (shared > 0) & (out_of * shared >= needed * (sizes + other_sizes - shared))
 
@@ -91,7 +91,7 @@ class Similarity:
 
 
 def fast_sketches(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """Sketch sets of hashes as in Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017).
+    """Sketch sets as in Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017).
 
     In each of ``size`` passes every element falls into a random bin, and in each of ``size`` more
     all fall into one given bin, so that no bin of a non-empty set stays empty. A bin keeps the

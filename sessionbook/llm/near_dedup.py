@@ -121,14 +121,18 @@ def _candidate_texts(texts: DataFrame, originals: DataFrame, members: DataFrame)
 def _pivot_links(
     members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    pairs = scratch.store(members.where("text_hash != pivot").select("text_hash", "pivot").distinct())
+    pairs = members.where("text_hash != pivot").select("text_hash", "pivot")
+    pairs = scratch.store(pairs.distinct())
     pivots = candidates.selectExpr("text_hash as pivot", "doc_id as pivot_id", "text as pivot_text")
     paired = salted_join(pairs, pivots, ["pivot"]).join(candidates, "text_hash")
-    verified = with_computed(paired, partial(_verify, similarity), "similar boolean", F.col("pivot_text"))
+    verify = partial(_verify, similarity)
+    verified = with_computed(paired, verify, "similar boolean", F.col("pivot_text"))
     return verified.where("similar").select("doc_id", "pivot_id")
 
 
-def _tiles(members: DataFrame, candidates: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+def _tiles(
+    members: DataFrame, candidates: DataFrame, block_size: int, scratch: Scratch
+) -> DataFrame:
     """Deal the texts of unsettled buckets to tiles, so that any two of different roots meet.
 
     The strays of a bucket fill its first blocks and its largest component the others. A tile is a
@@ -136,7 +140,8 @@ def _tiles(members: DataFrame, candidates: DataFrame, block_size: int, scratch:
     """
     weight = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size
     weighed = candidates.select("text_hash", "root", F.least(weight, F.lit(1)).alias("weight"))
-    placed = scratch.store(members.where("size > 2").select("bucket", "text_hash").join(weighed, "text_hash"))
+    in_crowds = members.where("size > 2").select("bucket", "text_hash")
+    placed = scratch.store(in_crowds.join(weighed, "text_hash"))
     layouts = (
         placed.groupBy("bucket", "root")
         .agg(F.sum("weight").alias("weight"))
@@ -159,7 +164,8 @@ def _tiles(members: DataFrame, candidates: DataFrame, block_size: int, scratch:
             "explode(sequence(0L, stray_blocks + if(root = core, 0, core_blocks) - 1)) as other",
         )
         .where("block != other")
-        .selectExpr("bucket", "text_hash", "least(block, other) << 32 | greatest(block, other) as tile")
+        .withColumn("tile", F.expr("least(block, other) << 32 | greatest(block, other)"))
+        .select("bucket", "tile", "text_hash")
     )
     seated = seats.join(candidates.select("text_hash", "root", "text"), "text_hash")
     # Near copies compress so well that Spark must not merge these partitions by their size.
@@ -185,7 +191,8 @@ def _verify(similarity: Similarity, texts: pa.Array, pivots: pa.Array) -> Column
 def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Link each root of a tile to the least root that its texts connect it with."""
     roots, groups = np.unique(tile["root"].to_numpy(), return_inverse=True)
-    ends = np.nonzero(similarity.of_group(tile["text"].combine_chunks()) & (groups[:, None] != groups))
+    similar = similarity.of_group(tile["text"].combine_chunks())
+    ends = np.nonzero(similar & (groups[:, None] != groups))
     sources, targets = groups[ends[0]], groups[ends[1]]
     least = np.arange(len(roots))
     while (least[sources] != least[targets]).any():

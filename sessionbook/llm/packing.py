@@ -25,9 +25,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Every row gets a seat of its own, repeated or not. Any other length, or null, is an error. The
     pieces are written once to the shared folder, so that retried tasks number them alike.
     """
-    payload = F.struct(*(F.col(f"`{name}`") for name in pieces.drop("sequence_id", "offset").columns))
+    row = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("row")
     stored = durable(
-        pieces.select(payload.alias("row"), "length", F.monotonically_increasing_id().alias("serial"))
+        pieces.select(row, "length", F.monotonically_increasing_id().alias("serial"))
     ).withColumn("block", F.shiftright("serial", _BLOCK_BITS))
 
     histogram = np.zeros(capacity + 1, np.int64)
@@ -49,14 +49,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed token pieces into one row per sequence: its ``ids`` and its ``pieces``' places."""
+    """Join packed token pieces into a row per sequence, with its ``ids`` and ``pieces``."""
+    ids = F.aggregate("members.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     members = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(members.alias("members"))
         .select(
             "sequence_id",
-            F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.transform("members", lambda member: member.dropFields("ids")).alias("pieces"),
         )
     )

@@ -49,7 +49,7 @@ def solve_configuration_program(histogram: np.ndarray) -> Counter[Configuration]
 
 
 def best_configuration(prices: np.ndarray, supply: np.ndarray) -> Configuration:
-    """Solve the bounded knapsack by dynamic programming over bundles of 1, 2, 4... equal lengths."""
+    """Solve the bounded knapsack by dynamic programming over bundles of 1, 2, 4... pieces."""
     capacity, bundles = len(prices) - 1, []
     for length in np.flatnonzero(supply).tolist():
         left, copies = min(int(supply[length]), capacity // length), 1
@@ -72,8 +72,10 @@ def best_configuration(prices: np.ndarray, supply: np.ndarray) -> Configuration:
     return configuration
 
 
-def round_solution(amounts: Counter[Configuration], histogram: np.ndarray) -> Counter[Configuration]:
-    """Round the amounts down, and place the pieces that this leaves over by best fit, longest first.
+def round_solution(
+    amounts: Counter[Configuration], histogram: np.ndarray
+) -> Counter[Configuration]:
+    """Round the amounts down, and place the pieces left over by best fit, longest first.
 
     Equal pieces and equal sequences move together, so the work does not grow with their number.
     """
@@ -81,7 +83,8 @@ def round_solution(amounts: Counter[Configuration], histogram: np.ndarray) -> Co
     by_room = [Counter() for _ in range(capacity + 1)]
     by_room[capacity][()] = sum(left_over)
     for configuration, amount in amounts.items():
-        whole = min(int(amount + 1e-9), *(left_over[n] // configuration.count(n) for n in configuration))
+        affordable = min(left_over[n] // configuration.count(n) for n in set(configuration))
+        whole = min(int(amount + 1e-9), affordable)
         if whole:
             by_room[capacity - sum(configuration)][configuration] += whole
             for length in configuration:

@@ -12,7 +12,7 @@ from sessionbook.llm.words import WORD_PATTERN
 class Rule(NamedTuple):
     """Bounds on one of the counts of a text, or on its percentage of the count ``per``.
 
-    A rule is waived for texts of fewer than ``min_words`` words, which are too short to judge by it.
+    A rule is waived for texts of fewer than ``min_words`` words, which are too short to judge.
     """
 
     name: str
@@ -84,7 +84,7 @@ def check_quality(
 
 
 def _breaks(rule: Rule, counts: Column) -> Column:
-    value, unit = (100 * counts[rule.count], counts[rule.per]) if rule.per else (counts[rule.count], 1)
+    value, unit = 100 * counts[rule.count], counts[rule.per] if rule.per else 100
     below = F.lit(False) if rule.at_least is None else value < rule.at_least * unit
     above = F.lit(False) if rule.at_most is None else value > rule.at_most * unit
     return (counts["n_words"] >= rule.min_words) & (below | above)
@@ -122,12 +122,14 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
+            neighbours = (F.get(ordered, i + step)["words"] for step in (-1, 1))
+            return entry["words"].isin(*neighbours)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(hits: Column) -> Column:
-        gains = F.transform(hits, lambda s, i: F.least(s - F.get(hits, i - 1), F.lit(REPEAT_WINDOW)))
+        whole = F.lit(REPEAT_WINDOW)
+        gains = F.transform(hits, lambda start, i: F.least(start - F.get(hits, i - 1), whole))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def spelled(start: Column) -> Column:

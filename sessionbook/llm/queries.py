@@ -39,7 +39,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Archive the pages with each repeated payload stored once, and describe the records read back."""
+    """Archive the pages, storing repeated payloads once, and describe the records read back."""
     archive = Folder(spark, output or f"{shared_folder(spark)}/archive-{uuid4().hex}").uri
     write_pages(read_table(spark, folder, "pages"), archive)
     return read_pages(spark, archive).drop("payload")
@@ -58,7 +58,7 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of each piece of each document in a training sequence, with a checksum of its ids."""
+    """The place of each piece of a document in a training sequence, and its ids' checksum."""
     pieces = tokenize(read_table(spark, folder, "documents"))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
@@ -70,7 +70,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts of words, symbols and repeats, and the quality rules that it breaks."""
+    """Each document's counts of words, symbols and repeats, and the quality rules it breaks."""
     base_rules = F.lit([rule.name for rule in BASE_RULES])
     return check_quality(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -86,7 +86,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document repeat a passage of an earlier one, and a digest of the rest."""
+    """How many words of each document repeat an earlier one's passage, and the rest's digest."""
     kept_words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
     digest = F.sha2(F.array_join(kept_words, " "), 256).alias("kept_sha256")
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))

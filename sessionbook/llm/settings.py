@@ -28,7 +28,7 @@ def judge_toxicity(docs: DataFrame, folder: str) -> DataFrame:
 
     Only toxicity rejects a document. Junk, the opposite of the quality label, informs that verdict.
     """
-    known, labels = (read_table(docs.sparkSession, folder, name) for name in ("documents", "labels"))
+    known, labels = (read_table(docs.sparkSession, folder, t) for t in ("documents", "labels"))
     chain = train_chain(known, labels.withColumn("junk", F.col("quality") == 0), ["junk", "toxic"])
     return score_toxicity(docs, chain, rejected_for=["toxic"])
 

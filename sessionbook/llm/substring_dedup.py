@@ -54,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         copies = durable(_later_copies(texts.join(suspects, TEXT_KEY), window))
     # The masks travel under the name of the column that replaces them.
     marked = with_findings(docs, copies.withColumnRenamed("masks", "removed_spans"))
-    schema = "text string, n_words long, n_removed long, removed_spans array<struct<start int, end int>>"
+    schema = """text string, n_words long, n_removed long,
+                removed_spans array<struct<start int, end int>>"""
     return with_computed(marked, partial(_cut, window), schema, F.col("removed_spans"))
 
 
@@ -170,7 +171,8 @@ def _fingerprints(window: int, batch: pa.RecordBatch) -> Columns:
     order = np.argsort(high)
     firsts, ids = run_starts(high[order], low[order]), batch["doc_id"].to_numpy()[rows[order]]
     settled = np.empty(len(rows), bool)
-    settled[order] = ids > np.repeat(np.minimum.reduceat(ids, firsts), np.diff(firsts, append=len(ids)))
+    least_ids = np.repeat(np.minimum.reduceat(ids, firsts), np.diff(firsts, append=len(ids)))
+    settled[order] = ids > least_ids
     return {
         **repeated(batch, TEXT_KEY, rows),
         "start": starts,
@@ -197,7 +199,7 @@ def _cut(window: int, texts: pa.Array, masks: pa.ListArray) -> Columns:
     for row in np.flatnonzero(np.diff(bounds)):
         spans = slice(bounds[row], bounds[row + 1])
         remaining[row] = _without_spans(words, row, starts[spans], ends[spans])
-    spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+    spans = pa.StructArray.from_arrays(np.array([starts, ends], np.int32), ["start", "end"])
     return {
         "text": remaining,
         "n_words": words.counts,

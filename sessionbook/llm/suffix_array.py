@@ -34,7 +34,7 @@ class SuffixArray(NamedTuple):
 
 
 def build_suffix_array(symbols: DataFrame, scratch: Scratch) -> SuffixArray:
-    """Sort the suffixes of ``symbols``: a row per ``PLACE`` with a fingerprint ``high``, ``low``."""
+    """Sort the suffixes of ``symbols``, which has a fingerprint ``high``, ``low`` per place."""
     partitions = shuffle_partitions(symbols.sparkSession)
     state = scratch.store(_ranked_by_first_symbol(symbols, scratch))
     n_suffixes, finished, levels = state.count(), [], []
@@ -59,7 +59,8 @@ def build_suffix_array(symbols: DataFrame, scratch: Scratch) -> SuffixArray:
             hot = scratch.store(paired.where(f"size > {hot_size}"))
             refined = refined.unionByName(_split_hot_groups(hot, n_suffixes // partitions + 1))
         # A finished suffix is only carried on while it can still be the second half of another.
-        waiting = state.where(~tied & (F.col("depth") >= 2 * width)).withColumn("fresh", F.lit(False))
+        waiting = state.where(~tied).where(f"depth >= {2 * width}")
+        waiting = waiting.withColumn("fresh", F.lit(False))
         state = scratch.store(waiting.unionByName(refined.drop("next")))
 
 
@@ -70,10 +71,11 @@ def common_prefixes(array: SuffixArray, distinct: DataFrame) -> DataFrame:
     widest first, and advance by that width wherever those agree.
     """
     ends = distinct.join(array.levels[0].select(*PLACE, F.col("rank").alias("symbol")), PLACE)
+    ends = ends.withColumn("place", F.struct(*PLACE))
     pairs = (
-        ends.select("rank", "symbol", F.struct(*PLACE).alias("own"))
+        ends.selectExpr("rank", "symbol", "place as own")
         .join(
-            ends.select(F.expr("rank + size as rank"), "symbol", F.struct(*PLACE).alias("previous")),
+            ends.selectExpr("rank + size as rank", "symbol", "place as previous"),
             ["rank", "symbol"],
         )
         .select("rank", "own", "previous", F.lit(0).alias("lcp"))
@@ -101,7 +103,8 @@ def longest_earlier_copies(array: SuffixArray, scratch: Scratch, block_bits: int
     if not array.levels:
         return array.suffixes.select(*PLACE, "length")
     suffixes = scratch.store(array.suffixes)
-    earliest = suffixes.groupBy("rank", "size", "length").agg(F.min(F.struct(*PLACE)).alias("first"))
+    first = F.min(F.struct(*PLACE)).alias("first")
+    earliest = suffixes.groupBy("rank", "size", "length").agg(first)
     distinct = scratch.store(earliest.select("rank", "size", "length", "first.*"))
     firsts = distinct.where("size > 1").select("rank", F.struct(*PLACE).alias("first"))
     copies = salted_join(suffixes, firsts, ["rank"]).where(F.struct(*PLACE) != F.col("first"))
@@ -128,7 +131,8 @@ def _ranked_by_first_symbol(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     sizes = symbols.groupBy("high", "low").agg(F.count("*").alias("size")).where("size > 1")
     in_one_group = scratch.store(sizes).withColumn("rank", F.lit(0).cast("long"))
     ids = _subgroup_ranks(in_one_group, F.pmod("high", slices), "high", "low")
-    placed = salted_join(symbols, ids.selectExpr("high", "low", "new_rank as rank", "size"), ["high", "low"])
+    ids = ids.selectExpr("high", "low", "new_rank as rank", "size")
+    placed = salted_join(symbols, ids, ["high", "low"])
     stretch = Window.partitionBy(*TEXT_KEY, "stretch")
     counted = F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy("position"))
     return placed.withColumn("stretch", F.col("position") - counted).select(
@@ -144,7 +148,8 @@ def _ranked_by_first_symbol(symbols: DataFrame, scratch: Scratch) -> DataFrame:
 def _split_small_groups(paired: DataFrame) -> DataFrame:
     group = Window.partitionBy("rank").orderBy("next")
     before = F.rank().over(group) - 1
-    return paired.withColumns({"rank": F.col("rank") + before, "size": F.count("*").over(group) - before})
+    size = F.count("*").over(group) - before
+    return paired.withColumns({"rank": F.col("rank") + before, "size": size})
 
 
 def _split_hot_groups(paired: DataFrame, slice_width: int) -> DataFrame:
@@ -156,7 +161,7 @@ def _split_hot_groups(paired: DataFrame, slice_width: int) -> DataFrame:
 
 
 def _subgroup_ranks(sizes: DataFrame, slice_of: Column, *order: str) -> DataFrame:
-    """Add ``new_rank``: ``rank`` plus the sizes of the group's earlier subgroups, slice by slice."""
+    """Add ``new_rank``: ``rank`` plus the sizes of its earlier subgroups, summed in slices."""
 
     def earlier(window: Window) -> Column:
         return F.sum("size").over(window) - F.col("size")
@@ -165,11 +170,12 @@ def _subgroup_ranks(sizes: DataFrame, slice_of: Column, *order: str) -> DataFram
     offsets = (
         sliced.groupBy("rank", "slice")
         .agg(F.sum("size").alias("size"))
-        .select("rank", "slice", earlier(Window.partitionBy("rank").orderBy("slice")).alias("offset"))
+        .withColumn("offset", earlier(Window.partitionBy("rank").orderBy("slice")))
+        .drop("size")
     )
     within = earlier(Window.partitionBy("rank", "slice").orderBy(*order))
     ranked = sliced.join(offsets, ["rank", "slice"])
-    return ranked.withColumn("new_rank", F.col("rank") + F.col("offset") + within).drop("slice", "offset")
+    return ranked.select(*sizes.columns, (F.expr("rank + offset") + within).alias("new_rank"))
 
 
 def _settle_intervals(block: pa.Table) -> pa.Table:

@@ -16,7 +16,9 @@ from sessionbook.llm.arrays import bounds_of, owners_of, ranges
 from sessionbook.llm.frames import text_chunks, valid_text
 
 # How byte-level tokenizers split a text before merging.
-_SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+_SPLIT_PATTERN = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
 
 
 class BytePairs(NamedTuple):
@@ -27,7 +29,7 @@ class BytePairs(NamedTuple):
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "BytePairs":
-        """Read a file of the ``tokenizers`` library, by default ``byte_bpe_50k.json`` in TOKENIZER_DIR.
+        """Read a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
 
         Its merges are later applied by ``tiktoken``, which gives the same ids five times as fast.
         A file for which it would not is refused. Executors do not need the file.
@@ -36,7 +38,7 @@ class BytePairs(NamedTuple):
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitter = definition["model"], definition["pre_tokenizer"] or {}
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        if definition["normalizer"] or model["type"] != "BPE" or not plain.items() <= splitter.items():
+        if definition["normalizer"] or model["type"] != "BPE" or splitter | plain != splitter:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         merged_ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
         if merged_ids != sorted(set(merged_ids)):
@@ -69,23 +71,25 @@ def token_pieces(docs: DataFrame, vocabulary: BytePairs, capacity: int, end_id:
 
     A document is its tokens and then ``end_id``; a null text is empty. Only one that exceeds
     ``capacity`` is cut, so that all its pieces but the first are full. ``ids`` holds little-endian
-    unsigned 32-bit numbers. Every row is a document, whatever its id, and other columns are dropped.
+    unsigned 32-bit numbers. Every row is a document, whatever its id; other columns are dropped.
     """
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = vocabulary.encoding().encode_to_numpy, np.array([end_id], "<u4")
-        special = set(vocabulary.special_tokens)
         for chunk in text_chunks(batches):
             texts = chunk["text"].fill_null("").to_pylist()
-            tokens = [encode(text, allowed_special=special, disallowed_special=()) for text in texts]
+            tokens = [encode(text, allowed_special="all") for text in texts]
             ids = np.concatenate([part for own in tokens for part in (own, end)], dtype="<u4")
-            yield _pieces(chunk["doc_id"], ids, np.array([len(own) + 1 for own in tokens]), capacity)
+            totals = np.array([len(own) + 1 for own in tokens])
+            yield _pieces(chunk["doc_id"], ids, totals, capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(tokenized, schema)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     n_pieces = -(-totals // capacity)
     rows, piece = owners_of(bounds_of(n_pieces)), ranges(0, n_pieces)
     ends = totals[rows] - (n_pieces[rows] - 1 - piece) * capacity

@@ -7,8 +7,7 @@ than they deserve on new texts.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import add
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -46,8 +45,9 @@ class Link(NamedTuple):
 
     def probabilities(self, examples: _Examples) -> np.ndarray:
         """Return the category's probability for each example."""
-        from_cues = np.bincount(examples.rows, self.cue_weights[examples.cues], len(examples.earlier))
-        return _sigmoid(self.bias + from_cues + examples.earlier @ self.earlier_weights)
+        rows, cues, earlier = examples
+        from_cues = np.bincount(rows, self.cue_weights[cues], len(earlier))
+        return _sigmoid(self.bias + from_cues + earlier @ self.earlier_weights)
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def train_chain(
     max_examples: int = 30_000,
     max_cues: int = 1_000,
 ) -> ClassifierChain:
-    """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from the texts of ``docs``.
+    """Learn the 0/1 columns ``categories`` of ``labels``, in order, from the texts of ``docs``.
 
     The chain is fitted on a sample of at most ``max_examples`` labelled ids. Spark counts their
     words, stems and punctuation, and only which of the ``max_cues`` most telling ones per category
@@ -187,7 +187,10 @@ def _screen_cues(sample: DataFrame, n_categories: int, max_cues: int) -> Vocabul
 
 
 def _association(
-    positives: Column | np.ndarray, negatives: Column | np.ndarray, n_positive: float, n_negative: float
+    positives: Column | np.ndarray,
+    negatives: Column | np.ndarray,
+    n_positive: float,
+    n_negative: float,
 ) -> Column | np.ndarray:
     """By how many standard errors a feature is commoner in positive texts than in negative ones."""
     holders, n_texts = positives + negatives, n_positive + n_negative
@@ -210,7 +213,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _feature_rows(cell: Sequence[str], batch: pa.RecordBatch) -> Columns:
     features, rows = [], []
     for owners, hashes in _features(batch["text"]):
-        values, bounds = distinct_per_row(hashes, np.searchsorted(owners, np.arange(len(batch) + 1)))
+        bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
+        values, bounds = distinct_per_row(hashes, bounds)
         features.append(values.view(np.int64))
         rows.append(owners_of(bounds))
     return {"feature": np.concatenate(features), **repeated(batch, cell, np.concatenate(rows))}

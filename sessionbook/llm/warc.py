@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from sessionbook.llm.warc_format import encode_record
 from sessionbook.llm.warc_source import file_system, read_warc
+from sessionbook.llm.words import chunks
 from sessionbook.operators.joins import salted_join
 from sessionbook.sources.scratch import Scratch
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _UNKNOWN_TARGET = "about:blank"
 
 
@@ -26,7 +29,7 @@ def write_pages(
     min_revisit_bytes: int = 100,
     max_file_bytes: int = 1 << 30,
 ) -> list[str]:
-    """Add a gzipped record per row of ``page_id``, ``url`` and ``html`` to a folder; name the files.
+    """Add a record per row of ``page_id``, ``url`` and ``html`` to a folder; return the new files.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the least id is a
     ``response`` and the others are ``revisit`` records that refer to it. Rows that tie on that id
@@ -39,10 +42,12 @@ def write_pages(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def archived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for i in range(0, len(batch), 256) for row in batch[i : i + 256].to_pylist())
+        parts = (batch[rows] for batch in batches for rows in chunks(batch["payload"]))
+        rows = (row for part in parts for row in part.to_pylist())
         records = (_record(date, **row) for row in rows)
         for first in records:
-            yield pa.record_batch({"name": [_write_file(folder, chain([first], records), max_file_bytes)]})
+            name = _write_file(folder, chain([first], records), max_file_bytes)
+            yield pa.record_batch({"name": [name]})
 
     files, root = file_system(folder)
     files.create_dir(root)
@@ -57,18 +62,19 @@ def write_pages(
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Return the pages that ``write_pages`` archived, one row per record.
 
-    ``payload_bytes`` and ``payload_digest`` are measured on the payload of a response. A revisit has
-    no ``payload``; it states both in its headers, and ``refers_to`` is the id of the page that has it.
+    ``payload_bytes`` and ``payload_digest`` are measured on the payload of a response. A revisit
+    states both in its headers, and ``refers_to`` is the id of the page that has its ``payload``.
     """
     columns = ["record_type", "target_uri", "payload_digest", "headers", "http_headers", "payload"]
     stored = "record_type = 'response'"
     return (
-        read_warc(spark, folder, columns)
-        .where("record_type in ('response', 'revisit')")
+        read_warc(spark, folder, columns, "record_type in ('response', 'revisit')")
         .selectExpr(
             "bigint(headers['page-id']) as page_id",
-            f"if({stored}, bigint(length(payload)), bigint(http_headers['content-length'])) as payload_bytes",
-            f"if({stored}, sha2(payload, 256), split_part(payload_digest, ':', 2)) as payload_digest",
+            f"if({stored}, length(payload), bigint(http_headers['content-length']))"
+            " as payload_bytes",
+            f"if({stored}, sha2(payload, 256), split_part(payload_digest, ':', 2))"
+            " as payload_digest",
             "record_type",
             "bigint(headers['refers-to-page-id']) as refers_to",
             f"nullif(target_uri, '{_UNKNOWN_TARGET}') as url",
@@ -90,7 +96,8 @@ def _with_originals(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataF
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
-    digests = scratch.store(digested.where(F.length("payload") >= min_bytes).select("page_id", "digest"))
+    large = digested.where(F.length("payload") >= min_bytes)
+    digests = scratch.store(large.select("page_id", "digest"))
     originals = (
         digests.groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
@@ -102,7 +109,8 @@ def _with_originals(pages: DataFrame, min_bytes: int, scratch: Scratch) -> DataF
         .selectExpr("page_id as copy_id", "digest as copy_digest", "original")
         .distinct()
     )
-    return digested.join(revisits, F.expr("page_id <=> copy_id and digest = copy_digest"), "left").selectExpr(
+    same_page = F.expr("page_id <=> copy_id and digest = copy_digest")
+    return digested.join(revisits, same_page, "left").selectExpr(
         "page_id",
         "url",
         "digest",

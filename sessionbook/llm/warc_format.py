@@ -1,4 +1,4 @@
-"""Read and write the records of WARC files (ISO 28500), plain or with one gzip member per record."""
+"""Read and write the records of plain or gzipped WARC files (ISO 28500)."""
 
 import struct
 import zlib

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,8 @@ from sessionbook.llm.warc_format import RecordReader, split_http
 SCHEMA = """
     file string, record_type string, record_id string, target_uri string, date timestamp,
     content_type string, content_length long, payload_digest string, refers_to string,
-    headers map<string, string>, http_status int, http_headers map<string, string>, payload binary"""
+    headers map<string, string>, http_status int, http_headers map<string, string>,
+    payload binary"""
 
 # The header field behind each column on which predicates are pushed down.
 _FIELDS = {
@@ -50,12 +51,18 @@ _BATCH_BYTES = 4 << 20
 _BYTES_PER_ROW = 1 << 10
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Return a row per record of a WARC file, or of all ``.warc`` and ``.warc.gz`` files in a folder.
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+) -> DataFrame:
+    """Return the records of a WARC file, or of all ``.warc`` and ``.warc.gz`` files in a folder.
 
-    Predicates on the record type, id, target, content type and length, payload digest and referred
-    record are tested on the header. Unless ``columns`` names an HTTP column or the payload, no block
-    is decoded at all. ``payload`` is the body of an HTTP message as sent, and else the whole block.
+    What ``where`` asks of the record type, id, target, content type and length, payload digest or
+    referred record is pushed down and tested on the header. Unless ``columns`` names an HTTP column
+    or the payload, no block is decoded at all. ``payload`` is the body of an HTTP message as sent,
+    and else the whole block.
 
     Missing fields are null, an empty file or folder has no rows, and a broken file fails the job.
     """
@@ -64,11 +71,13 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     schema = StructType.fromDDL(SCHEMA)
     wanted = StructType([schema[name] for name in columns or schema.names])
     reader = spark.read.format(WarcSource.name()).schema(wanted)
-    return reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    # No later filter is pushed past a nondeterministic one; see ``WarcSource`` for why none may be.
+    return records.where(where).where("spark_partition_id() >= 0")
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """Return the file system of a local path or of any URI that Arrow supports, and the path in it."""
+    """Return the file system of a local path or a URI that Arrow supports, and the path in it."""
     parts = urlparse(path)
     if parts.scheme in ("", "file"):
         return fs.LocalFileSystem(), parts.path
@@ -76,7 +85,11 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcSource(source.DataSource):
-    """The format ``warc``. Its options are ``maxPartitionBytes`` and ``minPartitions``."""
+    """The format ``warc``. Its options are ``maxPartitionBytes`` and ``minPartitions``.
+
+    Spark 4.1 remembers the filters last pushed into a loaded Python source, and applies them to
+    later queries on the same DataFrame that push none. Load it anew for each, or use ``read_warc``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -97,7 +110,9 @@ class WarcSource(source.DataSource):
 class WarcReader(source.DataSourceReader):
     """One scan of the files under a path."""
 
-    def __init__(self, path: str, schema: StructType, max_partition_bytes: int, min_partitions: int):
+    def __init__(
+        self, path: str, schema: StructType, max_partition_bytes: int, min_partitions: int
+    ):
         self._path = path
         self._schema = to_arrow_schema(schema)
         self._max_partition_bytes = max_partition_bytes
@@ -114,7 +129,7 @@ class WarcReader(source.DataSourceReader):
         found = files.get_file_info([root])
         if not found[0].is_file:
             listed = files.get_file_info(fs.FileSelector(root, recursive=True))
-            found = [file for file in listed if file.is_file and _is_archive(file.path[len(root) :])]
+            found = [f for f in listed if f.is_file and _is_archive(f.path.removeprefix(root))]
         target = min(self._max_partition_bytes, sum(f.size for f in found) / self._min_partitions)
         groups, size = [[]], 0
         for file in sorted(found, key=lambda file: (-file.size, file.path)):
@@ -146,7 +161,7 @@ class WarcReader(source.DataSourceReader):
                 row["content_length"] = int(row["content_length"])
                 if not all(_holds(predicate, row) for predicate in self._predicates):
                     continue
-                row |= {"file": path, "date": _instant(fields.get("warc-date", "")), "headers": fields}
+                row.update(file=path, date=_instant(fields.get("warc-date", "")), headers=fields)
                 if wants_block and (row["content_type"] or "").startswith("application/http"):
                     row |= zip(_BLOCK_COLUMNS, split_http(records.block()))
                 elif wants_block:

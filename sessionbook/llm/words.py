@@ -68,7 +68,7 @@ class Words:
 
 
 def utf8(texts: pa.Array, spaces: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Return the bytes of all texts, each after so many spaces, and their offsets; null is empty."""
+    """Return the bytes of all texts, each after some spaces, and their offsets. Null is empty."""
     nothing, lead = (pa.scalar(" " * n, pa.large_string()) for n in (0, spaces))
     spaced = pc.binary_join_element_wise(nothing, texts.cast(pa.large_string()).fill_null(""), lead)
     offsets = bounds_of(pc.binary_length(spaced).to_numpy())
