@@ -3,7 +3,7 @@
 The statements favour being obviously right over being fast, and expect one row per id.
 """
 
-from sessionbook.llm.quality import STOP_WORDS
+from sessionbook.llm.quality import STOP_WORDS, spellings
 from sessionbook.llm.words import WORD_PATTERN
 
 _WORDS = f"regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}')"
@@ -77,7 +77,7 @@ with split as (
         len(lines) - len(list_distinct(lines)) as n_dup_lines,
         coalesce(n_repeat_words, 0) as n_repeat_words,
         len([word for word in words if regexp_matches(word, '\pL')]) as n_letter_words,
-        len([word for word in words if lower(word) in {tuple(STOP_WORDS)}]) as n_stop_words,
+        len([word for word in words if word in {tuple(spellings(STOP_WORDS))}]) as n_stop_words,
         len(regexp_extract_all(whole, '\p{{Lu}}')) as n_capitals,
         len(lines) as n_lines,
         len([line for line in lines if regexp_matches(line, '^[ \t]*[-*•‣◦]')]) as n_bullets,

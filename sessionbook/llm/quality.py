@@ -83,6 +83,12 @@ def check_quality(
     return docs.select(docs.drop(*added)["*"], verdict)
 
 
+def spellings(words: Sequence[str]) -> list[str]:
+    """Return the words in lower case, capitalised and in capitals, so no text need be lowered."""
+    cases = (str.lower, str.capitalize, str.upper)
+    return sorted({case(word) for word in words for case in cases})
+
+
 def _breaks(rule: Rule, counts: Column) -> Column:
     value, unit = 100 * counts[rule.count], counts[rule.per] if rule.per else 100
     below = F.lit(False) if rule.at_least is None else value < rule.at_least * unit
@@ -99,8 +105,8 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
-            "n_letter_words": _count(words, lambda word: word.rlike(r"\p{L}")),
-            "n_stop_words": _count(words, lambda word: F.lower(word).isin(*stop_words)),
+            "n_letter_words": _count(words, _has_letter),
+            "n_stop_words": _count(words, lambda word: word.isin(spellings(stop_words))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_bullet_lines": _count(lines, lambda line: line.rlike(_BULLET)),
@@ -115,10 +121,12 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     """Count the words in repeated windows. Hashes only serve to pass over texts that have none."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window_hashes(codes: Column) -> Column:
+        return F.transform(
+            starts, lambda start: F.xxhash64(*(codes[start + i] for i in range(REPEAT_WINDOW)))
+        )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -133,9 +141,10 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+        window = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW, 0)
@@ -143,6 +152,11 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
+def _has_letter(word: Column) -> Column:
+    """Most words are settled by their first byte, which is far cheaper than the pattern."""
+    return word.between("a", "z") | word.rlike(r"\p{L}")
+
+
 def _count(values: Column, test: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(values, test))
 
