@@ -35,10 +35,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``TEXT_KEY``, or nulls."""
     name = unused_name(docs)
-    found = F.col(name)
-    same_text = F.col("doc_id").eqNullSafe(found["doc_id"]) & (_text_hash() == found["text_hash"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_text, "left")
-    return _unpacked(joined, name, [field for field in findings.columns if field not in TEXT_KEY])
+    # Hashing before the join lets Spark leave the text out of the shuffle if nothing else needs it.
+    hashed = docs.withColumn(f"{name}_hash", _text_hash())
+    same_text = F.expr(f"doc_id <=> {name}.doc_id and {name}_hash = {name}.text_hash")
+    joined = hashed.join(findings.select(F.struct("*").alias(name)), same_text, "left")
+    return _unpacked(joined.drop(f"{name}_hash"), name, findings.drop(*TEXT_KEY).columns)
 
 
 def with_computed(
@@ -119,9 +120,9 @@ def sum_over_texts(
 
 
 def unused_name(rows: DataFrame) -> str:
-    """Return a name for a passing column that clashes with none of the rows' own."""
+    """Return a name for passing columns with which none of the rows' own begins."""
     name = "_result"
-    while name in map(str.lower, rows.columns):
+    while any(column.lower().startswith(name) for column in rows.columns):
         name += "_"
     return name
 

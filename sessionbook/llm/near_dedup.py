@@ -25,12 +25,15 @@ from sessionbook.operators.joins import salted_join
 from sessionbook.runtime import shuffle_partitions
 from sessionbook.sources.scratch import Scratch, durable
 
+_IS_LEAST = "doc_id <=> component_id"
+
+_BLOCK_SIZE = 400
 # A text counts toward the size of a block once more for every so many shingles.
 _SHINGLES_PER_PLACE = 1_000
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 400
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = _BLOCK_SIZE
 ) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the least id linked through any chain) and ``kept``.
 
@@ -41,6 +44,23 @@ def find_near_duplicates(
     Null and empty texts link with nothing. Rows that share an id share the links of all their
     texts, and so their result. Rows without an id are kept, and have no component.
     """
+    groups = _groups(docs, similarity, block_size).drop("n_rows")
+    return with_findings(docs, groups).withColumn("kept", F.expr(_IS_LEAST))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = _BLOCK_SIZE
+) -> DataFrame:
+    """Return the rows with the least id of each group, and of those with equal id and text one."""
+    packed = docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("others"))
+    kept = with_findings(packed, _groups(docs, similarity, block_size).where(_IS_LEAST))
+    repeats = kept.where("n_rows > 1").dropDuplicates(["doc_id", "text"])
+    single = kept.where("n_rows = 1").union(repeats)
+    return single.select("text", "others.*").select(*(f"`{name}`" for name in docs.columns))
+
+
+def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Return ``n_shingles``, ``component_id`` and the number of rows of each id and text."""
     with Scratch(docs.sparkSession) as scratch:
         texts = keyed_texts(docs)
         sketches = scratch.store(_sketches(texts, similarity))
@@ -58,19 +78,10 @@ def find_near_duplicates(
         )
         merged = component_roots(joins, scratch).toDF("root", "merged_root")
 
-        sized = sketches.select(*TEXT_KEY, "n_shingles").distinct()
+        sized = sketches.groupBy(*TEXT_KEY, "n_shingles").agg(F.count("*").alias("n_rows"))
         rooted = salted_join(scratch.store(_with_root(sized, roots)), merged, ["root"], "left")
         component_id = F.coalesce("merged_root", "root").alias("component_id")
-        findings = durable(rooted.select(*TEXT_KEY, "n_shingles", component_id))
-    return with_findings(docs, findings).withColumn("kept", F.expr("doc_id <=> component_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Return the rows with the least id of each group, and of those with equal id and text one."""
-    packed = docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("others"))
-    kept = find_near_duplicates(packed, similarity).where("kept")
-    single = kept.groupBy("doc_id", "text").agg(F.first("others").alias("others"))
-    return single.select("text", "others.*").select(*(f"`{name}`" for name in docs.columns))
+        return durable(rooted.select(*TEXT_KEY, "n_shingles", component_id, "n_rows"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
