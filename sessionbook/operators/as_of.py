@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.operators.hot_keys import HotKeys
+from sessionbook.operators.joins import join_on
 from sessionbook.operators.sorting import led_by_hash
 
-_SLICE_SECONDS = 60
+# A slice spans 2^20 microseconds, which bounds its distinct instants, and a block 2^16 slices.
+_SLICE_BITS, _BLOCK_BITS = 20, 16
 
 
 def attach_next_mark(
@@ -19,7 +21,7 @@ def attach_next_mark(
     ``marks`` holds the keys and a struct ``mark`` whose first field, ``at``, is its instant; later
     fields break ties. Rows and marks are sorted together and swept once, so no pairs are formed.
 
-    Hot keys are swept minute by minute in separate tasks, for which the caller should first
+    Hot keys are swept second by second in separate tasks, for which the caller should first
     collapse their rows and marks of equal instants.
     """
     timeline = rows.withColumn("_at", instant).unionByName(
@@ -27,8 +29,8 @@ def attach_next_mark(
     )
     sweep_key = list(keys)
     if hot:
-        minute = F.floor(F.unix_seconds("_at") / _SLICE_SECONDS)
-        timeline = timeline.withColumn("_slice", F.when(hot.condition, minute))
+        second = F.shiftright(F.unix_micros("_at"), _SLICE_BITS)
+        timeline = timeline.withColumn("_slice", F.when(hot.condition, second))
         carried = _marks_of_later_slices(timeline.where(hot.condition), keys)
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
         sweep_key.append("_slice")
@@ -44,15 +46,19 @@ def attach_next_mark(
 
 def _marks_of_later_slices(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy into every occupied slice the first mark that lies beyond it."""
-    later = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+
+    def first_beyond(order: str, *within: str) -> Column:
+        later = Window.partitionBy(*keys, *within).orderBy(F.desc(order))
+        return F.min("mark").over(later.rowsBetween(Window.unboundedPreceding, -1))
+
+    slices = timeline.groupBy(*keys, "_slice").agg(F.min("mark").alias("mark"))
+    slices = slices.withColumn("_block", F.shiftright("_slice", _BLOCK_BITS))
+    blocks = slices.groupBy(*keys, "_block").agg(F.min("mark").alias("mark"))
+    blocks = blocks.select(*keys, "_block", first_beyond("_block").alias("_beyond"))
+    mark = F.least(first_beyond("_slice", "_block"), "_beyond")
     return (
-        timeline.groupBy(*keys, "_slice")
-        .agg(F.min("mark").alias("mark"))
-        .withColumn("mark", F.min("mark").over(later))
+        join_on(slices, blocks, [*keys, "_block"])
+        .select(*keys, "_slice", mark.alias("mark"))
         .where("mark is not null")
         .withColumn("_at", F.col("mark.at"))
     )

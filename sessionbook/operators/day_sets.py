@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionbook.runtime import shuffle_partitions
+
 
 def days_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return one row per key with ``days``, its distinct days in ascending order."""
@@ -17,8 +19,7 @@ def days_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             transform(filter(sequence(0, 63), bit -> getbit(block.mask, bit) = 1Y),
                       bit -> block.start + bit)))"""
     # Masks are tiny for the work they stand for, so Spark must not merge partitions by their size.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    masks = _day_masks(rows, keys).repartition(partitions, *keys)
+    masks = _day_masks(rows, keys).repartition(shuffle_partitions(rows.sparkSession), *keys)
     return masks.groupBy(*keys).agg(F.expr(days).alias("days"))
 
 

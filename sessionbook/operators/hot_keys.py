@@ -7,13 +7,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionbook.runtime import shuffle_partitions
+
 # Session setting: keys with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.sessionbook.minHotRows"
 _MIN_HOT_ROWS = 10_000
 
-_SLOTS = 32_768
-# Limits on the number of shares that the rows are divided into, and thus on the hot slots.
-_MIN_SHARES, _MAX_SHARES = 8, 1_024
+# The rows are divided into a share per shuffle partition, and counted in many more hash slots.
+_MIN_SHARES = 8
+_MIN_SLOTS, _SLOTS_PER_SHARE = 32_768, 16
 
 _Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,7 +27,7 @@ class HotKeys:
     Keys that share a slot with a hot key count as hot too, which costs work but not accuracy.
     """
 
-    keys: Sequence[str]
+    slot: Column
     # The number of shares that each hot slot holds.
     slots: Mapping[int, int]
 
@@ -35,13 +37,13 @@ class HotKeys:
     @property
     def condition(self) -> Column:
         """Whether a row's key is hot; never null."""
-        return _slot(self.keys).isin(*self.slots)
+        return self.slot.isin(*self.slots)
 
     @property
     def shares(self) -> Column:
         """How many partitions' worth of rows a hot key has; null for other keys."""
         entries = ", ".join(f"{slot}L, {shares}" for slot, shares in self.slots.items())
-        return F.when(self.condition, F.expr(f"map({entries})")[_slot(self.keys)])
+        return F.when(self.condition, F.expr(f"map({entries})")[self.slot])
 
     def split(
         self, rows: DataFrame, for_hot: _Transform, for_others: _Transform = lambda rows: rows
@@ -59,23 +61,20 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Scan the key columns for keys that alone exceed a shuffle partition's share of the rows.
 
-    Rows are counted by hash slot instead of by key, so the shuffle and its result stay small
-    however many keys there are.
+    Rows are counted by hash slot instead of by key, so the shuffle and its result follow the
+    number of partitions, however many keys there are.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    n_shares = max(shuffle_partitions(spark), _MIN_SHARES)
+    slot = F.pmod(F.xxhash64(*keys), max(_SLOTS_PER_SHARE * n_shares, _MIN_SLOTS))
     loads = dict(
-        rows.groupBy(_slot(keys).alias("slot"))
+        rows.groupBy(slot.alias("slot"))
         .count()
         .groupBy(F.expr(f"if(count >= {min_rows}, slot, null)"))
         .sum("count")
         .collect()
     )
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = sum(loads.values()) / min(max(partitions, _MIN_SHARES), _MAX_SHARES)
+    share = sum(loads.values()) / n_shares
     loads.pop(None, None)
-    return HotKeys(keys, {slot: ceil(load / share) for slot, load in loads.items() if load > share})
-
-
-def _slot(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), _SLOTS)
+    return HotKeys(slot, {hot: ceil(load / share) for hot, load in loads.items() if load > share})

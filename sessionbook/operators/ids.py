@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.operators.joins import join_on
+from sessionbook.runtime import shuffle_partitions
 
-_BUCKETS = 1_024
+# Buckets land on shuffle partitions at random, so only several of them per partition spread evenly.
+_BUCKETS_PER_PARTITION = 8
 
 
 class Numbered(NamedTuple):
@@ -35,9 +37,10 @@ def assign_ids(
         fresh = assign_ids(matched.where("id is null"), identity, last_id)
         return Numbered(matched.where("id is not null").unionByName(fresh.rows), fresh.last_id)
 
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), _BUCKETS).cast("int"))
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), buckets).cast("int"))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
-    offsets = list(accumulate((sizes.get(n, 0) for n in range(_BUCKETS)), initial=last_id))
+    offsets = list(accumulate((sizes.get(n, 0) for n in range(buckets)), initial=last_id))
     offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>")[F.col("_bucket")]
     position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity))
     return Numbered(bucketed.withColumn("id", offset + position).drop("_bucket"), offsets[-1])

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionbook.operators.hot_keys import find_hot_keys
+from sessionbook.operators.hot_keys import HotKeys, find_hot_keys
 from sessionbook.operators.joins import join_on, salted_join
 
 # Distinct values that one task ranks at most: about 17 seconds' worth of microseconds.
@@ -29,15 +29,25 @@ def rank_by_day(rows: DataFrame, day: str, name: str, descending: bool = False)
 
 
 def rank_by_number(
-    rows: DataFrame, number: Column, name: str, groups: Sequence[str] = (), descending: bool = False
+    rows: DataFrame,
+    number: Column,
+    name: str,
+    groups: Sequence[str] = (),
+    descending: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add each row's rank by a whole number, within its group or else in the whole table."""
+    """Add each row's rank by a whole number, within its group or else in the whole table.
+
+    Unless the ``hot`` groups are given, a scan of ``rows`` finds them.
+    """
     numbered = rows.withColumn("_number", number)
     in_slices = partial(_rank_in_slices, name=name, groups=groups, descending=descending)
     if not groups:
         return in_slices(numbered).drop("_number")
     rank = F.rank().over(Window.partitionBy(*groups).orderBy(_order("_number", descending)))
-    ranked = find_hot_keys(rows, groups).split(
+    if hot is None:
+        hot = find_hot_keys(rows, groups)
+    ranked = hot.split(
         numbered, in_slices, for_others=lambda small: small.withColumn(name, rank.cast("long"))
     )
     return ranked.drop("_number")

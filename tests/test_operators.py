@@ -38,6 +38,16 @@ def test_only_crowded_keys_are_hot(skewed):
     assert not find_hot_keys(skewed.dropna(), ["k"])
 
 
+def test_hot_keys_and_id_buckets_follow_the_number_of_partitions(spark, monkeypatch):
+    for module in ("hot_keys", "ids"):
+        monkeypatch.setattr(f"sessionbook.operators.{module}.shuffle_partitions", lambda _: 4_000)
+    rows = spark.range(100_000).selectExpr("greatest(id, 50) as k")
+    assert len(find_hot_keys(rows, ["k"]).slots) == 1
+    numbered = assign_ids(rows.distinct(), ["k"], 0).rows
+    assert "32000" in numbered._jdf.queryExecution().analyzed().toString()
+    assert numbered.selectExpr("count(distinct id)", "max(id)").first() == (99_950, 99_950)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_salted_join_equals_a_plain_join_and_spreads_copies(spark, skewed, how):
     lookup = spark.range(-50, 1_500).selectExpr("nullif(id, 0) as k", "-id as value")
