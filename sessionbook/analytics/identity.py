@@ -11,7 +11,7 @@ from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import salted_join
 from sessionbook.operators.sorting import led_by_hash
 from sessionbook.schemas import ATTRIBUTES, CLASS_SESSION_KEY, LISTING_KEY, SESSION_KEY
-from sessionbook.sources.scratch import Scratch
+from sessionbook.sources.scratch import Scratch, durable
 
 
 def board_moves(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
@@ -25,7 +25,7 @@ def board_moves(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
         .groupBy(*LISTING_KEY)
         .agg(F.min("dt").alias("arrived_on"), F.max("dt").alias("left_on"))
     )
-    stays = Scratch(feed_rows.sparkSession).store(stays)
+    stays = durable(stays)
     departures = (
         stays.where(F.col("left_on") < clock.silent_before)
         .selectExpr("securityid", "boardid as from_board", "left_on")
@@ -50,8 +50,7 @@ def identity_groups(feed_rows: DataFrame) -> DataFrame:
         links = salted_join(uses, least_codes, ["id_iss"]).select("securityid", "least_code")
         roots = component_roots(links, scratch).toDF("securityid", "root")
         codes = uses.groupBy("securityid").agg(*span).join(roots, "securityid", "left")
-        members = codes.withColumn("group_id", F.coalesce("root", "securityid"))
-        members = Scratch(spark).store(members)
+        members = durable(codes.withColumn("group_id", F.coalesce("root", "securityid")))
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"),
         *span,

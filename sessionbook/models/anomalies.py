@@ -7,7 +7,7 @@ from sessionbook.functions.times import is_late
 from sessionbook.models.patterns import publication_patterns
 from sessionbook.operators.joins import join_on, small_lookup_join
 from sessionbook.schemas import ATTRIBUTES, SESSION_KEY
-from sessionbook.sources.scratch import Scratch
+from sessionbook.sources.scratch import durable
 
 # Every session is credited with so many timely rows, or a single late one would look extreme.
 _PRIOR_ROWS = 5
@@ -28,7 +28,7 @@ def score_anomalies(feed_rows: DataFrame) -> DataFrame:
     ``anomaly_score`` is their Euclidean sum and ``main_symptom`` the greatest of them, if any.
     ``flagged`` marks the sessions worth a look by hand.
     """
-    sessions = Scratch(feed_rows.sparkSession).store(_evidence(feed_rows))
+    sessions = durable(_evidence(feed_rows))
     norms = sessions.groupBy("boardid").agg(
         *(
             F.struct(

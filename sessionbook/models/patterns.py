@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionbook.clock import RunClock
 from sessionbook.operators.day_sets import days_by_key, gaps
 from sessionbook.schemas import SESSION_KEY
-from sessionbook.sources.scratch import Scratch
+from sessionbook.sources.scratch import Scratch, durable
 
 # A silence of this many days counts as complete.
 _FULL_SILENCE_DAYS = 90
@@ -28,7 +28,7 @@ def cluster_sessions(feed_rows: DataFrame, clock: RunClock, clusters: int = 4) -
     All three lie between 0 and 1. Clusters are numbered by the density of their centres.
     """
     spark = feed_rows.sparkSession
-    patterns = Scratch(spark).store(
+    patterns = durable(
         publication_patterns(feed_rows)
         .withColumns(clock.columns())
         .selectExpr(*SESSION_KEY, *(f"{value} as {name}" for name, value in _PATTERN.items()))

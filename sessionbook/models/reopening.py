@@ -3,20 +3,18 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
 from sessionbook.operators.day_sets import days_by_key, gaps
 from sessionbook.schemas import SESSION_KEY
-from sessionbook.sources.scratch import Scratch
+from sessionbook.sources.scratch import Scratch, durable
 
 # A session has come back if it is published within this many days from the cutoff.
 HORIZON_DAYS = 28
-# Earlier cutoffs, this many days apart, supply the examples to learn from.
-_TRAINING_CUTOFFS, _TRAINING_STEP_DAYS = 3, 14
 
 # Lengths are rounded on a log scale, so any number of sessions falls into a bounded set of cells.
 _MEASURES = {
@@ -33,17 +31,26 @@ _FEATURES = (
 )
 
 
-def predict_reopening(feed_rows: DataFrame, clock: RunClock, held_out_day: date) -> DataFrame:
+def predict_reopening(
+    feed_rows: DataFrame,
+    clock: RunClock,
+    held_out_day: date,
+    training_cutoffs: int = 3,
+    training_step_days: int = 14,
+) -> DataFrame:
     """Give the sessions that are silent on the run day their probability of coming back.
 
     Those silent on ``held_out_day`` are scored too, with the true outcome beside the estimate, to
     show how far it can be trusted. The model sees no row of that day or later, and each score
     rests only on rows before its own cutoff.
+
+    It learns from all sessions that were silent on each of ``training_cutoffs`` earlier days,
+    ``training_step_days`` apart. The latest is the last whose outcome precedes ``held_out_day``.
     """
-    sessions = Scratch(feed_rows.sparkSession).store(days_by_key(feed_rows, SESSION_KEY))
+    sessions = durable(days_by_key(feed_rows, SESSION_KEY))
     training_days = [
-        held_out_day - timedelta(days=HORIZON_DAYS + n * _TRAINING_STEP_DAYS)
-        for n in range(_TRAINING_CUTOFFS)
+        held_out_day - timedelta(days=HORIZON_DAYS + n * training_step_days)
+        for n in range(training_cutoffs)
     ]
     probability = _fit(_silent_sessions(sessions, training_days, clock.silence_days))
     return _silent_sessions(sessions, [held_out_day, clock.run_day], clock.silence_days).select(
@@ -79,19 +86,14 @@ def _silent_sessions(sessions: DataFrame, cutoffs: Sequence[date], silence_days:
 def _fit(examples: DataFrame) -> Column:
     """Fit a logistic regression to the cells of the examples, and return it as an expression."""
     with Scratch(examples.sparkSession) as scratch:
-        cells = scratch.store(
-            examples.groupBy(*_MEASURES).agg(
-                F.expr("double(count(*)) as weight"), F.expr("avg(int(came_back)) as label")
-            )
-        )
-        totals = cells.selectExpr("nvl(sum(weight), 0)", "nvl(sum(weight * label), 0)", "count(*)")
-        total, came_back, cell_count = totals.first()
-        if came_back in (0, total) or cell_count <= len(_FEATURES):
+        outcomes = examples.groupBy(*_MEASURES, F.expr("double(came_back) as label"))
+        cells = scratch.store(outcomes.agg(F.expr("double(count(*)) as weight")))
+        totals = cells.selectExpr("nvl(sum(weight), 0)", "nvl(sum(weight * label), 0)")
+        total, came_back = totals.first()
+        if came_back in (0, total):
             return F.lit((came_back + 1) / (total + 2))
         features = F.array(*(F.expr(feature).cast("double") for feature in _FEATURES))
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=0.01, tol=1e-3
-        )
+        regression = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4)
         model = regression.fit(cells.withColumn("features", array_to_vector(features)))
     terms = (F.expr(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -11,7 +11,7 @@ from sessionbook.schemas import FEED_SESSION_KEY
 
 _SERIES = ["feed", "boardid"]
 # In weekdays.
-_FIT_DAYS, _BASELINE_DAYS = 40, 10
+_BASELINE_DAYS = 10
 # Limits for the share of the level that the latest day makes up.
 _MIN_SMOOTHING, _MAX_SMOOTHING = 0.05, 0.8
 _TREND_DAMPING = 0.5
@@ -21,11 +21,10 @@ def forecast_volumes(feed_rows: DataFrame, first_day: date, horizon: int = 10) -
     """Forecast ``horizon`` weekdays from ``first_day``, beside the actual volumes and a plain mean.
 
     Each series gets an exponentially smoothed level and a damped trend, which counts only as far
-    as it explains the series. Forecasts are whole sessions, and use no row of ``first_day`` or
-    later. The counts per board and day are the only work that grows with the feeds.
+    as it explains the series. Both are fitted to all weekdays before ``first_day``, and to nothing
+    later. Forecasts are whole sessions. Only the counts per board and day grow with the feeds.
     """
-    past = _weekdays(first_day - timedelta(days=1), -1, _FIT_DAYS)[::-1]
-    volumes = _volumes(feed_rows, past, _weekdays(first_day, 1, horizon))
+    volumes = _volumes(feed_rows, first_day, horizon)
     model = {
         "level": "sum(weight * sound) / sum(weight)",
         "level_time": "sum(weight * t) / sum(weight)",
@@ -51,9 +50,11 @@ def forecast_volumes(feed_rows: DataFrame, first_day: date, horizon: int = 10) -
 def _with_sound_volumes(volumes: DataFrame) -> DataFrame:
     """Add the volumes to fit to: those of past days on which the feed was not lost or short."""
     delivered = F.sum(F.expr("if(t < 0, volume, null)")).over(Window.partitionBy("feed", "dt"))
+    # Weighted by their size, the many empty days that one misdated row adds do not set the norm.
+    usual = F.expr("percentile(delivered, 0.5, nvl(delivered, 0))").over(Window.partitionBy("feed"))
     return (
         volumes.withColumn("delivered", delivered)
-        .withColumn("usual", F.median("delivered").over(Window.partitionBy("feed")))
+        .withColumn("usual", usual)
         .withColumn("sound", F.expr("if(2 * delivered >= usual, volume, null)"))
     )
 
@@ -72,20 +73,25 @@ def _with_weights(volumes: DataFrame) -> DataFrame:
     )
 
 
-def _volumes(feed_rows: DataFrame, past: list[date], future: list[date]) -> DataFrame:
-    """Return each series' volume on each of the days, with ``t`` counting from the first ahead."""
-    days = [*past, *future]
-    series = feed_rows.where(F.col("dt") < future[0]).select(*_SERIES).distinct()
-    counted = keys_per_day(
-        feed_rows.where(F.col("dt").between(days[0], days[-1])), FEED_SESSION_KEY, _SERIES
-    )
+def _volumes(feed_rows: DataFrame, first_day: date, horizon: int) -> DataFrame:
+    """Return each series' volume on every weekday of its life; ``t`` is 0 on the first ahead."""
+    baseline_start = _nth_weekday(first_day - timedelta(days=1), -1, _BASELINE_DAYS)
+    last_day = _nth_weekday(first_day, 1, horizon)
+    counted = keys_per_day(feed_rows.where(F.col("dt") <= last_day), FEED_SESSION_KEY, _SERIES)
+    days = F.sequence(F.least("since", F.lit(baseline_start)), F.lit(last_day))
     return (
-        series.select("*", F.posexplode(F.lit(days)).alias("position", "dt"))
+        counted.groupBy(*_SERIES)
+        .agg(F.min("dt").alias("since"))
+        .where(F.col("since") < first_day)
+        .withColumn("days", F.filter(days, lambda day: F.weekday(day) < 5))
+        .selectExpr(*_SERIES, "size(days) as n_days", "posexplode(days) as (position, dt)")
         .join(counted, [*_SERIES, "dt"], "left")
-        .selectExpr(*_SERIES, "dt", f"position - {len(past)} as t", "nvl(key_count, 0) as volume")
+        .selectExpr(
+            *_SERIES, "dt", f"position - n_days + {horizon} as t", "nvl(key_count, 0) as volume"
+        )
     )
 
 
-def _weekdays(start: date, step: int, number: int) -> list[date]:
+def _nth_weekday(start: date, step: int, number: int) -> date:
     days = (start + timedelta(days=offset) for offset in count(0, step))
-    return list(islice((day for day in days if day.weekday() < 5), number))
+    return next(islice((day for day in days if day.weekday() < 5), number - 1, None))

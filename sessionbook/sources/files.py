@@ -41,6 +41,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is taken."""
+        if self.has(name):
+            return False
         unfinished = self._entry(f"{name}.{uuid4().hex}.tmp")
         stream = self._files.create(unfinished, False)
         try:
@@ -60,6 +62,10 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent}/{purpose}-{uuid4().hex}")
         self._files.mkdirs(self._new_path(self.uri))
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._files.deleteOnExit(self._new_path(self.uri))
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._files.delete(self._new_path(self.uri), True)

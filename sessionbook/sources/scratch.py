@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,9 @@ class Scratch:
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute the rows once and return them without their lineage."""
-        path = self._folder.path(uuid4().hex)
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return _written(rows, self._folder, partition_by)
 
     def __enter__(self) -> "Scratch":
         self._earlier_setting = self._spark.conf.get(_DROP_SHUFFLE_FILES)
@@ -57,7 +56,13 @@ class Scratch:
 
 
 def durable(rows: DataFrame) -> DataFrame:
-    """Write a result to the shared folder, so that the scratch tables it came from can go."""
-    path = f"{shared_folder(rows.sparkSession)}/result-{uuid4().hex}"
-    rows.write.parquet(path)
+    """Like ``Scratch.store``, for rows that a returned result reads: they last until Spark ends."""
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "result")
+    folder.remove_on_exit()
+    return _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: OwnFolder, partition_by: Sequence[str] = ()) -> DataFrame:
+    path = folder.path(uuid4().hex)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
