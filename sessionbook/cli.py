@@ -11,12 +11,16 @@ from pyspark.sql import SparkSession
 from sessionbook.catalog import named_queries
 from sessionbook.clock import SILENCE_DAYS, RunClock
 from sessionbook.errors import SessionbookError
+from sessionbook.feeds.retention import retain_feeds
 from sessionbook.feeds.store import store_feed, withdraw_day
 from sessionbook.plans.daily import run_daily
 from sessionbook.plans.initial_load import run_initial_load
-from sessionbook.plans.runs import Run, read_run_log
+from sessionbook.plans.repair import run_repair
+from sessionbook.plans.runs import Run, Start, read_run_log
 from sessionbook.plans.sequences import run_backfill, run_rebuild
 from sessionbook.plans.tables import adopt_tables, create_tables, import_tables
+from sessionbook.reports.runs import run_history, run_status
+from sessionbook.reports.scheduler import of_job
 from sessionbook.runtime import start_spark
 from sessionbook.schemas import FEEDS
 from sessionbook.sources.tables import Tables
@@ -43,9 +47,13 @@ _ARGUMENTS = {
     "day": {"type": date.fromisoformat, "help": "trading day"},
     "first_day": {"type": date.fromisoformat, "help": "day of the first run"},
     "last_day": {"type": date.fromisoformat, "help": "day of the last run"},
+    "cutoff": {"type": date.fromisoformat, "help": "first trading day that is kept whole"},
+    "--owner": {"help": "owner of the job"},
+    "--job-name": {"help": "name under which the job is scheduled"},
+    "--planned-time": {"type": datetime.fromisoformat, "help": "UTC; when this start was due"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC; default now; repeat it to retry"},
     "--silence-days": {"type": int, "default": SILENCE_DAYS, "help": "longest silence allowed"},
-    "--incremental": {"action": "store_true", "help": "read only rows loaded since the last run"},
+    "--incremental": {"action": "store_true", "help": "read only files that are new"},
     "--strict": {"action": "store_true", "help": "fail on ambiguous or invalid source rows"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files that a batch takes from each feed"},
@@ -85,7 +93,13 @@ def _initial_load(spark: SparkSession, options: Namespace) -> None:
 def _daily(spark: SparkSession, options: Namespace) -> None:
     """Bring the register up to date and extend its history."""
     settings = _settings_for(run_daily, options)
-    _print_run(run_daily(spark, options.input, options.warehouse, **settings))
+    start = Start(**_settings_for(Start, options))
+    _print_run(run_daily(spark, options.input, options.warehouse, start=start, **settings))
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Mend from the feeds the stored values that the daily run never heals."""
+    _print_run(run_repair(spark, options.input, options.warehouse, _clock(options)))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -114,6 +128,11 @@ def _withdraw_day(spark: SparkSession, options: Namespace) -> None:
     print(f"withdrew {removed.count()} rows")
 
 
+def _retain_feeds(spark: SparkSession, options: Namespace) -> None:
+    """Split the feeds into the rows that the daily run needs and an archive of the older ones."""
+    retain_feeds(Warehouse(spark, options.warehouse), Tables(spark, options.input), options.cutoff)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     folders = (options.input, options.warehouse)
@@ -128,6 +147,13 @@ def _run_log(spark: SparkSession, options: Namespace) -> None:
     log.orderBy("started_at", ascending=False).show(options.rows, truncate=False)
 
 
+def _job_report(spark: SparkSession, options: Namespace) -> None:
+    """Print the status of the jobs, and their runs with delays and durations."""
+    log = of_job(read_run_log(Warehouse(spark, options.warehouse)), options.owner, options.job_name)
+    for report in (run_status, run_history):
+        report(log).show(options.rows, truncate=80)
+
+
 def _unused_folders(spark: SparkSession, options: Namespace) -> None:
     """Print the folders of old versions and failed runs, which you may remove."""
     for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
@@ -147,22 +173,27 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 _CLOCK = "--run-time --silence-days"
+_JOB = "--owner --job-name"
 _COMMANDS = {
     "create-tables": (_create_tables, "warehouse"),
     "import-tables": (_import_tables, "input warehouse"),
     "adopt-tables": (_adopt_tables, "input warehouse"),
     "initial-load": (_initial_load, f"input warehouse {_CLOCK} --incremental --strict"),
-    "daily": (_daily, f"input warehouse {_CLOCK} --incremental --strict"),
+    "daily": (_daily, f"input warehouse {_CLOCK} --incremental --strict {_JOB} --planned-time"),
+    "repair": (_repair, f"input warehouse {_CLOCK}"),
     "backfill": (_backfill, "input warehouse first_day last_day --silence-days"),
     "rebuild": (_rebuild, f"input warehouse {_CLOCK} --rows"),
     "store-feed": (_store_feed, "input warehouse feed"),
     "withdraw-day": (_withdraw_day, "warehouse feed day"),
+    "retain-feeds": (_retain_feeds, "input warehouse cutoff"),
     "stream": (_stream, f"job input warehouse {_CLOCK} --interval --files-per-batch"),
     "run-log": (_run_log, "warehouse --rows"),
+    "job-report": (_job_report, f"warehouse {_JOB} --rows"),
     "unused-folders": (_unused_folders, "warehouse --keep"),
     "query": (
         _query,
-        f"name input {_CLOCK} --day --instant --security --board --feed --output --save --rows",
+        f"name input {_CLOCK} {_JOB} --day --instant --security --board --feed"
+        " --output --save --rows",
     ),
 }
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionbook.clock import DEFAULT_CLOCK
 from sessionbook.feeds import rows
 from sessionbook.feeds.quarantine import QUARANTINED_ROWS, split_feeds
+from sessionbook.feeds.retention import ARCHIVED_ROWS, retain_feeds, retention_counts
 from sessionbook.feeds.store import bounds_to_repair, store_feed, withdraw_day
 from sessionbook.schemas import BOND_FEEDS, FEEDS
 from sessionbook.sources.scratch import output_warehouse
@@ -53,6 +54,18 @@ def withdraw_feed_day(
     return bounds_to_repair(Tables(spark, warehouse.folder.uri).feeds(BOND_FEEDS), removed)
 
 
+def feed_retention(
+    spark: SparkSession,
+    folder: str,
+    cutoff: date = DEFAULT_CLOCK.days_back(28),
+    output: str | None = None,
+) -> DataFrame:
+    """Archive the old feed rows that no session's bounds rest on, and count both parts."""
+    warehouse = output_warehouse(spark, output)
+    archived = retain_feeds(warehouse, Tables(spark, folder), cutoff).read(ARCHIVED_ROWS)
+    return retention_counts(Tables(spark, warehouse.folder.uri).feeds(), archived)
+
+
 def _checked_feeds(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     tables.require_columns(*FEEDS)

@@ -45,6 +45,12 @@ def first_run_day(instant: Column | str) -> Column:
     return F.date_add(utc_day(just_before), 1)
 
 
+def next_run_time(instant: str) -> Column:
+    """Return the time of the first scheduled run strictly after an instant."""
+    runs_so_far = F.floor((F.unix_seconds(instant) - _RUN_SECOND) / _DAY_SECONDS)
+    return F.timestamp_seconds((runs_so_far + 1) * _DAY_SECONDS + _RUN_SECOND)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Return the time from start to end, cut toward zero to whole seconds."""
     return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(1_000_000))

@@ -1,18 +1,22 @@
 """The values that the register can take, as conditions named after what is wrong with a row."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sessionbook.functions.labels import all_labels, any_applies
-from sessionbook.schemas import MAX_BYTES, MAX_MAGNITUDE
+from sessionbook.schemas import MAX_BYTES, MAX_MAGNITUDE, MAX_STORED_MAGNITUDE
+
+
+def _range_faults(limits: Mapping[str, int]) -> dict[str, str]:
+    return {f"{name}_range": f"{name} not between -{top} and {top}" for name, top in limits.items()}
+
 
 SIZE_FAULTS = {
     **{f"{name}_wide": f"octet_length({name}) > {limit}" for name, limit in MAX_BYTES.items()},
-    **{
-        f"{name}_range": f"{name} not between -{limit} and {limit}"
-        for name, limit in MAX_MAGNITUDE.items()
-    },
+    **_range_faults(MAX_MAGNITUDE),
 }
 
 FEED_ROW_FAULTS = {
@@ -30,6 +34,12 @@ def null_faults(schema: StructType) -> dict[str, str]:
     return {f"{name}_missing": f"{name} is null" for name in required}
 
 
+def limit_faults(schema: StructType) -> dict[str, str]:
+    """Return one condition for each width and number range of the register or the history."""
+    own = {name: top for name, top in MAX_STORED_MAGNITUDE.items() if name in schema.names}
+    return {**SIZE_FAULTS, **_range_faults(own)}
+
+
 def is_valid() -> Column:
     """Tell whether a feed row is free of faults; never null."""
     return ~any_applies(FEED_ROW_FAULTS)

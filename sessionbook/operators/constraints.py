@@ -1,6 +1,6 @@
 """Refuse a table that breaks its constraints, before anyone gets to read it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,11 +25,11 @@ def enforce(
     rows: DataFrame,
     faults: Mapping[str, str],
     unique_key: Sequence[str] = (),
-    known_repeats: int = 0,
-) -> None:
-    """Raise ``ConstraintViolation`` on any fault, or on more repeated keys than are known."""
+    tolerated: Collection[str] = (),
+) -> dict[str, int]:
+    """Raise ``ConstraintViolation`` on a repeated key or a fault; only count the tolerated ones."""
     counts = count_violations(rows, faults, unique_key).first().asDict()
-    allowed = {REPEATED_KEY: known_repeats}
-    violations = {name: count for name, count in counts.items() if count > allowed.get(name, 0)}
-    if violations:
+    found = {name: count for name, count in counts.items() if count}
+    if violations := {name: count for name, count in found.items() if name not in tolerated}:
         raise ConstraintViolation(table, violations)
+    return found

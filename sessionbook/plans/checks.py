@@ -1,0 +1,32 @@
+"""The check that rows pass on their way into the register or the history."""
+
+import logging
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+
+from sessionbook.functions.validity import limit_faults, null_faults
+from sessionbook.operators.constraints import enforce
+from sessionbook.schemas import SCHEMAS
+from sessionbook.sources.warehouse import Draft
+
+logger = logging.getLogger(__name__)
+
+# Warehouse note: how many rows that the latest job wrote exceed each width or number range.
+LIMIT_BREACHES = "limit_breaches"
+
+
+def check_written(
+    draft: Draft,
+    table: str,
+    rows: DataFrame,
+    refused_limits: Collection[str] = (),
+    unique_key: Sequence[str] = (),
+) -> None:
+    """Refuse missing values and the named limits' breaches; log and note those of other limits."""
+    limits = limit_faults(SCHEMAS[table])
+    faults = {**null_faults(SCHEMAS[table]), **limits}
+    breaches = enforce(table, rows, faults, unique_key, tolerated=limits.keys() - refused_limits)
+    for fault, count in breaches.items():
+        logger.warning("%d rows written to %s break the limit %s", count, table, fault)
+        draft.notes.setdefault(LIMIT_BREACHES, {})[f"{table}.{fault}"] = count

@@ -1,16 +1,14 @@
 """The id counters of the register and the history, which are published with the tables."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
-from sessionbook.errors import ConstraintViolation
 from sessionbook.operators.ids import assign_ids
 from sessionbook.register.previews import unregistered_keys
-from sessionbook.schemas import MAX_ID, REGISTER, SESSION_KEY
+from sessionbook.schemas import REGISTER, SESSION_KEY
 from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
@@ -22,9 +20,9 @@ def last_id(version: Version, table: str) -> int:
     return version.notes.get(_id_note(table), 0)
 
 
-def skip_stored_ids(draft: Draft, table: str) -> None:
+def skip_stored_ids(draft: Draft, table: str, rows: DataFrame) -> None:
     """Move a table's counter past the ids of rows that came from elsewhere."""
-    highest = draft.read(table).agg(F.max("id")).first()[0]
+    highest = rows.agg(F.max("id")).first()[0]
     draft.notes[_id_note(table)] = max(last_id(draft, table), highest or 0)
 
 
@@ -34,16 +32,9 @@ def issue_ids(
     rows: DataFrame,
     identity: Sequence[str],
     issued: DataFrame | None = None,
-    max_id: float = MAX_ID,
 ) -> DataFrame:
-    """Number new rows of a table as ``assign_ids`` does, and move its counter on.
-
-    A table whose ids have fitted ``max_id`` so far is not allowed to outgrow it.
-    """
-    previous = last_id(draft, table)
-    numbered = assign_ids(rows, identity, previous, issued)
-    if previous <= max_id < numbered.last_id:
-        raise ConstraintViolation(table, {"id_range": numbered.last_id - max_id})
+    """Number new rows of a table as ``assign_ids`` does, and move its counter on."""
+    numbered = assign_ids(rows, identity, last_id(draft, table), issued)
     draft.notes[_id_note(table)] = numbered.last_id
     return numbered.rows
 
@@ -51,13 +42,12 @@ def issue_ids(
 def reserve_ids(warehouse: Warehouse, feed_rows: DataFrame, clock: RunClock) -> DataFrame:
     """Publish an id and an insert time for each valid session key that the register lacks.
 
-    The counter moves on, so no later run hands these ids out again. They do not enter the register
-    here, and are therefore not held to its ten digits.
+    The counter moves on, so no later run hands these ids out again.
     """
     draft = warehouse.draft()
     with Scratch(draft.spark) as scratch:
         keys = scratch.store(unregistered_keys(draft.read(REGISTER), feed_rows))
-        rows = issue_ids(draft, REGISTER, keys, SESSION_KEY, max_id=math.inf)
+        rows = issue_ids(draft, REGISTER, keys, SESSION_KEY)
         draft.replace(RESERVED_IDS, rows.withColumn("add_date", F.lit(clock.run_time)))
     return draft.publish().read(RESERVED_IDS)
 

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
 from sessionbook.errors import SessionbookError
-from sessionbook.functions.validity import SIZE_FAULTS, null_faults
-from sessionbook.operators.constraints import enforce
+from sessionbook.functions.validity import SIZE_FAULTS
+from sessionbook.plans.checks import check_written
 from sessionbook.plans.id_counters import issue_ids, last_id
-from sessionbook.plans.intake import Intake
+from sessionbook.plans.intake import Arrivals, Intake
 from sessionbook.plans.runs import Run, Step, run_job
-from sessionbook.plans.strict import FaultySource, refuse_faulty_source
+from sessionbook.plans.strict import refuse_faulty_source
 from sessionbook.plans.tables import stage_empty_tables
+from sessionbook.quality.keys import first_fill_faults
 from sessionbook.register.bounds import feed_names
 from sessionbook.runtime import concurrently
-from sessionbook.schemas import REGISTER, REGISTER_SCHEMA, SESSION_KEY, STAMPS
+from sessionbook.schemas import REGISTER, SESSION_KEY, STAMPS
 from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft, Warehouse
@@ -39,28 +40,37 @@ def run_initial_load(
 
     The first fill takes each feed on its own, so a session found in several feeds would be
     inserted several times. Such keys are quarantined, like invalid rows, and left to the daily
-    run, which pools the feeds. With ``strict`` they stop the run, as does anything else that needs
-    cleaning. ``incremental`` is explained at ``Intake``.
+    run, which pools the feeds. With ``strict`` they stop the run, as do ties, repeated listings
+    and invalid values on a first day; invalid rows of later days then count like any others.
+    ``incremental`` is explained at ``Intake``.
     """
     inputs = Tables(spark, input_folder)
+    stage = partial(stage_fill, inputs=inputs, clock=clock, incremental=incremental, strict=strict)
+    return run_job(Warehouse(spark, warehouse_folder), INITIAL_LOAD, clock, stage)
 
-    def stage(draft: Draft) -> list[Step]:
-        if REGISTER not in draft.tables:
-            stage_empty_tables(draft)
-        elif not draft.read(REGISTER).isEmpty():
-            raise SessionbookError("the register already has rows; empty it first")
-        intake = Intake(draft, inputs, clock, incremental)
-        if strict:
-            refuse_faulty_source(draft, intake)
-        step, _ = concurrently(
-            spark, lambda: _fill(draft, intake.sessions(), clock), intake.quarantine
-        )
-        if strict and step.inserted_rows < step.source_rows:
-            keys = draft.read(QUARANTINED_KEYS)
-            raise FaultySource({_SEVERAL_FEEDS: keys.count()}, keys)
-        return [step]
 
-    return run_job(Warehouse(spark, warehouse_folder), INITIAL_LOAD, clock, stage)
+def stage_fill(
+    draft: Draft,
+    inputs: Tables,
+    clock: RunClock,
+    incremental: bool = False,
+    strict: bool = False,
+    arrivals: Arrivals | None = None,
+) -> list[Step]:
+    """Write and check all tables of a first fill without publishing them."""
+    if REGISTER not in draft.tables:
+        stage_empty_tables(draft)
+    elif not draft.read(REGISTER).isEmpty():
+        raise SessionbookError("the register already has rows; empty it first")
+    intake = Intake(draft, inputs, clock, incremental, arrivals)
+    if strict:
+        refuse_faulty_source(draft, first_fill_faults(intake.visible_rows, intake.listings))
+    step, _ = concurrently(
+        draft.spark,
+        lambda: _fill(draft, intake.sessions(cleaned=not strict), clock),
+        intake.quarantine,
+    )
+    return [step]
 
 
 def _fill(draft: Draft, sessions: DataFrame, clock: RunClock) -> Step:
@@ -80,8 +90,9 @@ def _insert(draft: Draft, sessions: DataFrame, clock: RunClock) -> int:
     previous_last_id = last_id(draft, REGISTER)
     rows = sessions.withColumns(dict.fromkeys(STAMPS, F.lit(clock.run_time)))
     rows = issue_ids(draft, REGISTER, rows, SESSION_KEY)
-    faults = {**null_faults(REGISTER_SCHEMA), **SIZE_FAULTS}
-    enforce(REGISTER, draft.replace(REGISTER, rows), faults, SESSION_KEY)
+    # After a rebuild the ids go on from the old ones, so only a new warehouse can vouch for them.
+    refused = [*SIZE_FAULTS] if previous_last_id else [*SIZE_FAULTS, "id_range"]
+    check_written(draft, REGISTER, draft.replace(REGISTER, rows), refused, SESSION_KEY)
     return last_id(draft, REGISTER) - previous_last_id
 
 

@@ -1,74 +1,172 @@
 """How a run takes in the feeds: all of their history, or only what has arrived since the last."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
 from sessionbook.feeds.quarantine import QUARANTINED_ROWS, invalid_rows
-from sessionbook.register.bounds import session_bounds
+from sessionbook.functions.times import first_run_day
+from sessionbook.functions.validity import is_valid
+from sessionbook.register.bounds import combined_bounds, partial_bounds, session_bounds
 from sessionbook.register.source import session_source
-from sessionbook.schemas import FEEDS, LISTINGS
+from sessionbook.runtime import concurrently
+from sessionbook.schemas import LISTINGS
+from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.tables import Tables
-from sessionbook.sources.warehouse import Draft
+from sessionbook.sources.warehouse import Draft, Version
 
 SESSION_BOUNDS = "session_bounds"
+TAKEN_FILES = "taken_files"
 
-# Warehouse note: the stored bounds cover the feed rows loaded up to this instant.
-_ARRIVED_UNTIL = "arrived_until"
+_FILE_IDENTITY = ["file", "size", "modified"]
 
+# Warehouse note of incremental runs: the taken files are folded in up to this ``loaded_at``.
+_ARRIVED_UNTIL = "arrived_until"
 
-def fold_in(draft: Draft, delivery: DataFrame, table: str = SESSION_BOUNDS) -> DataFrame:
-    """Update stored session bounds from new feed rows alone, and return them all."""
-    stored = draft.read(table) if table in draft.tables else None
-    return draft.replace(table, session_bounds(delivery, stored))
 
+class Arrivals(NamedTuple):
+    """What the feeds hold that a warehouse has not taken in yet."""
 
-def forget_arrivals(draft: Draft) -> None:
-    """Drop what earlier runs took in, so that the feeds are read from their start again."""
-    for table in (SESSION_BOUNDS, QUARANTINED_ROWS):
-        draft.tables.pop(table, None)
-    draft.notes.pop(_ARRIVED_UNTIL, None)
+    partial_bounds: DataFrame
+    invalid_rows: DataFrame
+    # All feed files, those taken in earlier included.
+    files: DataFrame
+    # Whether these replace what was taken in earlier, instead of adding to it.
+    from_start: bool
 
 
 class Intake:
     """The feed rows that one run takes in.
 
-    By default these are all rows, so days withdrawn from a feed are noticed. An incremental run
-    takes the rows loaded after the previous such run and up to its own run time, and knows the
-    rest from stored bounds. It reads a day's rows instead of all history, and relies on every row
-    being readable by the time in its ``loaded_at``.
+    By default a run reduces all rows. An incremental run sees those loaded up to its run time, and
+    knows all but the new ones from stored bounds. Either checks only new files for invalid rows.
     """
 
-    def __init__(self, draft: Draft, inputs: Tables, clock: RunClock, incremental: bool):
-        inputs.require_columns(*FEEDS, LISTINGS)
+    def __init__(
+        self,
+        draft: Draft,
+        inputs: Tables,
+        clock: RunClock,
+        incremental: bool,
+        arrivals: Arrivals | None = None,
+    ):
         inputs.note_as_input_of(draft)
         self._draft = draft
+        self._inputs = inputs
         self._clock = clock
         self._incremental = incremental
+        self._arrivals = arrivals
         self.listings = inputs.listings()
         self.visible_rows = inputs.feeds()
         if incremental:
             self.visible_rows = self.visible_rows.where(F.col("loaded_at") <= clock.run_time)
-
-        self._new_rows = self.visible_rows
-        if incremental and _ARRIVED_UNTIL in draft.notes:
-            since = datetime.fromisoformat(draft.notes[_ARRIVED_UNTIL])
-            self._new_rows = self._new_rows.where(F.col("loaded_at") > since)
-        else:
-            forget_arrivals(draft)
-        if incremental:
+            self._find_arrivals(clock.run_time)
             draft.notes[_ARRIVED_UNTIL] = clock.run_time.isoformat()
 
     def quarantine(self) -> None:
-        """Write the invalid rows, with their reasons, to the quarantine table."""
-        self._draft.append(QUARANTINED_ROWS, invalid_rows(self._new_rows))
-
-    def sessions(self) -> DataFrame:
-        """Return all sessions, since silence and maturity also end those without a new row."""
+        """Check the new files, add their invalid rows to the quarantine, and note them as taken."""
+        if not self._incremental:
+            self._find_arrivals(None)
+        concurrently(
+            self._draft.spark,
+            lambda: self._inputs.require_columns(LISTINGS),
+            lambda: self._draft.append(QUARANTINED_ROWS, self._arrivals.invalid_rows),
+            lambda: self._draft.replace(TAKEN_FILES, self._arrivals.files),
+        )
+
+    def sessions(self, cleaned: bool = True) -> DataFrame:
+        """Return all sessions, since silence and maturity also end those without a new row.
+
+        Unless they are ``cleaned``, invalid rows count too if they have a day.
+        """
         if self._incremental:
-            bounds = fold_in(self._draft, self._new_rows)
+            bounds = fold_in(self._draft, self._arrivals.partial_bounds)
         else:
-            bounds = session_bounds(self._new_rows)
+            bounds = session_bounds(self.visible_rows)
+        if not cleaned:
+            bounds = combined_bounds(partial_bounds(self.visible_rows.where("dt is not null")))
         return session_source(bounds, self.listings, self._clock)
+
+    def _find_arrivals(self, until: datetime | None) -> None:
+        self._arrivals = self._arrivals or find_arrivals(self._draft, self._inputs, until)
+        if self._arrivals.from_start:
+            forget_arrivals(self._draft)
+
+
+def find_arrivals(version: Version, inputs: Tables, until: datetime | None) -> Arrivals:
+    """Return the rows, loaded up to an instant or at any time, that a version has not taken in.
+
+    Files are known by path, size and time of change, so one that lands late is read whatever its
+    ``loaded_at``. If a file has gone or changed, or the last run was of the other kind, the feeds
+    are read from their start.
+    """
+    rows, files, from_start = _new_rows(version, inputs, until)
+    return Arrivals(partial_bounds(rows.where(is_valid())), invalid_rows(rows), files, from_start)
+
+
+def arrivals_by_run(
+    version: Version, inputs: Tables, clocks: Sequence[RunClock], scratch: Scratch
+) -> list[Arrivals]:
+    """Split the arrivals among the scheduled runs of consecutive days, reducing the feeds once."""
+    rows, files, from_start = _new_rows(version, inputs, clocks[-1].run_time)
+    run_day = F.greatest(first_run_day("loaded_at"), F.lit(clocks[0].run_day))
+    rows = rows.withColumn("run_day", run_day)
+    bounds, invalid, files = concurrently(
+        version.spark,
+        lambda: scratch.store(partial_bounds(rows.where(is_valid()), "run_day"), "run_day"),
+        lambda: scratch.store(invalid_rows(rows), "run_day"),
+        lambda: scratch.store(files),
+    )
+
+    def part(table: DataFrame, clock: RunClock) -> DataFrame:
+        return table.where(F.col("run_day") == clock.run_day).drop("run_day")
+
+    return [
+        Arrivals(part(bounds, clock), part(invalid, clock), files, from_start and not number)
+        for number, clock in enumerate(clocks)
+    ]
+
+
+def fold_in(draft: Draft, delivery: DataFrame, table: str = SESSION_BOUNDS) -> DataFrame:
+    """Update stored session bounds from the ``partial_bounds`` of new rows, and return them all."""
+    if table in draft.tables:
+        delivery = delivery.unionByName(draft.read(table))
+    return draft.replace(table, combined_bounds(delivery))
+
+
+def forget_arrivals(draft: Draft) -> None:
+    """Drop what earlier runs took in, so that the feeds are read from their start again."""
+    for table in (SESSION_BOUNDS, QUARANTINED_ROWS, TAKEN_FILES):
+        draft.tables.pop(table, None)
+    draft.notes.pop(_ARRIVED_UNTIL, None)
+
+
+def _new_rows(
+    version: Version, inputs: Tables, until: datetime | None
+) -> tuple[DataFrame, DataFrame, bool]:
+    """Return the rows to take in, all files, and whether those rows are the feeds' first."""
+    since = version.notes.get(_ARRIVED_UNTIL)
+    present = inputs.feed_files()
+    taken = present.where("false").withColumn("last_loaded_at", F.expr("timestamp(null)"))
+    from_start = not (
+        TAKEN_FILES in version.tables
+        and (since is None) == (until is None)
+        and version.read(TAKEN_FILES).join(present, _FILE_IDENTITY, "left_anti").isEmpty()
+    )
+    if not from_start:
+        taken = version.read(TAKEN_FILES)
+    unseen = present.join(taken, _FILE_IDENTITY, "left_anti")
+    rows = inputs.rows_of_files(unseen)
+    if until:
+        ends = rows.groupBy("file").agg(F.max("loaded_at").alias("last_loaded_at"))
+        unseen = unseen.join(ends, "file", "left")
+        if not from_start:
+            since = datetime.fromisoformat(since)
+            unfinished = inputs.rows_of_files(taken.where(F.col("last_loaded_at") > since))
+            rows = rows.union(unfinished.where(F.col("loaded_at") > since))
+        rows = rows.where(F.col("loaded_at") <= until)
+    return rows.drop("file"), taken.unionByName(unseen, allowMissingColumns=True), from_start

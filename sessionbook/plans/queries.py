@@ -4,6 +4,7 @@ The input folder is left as it is. The jobs publish to ``output``, or to a new s
 start from the register in ``output`` if it has one, and otherwise from that in the input folder.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
@@ -12,15 +13,23 @@ from pyspark.sql import functions as F
 
 from sessionbook.clock import DEFAULT_CLOCK, RunClock
 from sessionbook.errors import RunFailed
+from sessionbook.functions.validity import is_valid
 from sessionbook.plans.daily import run_daily, run_merge, stage_daily
 from sessionbook.plans.id_counters import reserve_ids
 from sessionbook.plans.initial_load import run_initial_load
 from sessionbook.plans.intake import fold_in
-from sessionbook.plans.runs import read_run_log
+from sessionbook.plans.repair import REPAIRED_ROWS, run_repair
+from sessionbook.plans.runs import Run, read_run_log
 from sessionbook.plans.sequences import run_backfill, run_rebuild
 from sessionbook.plans.strict import SOURCE_FAULTS, FaultySource
-from sessionbook.plans.tables import adopt_unless_present, describe_table, import_tables
+from sessionbook.plans.tables import (
+    adopt_unless_present,
+    create_tables,
+    describe_table,
+    import_tables,
+)
 from sessionbook.quality.keys import count_source_faults
+from sessionbook.register.bounds import partial_bounds
 from sessionbook.register.previews import bounds_changes, moved_rows
 from sessionbook.schemas import BOND, HISTORY, REGISTER, SHARE
 from sessionbook.sources.scratch import output_warehouse
@@ -81,22 +90,17 @@ def daily_run_strict(
 ) -> DataFrame:
     """Attempt the daily run without cleaning, and return its faults and the tables' sizes."""
     warehouse = _adopted(spark, folder, output)
-    try:
-        run_daily(spark, folder, warehouse.folder.uri, clock, strict=True)
-        published, faulty_keys = True, warehouse.latest().read(SOURCE_FAULTS)
-    except RunFailed as failure:
-        if not isinstance(failure.__cause__, FaultySource):
-            raise
-        published, faulty_keys = False, failure.__cause__.keys
-    tables = warehouse.latest()
-    return count_source_faults(faulty_keys).select(
-        "*",
-        F.lit(published).alias("published"),
-        *(
-            F.lit(tables.read(table).count()).cast("long").alias(f"{name}_rows")
-            for table, name in _SHORT_NAMES.items()
-        ),
-    )
+    return _strict_outcome(run_daily, warehouse, folder, clock)
+
+
+def initial_load_strict(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Attempt the first fill without cleaning, and return its faults and the register's size."""
+    warehouse = output_warehouse(spark, output)
+    if REGISTER not in warehouse.latest().tables:
+        create_tables(warehouse)
+    return _strict_outcome(run_initial_load, warehouse, folder, clock).drop("history_rows")
 
 
 def daily_run_restart(
@@ -142,8 +146,17 @@ def scheduled_backfill(
     first_day = clock.days_back(_WEEK)
     run_backfill(spark, folder, warehouse, first_day, clock.run_day, clock.silence_days)
     tables = Tables(spark, warehouse)
-    copies = tables.history().groupBy("register_id").count().toDF("id", "archived_copies")
-    return tables.register().join(copies, "id", "left").fillna(0, "archived_copies")
+    return _with_copy_counts(tables.register(), tables.history())
+
+
+def register_repair(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Mend the stored values that merges never heal; return the register with what was wrong."""
+    warehouse = _adopted(spark, folder, output)
+    run_repair(spark, folder, warehouse.folder.uri, clock)
+    tables, reasons = Tables(spark, warehouse.folder.uri), warehouse.latest().read(REPAIRED_ROWS)
+    return _with_copy_counts(tables.register().join(reasons, "id", "left"), tables.history())
 
 
 def bond_merge(
@@ -180,7 +193,7 @@ def incremental_session_bounds(
     states = []
     for delivery in (feed_rows.where(arrived), feed_rows.where(~arrived)):
         draft = warehouse.draft()
-        states.append(fold_in(draft, delivery))
+        states.append(fold_in(draft, partial_bounds(delivery.where(is_valid()))))
         draft.publish()
     return bounds_changes(*states)
 
@@ -196,6 +209,32 @@ def _after_daily_run(warehouse: Warehouse, folder: str, clock: RunClock) -> Tabl
     return Tables(warehouse.spark, warehouse.folder.uri)
 
 
+def _strict_outcome(
+    job: Callable[..., Run], warehouse: Warehouse, folder: str, clock: RunClock
+) -> DataFrame:
+    try:
+        job(warehouse.spark, folder, warehouse.folder.uri, clock, strict=True)
+        published, faulty_keys = True, warehouse.latest().read(SOURCE_FAULTS)
+    except RunFailed as failure:
+        if not isinstance(failure.__cause__, FaultySource):
+            raise
+        published, faulty_keys = False, failure.__cause__.keys
+    tables = warehouse.latest()
+    return count_source_faults(faulty_keys).select(
+        "*",
+        F.lit(published).alias("published"),
+        *(
+            F.lit(tables.read(table).count()).cast("long").alias(f"{name}_rows")
+            for table, name in _SHORT_NAMES.items()
+        ),
+    )
+
+
+def _with_copy_counts(register: DataFrame, history: DataFrame) -> DataFrame:
+    copies = history.groupBy("register_id").count().toDF("id", "archived_copies")
+    return register.join(copies, "id", "left").fillna(0, "archived_copies")
+
+
 def _table_state(version: Version, table: str, clock: RunClock) -> DataFrame:
     stamp = F.col("update_date" if table == REGISTER else "dt")
     return version.read(table).agg(

@@ -9,8 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from sessionbook.clock import RunClock
+from sessionbook.clock import RunClock, as_utc
 from sessionbook.errors import RunFailed, SessionbookError
+from sessionbook.plans.checks import LIMIT_BREACHES
+from sessionbook.schemas import HISTORY, REGISTER
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -20,8 +22,9 @@ LAST_RUN = "last_run"
 
 _RUN_LOG = "run_log"
 _RUN_LOG_SCHEMA = """
-    job string, run_time timestamp, started_at timestamp, ended_at timestamp, status string,
-    error string,
+    job string, owner string, job_name string, planned_time timestamp, run_time timestamp,
+    started_at timestamp, ended_at timestamp, status string, error string,
+    register_rows bigint, open_rows bigint, history_rows bigint, limit_breaches map<string, bigint>,
     steps array<struct<step_no: int, step_name: string, source_rows: bigint, matched_rows: bigint,
                        inserted_rows: bigint, rows_after: bigint>>"""
 
@@ -36,6 +39,17 @@ class Step(NamedTuple):
     rows_after: int
 
 
+class Start(NamedTuple):
+    """How a start is logged: whose job it is, under what name, and when it was due.
+
+    The name defaults to the kind of job, and the planned time to the run time.
+    """
+
+    owner: str = "MARKETDATA"
+    job_name: str | None = None
+    planned_time: datetime | None = None
+
+
 class Run(NamedTuple):
     """A published run."""
 
@@ -63,20 +77,32 @@ def stage_run(draft: Draft, job: str, clock: RunClock, stage: Callable[[Draft],
     previous = last_run(draft)
     if previous and previous.run_time > clock.run_time:
         raise SessionbookError(f"the later run of {previous.run_time} is already published")
+    draft.notes[LIMIT_BREACHES] = {}
     steps = stage(draft)
     draft.notes[LAST_RUN] = [job, clock.run_time.isoformat(), steps]
     return Run(job, clock.run_time, steps)
 
 
 def run_job(
-    warehouse: Warehouse, job: str, clock: RunClock, stage: Callable[[Draft], list[Step]]
+    warehouse: Warehouse,
+    job: str,
+    clock: RunClock,
+    stage: Callable[[Draft], list[Step]],
+    start: Start = Start(),
 ) -> Run:
     """Stage, publish and log a run, or log its failure and raise ``RunFailed``.
 
     A run is known by its job and run time. Starting the latest published run again changes
     nothing and returns its counts, so a scheduler may retry freely.
     """
-    entry = {"job": job, "run_time": clock.run_time.isoformat(), "started_at": _now()}
+    entry = {
+        "job": job,
+        "owner": start.owner,
+        "job_name": start.job_name or job,
+        "planned_time": as_utc(start.planned_time or clock.run_time).isoformat(),
+        "run_time": clock.run_time.isoformat(),
+        "started_at": _now(),
+    }
     try:
         draft = warehouse.draft()
         if is_last_run(draft, job, clock):
@@ -87,7 +113,8 @@ def run_job(
     except Exception as error:
         _log(warehouse, {**entry, "status": "FAILED", "error": str(error)})
         raise RunFailed(f"{job} of {clock.run_time} failed: {error}") from error
-    _log(warehouse, {**entry, "status": status}, run.steps)
+    outcome = {"status": status, "limit_breaches": draft.notes.get(LIMIT_BREACHES)}
+    _log(warehouse, {**entry, **outcome}, run.steps)
     return run
 
 
@@ -97,13 +124,31 @@ def read_run_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.json(folders, _RUN_LOG_SCHEMA, pathGlobFilter="*.json")
 
 
-def _log(warehouse: Warehouse, entry: dict[str, str], steps: Sequence[Step] = ()) -> None:
-    """Append a row to the run log. This takes no Spark job, which may be what has just failed."""
+def _log(warehouse: Warehouse, entry: dict[str, object], steps: Sequence[Step] = ()) -> None:
+    """Append a row to the run log. Writing it takes no Spark job, which may be what has failed."""
     numbered = [{"step_no": number, **step._asdict()} for number, step in enumerate(steps, 1)]
-    line = json.dumps({**entry, "ended_at": _now(), "steps": numbered})
+    line = json.dumps({**entry, "ended_at": _now(), "steps": numbered, **_sizes(warehouse)})
     logger.info(line)
     warehouse.folder.create_text(f"{_RUN_LOG}/{uuid4().hex}.json", line)
 
 
+def _sizes(warehouse: Warehouse) -> dict[str, int]:
+    """Count the rows that readers find now, unless the tables are absent or cannot be read."""
+    try:
+        published = warehouse.latest()
+        if REGISTER not in published.tables:
+            return {}
+        register = published.read(REGISTER).selectExpr("end_session_date is null as is_open")
+        sizes = register.union(published.read(HISTORY).selectExpr("boolean(null)")).selectExpr(
+            "count(is_open) as register_rows",
+            "count_if(is_open) as open_rows",
+            "count_if(is_open is null) as history_rows",
+        )
+        return sizes.first().asDict()
+    except Exception:
+        logger.exception("the run is logged without the sizes of its tables")
+        return {}
+
+
 def _now() -> str:
     return datetime.now(timezone.utc).isoformat()

@@ -1,17 +1,20 @@
 """Several runs in a row: the manual rebuild and the replay of a range of days."""
 
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionbook.clock import SILENCE_DAYS, RunClock
-from sessionbook.plans.daily import run_daily
-from sessionbook.plans.initial_load import run_initial_load
-from sessionbook.plans.runs import Run, last_run
+from sessionbook.plans.daily import DAILY_RUN, run_daily, stage_daily
+from sessionbook.plans.initial_load import INITIAL_LOAD, run_initial_load, stage_fill
+from sessionbook.plans.intake import arrivals_by_run
+from sessionbook.plans.runs import Run, last_run, run_job
 from sessionbook.plans.tables import create_tables
 from sessionbook.reports.register import updated_on
 from sessionbook.schemas import FEEDS, LISTINGS, REGISTER
+from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
 
@@ -51,16 +54,22 @@ def run_backfill(
     """Replay the scheduled runs of a range of days, each seeing only the rows loaded by then.
 
     On empty tables the first run is the first fill. Days that are already published are skipped,
-    so a stopped backfill resumes when started again. The runs are incremental: together they read
-    each feed row once. Returns the runs made by this call.
+    so a stopped backfill resumes when started again. The feeds are reduced once for all the days,
+    and each run folds in its own part. Returns the runs made by this call.
     """
-    published = Warehouse(spark, warehouse_folder).latest()
+    warehouse, inputs = Warehouse(spark, warehouse_folder), Tables(spark, input_folder)
+    published = warehouse.latest()
     done = last_run(published)
     filled = done or (REGISTER in published.tables and not published.read(REGISTER).isEmpty())
+    days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
+    clocks = [RunClock.scheduled(day, silence_days) for day in days]
+    clocks = [clock for clock in clocks if done is None or clock.run_time > done.run_time]
+    if not clocks:
+        return []
     runs = []
-    for offset in range((last_day - first_day).days + 1):
-        clock = RunClock.scheduled(first_day + timedelta(days=offset), silence_days)
-        if done is None or clock.run_time > done.run_time:
-            job = run_daily if filled or runs else run_initial_load
-            runs.append(job(spark, input_folder, warehouse_folder, clock, incremental=True))
+    with Scratch(spark) as scratch:
+        for clock, arrivals in zip(clocks, arrivals_by_run(published, inputs, clocks, scratch)):
+            job, stage = (DAILY_RUN, stage_daily) if filled or runs else (INITIAL_LOAD, stage_fill)
+            stage = partial(stage, inputs=inputs, clock=clock, incremental=True, arrivals=arrivals)
+            runs.append(run_job(warehouse, job, clock, stage))
     return runs

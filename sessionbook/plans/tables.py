@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from sessionbook.functions.labels import all_labels, any_applies
 from sessionbook.functions.validity import null_faults
-from sessionbook.operators.constraints import REPEATED_KEY, count_violations, enforce
+from sessionbook.operators.constraints import REPEATED_KEY, count_violations
+from sessionbook.operators.joins import salted_join
+from sessionbook.plans.checks import LIMIT_BREACHES, check_written
 from sessionbook.plans.id_counters import skip_stored_ids
 from sessionbook.plans.intake import forget_arrivals
 from sessionbook.plans.runs import LAST_RUN
@@ -36,14 +39,20 @@ def create_tables(warehouse: Warehouse) -> Version:
 def import_tables(warehouse: Warehouse, inputs: Tables) -> Version:
     """Create both tables and copy stored rows in, ids included.
 
-    Nulls in required columns and a session key that the register holds twice are refused.
+    Rows with a null in a required column are refused, and so are all but the least id of the other
+    register rows that share a session key. They go with their reasons to ``refused_<table>``.
     """
     draft = _draft_from(warehouse, inputs)
 
     def copy(table: str) -> None:
-        rows = draft.append(table, inputs.read(table))
-        enforce(table, rows, null_faults(SCHEMAS[table]), UNIQUE_KEYS[table])
-        skip_stored_ids(draft, table)
+        judged = _with_refusals(inputs.read(table), table)
+        accepted, _ = concurrently(
+            draft.spark,
+            lambda: draft.append(table, judged.where("reasons = ''")),
+            lambda: draft.replace(_refused(table), judged.where("reasons != ''")),
+        )
+        check_written(draft, table, accepted, unique_key=UNIQUE_KEYS[table])
+        skip_stored_ids(draft, table, inputs.read(table))
 
     concurrently(draft.spark, partial(copy, REGISTER), partial(copy, HISTORY))
     return draft.publish()
@@ -61,8 +70,8 @@ def adopt_tables(warehouse: Warehouse, inputs: Tables) -> Version:
     violations, *_ = concurrently(
         draft.spark,
         lambda: count_violations(draft.read(REGISTER), {}, SESSION_KEY).first(),
-        partial(skip_stored_ids, draft, REGISTER),
-        partial(skip_stored_ids, draft, HISTORY),
+        partial(skip_stored_ids, draft, REGISTER, draft.read(REGISTER)),
+        partial(skip_stored_ids, draft, HISTORY, draft.read(HISTORY)),
     )
     if repeats := violations[REPEATED_KEY]:
         logger.warning("%d rows of the adopted register repeat a session key", repeats)
@@ -80,25 +89,39 @@ def stage_empty_tables(draft: Draft) -> None:
     """Empty both tables in a draft, and forget the runs that filled them."""
     for table in (REGISTER, HISTORY):
         draft.link(table, SCHEMAS[table])
-    for note in (LAST_RUN, ADOPTED_REPEATS):
+    for note in (LAST_RUN, ADOPTED_REPEATS, LIMIT_BREACHES):
         draft.notes.pop(note, None)
     forget_arrivals(draft)
 
 
 def describe_table(version: Version, table: str) -> DataFrame:
-    """Return a table's data dictionary: each column's stored definition and what it holds."""
-    fields = version.table(table).schema
-    columns = [_described(field, ordinal) for ordinal, field in enumerate(fields, 1)]
+    """Return an imported table's data dictionary: each column's definition and what it holds."""
+    fields, refused = version.table(table).schema, version.read(_refused(table)).count()
+    columns = [_described(field, ordinal, refused) for ordinal, field in enumerate(fields, 1)]
     return version.read(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _described(field: StructField, ordinal: int) -> Column:
+def _refused(table: str) -> str:
+    return f"refused_{table}"
+
+
+def _with_refusals(rows: DataFrame, table: str) -> DataFrame:
+    faults, key = null_faults(SCHEMAS[table]), UNIQUE_KEYS[table]
+    if key:
+        whole = rows.where(~any_applies(faults)).groupBy(*key)
+        repeated = whole.agg(F.expr("if(count(*) > 1, min(id), null) as least_id"))
+        rows = salted_join(rows, repeated.where("least_id is not null"), key, "left")
+        faults[REPEATED_KEY] = "id > least_id"
+    return rows.withColumn("reasons", F.array_join(all_labels(faults), ",")).drop("least_id")
+
+
+def _described(field: StructField, ordinal: int, refused: int) -> Column:
     width = f"max(octet_length({field.name}))" if field.dataType == StringType() else "int(null)"
     facts = f"""
         struct('{field.name}' as column_name, {ordinal} as ordinal,
                '{field.dataType.simpleString()}' as data_type, {not field.nullable} as required,
-               count(*) as row_count, count(*) - count({field.name}) as null_count,
-               {width} as max_bytes)"""
+               count(*) as row_count, {refused}L as refused_rows,
+               count(*) - count({field.name}) as null_count, {width} as max_bytes)"""
     return F.expr(facts).withField("description", F.lit(field.metadata["comment"]))
 
 

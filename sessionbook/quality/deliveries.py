@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from sessionbook.clock import RunClock
 from sessionbook.functions.labels import first_label
 from sessionbook.functions.times import due_time, is_late, seconds_between
+from sessionbook.functions.validity import is_valid
 from sessionbook.operators.day_sets import days_by_key, gaps, keys_per_day
-from sessionbook.operators.joins import small_lookup_join
-from sessionbook.schemas import FEED_SESSION_KEY, FEEDS, SESSION_KEY
-from sessionbook.sources.scratch import Scratch
+from sessionbook.operators.joins import join_on, small_lookup_join
+from sessionbook.schemas import CLASS_SESSION_KEY, FEED_SESSION_KEY, FEEDS, SESSION_KEY
+from sessionbook.sources.scratch import durable
 
 _BOARD_KEY = ("feed", "boardid")
 _VERDICTS = {"missing": "row_count = 0", "short": "key_count * 2 < previous_keys"}
@@ -45,7 +46,7 @@ def missing_days(feed_rows: DataFrame) -> DataFrame:
     """
     dated = feed_rows.where("dt is not null").select(*FEED_SESSION_KEY, "dt")
     position = F.row_number().over(Window.partitionBy(*_BOARD_KEY).orderBy("dt"))
-    calendar = Scratch(feed_rows.sparkSession).store(
+    calendar = durable(
         dated.select(*_BOARD_KEY, "dt")
         .distinct()
         .withColumn("board_day", F.date_from_unix_date(position))
@@ -71,22 +72,25 @@ def missing_days(feed_rows: DataFrame) -> DataFrame:
 def closures_by_calendar(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
     """Count the sessions that the silence rule closed although they missed no day of their board.
 
-    This happens when holidays or lost deliveries, with a weekend, silence a whole board.
+    This happens when holidays or lost deliveries, with a weekend, silence a whole board. As in the
+    daily run, only valid rows count and the feeds of a class are pooled. ``next_day`` is null for a
+    break that lasts up to the run day.
     """
+    board = ("asset_class", "boardid")
     silences = f"""
         filter(
-            transform(slice(days, 2, size(days)),
-                      (day, i) -> struct(days[i] as last_day, day as next_day)),
-            gap -> datediff(gap.next_day, gap.last_day) > {clock.silence_days})"""
+            transform(days, (day, i) -> struct(day as last_day, get(days, i + 1) as next_day)),
+            gap -> datediff(nvl(gap.next_day, date '{clock.run_day}'), gap.last_day)
+                > {clock.silence_days})"""
+    valid = feed_rows.where(is_valid())
+    # A day in the future keeps its own session open, but does not end a break of the board.
+    past = valid.where(F.col("dt") <= clock.run_day)
     of_sessions, of_boards = (
-        days_by_key(feed_rows, key).selectExpr(*_BOARD_KEY, f"inline({silences})")
-        for key in (FEED_SESSION_KEY, _BOARD_KEY)
-    )
-    return (
-        of_sessions.groupBy(of_boards.columns)
-        .agg(F.count("*").alias("session_count"))
-        .join(of_boards, of_boards.columns)
+        days_by_key(rows, key).selectExpr(*board, f"inline({silences})")
+        for rows, key in ((valid, CLASS_SESSION_KEY), (past, board))
     )
+    closed = of_sessions.groupBy(of_boards.columns).agg(F.count("*").alias("session_count"))
+    return join_on(closed, of_boards, of_boards.columns)
 
 
 def late_rows_by_session(feed_rows: DataFrame) -> DataFrame:

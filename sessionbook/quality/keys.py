@@ -8,7 +8,15 @@ from sessionbook.functions.validity import is_valid
 from sessionbook.operators.day_sets import first_day_totals
 from sessionbook.operators.joins import join_on
 from sessionbook.register.source import with_listing_facts
-from sessionbook.schemas import ASSET_CLASSES, CLASS_SESSION_KEY, FEED_SESSION_KEY, SESSION_KEY
+from sessionbook.schemas import (
+    ASSET_CLASSES,
+    CLASS_SESSION_KEY,
+    FEED_SESSION_KEY,
+    FEEDS,
+    LISTING_KEY,
+    MAX_STORED_MAGNITUDE,
+    SESSION_KEY,
+)
 
 # Invalid values only do harm on insertion, because an update writes none of them.
 _SOURCE_FAULTS = {
@@ -16,6 +24,12 @@ _SOURCE_FAULTS = {
     "listing_repeated": "listing_rows > 1",
     "invalid_value": "not valid and stored is null",
 }
+_FIRST_FILL_FAULTS = {
+    "first_day_tie": "first_day_rows > 1",
+    "several_feeds": "feeds > 1",
+    "listing_repeated": "listing_rows > 1",
+    "invalid_value": "not valid or invalid_flag",
+}
 
 
 def source_faults(feed_rows: DataFrame, listings: DataFrame, register: DataFrame) -> DataFrame:
@@ -33,13 +47,33 @@ def source_faults(feed_rows: DataFrame, listings: DataFrame, register: DataFrame
     )
 
 
+def first_fill_faults(feed_rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """List the sessions of each feed that could not be loaded uncleaned, with a flag per fault."""
+    top = MAX_STORED_MAGNITUDE["is_traded"]
+    listed = listings.groupBy(*LISTING_KEY).agg(
+        F.expr("count(*) as listing_rows"),
+        F.expr(f"any(is_traded not between -{top} and {top}) as invalid_flag"),
+    )
+    # A key has at most one row per feed by now, so this window is never large.
+    first_days = first_day_totals(
+        feed_rows, FEED_SESSION_KEY, first_day_rows=F.count("*"), valid=F.every(is_valid())
+    ).withColumn("feeds", F.count("*").over(Window.partitionBy(*SESSION_KEY)))
+    flags = (f"({test}) is true as {fault}" for fault, test in _FIRST_FILL_FAULTS.items())
+    return (
+        join_on(first_days, listed, LISTING_KEY, "left")
+        .where(any_applies(_FIRST_FILL_FAULTS))
+        .selectExpr(*FEED_SESSION_KEY, *flags)
+    )
+
+
 def count_source_faults(faults: DataFrame) -> DataFrame:
-    """Count the sessions of ``source_faults`` for every class and fault, zeros included."""
+    """Count the faulty sessions for every class or feed and every fault, zeros included."""
+    scope, *kinds = faults.drop(*SESSION_KEY).columns
     counts = ", ".join(
-        f"struct('{name}' as asset_class, '{fault}' as fault,"
-        f" count_if(asset_class = '{name}' and {fault}) as faulty_keys)"
-        for name in ASSET_CLASSES
-        for fault in _SOURCE_FAULTS
+        f"struct('{name}' as {scope}, '{fault}' as fault,"
+        f" count_if({scope} = '{name}' and {fault}) as faulty_keys)"
+        for name in (FEEDS if scope == "feed" else ASSET_CLASSES)
+        for fault in kinds
     )
     return faults.selectExpr(f"array({counts}) as counts").select(F.inline("counts"))
 

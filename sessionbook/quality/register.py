@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from sessionbook.clock import RunClock
 from sessionbook.functions.labels import all_labels, first_label
 from sessionbook.functions.times import publication_order
-from sessionbook.functions.validity import SIZE_FAULTS, null_faults
+from sessionbook.functions.validity import limit_faults, null_faults
 from sessionbook.operators.constraints import count_violations
 from sessionbook.operators.joins import join_on, salted_join
-from sessionbook.schemas import MAX_ID, SCHEMAS, SESSION_KEY, UNIQUE_KEYS
+from sessionbook.schemas import SCHEMAS, SESSION_KEY, UNIQUE_KEYS
 
 _CONTRADICTIONS = {
     "no_begin": "begin_session_date is null",
@@ -45,7 +45,7 @@ def contradictions(register: DataFrame, clock: RunClock) -> DataFrame:
 
 def constraint_report(table: str, rows: DataFrame) -> DataFrame:
     """Count the violations of every constraint of the register or history, zeros included."""
-    faults = {**null_faults(SCHEMAS[table]), **SIZE_FAULTS, "id_range": f"id > {MAX_ID}"}
+    faults = {**null_faults(SCHEMAS[table]), **limit_faults(SCHEMAS[table])}
     return (
         count_violations(rows, faults, UNIQUE_KEYS[table])
         .withColumn("table_name", F.lit(table))

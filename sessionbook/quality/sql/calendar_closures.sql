@@ -1,18 +1,21 @@
--- Silences of sessions during which their board was not published either.
+-- Silences of sessions, ended or not, during which their board was not published either.
 with days as (
-    select distinct feed, securityid, boardid, tradingsession, id_iss, dt from $dated_feed_rows
+    select distinct asset_class, securityid, boardid, tradingsession, id_iss, dt
+    from $valid_feed_rows
 ),
 silences as (
-    select feed, boardid, dt as last_day,
+    select asset_class, boardid, dt as last_day,
            lead(dt) over (
-               partition by feed, securityid, boardid, tradingsession, id_iss order by dt
+               partition by asset_class, securityid, boardid, tradingsession, id_iss order by dt
            ) as next_day
     from days
-    qualify next_day - last_day > $run_day - $silent_before
+    qualify coalesce(next_day, $run_day) between last_day + ($run_day - $silent_before + 1)::int
+                                             and $run_day
 )
 select s.*, count(*) as session_count
 from silences s
 where not exists (
-    from (select distinct feed, boardid, dt from days) b
-    where b.feed = s.feed and b.boardid = s.boardid and b.dt > s.last_day and b.dt < s.next_day)
+    from (select distinct asset_class, boardid, dt from days) b
+    where b.asset_class = s.asset_class and b.boardid = s.boardid
+      and b.dt > s.last_day and b.dt < coalesce(s.next_day, $run_day + 1))
 group by all

@@ -18,7 +18,8 @@ counts as (
            count(*) filter (strlen(typecode) > 25) as typecode_wide,
            count(*) filter (abs(id_iss::hugeint) >= 10_000_000_000) as id_iss_range,
            count(*) filter (abs(tradingsession::bigint) >= 10) as tradingsession_range,
-           count(*) filter (id >= 10_000_000_000) as id_range
+           count(*) filter (abs(id::hugeint) >= 10_000_000_000) as id_range,
+           count(*) filter (abs(is_traded::bigint) >= 10) as is_traded_range
     from both_tables
     group by table_name
 )
@@ -31,3 +32,6 @@ union all
 select 'session_history', 'register_id_missing', count(*) - count(register_id) from session_history
 union all
 select 'session_history', 'dt_missing', count(*) - count(dt) from session_history
+union all
+select 'session_history', 'register_id_range', count(*) from session_history
+where abs(register_id::hugeint) >= 10_000_000_000

@@ -23,22 +23,24 @@ def day_bounds() -> list[Column]:
     return [F.expr(f"{bound} as {name}") for name, bound in DAY_BOUNDS.items()]
 
 
-def session_bounds(feed_rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def session_bounds(feed_rows: DataFrame) -> DataFrame:
     """Reduce the valid feed rows to each session's bounds and the attributes of its first row.
 
     The first row is the one with the least day, then arrival, name, type and maturity, nulls last.
     ``first_loaded_at`` is its arrival, and ``feed_bits`` records the feeds that have the session.
+    """
+    return combined_bounds(partial_bounds(feed_rows.where(is_valid())))
+
 
-    ``earlier`` is a previous result to fold the rows into. Neither the order of deliveries nor
-    folding one in twice changes the outcome.
+def partial_bounds(feed_rows: DataFrame, *apart: str) -> DataFrame:
+    """Reduce rows to the bounds of each spelling of each session, keeping some columns apart.
+
+    Picking a row by text needs a sort. This step only hashes, and leaves few rows to be sorted.
     """
-    # Picking a row by text needs a sort. The bulk of the rows is therefore first hashed down to
-    # the few spellings that each session has had, and only those are sorted.
     feed_bit = " ".join(f"when '{feed}' then {bit}" for feed, bit in _FEED_BITS.items())
-    spellings = (
-        feed_rows.where(is_valid())
-        .withColumn("feed_bits", F.expr(f"case feed {feed_bit} end"))
-        .groupBy(*CLASS_SESSION_KEY, *ATTRIBUTES)
+    return (
+        feed_rows.withColumn("feed_bits", F.expr(f"case feed {feed_bit} end"))
+        .groupBy(*CLASS_SESSION_KEY, *ATTRIBUTES, *apart)
         .agg(
             *day_bounds(),
             F.min(publication_order()).alias("first_loaded_at"),
@@ -46,7 +48,6 @@ def session_bounds(feed_rows: DataFrame, earlier: DataFrame | None = None) -> Da
         )
         .withColumn("first_loaded_at", arrival_of("first_loaded_at", "begin_session_date"))
     )
-    return _one_per_session(spellings if earlier is None else spellings.unionByName(earlier))
 
 
 def feed_names(feed_bits: str) -> Column:
@@ -54,7 +55,8 @@ def feed_names(feed_bits: str) -> Column:
     return all_labels({feed: f"{feed_bits} & {bit} != 0" for feed, bit in _FEED_BITS.items()})
 
 
-def _one_per_session(bounds: DataFrame) -> DataFrame:
+def combined_bounds(bounds: DataFrame) -> DataFrame:
+    """Combine partial or whole bounds into one row per session. Repeats among them are harmless."""
     nulls_last = ", ".join(f"{name} is null, {name}" for name in ATTRIBUTES)
     return (
         bounds.groupBy(*CLASS_SESSION_KEY)

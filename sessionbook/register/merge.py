@@ -32,10 +32,13 @@ def plan_merge(
     """
     stored = _packed(register, "stored")
     join = join_on if unique_keys else salted_join
-    plan = join(stored, _classes_side_by_side(sessions), SESSION_KEY, "full")
-    plan = plan.selectExpr("*", "stored.*", "stored is not null as present")
-    plan = reduce(_apply_class, ASSET_CLASSES, plan.withColumns(clock.columns()))
-    return plan.drop("old", "new", "present")
+    return _judged(join(stored, _classes_side_by_side(sessions), SESSION_KEY, "full"), clock)
+
+
+def plan_next_merge(plan: DataFrame, clock: RunClock) -> DataFrame:
+    """Return the plan of a later run that finds the same feeds and the first plan carried out."""
+    stored = f"{_struct(('id', *_ROW_VALUES))} as stored"
+    return _judged(plan.selectExpr(*SESSION_KEY, stored, *ASSET_CLASSES, "ambiguous"), clock)
 
 
 def archived_rows(plan: DataFrame) -> DataFrame:
@@ -73,6 +76,12 @@ def _classes_side_by_side(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _judged(pairs: DataFrame, clock: RunClock) -> DataFrame:
+    plan = pairs.selectExpr("*", "stored.*", "stored is not null as present")
+    plan = reduce(_apply_class, ASSET_CLASSES, plan.withColumns(clock.columns()))
+    return plan.drop("old", "new", "present")
+
+
 def _apply_class(plan: DataFrame, asset_class: str) -> DataFrame:
     rules = MERGE_RULES[asset_class]
     matched, inserted = f"{asset_class}_matches", f"{asset_class}_inserts"

@@ -70,8 +70,8 @@ def merge_vs_rebuild_drift(
 def sessions_due_to_close(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Open sessions that mature today, or fall silent tomorrow unless they are published."""
-    return previews.due_to_close(session_bounds(Tables(spark, folder).feeds()), clock)
+    """Sessions that are open after today's run and that tomorrow's ends unless rows arrive."""
+    return previews.due_to_close(_plan(Tables(spark, folder), clock), clock)
 
 
 def register_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

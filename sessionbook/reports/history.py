@@ -4,13 +4,14 @@ A history row holds the values that were in force until its ``dt``; the register
 in force now.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.clock import as_utc
 from sessionbook.functions.labels import first_label
+from sessionbook.functions.times import falls_on
 from sessionbook.operators.as_of import attach_next_mark
 from sessionbook.operators.day_sets import days_by_key
 from sessionbook.operators.hot_keys import find_hot_keys
@@ -55,6 +56,32 @@ def as_of(register: DataFrame, history: DataFrame, instant: datetime) -> DataFra
     )
 
 
+def archived_on(register: DataFrame, history: DataFrame, day: date) -> DataFrame:
+    """Set the copies archived on a day beside their register rows, ranked newest first."""
+    compared = {"end": "end_session_date", "last_day": "max_dayoftrade", "matdate": "matdate"}
+    of_day = history.where(falls_on("dt", day))
+    copies = rank_by_number(of_day, F.unix_micros("dt"), "sort_rank", descending=True)
+    now = F.struct(*compared.values()).alias("now")
+    current = register.select(F.col("id").alias("register_id"), now)
+    hot = find_hot_keys(of_day, ["register_id"])
+    outcomes = {
+        "missing": "now is null",
+        "open": "now.end_session_date is null",
+        "end_kept": "now.end_session_date = end_session_date",
+    }
+    old_and_new = (
+        value
+        for name, column in compared.items()
+        for value in (F.col(column).alias(f"old_{name}"), F.col("now")[column].alias(f"new_{name}"))
+    )
+    outcome = first_label(outcomes, "end_moved").alias("outcome")
+    return (
+        salted_join(copies, current, ["register_id"], "left", hot)
+        .select("id", "register_id", *SESSION_KEY, "dt", *old_and_new, outcome, "sort_rank")
+        .orderBy("sort_rank", "id")
+    )
+
+
 def change_causes(register: DataFrame, history: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Tell for each history row when its session was next published, and how it stands now."""
     copies = history.select("id", "register_id", *SESSION_KEY, "max_dayoftrade", "matdate")

@@ -5,8 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionbook.clock import DEFAULT_CLOCK, RunClock, midnight
-from sessionbook.reports import history, publications, register, scheduler
-from sessionbook.schemas import BOND_FEEDS
+from sessionbook.reports import history, panel, publications, register, scheduler
+from sessionbook.schemas import BOND_FEEDS, CALENDAR
+from sessionbook.sources.scratch import output_warehouse
 from sessionbook.sources.tables import Tables
 
 _LAST_RUN_DAY = DEFAULT_CLOCK.days_back(1)
@@ -22,6 +23,14 @@ def report_history_on_day(spark: SparkSession, folder: str, day: date = _LAST_RU
     return register.ranked_updates(Tables(spark, folder).history(), day)
 
 
+def report_archived_on_day(
+    spark: SparkSession, folder: str, day: date = _LAST_RUN_DAY
+) -> DataFrame:
+    """What was archived on a day and what became of each session, newest first."""
+    tables = Tables(spark, folder)
+    return history.archived_on(tables.register(), tables.history(), day)
+
+
 def report_open_maturing(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
 ) -> DataFrame:
@@ -111,16 +120,32 @@ def feed_rows_per_version(spark: SparkSession, folder: str) -> DataFrame:
     return history.feed_rows_by_version(tables.register(), tables.history(), tables.feeds())
 
 
-def job_status_report(spark: SparkSession, folder: str) -> DataFrame:
+def session_day_panel(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Publish each session on each trading day of its life, with its last publication and deal."""
+    tables = Tables(spark, folder)
+    days = panel.TradingDays(tables.read(CALENDAR), clock.run_day)
+    rows = panel.session_days(tables.register(), tables.feeds(), days)
+    return output_warehouse(spark, output).save("session_day_panel", rows)
+
+
+def job_status_report(
+    spark: SparkSession, folder: str, owner: str | None = None, job_name: str | None = None
+) -> DataFrame:
     """Each scheduled job with its schedule, counters and latest outcome."""
     tables = Tables(spark, folder)
-    return scheduler.job_status(tables.read("scheduler_jobs"), tables.read("job_log"))
+    jobs = scheduler.of_job(tables.read("scheduler_jobs"), owner, job_name)
+    return scheduler.job_status(jobs, tables.read("job_log"))
 
 
-def job_run_report(spark: SparkSession, folder: str) -> DataFrame:
+def job_run_report(
+    spark: SparkSession, folder: str, owner: str | None = None, job_name: str | None = None
+) -> DataFrame:
     """Each scheduler run with its outcome, duration, processor time and start delay."""
     tables = Tables(spark, folder)
-    return scheduler.job_runs(tables.read("job_log"), tables.read("job_run_details"))
+    log = scheduler.of_job(tables.read("job_log"), owner, job_name)
+    return scheduler.job_runs(log, tables.read("job_run_details"))
 
 
 def job_log_gaps(spark: SparkSession, folder: str) -> DataFrame:

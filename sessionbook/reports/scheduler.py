@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.functions.times import format_duration, format_instant, seconds_between, utc_day
+from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.ranking import rank_by_number
 from sessionbook.schemas import JOB_KEY
 
 
+def of_job(rows: DataFrame, owner: str | None, job_name: str | None) -> DataFrame:
+    """Keep the rows of an owner, of a job name or of both; None stands for any."""
+    for column, wanted in zip(JOB_KEY, (owner, job_name)):
+        if wanted is not None:
+            rows = rows.where(F.col(column) == wanted)
+    return rows
+
+
 def job_status(jobs: DataFrame, log: DataFrame) -> DataFrame:
     """Show each job's schedule and counters with the outcome of its latest logged run."""
     latest = (
@@ -32,8 +41,9 @@ def job_status(jobs: DataFrame, log: DataFrame) -> DataFrame:
 
 def job_runs(log: DataFrame, details: DataFrame) -> DataFrame:
     """Show each run's outcome, duration, processor time and delay, ranked newest first per job."""
+    ended, hot = F.unix_micros("log_date"), find_hot_keys(log, JOB_KEY)
     runs = log.join(details, "log_id")
-    runs = rank_by_number(runs, F.unix_micros("log_date"), "sort_rank", JOB_KEY, descending=True)
+    runs = rank_by_number(runs, ended, "sort_rank", JOB_KEY, descending=True, hot=hot)
     return runs.select(
         "log_id",
         *JOB_KEY,

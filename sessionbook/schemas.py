@@ -23,6 +23,7 @@ FEEDS_OF_CLASS = {BOND: BOND_FEEDS, SHARE: SHARE_FEEDS}
 LISTINGS = "board_listings"
 REGISTER = "session_register"
 HISTORY = "session_history"
+CALENDAR = "trading_calendar"
 
 # Keys are compared exactly, and a null in a key equals another null.
 SESSION_KEY = ("securityid", "boardid", "tradingsession", "id_iss")
@@ -58,6 +59,8 @@ MORNING_SESSION, MAIN_SESSION, EVENING_SESSION, RESULTS_SESSION = 0, 1, 2, 3
 MAX_BYTES = {"securityid": 15, "boardid": 10, "shortname": 200, "typecode": 25}
 MAX_MAGNITUDE = {"id_iss": 9_999_999_999, "tradingsession": 9}
 MAX_ID = 9_999_999_999
+# The same for the numbers that do not come from the feeds.
+MAX_STORED_MAGNITUDE = {"id": MAX_ID, "register_id": MAX_ID, "is_traded": 9}
 
 _TEXT, _INT, _LONG = StringType(), IntegerType(), LongType()
 _DATE, _INSTANT = DateType(), TimestampType()
@@ -130,6 +133,7 @@ SCHEMAS = {
     ),
     REGISTER: REGISTER_SCHEMA,
     HISTORY: HISTORY_SCHEMA,
+    CALENDAR: _table(calendar_day=_DATE, day_kind=_TEXT, holiday_name=_TEXT),
     "scheduler_jobs": _table(
         job_name=_TEXT,
         owner=_TEXT,

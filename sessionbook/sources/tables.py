@@ -1,9 +1,11 @@
 """Read the input tables with their declared schemas, as batches or as file streams."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sessionbook.errors import SchemaMismatch
 from sessionbook.runtime import concurrently
@@ -20,6 +22,8 @@ from sessionbook.schemas import (
     SCHEMAS,
     SHARE,
 )
+from sessionbook.sources.columns import incomplete_files, with_stand_ins
+from sessionbook.sources.files import Folder
 from sessionbook.sources.warehouse import Draft, Warehouse
 
 # Warehouse note: the input folder of its latest job.
@@ -81,17 +85,53 @@ class Tables:
         """Return the archived copies of register rows."""
         return self.read(HISTORY).selectExpr(*HISTORY_COLUMNS)
 
+    def feed_files(self) -> DataFrame:
+        """List ``feed``, ``path``, the URI ``file``, ``size`` and ``modified`` of feed files."""
+        listings = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .load(list(self.paths(name)))
+            .selectExpr(
+                f"'{name}' as feed",
+                "path",
+                "_metadata.file_path as file",
+                "length as size",
+                "modificationTime as modified",
+            )
+            for name in FEEDS
+        )
+        return reduce(DataFrame.union, listings)
+
+    def rows_of_files(self, files: DataFrame) -> DataFrame:
+        """Pool the rows of some ``feed_files`` with their ``file``; refuse any that lacks a column.
+
+        Only the paths are collected, which Spark has to hold for any scan.
+        """
+        chosen = {name: [] for name in FEEDS}
+        for name, path in files.select("feed", "path").collect():
+            chosen[name].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+        self._require_columns(chosen)
+        feeds = {name: self._read(name, paths, SCHEMAS[name]) for name, paths in chosen.items()}
+        return _pool(feeds, "_metadata.file_path as file")
+
     def require_columns(self, *names: str) -> None:
-        """Refuse tables that lack a declared column, which would otherwise be read as nulls."""
-        concurrently(self.spark, *(partial(self._require_columns, name) for name in names))
+        """Refuse tables in which any file lacks a declared column."""
+        self._require_columns({name: self.paths(name) for name in names})
+
+    def _require_columns(self, paths: Mapping[str, Sequence[str]]) -> None:
+        def check(name: str) -> None:
+            rows = self._read(name, paths[name], with_stand_ins(SCHEMAS[name]))
+            for file, missing in incomplete_files(rows, SCHEMAS[name]).take(1):
+                raise SchemaMismatch(f"{name} lacks the columns {', '.join(missing)} in {file}")
+
+        concurrently(self.spark, *(partial(check, name) for name in paths if paths[name]))
 
-    def _require_columns(self, name: str) -> None:
-        if not self.paths(name):
-            return
-        found = {column.lower() for column in self.spark.read.parquet(*self.paths(name)).columns}
-        missing = [column for column in SCHEMAS[name].names if column not in found]
-        if missing:
-            raise SchemaMismatch(f"{name} lacks the columns {', '.join(missing)}")
+    def _read(self, name: str, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Read some files of a table, with the columns that its subfolders' names hold."""
+        reader, roots = self.spark.read.schema(schema), self.paths(name)
+        if paths and len(roots) == 1 and not Folder(self.spark, roots[0]).has_file(""):
+            reader = reader.option("basePath", roots[0])
+        return reader.parquet(*paths)
 
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
         if self._upstream:
@@ -106,14 +146,15 @@ class Tables:
         return reader.parquet(self._folder.path(entry))
 
 
-def _pool(feeds: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (_in_common_shape(*feed) for feed in feeds.items()))
+def _pool(feeds: dict[str, DataFrame], *more: str) -> DataFrame:
+    return reduce(DataFrame.union, (_in_common_shape(*feed, *more) for feed in feeds.items()))
 
 
-def _in_common_shape(name: str, rows: DataFrame) -> DataFrame:
+def _in_common_shape(name: str, rows: DataFrame, *more: str) -> DataFrame:
     present = SCHEMAS[name].names
     return rows.selectExpr(
         f"'{name}' as feed",
         f"'{BOND if name in BOND_FEEDS else SHARE}' as asset_class",
         *(column if column in present else f"date(null) as {column}" for column in FEED_COLUMNS),
+        *more,
     )

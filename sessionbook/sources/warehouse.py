@@ -69,10 +69,15 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
         schema, folders = self.tables.get(name) or StoredTable(rows.schema, ())
-        folder = self.warehouse.folder.path(self.new_entry(name))
-        rows.to(schema.toNullable()).write.parquet(folder)
-        self.link(name, schema, [*folders, folder])
-        return self.spark.read.schema(schema).parquet(folder)
+        written = self.write(self.new_entry(name), rows.to(schema.toNullable()))
+        self.link(name, schema, [*folders, *written])
+        return self.spark.read.schema(schema).parquet(*written)
+
+    def write(self, entry: str, rows: DataFrame) -> Sequence[str]:
+        """Write rows to a new entry of the warehouse, and return the folders that hold them."""
+        folder = self.warehouse.folder.path(entry)
+        rows.write.parquet(folder)
+        return [folder]
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows, which may derive from the table, its whole content, and return it."""

@@ -1,63 +1,67 @@
-"""An append-only table of feed rows that can be read by period of arrival."""
+"""An append-only table of feed rows, as one Parquet folder partitioned by day of arrival."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sessionbook.functions.times import utc_day
+from sessionbook.sources.files import Folder
 from sessionbook.sources.warehouse import Draft, Version
 
 
-class Period(NamedTuple):
-    """A span of arrival times in epoch microseconds, both ends included."""
+def arrival_days(rows: DataFrame) -> set[date]:
+    """Return the days on which the rows arrived; the calendar bounds their number."""
+    return {day for (day,) in rows.select(utc_day("loaded_at")).distinct().collect() if day}
 
-    start: int
-    end: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, start: str = "loaded_at", end: str = "loaded_at") -> "Period":
-        """Return a period that covers all rows."""
-        bounds = (f"nvl(unix_micros({bound}), 0)" for bound in (f"min({start})", f"max({end})"))
-        return cls(*rows.selectExpr(*bounds).first())
-
-    def widened(self, microseconds: int) -> "Period":
-        """Return the period with a margin on both sides."""
-        return Period(self.start - microseconds, self.end + microseconds)
-
-    def overlaps(self, other: "Period") -> bool:
-        """Tell whether the periods have an instant in common."""
-        return self.start <= other.end and other.start <= self.end
-
-    def covers_row(self) -> Column:
-        """Tell whether a row's ``loaded_at`` lies in the period."""
-        return F.col("loaded_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in self))
+def around(days: Iterable[date], margin: int) -> set[date]:
+    """Return the days together with so many before and after each."""
+    return {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
 
 
 @dataclass(frozen=True)
 class ArrivalTable:
-    """Each batch is noted with its period, so looking back opens only the batches that matter."""
+    """Rows carry the number of their write, and a version shows those up to its own last one.
+
+    A write that was never published keeps its number, which later versions note as abandoned.
+    """
 
     name: str
 
-    def append(self, draft: Draft, rows: DataFrame) -> tuple[DataFrame, Period]:
-        """Add a batch, and return it as written together with its period."""
-        written = draft.append(self.name, rows)
-        period = Period.of(written)
-        draft.notes[self._note] = [*draft.notes.get(self._note, []), period]
-        return written, period
-
-    def read(self, version: Version, period: Period) -> DataFrame | None:
-        """Return the rows that arrived in a period, or None if no batch overlaps it."""
-        if self.name not in version.tables:
-            return None
-        schema, folders = version.table(self.name)
-        batches = zip(folders, version.notes[self._note], strict=True)
-        wanted = [folder for folder, bounds in batches if period.overlaps(Period(*bounds))]
-        if not wanted:
-            return None
-        return version.spark.read.schema(schema).parquet(*wanted).where(period.covers_row())
+    def append(self, draft: Draft, rows: DataFrame) -> None:
+        """Add rows, which readers see once the draft is published."""
+        if self.name not in draft.tables:
+            root = draft.warehouse.folder.path(draft.new_entry(self.name))
+            draft.link(self.name, StructType([*rows.schema]).add("_write", "long"), [root])
+        folder = self._folder(draft)
+        last, abandoned = draft.notes.get(self._note, (0, []))
+        number = last + 1
+        while not folder.create_text(f"_writes/{number}", ""):
+            number += 1
+        marks = {"_write": F.lit(number).cast("long"), "arrival_day": utc_day("loaded_at")}
+        placed = rows.withColumns(marks).hint("rebalance", "arrival_day")
+        placed.write.mode("append").partitionBy("arrival_day").parquet(folder.uri)
+        draft.notes[self._note] = (number, [*abandoned, *range(last + 1, number)])
+
+    def read(self, version: Version, days: Iterable[date] | None = None) -> DataFrame:
+        """Return all rows, or those of some days of arrival without listing any other day."""
+        folder = self._folder(version)
+        paths = [folder.uri]
+        if days is not None:
+            names = (f"arrival_day={day}" for day in days)
+            paths = [folder.path(name) for name in names if folder.has(name)]
+        last, abandoned = version.notes[self._note]
+        rows = version.spark.read.schema(version.table(self.name).schema).parquet(*paths)
+        published = (F.col("_write") <= last) & ~F.col("_write").isin(abandoned)
+        return rows.where(published).drop("_write", "arrival_day")
+
+    def _folder(self, version: Version) -> Folder:
+        return Folder(version.spark, version.table(self.name).folders[0])
 
     @property
     def _note(self) -> str:
-        return f"{self.name}_periods"
+        return f"{self.name}_writes"

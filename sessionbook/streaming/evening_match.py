@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sessionbook.functions.times import utc_day
 from sessionbook.operators.as_of import attach_next_mark
 from sessionbook.operators.hot_keys import HotKeys, find_hot_keys
-from sessionbook.operators.joins import salted_join
+from sessionbook.operators.joins import small_lookup_join
+from sessionbook.runtime import concurrently
 from sessionbook.schemas import BOND_FEEDS, LISTING_KEY
 from sessionbook.sources.warehouse import Draft
-from sessionbook.streaming.arrival_table import ArrivalTable
+from sessionbook.streaming.arrival_table import ArrivalTable, around, arrival_days
 from sessionbook.streaming.keyed_table import KeyedTable
-from sessionbook.streaming.runner import FeedStream
+from sessionbook.streaming.runner import FeedStream, dated
 
 _DAY_KEY = (*LISTING_KEY, "dt")
 _MAX_DISTANCE_MICROS = 24 * 3_600 * 1_000_000
@@ -27,19 +29,25 @@ EVENING_MATCHES = KeyedTable("evening_matches", (*_DAY_KEY, "loaded_at"))
 
 def start_evening_match(stream: FeedStream) -> StreamingQuery:
     """Match each batch's evening rows, and match anew those that it may hold partners for."""
-    rows = stream.rows(BOND_FEEDS).where("dt is not null").select("feed", *_DAY_KEY, "loaded_at")
-    return stream.start(EVENING_MATCHES.name, rows, _stage)
+    prepare = dated("feed", *_DAY_KEY, "loaded_at")
+    return stream.start(EVENING_MATCHES.name, BOND_FEEDS, _stage, prepare)
 
 
 def _stage(draft: Draft, batch: DataFrame) -> None:
-    arrived, period = _ARRIVALS.append(draft, batch)
-    affected = period.widened(_MAX_DISTANCE_MICROS)
-    nearby = _ARRIVALS.read(draft, affected.widened(_MAX_DISTANCE_MICROS))
-    evening = nearby.where("feed = 'bond_evening'").where(affected.covers_row()).distinct()
-    if EVENING_MATCHES.name in draft.tables:
-        evening = salted_join(evening, arrived.select(*_DAY_KEY).distinct(), _DAY_KEY)
-    main = nearby.where("feed = 'bond_main'")
-    EVENING_MATCHES.upsert(draft, _matches(evening, main, find_hot_keys(nearby, _DAY_KEY)))
+    """Look back only at the batch's own keys, on the days of arrival that can hold partners."""
+    nearby, affected = batch, F.lit(True)
+    if _ARRIVALS.name in draft.tables:
+        days = arrival_days(batch)
+        keys = batch.select(*_DAY_KEY).distinct()
+        earlier = small_lookup_join(_ARRIVALS.read(draft, around(days, 2)), keys, _DAY_KEY)
+        nearby, affected = batch.unionByName(earlier), utc_day("loaded_at").isin(*around(days, 1))
+
+    def match() -> None:
+        evening = nearby.where("feed = 'bond_evening'").where(affected).distinct()
+        main = nearby.where("feed = 'bond_main'")
+        EVENING_MATCHES.upsert(draft, _matches(evening, main, find_hot_keys(nearby, _DAY_KEY)))
+
+    concurrently(draft.spark, match, lambda: _ARRIVALS.append(draft, batch))
 
 
 def _matches(evening: DataFrame, main: DataFrame, hot: HotKeys) -> DataFrame:

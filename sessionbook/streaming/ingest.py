@@ -1,5 +1,7 @@
 """Take deliveries into one table as they arrive, without invalid rows or exact repeats."""
 
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +10,15 @@ from sessionbook.feeds.quarantine import invalid_rows
 from sessionbook.functions.validity import is_valid
 from sessionbook.operators.joins import join_on
 from sessionbook.runtime import concurrently
+from sessionbook.schemas import FEEDS
 from sessionbook.sources.warehouse import Draft, Version
-from sessionbook.streaming.arrival_table import ArrivalTable, Period
+from sessionbook.streaming.arrival_table import ArrivalTable, arrival_days
+from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
 
 INGESTED_ROWS = ArrivalTable("ingested_rows")
-INGEST_QUARANTINE = "ingest_quarantine"
-_ARRIVALS = "ingest_arrivals"
+INGEST_QUARANTINE = ArrivalTable("ingest_quarantine")
+_ARRIVALS = KeyedTable("ingest_arrivals", ("feed", "dt"))
 
 
 def start_ingest(stream: FeedStream) -> StreamingQuery:
@@ -24,14 +28,14 @@ def start_ingest(stream: FeedStream) -> StreamingQuery:
     every row forever. An exact repeat has the ``loaded_at`` of its original, so only stored rows
     of the batch's own period are compared.
     """
-    return stream.start("ingest", stream.rows().drop("asset_class"), _stage)
+    return stream.start("ingest", FEEDS, _stage)
 
 
 def ingest_counts(version: Version) -> DataFrame:
     """Count per feed and day the rows stored, quarantined and dropped as repeats."""
-    arrived = version.read(_ARRIVALS).selectExpr("feed", "dt", "'valid' as kind", "rows")
-    stored = version.read(INGESTED_ROWS.name).selectExpr("feed", "dt", "'stored'", "1")
-    quarantined = version.read(INGEST_QUARANTINE).selectExpr("feed", "dt", "'quarantined'", "1")
+    arrived = _ARRIVALS.read(version).selectExpr("feed", "dt", "'valid' as kind", "rows")
+    stored = INGESTED_ROWS.read(version).selectExpr("feed", "dt", "'stored'", "1")
+    quarantined = INGEST_QUARANTINE.read(version).selectExpr("feed", "dt", "'quarantined'", "1")
     kinds = ("stored", "quarantined", "valid")
     return (
         arrived.union(stored)
@@ -44,22 +48,21 @@ def ingest_counts(version: Version) -> DataFrame:
 
 
 def _stage(draft: Draft, batch: DataFrame) -> None:
+    valid = batch.where(is_valid()).drop("asset_class")
+    arrivals = valid.groupBy(*_ARRIVALS.key).agg(F.count("*").alias("rows"))
     concurrently(
         draft.spark,
-        lambda: _store_new_rows(draft, batch.where(is_valid())),
-        lambda: draft.append(INGEST_QUARANTINE, invalid_rows(batch)),
+        lambda: _store_new_rows(draft, valid),
+        lambda: _ARRIVALS.accumulate(draft, arrivals, {"rows": add}),
+        lambda: INGEST_QUARANTINE.append(draft, invalid_rows(batch)),
     )
 
 
 def _store_new_rows(draft: Draft, valid: DataFrame) -> None:
-    arrivals = valid.groupBy("feed", "dt").agg(
-        F.count("*").alias("rows"),
-        F.min("loaded_at").alias("earliest"),
-        F.max("loaded_at").alias("latest"),
-    )
-    period = Period.of(draft.append(_ARRIVALS, arrivals), "earliest", "latest")
     rows = valid.distinct()
-    stored = INGESTED_ROWS.read(draft, period)
-    if stored is not None:
+    if INGESTED_ROWS.name in draft.tables:
+        span = valid.select(*(F.unix_micros(end("loaded_at")) for end in (F.min, F.max))).first()
+        within = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
+        stored = INGESTED_ROWS.read(draft, arrival_days(valid)).where(within)
         rows = join_on(rows, stored, valid.columns, "left_anti")
     INGESTED_ROWS.append(draft, rows)

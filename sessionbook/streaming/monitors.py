@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionbook.operators.joins import join_on, salted_join
+from sessionbook.operators.joins import join_on
 from sessionbook.register.bounds import day_bounds
-from sessionbook.schemas import BOND_FEEDS, LISTING_KEY, SESSION_KEY
+from sessionbook.schemas import BOND_FEEDS, FEEDS, LISTING_KEY, SESSION_KEY
 from sessionbook.sources.warehouse import Draft
 from sessionbook.streaming.keyed_table import KeyedTable
-from sessionbook.streaming.runner import FeedStream
+from sessionbook.streaming.runner import FeedStream, dated
 
 BOND_BOUNDS = KeyedTable("bond_bounds", SESSION_KEY)
 BOARD_DAY_COUNTS = KeyedTable("board_day_counts", ("boardid", "dt"))
@@ -25,17 +25,12 @@ REOPENING_ALERTS = KeyedTable("reopening_alerts", ("id",))
 
 def start_bond_bounds(stream: FeedStream) -> StreamingQuery:
     """Keep each bond session's bounds in stream state, and upsert those that a batch touches."""
-    bounds = (
-        stream.rows(BOND_FEEDS)
-        .where("dt is not null")
-        .groupBy(*SESSION_KEY)
-        .agg(
-            *day_bounds(),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.count("*").alias("row_count"),
-        )
-    )
-    return stream.start(BOND_BOUNDS.name, bounds, BOND_BOUNDS.upsert, output_mode="update")
+    totals = (F.max("loaded_at").alias("last_loaded_at"), F.count("*").alias("row_count"))
+
+    def bounds(rows: DataFrame) -> DataFrame:
+        return rows.where("dt is not null").groupBy(*SESSION_KEY).agg(*day_bounds(), *totals)
+
+    return stream.start(BOND_BOUNDS.name, BOND_FEEDS, BOND_BOUNDS.upsert, bounds, "update")
 
 
 def start_board_day_counts(stream: FeedStream) -> StreamingQuery:
@@ -50,20 +45,22 @@ def start_board_day_counts(stream: FeedStream) -> StreamingQuery:
     }
 
     def stage(draft: Draft, batch: DataFrame) -> None:
+        days = batch.groupBy(*LISTING_KEY, "dt").agg(
+            F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at")
+        )
         totals = (
-            salted_join(batch, listed, LISTING_KEY, "left")
+            join_on(days, listed, LISTING_KEY, "left")
             .groupBy(*BOARD_DAY_COUNTS.key)
             .agg(
-                F.expr("count(*) as row_count"),
-                F.expr("count_if(traded is null) as unlisted_rows"),
-                F.expr("count_if(not traded) as not_traded_rows"),
+                F.expr("sum(rows) as row_count"),
+                F.expr("sum(if(traded is null, rows, 0)) as unlisted_rows"),
+                F.expr("sum(if(not traded, rows, 0)) as not_traded_rows"),
                 F.expr("max(loaded_at) as last_loaded_at"),
             )
         )
         BOARD_DAY_COUNTS.accumulate(draft, totals, combiners)
 
-    rows = stream.rows().where("dt is not null").select(*LISTING_KEY, "dt", "loaded_at")
-    return stream.start(BOARD_DAY_COUNTS.name, rows, stage)
+    return stream.start(BOARD_DAY_COUNTS.name, FEEDS, stage, dated(*LISTING_KEY, "dt", "loaded_at"))
 
 
 def start_reopening_alerts(stream: FeedStream) -> StreamingQuery:
@@ -94,5 +91,4 @@ def start_reopening_alerts(stream: FeedStream) -> StreamingQuery:
         )
         REOPENING_ALERTS.accumulate(draft, alerts, combiners)
 
-    rows = stream.rows().where("dt is not null").select(*SESSION_KEY, "dt", "loaded_at")
-    return stream.start(REOPENING_ALERTS.name, rows, stage)
+    return stream.start(REOPENING_ALERTS.name, FEEDS, stage, dated(*SESSION_KEY, "dt", "loaded_at"))

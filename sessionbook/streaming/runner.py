@@ -1,12 +1,13 @@
 """Run a stream whose batches are published to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionbook.schemas import FEEDS
+from sessionbook.errors import SessionbookError
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft, Warehouse
 
@@ -35,39 +36,59 @@ class FeedStream:
         """The warehouse that holds the job's tables and its checkpoint."""
         return Warehouse(self.spark, self.warehouse_folder)
 
-    def rows(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
-        """Return the pooled feeds as a stream."""
-        return self.inputs.feed_stream(feeds, self.files_per_batch)
-
     def start(
         self,
         name: str,
-        rows: DataFrame,
+        feeds: Sequence[str],
         stage: Callable[[Draft, DataFrame], None],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         output_mode: str = "append",
+        begin_empty: bool = False,
     ) -> StreamingQuery:
-        """Start the named job, or resume it from its checkpoint.
+        """Start the named job on what ``prepare`` makes of the pooled feeds, or resume it.
 
-        ``stage`` writes a batch's effect to a draft, which is published with the batch's number.
-        A batch that Spark repeats after a stop is thereby recognised and has no second effect.
+        ``stage`` writes a batch's effect to a draft, which is published with the stream's id and
+        the batch's number. A batch that Spark repeats after a stop thus has no second effect, and a
+        job that lost its checkpoint is refused. An empty batch comes first with ``begin_empty``,
+        or if the job is new and has no files yet, so that readers find its tables.
         """
-        note = f"{name}_batch"
+        warehouse, note, checkpoint = self.warehouse, f"{name}_progress", f"_streams/{name}"
+
+        def stream_id() -> str | None:
+            if not warehouse.folder.has(f"{checkpoint}/metadata"):
+                return None
+            return json.loads(warehouse.folder.read_text(f"{checkpoint}/metadata"))["id"]
 
         def publish(batch: DataFrame, number: int) -> None:
-            draft = self.warehouse.draft()
-            if number <= draft.notes.get(note, -1):
+            draft = warehouse.draft()
+            if note in draft.notes and number <= draft.notes[note]["batch"]:
                 # Spark's own state only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
             stage(draft, batch)
-            draft.notes[note] = number
+            draft.notes[note] = {"stream": stream_id(), "batch": number}
             draft.publish()
 
+        first, rows = warehouse.draft(), self.inputs.feed_stream(feeds, self.files_per_batch)
+        progress = first.notes.get(note)
+        if progress and progress["stream"] not in (None, stream_id()):
+            raise SessionbookError(f"{name} has lost the checkpoint of its published batches")
+        if begin_empty or not (progress or self.inputs.feeds(feeds).inputFiles()):
+            stage(first, prepare(self.spark.read.schema(rows.schema).parquet()))
+            first.notes.setdefault(note, {"stream": None, "batch": -1})
+            first.publish()
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.warehouse.folder.path(f"_streams/{name}"))
+            prepare(rows)
+            .writeStream.outputMode(output_mode)
+            .option("checkpointLocation", warehouse.folder.path(checkpoint))
             .trigger(**trigger)
             .foreachBatch(publish)
             .start()
         )
+
+
+def dated(*columns: Column | str) -> Callable[[DataFrame], DataFrame]:
+    """Return the preparation that keeps some columns of the rows that have a trading day."""
+    return lambda rows: rows.where("dt is not null").select(*columns)

@@ -22,7 +22,7 @@ from sessionbook.schemas import SESSION_KEY, SHARE_FEEDS
 from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 from sessionbook.streaming.keyed_table import KeyedTable
-from sessionbook.streaming.runner import FeedStream
+from sessionbook.streaming.runner import FeedStream, dated
 
 _EVENTS = KeyedTable("status_events", SESSION_KEY)
 
@@ -32,12 +32,9 @@ _CHECKED_UNTIL = "status_checked_until"
 
 def start_status_events(stream: FeedStream, silence_days: int = SILENCE_DAYS) -> StreamingQuery:
     """Update the events of the sessions in each batch, and make the checks that it has passed."""
-    rows = (
-        stream.rows(SHARE_FEEDS)
-        .where("dt is not null")
-        .select(*SESSION_KEY, first_run_day("loaded_at").alias("check_day"), "dt")
-    )
-    return stream.start(_EVENTS.name, rows, partial(_stage, silence_days=silence_days))
+    prepare = dated(*SESSION_KEY, first_run_day("loaded_at").alias("check_day"), "dt")
+    stage = partial(_stage, silence_days=silence_days)
+    return stream.start(_EVENTS.name, SHARE_FEEDS, stage, prepare)
 
 
 def make_checks(warehouse: Warehouse, until: date) -> None:

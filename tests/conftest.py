@@ -6,6 +6,7 @@ import pytest
 from sessionbook.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from sessionbook.runtime import start_spark
 from sessionbook.sources.warehouse import Warehouse
+from tests.support.events import UNUSED_EVENTS, Events
 from tests.support.odd_exchange import odd_exchange
 from tests.support.rows import write_tables
 
@@ -18,6 +19,13 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNUSED_EVENTS),
     }
     session = start_spark("sessionbook tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -25,6 +33,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def events(spark):
+    return Events(spark)
+
+
 @pytest.fixture
 def hostile_settings(spark):
     """Treat small groups as hot, never broadcast unasked, and leave UTC."""

@@ -46,13 +46,18 @@ def odd_exchange(seed: int = 0) -> dict[str, list[dict]]:
         {"id": 3 * number + 1, **_stored_session(random, key)}
         for number, key in enumerate([keys[0], *random.sample(keys[1:], 130)])
     ]
-    return {
+    tables = {
         **_feeds(random, keys[:-10]),
         "board_listings": _listings(random),
         "session_register": register,
         "session_history": _history(random, register),
         **_scheduler(random),
+        "trading_calendar": _calendar(random),
     }
+    for number, copy in enumerate(tables["session_history"][:40]):
+        archived = at(-1, *random.choice([(0, -1), (0, 0), (10, 0), (24, -1), (24, 0)]))
+        tables["session_history"].append({**copy, "id": 10_000 + number, "dt": archived})
+    return tables
 
 
 def _keys(random: Random) -> list[tuple]:
@@ -155,6 +160,13 @@ def _history(random: Random, register: list[dict]) -> list[dict]:
     return [{**copy, "id": row_id} for copy, row_id in zip(copies, ids)]
 
 
+def _calendar(random: Random) -> list[dict]:
+    """Days are missing, repeated and contradicted."""
+    kinds = ["trading"] * 4 + ["weekend", "holiday", "Trading"]
+    offsets = random.choices(range(-35, 5), k=60)
+    return [{"calendar_day": day(offset), "day_kind": random.choice(kinds)} for offset in offsets]
+
+
 def _scheduler(random: Random) -> dict[str, list[dict]]:
     def instant():
         hours, microseconds = random.choice([0, 10, 24]), random.choice([-1, 0, 600_000])

@@ -7,20 +7,25 @@ import pytest
 from sessionbook.clock import DEFAULT_CLOCK as CLOCK
 from sessionbook.errors import ConstraintViolation, RunFailed
 from sessionbook.feeds import quarantine
+from sessionbook.feeds.retention import ARCHIVED_ROWS, retain_feeds
 from sessionbook.feeds.store import store_feed, withdraw_day
+from sessionbook.functions.validity import is_valid
 from sessionbook.plans import queries, upsert
 from sessionbook.plans.daily import run_daily
+from sessionbook.plans.id_counters import last_id
 from sessionbook.plans.initial_load import QUARANTINED_KEYS, run_initial_load
 from sessionbook.plans.intake import fold_in
-from sessionbook.plans.runs import read_run_log
-from sessionbook.plans.tables import adopt_tables, create_tables, import_tables
-from sessionbook.register.bounds import session_bounds
+from sessionbook.plans.runs import Start, read_run_log
+from sessionbook.plans.tables import adopt_tables, create_tables
+from sessionbook.register.bounds import partial_bounds, session_bounds
 from sessionbook.register.source import session_source
+from sessionbook.reports.runs import run_history, run_status
+from sessionbook.reports.scheduler import of_job
 from sessionbook.schemas import HISTORY, MAX_ID, REGISTER, SCHEMAS, SESSION_KEY
 from sessionbook.sources.tables import Tables
 from tests.support.compare import assert_same_but_for_new_ids, assert_same_rows, expected, records
 from tests.support.odd_exchange import odd_exchange
-from tests.support.rows import RUN_TIME, day, feed_row, register_row, write_tables
+from tests.support.rows import RUN_TIME, at, day, feed_row, register_row, write_tables
 
 CLOSED = {"end_session_date": day(-9), "max_dayoftrade": day(-9)}
 
@@ -67,12 +72,17 @@ def test_first_fill_quarantines_invalid_rows_and_keys_in_several_feeds(spark, wa
 def test_a_strict_first_fill_stops_on_a_key_in_several_feeds(spark, warehouse, tmp_path):
     rows = [feed_row("TWO", -1)]
     folder = write_tables(tmp_path, bond_main=rows, bond_evening=[feed_row("TWO", -2)])
-    with pytest.raises(RunFailed, match="several_feeds: 1"):
+    with pytest.raises(RunFailed, match="bond_main several_feeds: 1, bond_evening several_feeds"):
         run_initial_load(spark, folder, warehouse.folder.uri, CLOCK, strict=True)
     assert warehouse.latest().number == 0
-    folder = write_tables(tmp_path, bond_main=rows)
-    run_initial_load(spark, folder, warehouse.folder.uri, CLOCK, strict=True)
-    assert warehouse.latest().read(REGISTER).count() == 1
+
+
+def test_a_strict_first_fill_counts_invalid_rows_of_later_days(spark, warehouse, tmp_path):
+    rows = [feed_row("A", -9), feed_row("A", -1, shortname="я" * 101), feed_row("B", -1, dt=None)]
+    folder = write_tables(tmp_path / "input", bond_main=rows)
+    outcome = queries.initial_load_strict(spark, folder, output=warehouse.folder.uri).collect()
+    assert [row[2:] for row in outcome] == [(0, True, 1)] * 20
+    assert warehouse.latest().read(REGISTER).first().max_dayoftrade == day(-1)
 
 
 def test_first_fill_refuses_a_register_with_rows(spark, warehouse, clean_folder):
@@ -113,7 +123,7 @@ def test_a_failed_run_is_logged_and_publishes_neither_table(warehouse, clean_fol
 
     before = adopt(warehouse, clean_folder)
     with monkeypatch.context() as patch:
-        patch.setattr(upsert, "enforce", lose_the_disk)
+        patch.setattr(upsert, "check_written", lose_the_disk)
         with pytest.raises(RunFailed, match="daily_run .* failed: disk lost") as failure:
             daily(warehouse, clean_folder)
     assert isinstance(failure.value.__cause__, OSError)
@@ -160,15 +170,21 @@ def test_a_source_that_holds_a_key_twice_is_refused(spark, warehouse, clean_fold
         upsert.stage_upsert(warehouse.draft(), doubled, CLOCK)
 
 
-def test_a_run_stops_before_its_ids_outgrow_ten_digits(warehouse, tmp_path):
+@pytest.mark.parametrize(("stored_id", "too_long"), [(7, 0), (MAX_ID - 1, 1), (MAX_ID + 5, 3)])
+def test_a_run_logs_broken_limits_and_goes_on(warehouse, tmp_path, stored_id, too_long):
     folder = write_tables(
         tmp_path,
         bond_main=[feed_row("A", -1), feed_row("B", -1)],
-        session_register=[register_row(MAX_ID - 1, "OLD")],
+        board_listings=[{"secid": "A", "boardid": "MAIN", "is_traded": 12}],
+        session_register=[register_row(stored_id, "OLD")],
     )
     adopt(warehouse, folder)
-    with pytest.raises(RunFailed, match="id_range: 1"):
-        daily(warehouse, folder)
+    daily(warehouse, folder)
+    ids = {row.id for row in warehouse.latest().read(REGISTER).collect()}
+    assert ids == {stored_id, stored_id + 1, stored_id + 2}
+    breaches = logged(warehouse)[0].limit_breaches
+    assert breaches["session_register.is_traded_range"] == 1
+    assert breaches.get("session_register.id_range", 0) == too_long
 
 
 @pytest.mark.usefixtures("hostile_settings")
@@ -188,19 +204,16 @@ def test_repeated_keys_of_an_adopted_register_are_each_updated(warehouse, tmp_pa
     assert_same_but_for_new_ids(register, expected("daily_actualization", folder))
 
 
-@pytest.mark.parametrize(
-    ("second_row", "violation"),
-    [
-        (register_row(2, "A", tradingsession=None), "repeated_key"),
-        (register_row(2, "B", id_iss=None), "id_iss_missing"),
-    ],
-)
-def test_import_refuses_broken_constraints(spark, warehouse, tmp_path, second_row, violation):
-    rows = [register_row(1, "A", tradingsession=None), second_row]
-    with pytest.raises(ConstraintViolation) as refusal:
-        import_tables(warehouse, Tables(spark, write_tables(tmp_path, session_register=rows)))
-    assert refusal.value.violations == {violation: 1}
-    assert warehouse.latest().number == 0
+def test_import_quarantines_rows_that_break_constraints(spark, warehouse, tmp_path):
+    rows = [register_row(row_id, "A", tradingsession=None) for row_id in (5, 9)]
+    rows += [register_row(1, "A", tradingsession=None, add_date=None)]
+    folder = write_tables(tmp_path, session_register=rows)
+    described = queries.create_and_import_tables(spark, folder, warehouse.folder.uri)
+    counts = described.select("table_name", "row_count", "refused_rows").distinct()
+    assert set(counts.collect()) == {("register", 1, 2), ("history", 0, 0)}
+    refused = warehouse.latest().read("refused_session_register").select("id", "reasons")
+    assert dict(refused.collect()) == {1: "add_date_missing", 9: "repeated_key"}
+    assert last_id(warehouse.latest(), REGISTER) == 9
 
 
 def test_import_replaces_the_tables_and_describes_them(spark, warehouse, clean_folder, odd_folder):
@@ -252,7 +265,7 @@ def test_folding_a_delivery_in_twice_changes_nothing(spark, warehouse, odd_folde
     feed_rows, draft = Tables(spark, odd_folder).feeds(), warehouse.draft()
     early, late = (feed_rows.where(f"loaded_at {side} '2022-04-20'") for side in ("<", ">="))
     for delivery in (late, early, late):
-        bounds = fold_in(draft, delivery)
+        bounds = fold_in(draft, partial_bounds(delivery.where(is_valid())))
     assert_same_rows(bounds, session_bounds(feed_rows))
 
 
@@ -278,3 +291,48 @@ def test_withdrawing_a_day_keeps_all_other_rows(spark, warehouse, odd_folder):
 
     assert withdraw_day(warehouse, "bond_main", day(-2)).isEmpty()
     assert_same_rows(warehouse.latest().read("bond_main"), original.where(~of_the_day))
+
+
+def test_the_run_log_reports_a_failure_and_its_retry(warehouse, clean_folder, tmp_path):
+    adopt(warehouse, clean_folder)
+    start = Start("DESK", "REGISTER", RUN_TIME)
+    with pytest.raises(RunFailed):
+        daily(warehouse, str(tmp_path / "mistyped"), start=start)
+    daily(warehouse, clean_folder, CLOCK.later(timedelta(minutes=30)), start=start)
+
+    log = read_run_log(warehouse)
+    history = run_history(of_job(log, "DESK", "REGISTER"))
+    facts = ("run_no", "status", "error_code", "delay_sec", "failure_count", "open_rows")
+    assert history.select(*facts).collect() == [
+        (2, "SUCCEEDED", 0, 1_800, 1, 2),
+        (1, "FAILED", 20_001, 0, 1, 0),
+    ]
+    [status] = records(run_status(log))
+    assert (status["run_count"], status["last_status"]) == (2, "SUCCEEDED")
+    assert status["next_run_date"] == at(1, 10) and status["last_run_seconds"] > 0
+    assert of_job(log, "OTHER", None).isEmpty()
+
+
+def test_a_second_repair_changes_neither_table(spark, warehouse, odd_folder):
+    states = []
+    for clock in (CLOCK, CLOCK.later(timedelta(hours=1))):
+        queries.register_repair(spark, odd_folder, clock, warehouse.folder.uri)
+        states.append(Tables(spark, warehouse.folder.uri))
+    first, second = states
+    assert_same_rows(second.register(), first.register())
+    assert_same_rows(second.history(), first.history())
+
+    stored = Tables(spark, odd_folder)
+    highest = stored.history().selectExpr("max(id)").first()[0]
+    copies = first.history().where(f"id > {highest}").drop("id", "dt")
+    assert 0 < copies.count() == copies.intersect(stored.register()).count()
+
+
+def test_retained_feeds_give_the_same_sessions_and_lose_no_row(spark, warehouse, odd_folder):
+    whole = Tables(spark, odd_folder).feeds()
+    for folder in (odd_folder, odd_folder, warehouse.folder.uri):
+        archived = retain_feeds(warehouse, Tables(spark, folder), day(-2)).read(ARCHIVED_ROWS)
+        live = Tables(spark, warehouse.folder.uri).feeds()
+        assert not archived.isEmpty()
+        assert_same_rows(live.drop("asset_class").union(archived), whole.drop("asset_class"))
+    assert_same_rows(session_bounds(live), session_bounds(whole))

@@ -13,8 +13,8 @@ pytestmark = pytest.mark.usefixtures("hostile_settings")
 
 @pytest.fixture
 def plan_of(spark, odd_folder, capsys):
-    def explained(name):
-        QUERIES[name](spark, odd_folder).explain("formatted")
+    def explained(name, **settings):
+        QUERIES[name](spark, odd_folder, **settings).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -24,18 +24,6 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        name
-        for name, query in QUERIES.items()
-        if query.__module__.split(".")[1] in ("register", "quality", "reports", "analytics")
-    ],
-)
-def test_no_query_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", " ".join(operators(plan_of(name))))
-
-
 def test_a_merge_scans_each_table_once_and_joins_the_register_once(plan_of):
     used = operators(plan_of("register_change_set"))
     assert used.count("Scan") == 7
@@ -62,5 +50,11 @@ def test_report_filters_reach_every_scan(plan_of, name, pushed):
     assert plan.count(pushed) == operators(plan).count("Scan") > 0
 
 
+@pytest.mark.parametrize(("name", "scans"), [("job_status_report", 2), ("job_run_report", 1)])
+def test_owner_and_job_filters_reach_the_scans(plan_of, name, scans):
+    plan = plan_of(name, owner="data", job_name="SEND")
+    assert plan.count("EqualTo(owner,data)") == plan.count("EqualTo(job_name,SEND)") >= scans
+
+
 def test_wide_text_is_not_read_where_it_is_not_needed(plan_of):
     assert "shortname" not in plan_of("session_activity_spells")

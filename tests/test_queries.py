@@ -1,5 +1,7 @@
 """Every named query with a fixed result against its plain SQL, on sample, odd and empty tables."""
 
+import re
+
 import pytest
 
 from sessionbook.catalog import named_queries
@@ -10,6 +12,7 @@ from tests.support.rows import at
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_plain_sql(name)]
+UNWANTED_OPERATORS = "Cartesian|NestedLoop|Python|Pandas"
 
 
 def check(spark, name, folder, **settings):
@@ -26,8 +29,15 @@ def test_on_sample_tables(spark, name, small_folder):
 
 @pytest.mark.usefixtures("hostile_settings")
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, name, odd_folder):
+def test_on_odd_rows_with_hot_keys_in_another_time_zone(spark, events, name, odd_folder):
     assert check(spark, name, odd_folder) > 0
+    assert not re.search(UNWANTED_OPERATORS, events.operators())
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED) - {"scheduled_backfill"}))
+def test_no_step_of_other_queries_pairs_all_rows_or_leaves_the_jvm(spark, events, name, odd_folder):
+    assert QUERIES[name](spark, odd_folder).collect()
+    assert not re.search(UNWANTED_OPERATORS, events.operators())
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -11,7 +11,8 @@ from sessionbook.feeds.quarantine import QUARANTINED_ROWS
 from sessionbook.plain_sql import plain_sql
 from sessionbook.plans import queries
 from sessionbook.plans.sequences import run_backfill, run_rebuild
-from sessionbook.schemas import FEEDS, HISTORY, REGISTER
+from sessionbook.register.queries import sessions_due_to_close
+from sessionbook.schemas import FEEDS, HISTORY, REGISTER, SESSION_KEY
 from tests.support.compare import (
     assert_same_but_for_new_ids,
     assert_same_rows,
@@ -46,6 +47,24 @@ def test_a_second_run_on_one_day_moves_only_ends_and_stamps_that_lag(spark, odd_
     assert_same_rows(queries.same_day_rerun(spark, odd_folder), wanted)
 
 
+@pytest.mark.parametrize("tables", ["odd_folder", "medium_folder"])
+def test_the_sessions_due_to_close_are_those_that_the_next_run_ends(
+    spark, warehouse, request, tables
+):
+    folder = request.getfixturevalue(tables)
+    today, tomorrow = (
+        queries.daily_actualization(spark, folder, clock, warehouse.folder.uri)
+        for clock in (CLOCK, CLOCK.later(timedelta(days=1)))
+    )
+    ended = tomorrow.where("end_session_date is not null").join(
+        today.where("end_session_date is null"), "id", "left_semi"
+    )
+    columns = [*SESSION_KEY, "end_session_date"]
+    due = sessions_due_to_close(spark, folder)
+    assert_same_rows(due.select(columns), ended.select(columns))
+    assert {row.cause for row in due.collect()} == {"maturity", "silence"}
+
+
 def test_a_rebuild_leaves_nothing_of_the_old_tables_but_their_ids(spark, warehouse, odd_folder):
     duck = connect(odd_folder)
     [(last_id,)] = duck.sql("select max(id) from session_register").fetchall()

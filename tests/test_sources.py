@@ -12,6 +12,7 @@ from sessionbook.sources.scratch import Scratch, shared_folder
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
+from tests.support.landing import Landing
 from tests.support.rows import feed_row, write_tables
 
 
@@ -77,6 +78,17 @@ def test_a_feed_without_a_declared_column_is_refused(spark, tmp_path):
         feed_union(spark, folder)
 
 
+@pytest.mark.parametrize("column", ["securityid", "tradingsession", "id_iss", "dt", "loaded_at"])
+def test_every_file_of_a_feed_must_have_every_column(spark, tmp_path, column):
+    landing = Landing(tmp_path, {})
+    for _ in range(3):
+        landing.deliver(bond_main=[feed_row("A", -1)])
+    path = tmp_path / "bond_main.parquet" / "2.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(SchemaMismatch, match=f"lacks the columns {column} in .*/2.parquet"):
+        feed_union(spark, landing.folder)
+
+
 def test_a_feed_may_be_partitioned_by_day_with_columns_in_any_order(spark, tmp_path, odd_folder):
     original = Tables(spark, odd_folder)
     rows = original.read("bond_evening")

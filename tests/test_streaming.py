@@ -1,43 +1,25 @@
 """The streaming jobs end where one pass over all rows does, however the rows are delivered."""
 
+from shutil import copytree, ignore_patterns
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sessionbook.catalog import named_queries
 from sessionbook.clock import RunClock
-from sessionbook.schemas import FEEDS, SESSION_KEY
+from sessionbook.errors import SessionbookError
+from sessionbook.schemas import HISTORY, REGISTER, SESSION_KEY
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft
 from sessionbook.streaming import monitors, queries, status_events
-from sessionbook.streaming.arrival_table import ArrivalTable, Period
+from sessionbook.streaming.arrival_table import ArrivalTable, arrival_days
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
 from tests.support.compare import assert_same_but_for_new_ids, assert_same_rows, expected, records
+from tests.support.landing import PARTS, Landing
 from tests.support.odd_exchange import odd_exchange
-from tests.support.rows import at, day, feed_row, write_rows
-
-PARTS = 3
-
-
-class Landing:
-    """An input folder to whose feeds files are delivered one after the other."""
-
-    def __init__(self, path, tables):
-        self.path, self.folder, self._tables, self._deliveries = path, str(path), tables, 0
-        for table in ("board_listings", "session_register", "session_history"):
-            write_rows(path / f"{table}.parquet", table, tables.get(table, []))
-
-    def deliver(self, **feeds):
-        self._deliveries += 1
-        for feed in FEEDS:
-            file = self.path / f"{feed}.parquet" / f"{self._deliveries}.parquet"
-            hidden_until_whole = file.with_name(f".{file.name}")
-            write_rows(hidden_until_whole, feed, feeds.get(feed, []))
-            hidden_until_whole.rename(file)
-
-    def deliver_part(self, part):
-        """Deliver a share of every feed; the rows are in no order of time."""
-        self.deliver(**{feed: self._tables[feed][part::PARTS] for feed in FEEDS})
+from tests.support.rows import at, day, feed_row, register_row
 
 
 @pytest.fixture
@@ -153,15 +135,64 @@ def test_an_evening_row_is_revised_by_a_partner_up_to_a_day_away(spark, warehous
     assert matches_after("bond_main", 70) == [at(-9), at(-9, 48)]
 
 
-def test_looking_back_opens_only_the_batches_of_the_period(spark, warehouse):
-    table, draft = ArrivalTable("arrivals"), warehouse.draft()
-    for start in (0, 10, 20):
-        rows = spark.range(start, start + 5, 1, 1).selectExpr("timestamp_micros(id) as loaded_at")
-        table.append(draft, rows)
-    draft.publish()
-    found = table.read(warehouse.latest(), Period(14, 21))
-    assert (found.count(), len(found.inputFiles())) == (3, 2)
-    assert table.read(warehouse.latest(), Period(5, 9)) is None
+def test_an_arrival_table_hides_unpublished_rows_and_opens_only_the_days_asked(spark, warehouse):
+    table = ArrivalTable("arrivals")
+    for offset, published in ((-3, True), (-2, False), (-2, True), (-1, True), (-1, False)):
+        draft = warehouse.draft()
+        table.append(draft, spark.range(1).select(F.lit(at(offset, 23)).alias("loaded_at")))
+        if published:
+            draft.publish()
+    latest = warehouse.latest()
+    assert arrival_days(table.read(latest)) == {day(-3), day(-2), day(-1)}
+    assert table.read(latest).count() == 3
+    assert len(table.read(latest, [day(-3), day(-9)]).inputFiles()) == 1
+    assert len(latest.table("arrivals").folders) == 1
+
+
+@pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("stream_")])
+def test_a_job_has_its_tables_before_the_first_delivery(spark, tmp_path, name):
+    assert named_queries()[name](spark, Landing(tmp_path, {}).folder).collect() == []
+
+
+def test_a_job_that_lost_its_checkpoint_is_refused(spark, warehouse, tmp_path):
+    landing = Landing(tmp_path / "landing", {})
+    queries.stream_session_bounds(spark, landing.folder, warehouse.folder.uri)
+    landing.deliver(bond_main=[feed_row("A", -1)])
+    assert queries.stream_session_bounds(spark, landing.folder, warehouse.folder.uri).count() == 1
+
+    restored = tmp_path / "restored"
+    copytree(tmp_path / "warehouse", restored, ignore=ignore_patterns("_streams"))
+    with pytest.raises(SessionbookError, match="lost the checkpoint"):
+        queries.stream_session_bounds(spark, landing.folder, str(restored))
+
+
+def test_a_copy_that_is_taken_back_and_archived_again_keeps_its_id(spark, warehouse, tmp_path):
+    closed = {"matdate": day(90), "end_session_date": day(-10), "max_dayoftrade": day(-10)}
+    stored = [register_row(n, f"B{n}", **closed) for n in range(40)]
+    landing = Landing(tmp_path / "landing", {"session_register": stored})
+    ids, folders = [], []
+    for offset in (-11, -10, -1):
+        landing.deliver(bond_main=[feed_row("B0", offset, matdate=day(60))])
+        register = queries.stream_register_upsert(
+            spark, landing.folder, output=warehouse.folder.uri
+        )
+        ids.append([row.id for row in warehouse.latest().read(HISTORY).collect()])
+        folders.append(set(warehouse.latest().table(REGISTER).folders))
+    assert ids == [[1], [], [1]]
+    assert register.count() == 40
+    assert len(folders[2] - folders[1]) == 1 < len(folders[2]) == len(folders[0])
+
+
+def test_a_streamed_run_closes_silent_sessions_on_a_day_without_files(spark, warehouse, tmp_path):
+    landing, output = Landing(tmp_path / "landing", {}), warehouse.folder.uri
+    landing.deliver(share_main=[feed_row("QUIET", -3)])
+    ends = [
+        queries.stream_register_upsert(spark, landing.folder, RunClock.scheduled(day(n)), output)
+        .first()
+        .end_session_date
+        for n in (0, 1)
+    ]
+    assert ends == [None, day(-3)]
 
 
 def test_files_per_batch_splits_a_backlog(spark, warehouse, landing, odd_folder):
