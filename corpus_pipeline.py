@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that this leaves without a word."""
+    """Delete later copies of runs of lines, and drop the documents that lose all their words."""
     changed = F.col("n_removed_lines") > 0
     return (
         remove_repeated_lines(docs)
