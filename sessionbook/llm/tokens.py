@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from sessionbook.llm.arrays import bounds_of, owners_of, ranges
 from sessionbook.llm.frames import text_chunks, valid_text
 
-# How byte-level tokenizers split a text before merging.
+# How byte-level tokenizers split a text before merging. White space is first taken in strides,
+# because a run of a million characters would exhaust the regex engine's stack.
 _SPLIT_PATTERN = (
-    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
+    r"|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s"
 )
 
 

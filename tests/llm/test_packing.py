@@ -42,6 +42,8 @@ def test_ids_equal_those_of_the_tokenizers_library(ids_of):
     for _ in range(3_000):
         text = "".join(random.choices(parts, k=random.randint(0, 20)))
         assert encoding.encode(text, allowed_special="all") == ids_of(text)
+    for text in (*("\n" * n + "a" + "\n" * n for n in range(254, 261)), " " * 1_100_000 + "a"):
+        assert encoding.encode(text) == ids_of(text)
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
