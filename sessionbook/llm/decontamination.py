@@ -34,6 +34,8 @@ class Criteria(NamedTuple):
     min_overlap: float = 0.7
     # A looser paraphrase is a leak too if it gives the answer away.
     min_overlap_with_answer: float = 0.5
+    # So is a retrieved excerpt with this many of the item's words in a row.
+    min_excerpt_words: int = 13
     # What retrieval asks of a window and one passage of an item; see ``LatentIndex.search``.
     min_cosine: float = 0.3
     min_share: float = 0.4
@@ -119,7 +121,10 @@ class BenchmarkItems:
         """Return the overlap and whether the answer is near, if ``text[start:end]`` is a leak."""
         words = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
         matcher, region = SubsequenceMatcher(words), text[start:end].tolist()
-        if matcher.common_length(region) < self._criteria.min_overlap_with_answer * len(words):
+        common, criteria = matcher.common_length(region), self._criteria
+        run = criteria.min_excerpt_words
+        excerpt = common >= run and not _runs(words, run).isdisjoint(_runs(region, run))
+        if not excerpt and common < criteria.min_overlap_with_answer * len(words):
             return None
         width, step = 3 * len(words) // 2, len(words) // 64 + 1
         starts = range(0, max(len(region) - width, 0) + step, step)
@@ -128,9 +133,9 @@ class BenchmarkItems:
         answer = self._answers[self._answer_bounds[item] : self._answer_bounds[item + 1]].tolist()
         answer = answer or words[-_CLOSING_WORDS:]
         nearby = text[start : end + PASSAGE_WORDS + len(answer)].tolist()
-        answered = any(nearby[at : at + len(answer)] == answer for at in range(len(nearby)))
-        needed = self._criteria.min_overlap_with_answer if answered else self._criteria.min_overlap
-        return (overlap, answered) if overlap >= needed else None
+        answered = tuple(answer) in _runs(nearby, len(answer))
+        needed = criteria.min_overlap_with_answer if answered else criteria.min_overlap
+        return (overlap, answered) if excerpt or overlap >= needed else None
 
     def _regions(
         self, index: LatentIndex, ids: np.ndarray, bounds: np.ndarray
@@ -146,6 +151,10 @@ class BenchmarkItems:
             yield _Region(row, item, max(at - before, 0), at + 2 * PASSAGE_WORDS + after, cosine)
 
 
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[shift:] for shift in range(length))))
+
+
 def _merged(regions: Iterator[_Region]) -> list[_Region]:
     merged = []
     for region in sorted(regions):

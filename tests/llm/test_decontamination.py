@@ -53,17 +53,19 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark, max_shard_bytes):
 def test_answers_decide_loose_paraphrases_and_odd_rows_are_clean(spark):
     random = Random(2)
     question, answer = words(random, 30), ["forty", "two"]
-    loose = reworded(random, question, 0.4)
+    loose, essay = reworded(random, question, 0.4), words(random, 300)
     cases = [
         (hidden(random, question, 60_000).upper().replace(" ", ", "), [(7, 1.0, False)]),
         (hidden(random, loose + answer), [(7, 0.6, True)]),
         (hidden(random, loose), []),
+        (hidden(random, essay[100:130]), [(6, 0.1, False)]),
         (hidden(random, question[::-1] + answer), []),
         ("much too short", []),
         *((text, []) for text in ODD_TEXTS),
     ]
     item = (7, " ".join(question), " ".join(answer))
     rows = [item, item, (8, "much too short", None), (None, None, None), (9, "", "")]
+    rows.append((6, " ".join(essay), None))
     docs = documents(spark, [(doc_id, text) for doc_id in (None, 1, 1) for text, _ in cases])
 
     checked = find_contamination(docs, spark.createDataFrame(rows, BENCHMARK))
