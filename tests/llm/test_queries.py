@@ -1,15 +1,14 @@
 """The queries against their plain SQL, and on empty tables."""
 
-from inspect import getmembers, isfunction
 from random import Random
 
 import pytest
 
 from sessionbook.llm import plain_sql, queries
+from sessionbook.llm.__main__ import QUERIES, main
 from tests.llm.corpus import ODD_TEXTS, prose, run_sql, write_corpus
 from tests.support.compare import assert_same_rows
 
-QUERIES = [f for _, f in getmembers(queries, isfunction) if f.__module__ == queries.__name__]
 STATED = {
     queries.warc_round_trip: plain_sql.ARCHIVED_PAGES,
     queries.near_duplicates: plain_sql.NEAR_DUPLICATE_GROUPS,
@@ -35,6 +34,12 @@ def test_a_query_agrees_with_its_sql(spark, sample_with_odd_rows, query):
     assert_same_rows(query(spark, sample_with_odd_rows), wanted)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_saves_a_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": "All rights reserved."}])
+    main(["license_scan", folder, str(tmp_path / "saved")])
+    assert spark.read.parquet(str(tmp_path / "saved")).first().category == "restricted"
