@@ -57,3 +57,14 @@ def test_queries_are_listed_with_their_purpose(run):
 def test_a_failed_run_exits_with_its_cause(folders, capsys):
     assert main(["daily", *folders]) == 1
     assert "has no table session_register" in capsys.readouterr().err
+
+
+def test_daily_run_repair_and_job_report_on_retained_feeds(run, folders):
+    warehouse, job = folders[1], ("--owner", "DESK", "--job-name", "MORNING")
+    run("retain-feeds", *folders, "2022-04-25")
+    run("create-tables", warehouse)
+    late = ("--planned-time", "2022-04-29T10:00", "--run-time", "2022-04-29T10:07")
+    assert "2 rows now" in run("daily", warehouse, warehouse, *job, *late)
+    assert "repair: 0 sessions" in run("repair", warehouse, warehouse)
+    report = run("job-report", warehouse, *job)
+    assert report.count("MORNING") == 2 and " 420|" in report and "repair" not in report
