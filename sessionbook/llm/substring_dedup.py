@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.llm.arrays import bounds_of, owners_of, ranges, run_starts
@@ -48,10 +48,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     with nothing, and null texts stay null and have no words.
     """
     texts = keyed_texts(docs).where("doc_id is not null")
+    # Runs and masks compress so well that their size on disk is no ground for a broadcast.
     with Scratch(docs.sparkSession) as scratch:
-        anchors = scratch.store(find_anchors(texts, window))
-        suspects = scratch.store(estimated_repeated(anchors, scratch))
-        copies = durable(_later_copies(texts.join(suspects, TEXT_KEY), window))
+        with Scratch(docs.sparkSession) as first_pass:
+            anchors = first_pass.store(find_anchors(texts, window))
+            suspects = scratch.store(estimated_repeated(anchors, first_pass)).hint("shuffle_hash")
+        copies = durable(_later_copies(texts.join(suspects, TEXT_KEY), window)).hint("shuffle_hash")
     # The masks travel under the name of the column that replaces them.
     marked = with_findings(docs, copies.withColumnRenamed("masks", "removed_spans"))
     schema = """text string, n_words long, n_removed long,
@@ -119,16 +121,16 @@ def _counters_of(batch: pa.RecordBatch) -> np.ndarray:
 
 def _later_copies(suspects: DataFrame, window: int) -> DataFrame:
     """Return per text the starts of windows that a smaller id also holds, as ``masks`` of 64."""
-    schema = "doc_id long, text_hash long, start int, high long, low long"
+    schema = "doc_id long, text_hash long, first int, bits long, high long, low long"
     windows = map_chunks(suspects, partial(_fingerprints, window), schema)
     # Settled windows need no grouping, and travel by document so that they combine afterwards.
     group = Window.partitionBy(F.coalesce("high", "doc_id"), "low")
-    is_copy: Column = F.col("low").isNull() | (F.col("doc_id") > F.min("doc_id").over(group))
+    is_copy = F.col("low").isNull() | (F.col("doc_id") > F.min("doc_id").over(group))
     return (
         windows.withColumn("is_copy", is_copy)
         .where("is_copy")
-        .groupBy(*TEXT_KEY, F.expr("start & -64 as first"))
-        .agg(F.expr("bit_or(shiftleft(1L, start & 63)) as bits"))
+        .groupBy(*TEXT_KEY, "first")
+        .agg(F.bit_or("bits").alias("bits"))
         .groupBy(*TEXT_KEY)
         .agg(F.collect_list(F.struct("first", "bits")).alias("masks"))
     )
@@ -158,7 +160,8 @@ def _anchor_runs(window: int, batch: pa.RecordBatch) -> Columns:
 def _fingerprints(window: int, batch: pa.RecordBatch) -> Columns:
     """Fingerprint the suspect windows, but give null to those settled by a smaller id in the batch.
 
-    However many documents hold a window, only one of each batch thus reaches its group.
+    However many documents hold a window, only one of each batch thus reaches its group. Windows
+    with the same fingerprint and text are combined in a mask of the 64 starts from ``first``.
     """
     words, runs = split_words(batch["text"]), batch["runs"].flatten()
     counts = runs.field("count").to_numpy()
@@ -168,16 +171,22 @@ def _fingerprints(window: int, batch: pa.RecordBatch) -> Columns:
         sequence_hashes(words.hashes(seed), words.bounds[rows] + starts, window).view(np.int64)
         for seed in (0, 1)
     )
-    order = np.argsort(high)
+    order = np.argsort(high, kind="stable")
     firsts, ids = run_starts(high[order], low[order]), batch["doc_id"].to_numpy()[rows[order]]
-    settled = np.empty(len(rows), bool)
     least_ids = np.repeat(np.minimum.reduceat(ids, firsts), np.diff(firsts, append=len(ids)))
-    settled[order] = ids > least_ids
+    open_windows, settled_windows = order[ids == least_ids], np.sort(order[ids > least_ids])
+    high[settled_windows] = low[settled_windows] = 0
+
+    order = np.concatenate([open_windows, settled_windows])
+    rows, starts, high, low = (column[order] for column in (rows, starts, high, low))
+    masks = run_starts(high, low, rows, starts >> 6)
+    settled = masks >= len(open_windows)
     return {
-        **repeated(batch, TEXT_KEY, rows),
-        "start": starts,
-        "high": pa.array(high, mask=settled),
-        "low": pa.array(low, mask=settled),
+        **repeated(batch, TEXT_KEY, rows[masks]),
+        "first": starts[masks] & -64,
+        "bits": np.bitwise_or.reduceat(1 << (starts & 63), masks),
+        "high": pa.array(high[masks], mask=settled),
+        "low": pa.array(low[masks], mask=settled),
     }
 
 
