@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionbook.operators.joins import join_on
+from sessionbook.operators.joins import join_on, small_lookup_join
+from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.warehouse import Draft, Version
 
 
@@ -21,9 +22,11 @@ class KeyedTable:
     key: Sequence[str]
     max_parts: int = 8
 
-    def read(self, version: Version) -> DataFrame:
-        """Return the current rows."""
+    def read(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        """Return the current rows, or those of some keys without sorting the others."""
         rows = version.read(self.name)
+        if keys is not None:
+            rows = small_lookup_join(rows, keys.select(*self.key).distinct(), self.key)
         if len(version.table(self.name).folders) > 1:
             rows = self._latest(rows)
         return rows.drop("_version")
@@ -43,14 +46,19 @@ class KeyedTable:
         combiners: Mapping[str, Callable[[Column, Column], Column]],
     ) -> None:
         """Upsert a batch's totals, one row per key, combined by column with the stored ones."""
-        if self.name in draft.tables:
-            stored = self.read(draft).select(*self.key, F.struct(*combiners).alias("_stored"))
-            combined = {
-                name: F.coalesce(combine(F.col(f"_stored.{name}"), F.col(name)), name)
-                for name, combine in combiners.items()
-            }
-            totals = join_on(totals, stored, self.key, "left").withColumns(combined).drop("_stored")
-        self.upsert(draft, totals)
+        if self.name not in draft.tables:
+            self.upsert(draft, totals)
+            return
+        combined = {
+            name: F.coalesce(combine(F.col(f"_stored.{name}"), F.col(name)), name)
+            for name, combine in combiners.items()
+        }
+        with Scratch(draft.spark) as scratch:
+            totals = scratch.store(totals)
+            earlier = F.struct(*combiners).alias("_stored")
+            stored = self.read(draft, totals).select(*self.key, earlier)
+            both = join_on(totals, stored, self.key, "left")
+            self.upsert(draft, both.withColumns(combined).drop("_stored"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))

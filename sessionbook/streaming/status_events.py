@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionbook.clock import SILENCE_DAYS
 from sessionbook.functions.times import first_run_day
-from sessionbook.operators.joins import join_on
 from sessionbook.schemas import SESSION_KEY, SHARE_FEEDS
 from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
@@ -56,8 +55,7 @@ def _stage(draft: Draft, batch: DataFrame, silence_days: int) -> None:
         arrivals = scratch.store(arrivals).withColumn("period_end", F.col("last_day"))
         known = arrivals
         if _EVENTS.name in draft.tables:
-            stored = join_on(_EVENTS.read(draft), arrivals, SESSION_KEY, "left_semi")
-            known = arrivals.unionByName(stored.select(*arrivals.columns))
+            known = arrivals.unionByName(_EVENTS.read(draft, arrivals).select(*arrivals.columns))
         _EVENTS.upsert(draft, _events(_merged_periods(known, silence_days), silence_days))
         if pending_check := arrivals.agg(F.max("check_day")).first()[0]:
             _advance_checks(draft, pending_check - timedelta(days=1))
