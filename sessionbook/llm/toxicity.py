@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from sessionbook.llm.arrays import distinct_pairs, distinct_per_row, owners_of
 from sessionbook.llm.frames import Columns, map_chunks, repeated, valid_text, with_computed
 from sessionbook.llm.words import SPACE, Vocabulary, Words, split_terms
-from sessionbook.runtime import shuffle_partitions
 from sessionbook.sources.scratch import Scratch
 
 _FOLDS = 3
 _STEM_BYTES = (4, 6)
-_MIN_ASSOCIATION = 3.0
+# A cue must be this many times as common in positive texts, by so many standard errors.
+_MIN_LIFT, _MIN_ASSOCIATION = 2.0, 3.0
 _LASSO, _RIDGE = 0.5, 0.01
 _SWEEPS = 40
 
@@ -151,7 +151,6 @@ def _sample(
         .groupBy("doc_id")
         .agg(F.max("text").alias("text"), *pooled)
         .withColumn("text_hash", F.xxhash64("text"))
-        .repartition(shuffle_partitions(docs.sparkSession), "text_hash")
         .groupBy("text_hash")
         .agg(F.max("text").alias("text"), *pooled)
         .withColumn("fold", F.pmod("text_hash", _FOLDS))
@@ -192,10 +191,10 @@ def _association(
     n_positive: float,
     n_negative: float,
 ) -> Column | np.ndarray:
-    """By how many standard errors a feature is commoner in positive texts than in negative ones."""
+    """By how many standard errors a feature's share of positive texts exceeds what a cue needs."""
     holders, n_texts = positives + negatives, n_positive + n_negative
     variance = holders * (n_texts - holders) * n_positive * n_negative / max(n_texts, 1)
-    return (positives * n_negative - negatives * n_positive) / (variance + 1) ** 0.5
+    return (positives * n_negative - _MIN_LIFT * negatives * n_positive) / (variance + 1) ** 0.5
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
