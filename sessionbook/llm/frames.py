@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,9 +17,11 @@ from sessionbook.runtime import shuffle_partitions
 # Ids may repeat or be null, so a text is found again by its id together with its hash.
 TEXT_KEY = ["doc_id", "text_hash"]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _SLAB_VALUES = 1 << 14
 
 Columns = Mapping[str, Any]
+Batches = Iterator[pa.RecordBatch]
 
 
 def valid_text() -> Column:
@@ -55,6 +57,7 @@ def with_computed(
         return pa.concat_batches(batches).to_struct_array()
 
     in_chunks.__name__ = getattr(compute, "func", compute).__name__
+    _keep_batches_small(docs.sparkSession)
     name = unused_name(docs)
     result = F.arrow_udf(in_chunks, schema)(valid_text(), *others)
     return _unpacked(docs.withColumn(name, result), name, schema.names)
@@ -66,15 +69,21 @@ def map_chunks(
     """Return the rows that ``emit`` makes of each cache-sized chunk of rows with a ``text``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_chunks(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             yield pa.RecordBatch.from_pydict(emit(chunk), arrow_schema)
 
     in_chunks.__name__ = getattr(emit, "func", emit).__name__
-    return rows.mapInArrow(in_chunks, schema)
+    return map_batches(rows, in_chunks, schema)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Transform each partition's Arrow batches, which are kept small."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
+def text_chunks(batches: Batches) -> Batches:
     """Cut batches with a ``text`` column into cache-sized ones."""
     return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
 
@@ -90,7 +99,7 @@ def sum_over_texts(
     shape, dtype = zero.shape, zero.dtype
     schema = "slab int, part binary"
 
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_totals(batches: Batches) -> Batches:
         total = np.zeros(shape, dtype)
         for chunk in text_chunks(batches):
             add_to(total, chunk["text"])
@@ -99,14 +108,13 @@ def sum_over_texts(
             if part.any():
                 yield _slab(start, part)
 
-    def added(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def added(key: tuple, batches: Batches) -> Batches:
         parts = (part.as_py() for batch in batches for part in batch["part"])
         yield _slab(key[0].as_py(), sum(np.frombuffer(part, dtype) for part in parts))
 
     lanes = isqrt(shuffle_partitions(docs.sparkSession))
     slabs = (
-        docs.select(valid_text())
-        .mapInArrow(task_totals, schema)
+        map_batches(docs.select(valid_text()), task_totals, schema)
         .withColumn("lane", F.spark_partition_id() % lanes)
         .groupBy("slab", "lane")
         .applyInArrow(added, schema)
@@ -132,6 +140,12 @@ def repeated(batch: pa.RecordBatch, names: Sequence[str], rows: np.ndarray) -> C
     return {name: batch[name].take(rows) for name in names}
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, spare the executors Spark's 64 MB batches of text."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _text_hash() -> Column:
     return F.xxhash64("text")
 

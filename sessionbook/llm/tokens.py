@@ -2,7 +2,6 @@
 
 import json
 import os
-from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.llm.arrays import bounds_of, owners_of, ranges
-from sessionbook.llm.frames import text_chunks, valid_text
+from sessionbook.llm.frames import Batches, map_batches, text_chunks, valid_text
 
 # How byte-level tokenizers split a text before merging. White space is first taken in strides,
 # because a run of a million characters would exhaust the regex engine's stack.
@@ -76,7 +75,7 @@ def token_pieces(docs: DataFrame, vocabulary: BytePairs, capacity: int, end_id:
     unsigned 32-bit numbers. Every row is a document, whatever its id; other columns are dropped.
     """
 
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenized(batches: Batches) -> Batches:
         encode, end = vocabulary.encoding().encode_to_numpy, np.array([end_id], "<u4")
         for chunk in text_chunks(batches):
             texts = chunk["text"].fill_null("").to_pylist()
@@ -86,7 +85,7 @@ def token_pieces(docs: DataFrame, vocabulary: BytePairs, capacity: int, end_id:
             yield _pieces(chunk["doc_id"], ids, totals, capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(tokenized, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), valid_text()), tokenized, schema)
 
 
 def _pieces(
