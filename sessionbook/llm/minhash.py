@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from sessionbook.llm.arrays import (
     bounds_of,
@@ -21,6 +23,8 @@ _EMPTY = np.iinfo(np.uint64).max
 _VALUE_BITS = 48
 _MATRIX_CELLS = 1 << 22
 
+_Numbers = TypeVar("_Numbers", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,7 +56,7 @@ class Similarity:
             keys = mix(mix(keys) ^ sketches[:, row :: self.rows_per_band])
         return keys.view(np.int64)
 
-    def accepts(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def accepts(self, shared: _Numbers, sizes: _Numbers, other_sizes: _Numbers) -> _Numbers:
         """Tell in whole numbers whether sets of these sizes share enough."""
         needed, out_of = Fraction(str(self.threshold)).as_integer_ratio()
         return (shared > 0) & (out_of * shared >= needed * (sizes + other_sizes - shared))

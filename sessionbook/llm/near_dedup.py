@@ -5,8 +5,10 @@ Texts that agree in a band form a bucket. Pairs are never listed, as a bucket ma
 1. Exact copies are linked to their least id, which alone goes on.
 2. Each member of a bucket is verified against one pivot. This is linear, and it settles every
    bucket whose members end up connected.
-3. In the other buckets, the members outside the largest component are compared with all members,
-   in tiles of bounded size that each return only a spanning forest.
+3. A large bucket that is not settled loses the texts with too many shingles of their own to be
+   similar to any member. This is linear too, and accounts for copies that were edited too much.
+4. The remaining members outside a bucket's largest component are compared with all its members, in
+   tiles of bounded size that each return only a spanning forest.
 
 The components are thus the same as if every pair of every bucket had been verified.
 """
@@ -18,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionbook.llm.frames import TEXT_KEY, Columns, keyed_texts, with_computed, with_findings
+from sessionbook.llm.arrays import owners_of
+from sessionbook.llm.frames import (
+    TEXT_KEY,
+    Columns,
+    keyed_texts,
+    map_chunks,
+    repeated,
+    with_computed,
+    with_findings,
+)
 from sessionbook.llm.minhash import Similarity
 from sessionbook.operators.components import component_roots
 from sessionbook.operators.joins import salted_join
@@ -72,7 +83,10 @@ def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFra
         links = _copy_links(linkable, originals)
         links = links.union(_pivot_links(members, candidates, similarity, scratch))
         roots = component_roots(links, scratch)
-        tiles = _tiles(members, _with_root(candidates, roots), block_size, scratch)
+        candidates = _with_root(candidates, roots)
+        placed = scratch.store(_weighed_members(members, candidates, block_size))
+        placed = _without_loners(placed, candidates, similarity, scratch)
+        tiles = _tiles(placed, candidates, scratch)
         joins = tiles.groupBy("bucket", "tile").applyInArrow(
             lambda tile: _spanning_forest(tile, similarity), "root long, other_root long"
         )
@@ -141,18 +155,52 @@ def _pivot_links(
     return verified.where("similar").select("doc_id", "pivot_id")
 
 
-def _tiles(
-    members: DataFrame, candidates: DataFrame, block_size: int, scratch: Scratch
+def _weighed_members(members: DataFrame, candidates: DataFrame, block_size: int) -> DataFrame:
+    """Give the members of buckets with unverified pairs their root and their share of a block."""
+    weight = F.least((1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size, F.lit(1))
+    weighed = candidates.select("text_hash", "root", "n_shingles", weight.alias("weight"))
+    return members.where("size > 2").select("bucket", "text_hash").join(weighed, "text_hash")
+
+
+def _without_loners(
+    placed: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
+    """Drop from buckets of several tiles the texts that provably link with no other member.
+
+    A text shares at most those of its shingles that occur in another text too, and its best
+    conceivable partner holds all of them and is as small as the bucket allows.
+    """
+    crowds = scratch.store(
+        placed.groupBy("bucket")
+        .agg(
+            F.expr("sum(weight) > 1 and min(root) < max(root) as crowded"),
+            F.expr("min(n_shingles) as smallest"),
+        )
+        .where("crowded")
+    )
+    if crowds.isEmpty():
+        return placed
+    marked = scratch.store(salted_join(placed, crowds, ["bucket"], "left"))
+    texts = candidates.join(marked.where("crowded").select("text_hash").distinct(), "text_hash")
+    own = (
+        map_chunks(texts, partial(_shingle_rows, similarity), "text_hash long, shingle long")
+        .groupBy("shingle")
+        .agg(F.expr("if(count(*) = 1, min(text_hash), null) as text_hash"))
+        .groupBy("text_hash")
+        .agg(F.count("*").alias("n_own"))
+    )
+    shared = F.expr("n_shingles - nvl(n_own, 0)")
+    may_link = similarity.accepts(shared, F.col("n_shingles"), F.greatest(shared, "smallest"))
+    left = marked.join(own, "text_hash", "left").where(F.isnull("crowded") | may_link)
+    return scratch.store(left.select(*placed.columns))
+
+
+def _tiles(placed: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """Deal the texts of unsettled buckets to tiles, so that any two of different roots meet.
 
     The strays of a bucket fill its first blocks and its largest component the others. A tile is a
     pair of blocks of which at least one holds strays.
     """
-    weight = (1 + F.col("n_shingles") / _SHINGLES_PER_PLACE) / block_size
-    weighed = candidates.select("text_hash", "root", F.least(weight, F.lit(1)).alias("weight"))
-    in_crowds = members.where("size > 2").select("bucket", "text_hash")
-    placed = scratch.store(in_crowds.join(weighed, "text_hash"))
     layouts = (
         placed.groupBy("bucket", "root")
         .agg(F.sum("weight").alias("weight"))
@@ -180,7 +228,7 @@ def _tiles(
     )
     seated = seats.join(candidates.select("text_hash", "root", "text"), "text_hash")
     # Near copies compress so well that Spark must not merge these partitions by their size.
-    return seated.repartition(shuffle_partitions(members.sparkSession), "bucket", "tile")
+    return seated.repartition(shuffle_partitions(placed.sparkSession), "bucket", "tile")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -195,6 +243,11 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> Columns:
     return {"n_shingles": np.diff(bounds), "bands": pa.ListArray.from_arrays(offsets, keys.ravel())}
 
 
+def _shingle_rows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
+    shingles, bounds = similarity.shingles(batch["text"])
+    return {"shingle": shingles.view(np.int64), **repeated(batch, ["text_hash"], owners_of(bounds))}
+
+
 def _verify(similarity: Similarity, texts: pa.Array, pivots: pa.Array) -> Columns:
     return {"similar": similarity.of_pairs(texts, pivots)}
 

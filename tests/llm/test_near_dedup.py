@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from sessionbook.llm import near_dedup
 from sessionbook.llm.arrays import bounds_of
 from sessionbook.llm.minhash import fast_sketches
 from sessionbook.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -62,6 +63,19 @@ def test_groups_equal_brute_force_with_a_crowd_of_borderline_copies(spark):
     assert in_order(grouped, "n_shingles", "component_id", "kept") == brute_force(rows)
 
 
+def test_copies_that_are_edited_too_much_are_ruled_out_without_comparing_them(spark, monkeypatch):
+    random, tiles, dealt = Random(1), near_dedup._tiles, []
+    base = words(random, 100)
+    texts = [" ".join(base + words(random, 1 if n % 2 else 32)) for n in range(600)]
+    monkeypatch.setattr(
+        near_dedup, "_tiles", lambda *rest: dealt.append((rows := tiles(*rest)).count()) or rows
+    )
+    rows = list(enumerate(texts))
+    grouped = find_near_duplicates(documents(spark, rows), block_size=20)
+    assert in_order(grouped, "n_shingles", "component_id", "kept") == brute_force(rows)
+    assert dealt == [0]
+
+
 def test_one_row_of_each_group_is_left(spark):
     rows = [(2, "a b"), (1, "A B"), (1, "A B"), (3, None), (4, None), (None, "a b")]
     docs = documents(spark, rows)
