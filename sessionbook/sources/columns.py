@@ -21,7 +21,7 @@ _STAND_INS = {
 
 
 def with_stand_ins(schema: StructType) -> StructType:
-    """Return the schema with which to read the rows for ``incomplete_files``."""
+    """Return the schema with which to read the rows that are to be checked."""
     return StructType(
         [
             StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _stand_in(field)})
@@ -38,5 +38,18 @@ def incomplete_files(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def refusing_stand_ins(rows: DataFrame, table: str) -> DataFrame:
+    """Let reading a column fail in a file that lacks it. Unread columns are still pruned.
+
+    This is for streams, whose files are not known before the scan that reads them.
+    """
+
+    def checked(field: StructField) -> str:
+        error = f"raise_error('{table} lacks the column {field.name} in ' || _metadata.file_path)"
+        return f"if({field.name} = {_stand_in(field)}, {error}, {field.name}) as {field.name}"
+
+    return rows.selectExpr(*map(checked, rows.schema))
+
+
 def _stand_in(field: StructField) -> str:
     return _STAND_INS[field.dataType.simpleString()]

@@ -22,7 +22,7 @@ from sessionbook.schemas import (
     SCHEMAS,
     SHARE,
 )
-from sessionbook.sources.columns import incomplete_files, with_stand_ins
+from sessionbook.sources.columns import incomplete_files, refusing_stand_ins, with_stand_ins
 from sessionbook.sources.files import Folder
 from sessionbook.sources.warehouse import Draft, Warehouse
 
@@ -70,7 +70,10 @@ class Tables:
         return _pool({name: self.read(name) for name in names})
 
     def feed_stream(self, names: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
-        """Pool the named feeds like ``feeds``, as a stream of the files delivered to them."""
+        """Pool the named feeds like ``feeds``, as a stream of the files delivered to them.
+
+        A batch fails if one of its files lacks a column that the job reads.
+        """
         return _pool({name: self._stream(name, files_per_batch) for name in names})
 
     def listings(self) -> DataFrame:
@@ -136,14 +139,15 @@ class Tables:
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
         if self._upstream:
             return self._upstream._stream(name, files_per_batch)
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
+        schema = with_stand_ins(SCHEMAS[name])
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         entry = f"{name}.parquet"
         if self._folder.has_file(entry):
             # A stream takes a folder or a pattern, so a lone file is given as a pattern.
             entry = "{" + entry + "}"
-        return reader.parquet(self._folder.path(entry))
+        return refusing_stand_ins(reader.parquet(self._folder.path(entry)), name)
 
 
 def _pool(feeds: dict[str, DataFrame], *more: str) -> DataFrame:

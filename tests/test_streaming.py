@@ -2,6 +2,7 @@
 
 from shutil import copytree, ignore_patterns
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -67,6 +68,29 @@ def test_unordered_deliveries_and_stops_change_nothing(
     assert_same_rows(run(), expected(name, odd_folder))
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("stream_register_upsert", "matdate"), ("stream_session_bounds", "dt")],
+)
+def test_a_file_without_a_column_stops_a_stream_until_it_is_mended(
+    spark, warehouse, tmp_path, name, column
+):
+    landing = Landing(tmp_path / "landing", {})
+    landing.deliver(bond_main=[feed_row("A", -1, matdate=day(90))])
+    landing.deliver(bond_main=[feed_row("B", -1, matdate=day(90))])
+    path = landing.path / "bond_main.parquet" / "2.parquet"
+    whole = pq.read_table(path)
+
+    def run():
+        return named_queries()[name](spark, landing.folder, output=warehouse.folder.uri)
+
+    pq.write_table(whole.drop_columns(column), path)
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {column} in .*/2.parquet"):
+        run()
+    pq.write_table(whole, path)
+    assert sorted(row.securityid for row in run().collect()) == ["A", "B"]
+
+
 def test_a_streamed_run_ends_like_the_daily_run_and_keeps_its_ids(
     spark, warehouse, landing, odd_folder, monkeypatch
 ):
