@@ -9,6 +9,7 @@ from sessionbook.functions.times import due_time, is_late, seconds_between
 from sessionbook.functions.validity import is_valid
 from sessionbook.operators.day_sets import days_by_key, gaps, keys_per_day
 from sessionbook.operators.joins import join_on, small_lookup_join
+from sessionbook.register.bounds import session_bounds
 from sessionbook.schemas import CLASS_SESSION_KEY, FEED_SESSION_KEY, FEEDS, SESSION_KEY
 from sessionbook.sources.scratch import durable
 
@@ -74,7 +75,8 @@ def closures_by_calendar(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
 
     This happens when holidays or lost deliveries, with a weekend, silence a whole board. As in the
     daily run, only valid rows count and the feeds of a class are pooled. ``next_day`` is null for a
-    break that lasts up to the run day.
+    break that lasts up to the run day. A bond does not count if it had matured by the run that
+    first found it silent, since its maturity then decides.
     """
     board = ("asset_class", "boardid")
     silences = f"""
@@ -86,10 +88,16 @@ def closures_by_calendar(feed_rows: DataFrame, clock: RunClock) -> DataFrame:
     # A day in the future keeps its own session open, but does not end a break of the board.
     past = valid.where(F.col("dt") <= clock.run_day)
     of_sessions, of_boards = (
-        days_by_key(rows, key).selectExpr(*board, f"inline({silences})")
+        days_by_key(rows, key).selectExpr(*key, f"inline({silences})")
         for rows, key in ((valid, CLASS_SESSION_KEY), (past, board))
     )
-    closed = of_sessions.groupBy(of_boards.columns).agg(F.count("*").alias("session_count"))
+    maturities = session_bounds(feed_rows).select(*CLASS_SESSION_KEY, "matdate")
+    closed = (
+        join_on(of_sessions, maturities, CLASS_SESSION_KEY)
+        .where(f"matdate is null or datediff(matdate, last_day) > {clock.silence_days + 1}")
+        .groupBy(of_boards.columns)
+        .agg(F.count("*").alias("session_count"))
+    )
     return join_on(closed, of_boards, of_boards.columns)
 
 

@@ -1,6 +1,10 @@
--- Silences of sessions, ended or not, during which their board was not published either.
+-- Silences of unmatured sessions, ended or not, during which their board was not published either.
 with days as (
-    select distinct asset_class, securityid, boardid, tradingsession, id_iss, dt
+    select distinct asset_class, securityid, boardid, tradingsession, id_iss, dt,
+           first_value(matdate) over (
+               partition by asset_class, securityid, boardid, tradingsession, id_iss
+               order by dt, loaded_at, shortname nulls last, typecode nulls last, matdate nulls last
+           ) as maturity
     from $valid_feed_rows
 ),
 silences as (
@@ -11,6 +15,7 @@ silences as (
     from days
     qualify coalesce(next_day, $run_day) between last_day + ($run_day - $silent_before + 1)::int
                                              and $run_day
+        and (maturity is null or maturity > last_day + ($run_day - $silent_before + 1)::int)
 )
 select s.*, count(*) as session_count
 from silences s

@@ -25,3 +25,10 @@ def test_a_running_outage_counts_but_not_a_break_that_a_sister_feed_bridges(spar
     silent = [feed_row(code, -8, boardid="SILENT") for code in "BC"]
     folder = write_tables(tmp_path, bond_evening=bridged[::2], bond_main=[bridged[1], *silent])
     assert calendar_closures(spark, folder).collect() == [("bond", "SILENT", day(-8), None, 2)]
+
+
+def test_a_bond_that_matures_before_its_silence_counts_is_no_false_closure(spark, tmp_path):
+    maturities = {"PAST": -9, "THAT_DAY": -4, "DAY_AFTER": -3, "PERPETUAL": None}
+    rows = [feed_row(code, -8, matdate=day(offset)) for code, offset in maturities.items()]
+    folder = write_tables(tmp_path, bond_main=rows)
+    assert calendar_closures(spark, folder).collect() == [("bond", "MAIN", day(-8), None, 2)]
