@@ -1,7 +1,9 @@
 """WARC files as a PySpark data source that filters on headers before it touches a payload."""
 
 import io
+import logging
 import operator
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from typing import Any
@@ -14,7 +16,7 @@ from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sessionbook.llm.warc_format import RecordReader, split_http
+from sessionbook.llm.warc_format import MalformedArchive, RecordReader, split_http
 
 SCHEMA = """
     file string, record_type string, record_id string, target_uri string, date timestamp,
@@ -27,6 +29,7 @@ _FIELDS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
     "target_uri": "warc-target-uri",
+    "date": "warc-date",
     "content_type": "content-type",
     "content_length": "content-length",
     "payload_digest": "warc-payload-digest",
@@ -56,22 +59,26 @@ def read_warc(
     path: str,
     columns: Sequence[str] | None = None,
     where: Column | str = "true",
+    ignore_corrupt_files: bool = False,
 ) -> DataFrame:
     """Return the records of a WARC file, or of all ``.warc`` and ``.warc.gz`` files in a folder.
 
-    What ``where`` asks of the record type, id, target, content type and length, payload digest or
-    referred record is pushed down and tested on the header. Unless ``columns`` names an HTTP column
-    or the payload, no block is decoded at all. ``payload`` is the body of an HTTP message as sent,
-    and else the whole block.
+    What ``where`` asks of the record type, id, target, date, content type and length, payload
+    digest or referred record is pushed down and tested on the header. Unless ``columns`` names an
+    HTTP column or the payload, no block is decoded at all. ``payload`` is the body of an HTTP
+    message as sent, and else the whole block.
 
-    Missing fields are null, an empty file or folder has no rows, and a broken file fails the job.
+    Missing fields and unreadable dates are null, and an empty file or folder has no rows. A broken
+    file fails the job with its name. With ``ignore_corrupt_files`` it is logged instead, and gives
+    its records up to the damage.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     schema = StructType.fromDDL(SCHEMA)
     wanted = StructType([schema[name] for name in columns or schema.names])
     reader = spark.read.format(WarcSource.name()).schema(wanted)
-    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    tasks = spark.sparkContext.defaultParallelism
+    records = reader.load(path, minPartitions=tasks, ignoreCorruptFiles=ignore_corrupt_files)
     # No later filter is pushed past a nondeterministic one; see ``WarcSource`` for why none may be.
     return records.where(where).where("spark_partition_id() >= 0")
 
@@ -85,7 +92,7 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcSource(source.DataSource):
-    """The format ``warc``. Its options are ``maxPartitionBytes`` and ``minPartitions``.
+    """The format ``warc``, with ``maxPartitionBytes``, ``minPartitions``, ``ignoreCorruptFiles``.
 
     Spark 4.1 remembers the filters last pushed into a loaded Python source, and applies them to
     later queries on the same DataFrame that push none. Load it anew for each, or use ``read_warc``.
@@ -104,6 +111,7 @@ class WarcSource(source.DataSource):
             schema,
             int(self.options.get("maxPartitionBytes", _PARTITION_BYTES)),
             int(self.options.get("minPartitions", 1)),
+            self.options.get("ignoreCorruptFiles", "false").lower() == "true",
         )
 
 
@@ -111,12 +119,18 @@ class WarcReader(source.DataSourceReader):
     """One scan of the files under a path."""
 
     def __init__(
-        self, path: str, schema: StructType, max_partition_bytes: int, min_partitions: int
+        self,
+        path: str,
+        schema: StructType,
+        max_partition_bytes: int,
+        min_partitions: int,
+        ignore_corrupt_files: bool = False,
     ):
         self._path = path
         self._schema = to_arrow_schema(schema)
         self._max_partition_bytes = max_partition_bytes
         self._min_partitions = min_partitions
+        self._ignore_corrupt_files = ignore_corrupt_files
         self._predicates: list[source.Filter] = []
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
@@ -143,7 +157,7 @@ class WarcReader(source.DataSourceReader):
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for path in partition.value:
-            for row in self._rows(path):
+            for row in self._readable_rows(path):
                 rows.append(row)
                 size += _BYTES_PER_ROW + len(row.get("payload", b""))
                 if size >= _BATCH_BYTES:
@@ -152,6 +166,15 @@ class WarcReader(source.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
+    def _readable_rows(self, path: str) -> Iterator[dict[str, Any]]:
+        """Only bad content may be ignored; a task whose file system fails must be retried."""
+        try:
+            yield from self._rows(path)
+        except (MalformedArchive, zlib.error) as error:
+            if not self._ignore_corrupt_files:
+                raise MalformedArchive(f"{path}: {error}") from error
+            logging.getLogger(__name__).warning("skipped the rest of %s: %s", path, error)
+
     def _rows(self, path: str) -> Iterator[dict[str, Any]]:
         wants_block = any(name in self._schema.names for name in _BLOCK_COLUMNS)
         with file_system(self._path)[0].open_input_file(path) as file:
@@ -159,9 +182,10 @@ class WarcReader(source.DataSourceReader):
             for fields in records:
                 row = {column: fields.get(field) for column, field in _FIELDS.items()}
                 row["content_length"] = int(row["content_length"])
+                row["date"] = _instant(row["date"] or "")
                 if not all(_holds(predicate, row) for predicate in self._predicates):
                     continue
-                row.update(file=path, date=_instant(fields.get("warc-date", "")), headers=fields)
+                row.update(file=path, headers=fields)
                 if wants_block and (row["content_type"] or "").startswith("application/http"):
                     row |= zip(_BLOCK_COLUMNS, split_http(records.block()))
                 elif wants_block:

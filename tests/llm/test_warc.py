@@ -54,6 +54,29 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
         read_warc(spark, folder).collect()
 
 
+@pytest.mark.usefixtures("hostile_settings")
+def test_a_period_is_chosen_by_the_headers_alone(spark, tmp_path):
+    broken = bytearray(encode_record({"WARC-Date": "2024-02-29T11:59:59Z"}, NOISE))
+    broken[100_000:100_100] = bytes(100)
+    dates = ["2024-02-29T12:00:00Z", "2024-02-29T12:30:00.5Z", "2024-02-29T13:00:00Z", "soon", None]
+    records = (encode_record({"WARC-Date": date}, b"%d" % n) for n, date in enumerate(dates))
+    (tmp_path / "a.warc.gz").write_bytes(broken + b"".join(records))
+    period = "date >= timestamp '2024-02-29 12:00:00Z' and date < timestamp '2024-02-29 13:00:00Z'"
+    chosen = read_warc(spark, str(tmp_path), where=period)
+    assert [row.payload for row in chosen.collect()] == [b"0", b"1"]
+
+
+def test_a_broken_file_is_named_or_read_up_to_the_damage(spark, tmp_path):
+    (tmp_path / "whole.warc.gz").write_bytes(encode_record({}, b"one"))
+    cut = encode_record({}, b"two") + encode_record({}, NOISE)[:-100]
+    (tmp_path / "cut.warc.gz").write_bytes(cut)
+    with pytest.raises(Exception, match="cut.warc.gz: the file ends within"):
+        read_warc(spark, str(tmp_path)).collect()
+    (tmp_path / "other.warc").write_bytes(b"not an archive")
+    readable = read_warc(spark, str(tmp_path), ignore_corrupt_files=True)
+    assert sorted(row.payload for row in readable.collect()) == [b"one", b"two"]
+
+
 def test_pushed_predicates_agree_with_spark_even_on_a_reused_frame(spark, tmp_path):
     targets = ["http://a.example/x", "https://b.example/é", None]
     records = (
