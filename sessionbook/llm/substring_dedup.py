@@ -6,6 +6,9 @@ window. Neighbouring windows mostly share their anchor, so that one update stand
 
 The sketch grows with the corpus. It is therefore kept as a table, in blocks that each hold all the
 counters of their anchors, and is neither collected nor broadcast.
+
+A very common window has a very common anchor. Such windows are grouped in lanes first, and only the
+earliest holder of each lane goes on to meet the others.
 """
 
 from collections.abc import Iterator
@@ -27,6 +30,7 @@ from sessionbook.llm.frames import (
     with_findings,
 )
 from sessionbook.llm.words import Words, sequence_hashes, split_words
+from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import salted_join
 from sessionbook.runtime import shuffle_partitions
 from sessionbook.sources.scratch import Scratch, durable
@@ -68,16 +72,21 @@ def find_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def estimated_repeated(anchors: DataFrame, scratch: Scratch) -> DataFrame:
-    """Return per text the ``runs`` of windows whose count the sketch estimates at two or more."""
+    """Return per text the ``runs`` of windows whose count the sketch estimates at two or more.
+
+    A run is ``hot`` if its anchor's block is too common for one task, as are all equal runs.
+    """
     n_blocks = anchors.count() // _ANCHORS_PER_BLOCK + 1
     placed = anchors.withColumn("block", F.shiftrightunsigned("anchor", 6 * _DEPTH) % n_blocks)
     sketch = scratch.store(_merged_sketch(placed.select("block", "anchor"), n_blocks))
     counters = [f"getbit(row_{row}, int(anchor >> {6 * row} & 63)) = 1" for row in range(_DEPTH)]
+    hot = find_hot_keys(placed, ["block"])
     return (
-        salted_join(placed, sketch, ["block"])
+        salted_join(placed, sketch, ["block"], hot=hot)
         .where(" and ".join(counters))
+        .withColumn("hot", hot.condition if hot else F.lit(False))
         .groupBy(*TEXT_KEY)
-        .agg(F.collect_set(F.struct("start", "count")).alias("runs"))
+        .agg(F.collect_set(F.struct("start", "count", "hot")).alias("runs"))
     )
 
 
@@ -121,19 +130,27 @@ def _counters_of(batch: pa.RecordBatch) -> np.ndarray:
 
 def _later_copies(suspects: DataFrame, window: int) -> DataFrame:
     """Return per text the starts of windows that a smaller id also holds, as ``masks`` of 64."""
-    schema = "doc_id long, text_hash long, first int, bits long, high long, low long"
+    schema = "doc_id long, text_hash long, first int, bits long, high long, low long, hot boolean"
+    lane = F.pmod(F.hash("doc_id"), shuffle_partitions(suspects.sparkSession))
     windows = map_chunks(suspects, partial(_fingerprints, window), schema)
-    # Settled windows need no grouping, and travel by document so that they combine afterwards.
-    group = Window.partitionBy(F.coalesce("high", "doc_id"), "low")
-    is_copy = F.col("low").isNull() | (F.col("doc_id") > F.min("doc_id").over(group))
-    return (
-        windows.withColumn("is_copy", is_copy)
-        .where("is_copy")
-        .groupBy(*TEXT_KEY, "first")
+    windows = windows.withColumn("lane", F.when(F.col("hot"), lane))
+    left = (
+        _settled(windows, "lane")
+        .where("low is null or lane is not null")
+        .groupBy(*TEXT_KEY, "first", "high", "low")
         .agg(F.bit_or("bits").alias("bits"))
-        .groupBy(*TEXT_KEY)
-        .agg(F.collect_list(F.struct("first", "bits")).alias("masks"))
     )
+    masks = F.collect_list(F.struct("first", "bits")).alias("masks")
+    return _settled(left).where("low is null").groupBy(*TEXT_KEY).agg(masks)
+
+
+def _settled(windows: DataFrame, *within: str) -> DataFrame:
+    """Mark as copies, by a null fingerprint, the windows that a smaller id of their group holds."""
+    # Settled windows need no grouping, and travel by document so that they combine afterwards.
+    group = Window.partitionBy(F.coalesce("high", "doc_id"), "low", *within)
+    judged = windows.withColumn("earliest", F.col("doc_id") == F.min("doc_id").over(group))
+    halves = {half: F.when(F.col("earliest"), F.col(half)) for half in ("high", "low")}
+    return judged.withColumns(halves).drop("earliest")
 
 
 def _anchor_runs(window: int, batch: pa.RecordBatch) -> Columns:
@@ -167,6 +184,7 @@ def _fingerprints(window: int, batch: pa.RecordBatch) -> Columns:
     counts = runs.field("count").to_numpy()
     rows = np.repeat(owners_of(bounds_of(batch["runs"].value_lengths().to_numpy())), counts)
     starts = ranges(runs.field("start").to_numpy(), counts)
+    hot = np.repeat(runs.field("hot").to_numpy(zero_copy_only=False), counts)
     high, low = (
         sequence_hashes(words.hashes(seed), words.bounds[rows] + starts, window).view(np.int64)
         for seed in (0, 1)
@@ -178,7 +196,7 @@ def _fingerprints(window: int, batch: pa.RecordBatch) -> Columns:
     high[settled_windows] = low[settled_windows] = 0
 
     order = np.concatenate([open_windows, settled_windows])
-    rows, starts, high, low = (column[order] for column in (rows, starts, high, low))
+    rows, starts, high, low, hot = (column[order] for column in (rows, starts, high, low, hot))
     masks = run_starts(high, low, rows, starts >> 6)
     settled = masks >= len(open_windows)
     return {
@@ -187,6 +205,7 @@ def _fingerprints(window: int, batch: pa.RecordBatch) -> Columns:
         "bits": np.bitwise_or.reduceat(1 << (starts & 63), masks),
         "high": pa.array(high[masks], mask=settled),
         "low": pa.array(low[masks], mask=settled),
+        "hot": hot[masks],
     }
 
 

@@ -54,6 +54,18 @@ def test_removal_equals_brute_force(spark, width):
     assert [row[0] for row in found[: len(ODD_TEXTS)]] == ODD_TEXTS
 
 
+@pytest.mark.usefixtures("hostile_settings")
+def test_a_window_that_all_texts_hold_is_split_into_lanes_and_stays_once(spark):
+    random = Random(0)
+    passage, ids = prose(random, 50), random.sample(range(1_000), 200)
+    docs = documents(spark, ((n, f"own{n} {passage}") for n in ids)).repartition(24)
+    with Scratch(spark) as scratch:
+        suspects = estimated_repeated(scratch.store(find_anchors(keyed_texts(docs), 50)), scratch)
+        assert suspects.where("array_contains(runs.hot, true)").count() == len(ids)
+    removed = in_order(remove_repeated_passages(docs), "n_removed")
+    assert removed == [(0 if n == min(ids) else 50,) for n in ids]
+
+
 def test_the_rest_keeps_its_layout_and_the_spans_are_reported(spark):
     docs = documents(spark, [(1, "a b c d"), (2, " x\ty\na b c d\nz  b c")])
     cleaned = in_order(remove_repeated_passages(docs, 2), "text", "removed_spans")
