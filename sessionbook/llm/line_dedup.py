@@ -14,12 +14,16 @@ from sessionbook.llm.suffix_array import build_suffix_array, longest_earlier_cop
 from sessionbook.sources.scratch import Scratch, durable
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, frequent_from: int = 10
+) -> DataFrame:
     """Delete from ``text`` every maximal run of lines that also starts at an earlier place.
 
     Places are ordered by id and then by line, so the first copy of every line stays. A run counts
     if it has ``min_lines`` lines and ``min_chars`` characters apart from the white space around
     its lines: a short line goes as part of a repeated block, but not where it recurs by chance.
+    A line that occurs ``frequent_from`` times in the corpus is no chance, and loses its later
+    copies however short it is, unless it is mere layout without a letter or digit.
     Lines end at line feeds and are compared unchanged, by 128-bit fingerprints.
 
     Adds ``n_lines`` (before the deletion), ``n_removed_lines`` and ``removed_runs``, whose
@@ -31,11 +35,11 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
         lines = scratch.store(line_symbols(docs))
         copies = longest_earlier_copies(build_suffix_array(lines, scratch), scratch)
         # The copies travel under the name of the column that replaces them.
-        in_order = F.sort_array(F.collect_list(F.struct("position", "length")))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "length", "occurrences")))
         findings = durable(copies.groupBy(*TEXT_KEY).agg(in_order.alias("removed_runs")))
     schema = """text string, n_lines long, n_removed_lines long,
                 removed_runs array<struct<start int, end int>>"""
-    delete = partial(_delete_runs, min_chars, min_lines)
+    delete = partial(_delete_runs, min_chars, min_lines, frequent_from)
     return with_computed(with_findings(docs, findings), delete, schema, F.col("removed_runs"))
 
 
@@ -57,7 +61,9 @@ def line_symbols(docs: DataFrame) -> DataFrame:
     )
 
 
-def _delete_runs(min_chars: int, min_lines: int, texts: pa.Array, copies: pa.Array) -> Columns:
+def _delete_runs(
+    min_chars: int, min_lines: int, frequent_from: int, texts: pa.Array, copies: pa.Array
+) -> Columns:
     remaining, removed = texts.to_pylist(), [[] for _ in range(len(texts))]
     for row, found in enumerate(copies.to_pylist()):
         if not found:
@@ -67,9 +73,12 @@ def _delete_runs(min_chars: int, min_lines: int, texts: pa.Array, copies: pa.Arr
         for copy in found:
             start, end = copy["position"], copy["position"] + copy["length"]
             if end - start < min_lines or chars_before[end] - chars_before[start] < min_chars:
-                continue
+                if copy["occurrences"] < frequent_from or not any(map(str.isalnum, lines[start])):
+                    continue
+                end = start + 1
             if runs and start <= runs[-1][1]:
-                start = runs.pop()[0]
+                start, last_end = runs.pop()
+                end = max(end, last_end)
             runs.append((start, end))
         for start, end in reversed(runs):
             del lines[start:end]

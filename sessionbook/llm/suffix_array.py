@@ -99,9 +99,12 @@ def longest_earlier_copies(array: SuffixArray, scratch: Scratch, block_bits: int
     That is the depth of the deepest longest-common-prefix interval in which a suffix is not the
     earliest. Blocks of ``2 ** block_bits`` ranks settle the intervals inside them, and hand on to
     ever wider blocks only the earliest suffix of each interval that crosses their border.
+
+    ``occurrences`` says how often the run's first symbol occurs in all sequences.
     """
+    occurrences = F.col("size").alias("occurrences")
     if not array.levels:
-        return array.suffixes.select(*PLACE, "length")
+        return array.suffixes.select(*PLACE, "length", occurrences)
     suffixes = scratch.store(array.suffixes)
     first = F.min(F.struct(*PLACE)).alias("first")
     earliest = suffixes.groupBy("rank", "size", "length").agg(first)
@@ -119,7 +122,12 @@ def longest_earlier_copies(array: SuffixArray, scratch: Scratch, block_bits: int
         settled = scratch.store(blocks.applyInArrow(_settle_intervals, schema))
         found = found.union(settled.where("length > 0").select(*PLACE, "length"))
         entries = settled.where("open").drop("length", "open")
-    return found.groupBy(*PLACE).agg(F.max("length").alias("length"))
+    return (
+        found.unionByName(array.levels[0].select(*PLACE, occurrences), allowMissingColumns=True)
+        .groupBy(*PLACE)
+        .agg(*(F.max(name).alias(name) for name in ("length", "occurrences")))
+        .where("length is not null")
+    )
 
 
 def _ranked_by_first_symbol(symbols: DataFrame, scratch: Scratch) -> DataFrame:

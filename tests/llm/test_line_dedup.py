@@ -67,3 +67,16 @@ def test_later_copies_of_long_enough_runs_go_and_odd_rows_stay(spark):
     assert [row[0] for row in rows] == [text if left is None else left for _, text, left in cases]
     assert rows[1][1:] == (5, 2, [(1, 3)])
     assert rows[11][1:] == (0, 0, [])
+
+
+def test_later_copies_of_a_frequent_line_go_however_short_it_is(spark):
+    footer, block = "Follow us for made-up stories.", f"{LONG}\nShare\nBye."
+    cases = [(f"{footer}\nRare.\nFirst.\n{block}", None)]
+    for n in range(12):
+        layout = f"Own {n}.\n\n}}\nMore {n}."
+        cases.append((f"{layout}\n{footer}\nEnd {n}.\nShare", f"{layout}\nEnd {n}."))
+    cases += [(f"{footer}\nRare.", "Rare."), (f"{block}\nMine.", "Mine.")]
+    cases += [(f"Nine {n}.\nSeen nine times.", None) for n in range(9)]
+    cases += [(f"Ten {n}.\nSeen ten times.", f"Ten {n}." if n else None) for n in range(10)]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(text for text, _ in cases)))
+    assert in_order(cleaned, "text") == [(left or text,) for text, left in cases]
