@@ -1,7 +1,8 @@
-"""Benchmark decontamination: latent semantic retrieval, then subsequence and answer checks."""
+"""Benchmark decontamination: latent and exact retrieval, then subsequence and answer checks."""
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.llm.alignment import SubsequenceMatcher
+from sessionbook.llm.arrays import bounds_of, distinct_pairs, mix, ranges
 from sessionbook.llm.frames import (
     TEXT_KEY,
     Columns,
@@ -20,7 +22,7 @@ from sessionbook.llm.frames import (
     with_findings,
 )
 from sessionbook.llm.latent import PASSAGE_WORDS, LatentIndex, Passages, build_index, term_ids
-from sessionbook.llm.words import Vocabulary, split_terms
+from sessionbook.llm.words import Vocabulary, sequence_hashes, split_terms
 from sessionbook.sources.scratch import Scratch, durable
 
 _LEAKS = """doc_id long, text_hash long,
@@ -34,7 +36,7 @@ class Criteria(NamedTuple):
     min_overlap: float = 0.7
     # A looser paraphrase is a leak too if it gives the answer away.
     min_overlap_with_answer: float = 0.5
-    # So is a retrieved excerpt with this many of the item's words in a row.
+    # So is any excerpt with this many of the item's words in a row.
     min_excerpt_words: int = 13
     # What retrieval asks of a window and one passage of an item; see ``LatentIndex.search``.
     min_cosine: float = 0.3
@@ -65,7 +67,8 @@ def find_contamination(
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; an item's last four words stand
     in for a missing answer. Case and punctuation are ignored. A leak has the ``cosine`` that
     retrieved it, the ``overlap`` within a stretch of one and a half times the item's length, and
-    ``answer_found``.
+    ``answer_found``. Verbatim excerpts are also looked up exactly, so none is missed; the
+    ``cosine`` is 0 if only that found the leak.
 
     The benchmark is sent to the documents in shards of at most ``max_shard_bytes``, unless one item
     is larger, and each shard takes its own passes over them. Null, empty and too short items are
@@ -92,6 +95,32 @@ def find_contamination(
     )
 
 
+class _RunIndex:
+    """All runs of so many words in some items, to be found by hash wherever a text has one."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, items: np.ndarray, length: int):
+        self._length = length
+        counts = (np.diff(bounds)[items] - length + 1).clip(min=0)
+        hashes = self._hashes(words, ranges(bounds[items], counts))
+        self._runs = Vocabulary(hashes)
+        runs, self._items = distinct_pairs(self._runs.ids(hashes), np.repeat(items, counts))
+        self._item_bounds = np.searchsorted(runs, np.arange(len(self._runs) + 1))
+
+    def search(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Yield the row, the item and the place in the row of each run that they share."""
+        unknown = bounds_of(ids < 0)
+        starts = np.flatnonzero(unknown[self._length :] == unknown[: -self._length])
+        runs = self._runs.ids(self._hashes(ids, starts))
+        rows = np.searchsorted(bounds, starts, side="right") - 1
+        hits = np.flatnonzero((runs >= 0) & (starts + self._length <= bounds[rows + 1]))
+        for row, run, at in zip(rows[hits], runs[hits], starts[hits] - bounds[rows[hits]]):
+            for item in self._items[self._item_bounds[run] : self._item_bounds[run + 1]]:
+                yield row, item, at
+
+    def _hashes(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return sequence_hashes(mix((ids + 1).astype(np.uint64)), starts, self._length)
+
+
 class BenchmarkItems:
     """The items of one shard as word ids, and the exact checks against them."""
 
@@ -105,12 +134,15 @@ class BenchmarkItems:
         self._answers, self._answer_bounds = term_ids(answers, self.vocabulary)
         self._criteria = criteria
         self.passages = Passages.cut(self._words, self._bounds, evenly=True)
+        every = np.arange(len(self.ids))
+        self._exact = [_RunIndex(self._words, self._bounds, every, criteria.min_excerpt_words)]
 
     def leaks(self, index: LatentIndex, batch: pa.RecordBatch) -> Columns:
         """Return a row for each region of the batch's texts that leaks an item."""
         ids, bounds = term_ids(batch["text"], self.vocabulary)
+        regions = chain(self._regions(index, ids, bounds), self._exact_regions(ids, bounds))
         found = []
-        for row, item, start, end, cosine in _merged(self._regions(index, ids, bounds)):
+        for row, item, start, end, cosine in _merged(regions):
             if verdict := self.check(item, ids[bounds[row] : bounds[row + 1]], start, end):
                 found.append((row, self.ids[item], round(cosine, 3), *verdict))
         rows, *evidence = zip(*found) if found else [()] * 5
@@ -150,6 +182,13 @@ class BenchmarkItems:
             after = 3 * (self._bounds[item + 1] - queries.word_bounds[query]) // 2
             yield _Region(row, item, max(at - before, 0), at + 2 * PASSAGE_WORDS + after, cosine)
 
+    def _exact_regions(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[_Region]:
+        """Widen each verbatim run likewise, since retrieval can overlook a few words."""
+        lengths = np.diff(self._bounds)
+        for runs in self._exact:
+            for row, item, at in runs.search(ids, bounds):
+                yield _Region(row, item, max(at - lengths[item], 0), at + lengths[item], 0.0)
+
 
 def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[shift:] for shift in range(length))))

@@ -81,3 +81,23 @@ def test_the_quotations_in_the_sample_corpus_are_found(spark, medium_folder):
     quoted = set(run_sql(medium_folder, quoting)["doc_id"].to_pylist())
     flagged = queries.benchmark_contamination(spark, medium_folder).where("contaminated").collect()
     assert quoted and quoted == {row.doc_id for row in flagged}
+
+
+def test_every_excerpt_of_thirteen_words_is_found_wherever_it_starts(spark):
+    random = Random(3)
+    items = [words(random, count) for count in (32, 64, 96)]
+    cases = [
+        (hidden(random, item[at : at + length]), [n] if length == 13 else [])
+        for n, item in enumerate(items)
+        for length in (12, 13)
+        for at in range(len(item) - length + 1)
+    ]
+    parts = ((25, 38, [1]), (25, 32, []), (32, 38, []))
+    cases += [(" ".join(items[1][start:end]), leaked) for start, end, leaked in parts]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(items)]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+
+    checked = find_contamination(docs, spark.createDataFrame(rows, BENCHMARK))
+
+    found = [[leak.item_id for leak in leaks] for (leaks,) in in_order(checked, "leaks")]
+    assert found == [leaked for _, leaked in cases]
