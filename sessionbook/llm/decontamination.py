@@ -1,5 +1,6 @@
 """Benchmark decontamination: latent and exact retrieval, then subsequence and answer checks."""
 
+import logging
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import chain
@@ -25,6 +26,8 @@ from sessionbook.llm.latent import PASSAGE_WORDS, LatentIndex, Passages, build_i
 from sessionbook.llm.words import Vocabulary, sequence_hashes, split_terms
 from sessionbook.sources.scratch import Scratch, durable
 
+logger = logging.getLogger(__name__)
+
 _LEAKS = """doc_id long, text_hash long,
             item_id long, overlap double, cosine double, answer_found boolean"""
 _CLOSING_WORDS = 4
@@ -41,7 +44,7 @@ class Criteria(NamedTuple):
     # What retrieval asks of a window and one passage of an item; see ``LatentIndex.search``.
     min_cosine: float = 0.3
     min_share: float = 0.4
-    # Shorter items would be found by chance.
+    # Shorter items would be resembled by chance, so they count only verbatim and with their answer.
     min_item_words: int = 8
 
 
@@ -71,17 +74,26 @@ def find_contamination(
     ``cosine`` is 0 if only that found the leak.
 
     The benchmark is sent to the documents in shards of at most ``max_shard_bytes``, unless one item
-    is larger, and each shard takes its own passes over them. Null, empty and too short items are
-    never found, and null or empty texts are clean. Rows are judged by their text, whatever the id.
+    is larger, and each shard takes its own passes over them. Null or empty texts are clean. Rows
+    are judged by their text, whatever the id.
+
+    An item of fewer than ``min_item_words`` leaks where a text has all of it verbatim, and its
+    answer within 32 words on either side. Items without words cannot be checked, nor can those that
+    lack an answer and have only the words that would stand in for it. A warning gives their number.
     """
-    spark, texts = docs.sparkSession, keyed_texts(docs)
+    spark, texts, n_unchecked = docs.sparkSession, keyed_texts(docs), 0
     with Scratch(spark) as scratch:
         found = [spark.createDataFrame([], _LEAKS).limit(0)]
         for shard in _shards(_items(benchmark), max_shard_bytes):
             items = BenchmarkItems(shard, criteria)
+            n_unchecked += items.n_unchecked
             if items.ids:
-                index = build_index(docs, items.passages, items.vocabulary, rank)
+                index = None
+                if len(items.passages.texts):
+                    index = build_index(docs, items.passages, items.vocabulary, rank)
                 found.append(scratch.store(map_chunks(texts, partial(items.leaks, index), _LEAKS)))
+        if n_unchecked:
+            logger.warning("%d benchmark items have too few words to be checked", n_unchecked)
         evidence = F.struct("item_id", "overlap", "cosine", "answer_found")
         findings = durable(
             reduce(DataFrame.union, found)
@@ -125,22 +137,35 @@ class BenchmarkItems:
     """The items of one shard as word ids, and the exact checks against them."""
 
     def __init__(self, items: pa.Table, criteria: Criteria):
-        n_words = split_terms(items["text"].combine_chunks()).counts
-        items = items.filter(n_words >= criteria.min_item_words)
+        n_words, n_answer_words = (
+            split_terms(items[name].combine_chunks()).counts for name in ("text", "answer")
+        )
+        is_long = n_words >= criteria.min_item_words
+        has_question = n_words > np.where(n_answer_words, 0, _CLOSING_WORDS)
+        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long & has_question)
+        self.n_unchecked = len(items) - len(long) - len(short)
+        # The long items come first, and only they have passages.
+        items = items.take(np.append(long, short))
         texts, answers = (items[name].combine_chunks() for name in ("text", "answer"))
         self.ids = items["item_id"].to_pylist()
         self.vocabulary = Vocabulary(split_terms(pa.concat_arrays([texts, answers])).hashes())
         self._words, self._bounds = term_ids(texts, self.vocabulary)
         self._answers, self._answer_bounds = term_ids(answers, self.vocabulary)
         self._criteria = criteria
-        self.passages = Passages.cut(self._words, self._bounds, evenly=True)
-        every = np.arange(len(self.ids))
+        long_bounds = self._bounds[: len(long) + 1]
+        self.passages = Passages.cut(self._words[: long_bounds[-1]], long_bounds, evenly=True)
+        every, lengths = np.arange(len(self.ids)), np.diff(self._bounds)
         self._exact = [_RunIndex(self._words, self._bounds, every, criteria.min_excerpt_words)]
+        self._exact += [
+            _RunIndex(self._words, self._bounds, every[lengths == length], length)
+            for length in np.unique(n_words[short]).tolist()
+        ]
 
-    def leaks(self, index: LatentIndex, batch: pa.RecordBatch) -> Columns:
+    def leaks(self, index: LatentIndex | None, batch: pa.RecordBatch) -> Columns:
         """Return a row for each region of the batch's texts that leaks an item."""
         ids, bounds = term_ids(batch["text"], self.vocabulary)
-        regions = chain(self._regions(index, ids, bounds), self._exact_regions(ids, bounds))
+        retrieved = self._regions(index, ids, bounds) if index else ()
+        regions = chain(retrieved, self._exact_regions(ids, bounds))
         found = []
         for row, item, start, end, cosine in _merged(regions):
             if verdict := self.check(item, ids[bounds[row] : bounds[row + 1]], start, end):
@@ -152,6 +177,9 @@ class BenchmarkItems:
     def check(self, item: int, text: np.ndarray, start: int, end: int) -> tuple[float, bool] | None:
         """Return the overlap and whether the answer is near, if ``text[start:end]`` is a leak."""
         words = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
+        answer = self._answers[self._answer_bounds[item] : self._answer_bounds[item + 1]].tolist()
+        if len(words) < self._criteria.min_item_words:
+            return (1.0, True) if _quoted_with_answer(words, answer, text, start, end) else None
         matcher, region = SubsequenceMatcher(words), text[start:end].tolist()
         common, criteria = matcher.common_length(region), self._criteria
         run = criteria.min_excerpt_words
@@ -162,7 +190,6 @@ class BenchmarkItems:
         starts = range(0, max(len(region) - width, 0) + step, step)
         overlap = max(matcher.common_length(region[at : at + width]) for at in starts) / len(words)
 
-        answer = self._answers[self._answer_bounds[item] : self._answer_bounds[item + 1]].tolist()
         answer = answer or words[-_CLOSING_WORDS:]
         nearby = text[start : end + PASSAGE_WORDS + len(answer)].tolist()
         answered = tuple(answer) in _runs(nearby, len(answer))
@@ -190,6 +217,19 @@ class BenchmarkItems:
                 yield _Region(row, item, max(at - lengths[item], 0), at + lengths[item], 0.0)
 
 
+def _quoted_with_answer(
+    words: list[int], answer: list[int], text: np.ndarray, start: int, end: int
+) -> bool:
+    """Tell whether ``text[start:end]`` has the words in a row, and any answer beside them."""
+    region, reach = text[start:end].tolist(), PASSAGE_WORDS + len(answer)
+    places = (start + at for at in range(len(region)) if region[at : at + len(words)] == words)
+    return any(
+        not answer or tuple(answer) in _runs(side.tolist(), len(answer))
+        for at in places
+        for side in (text[:at][-reach:], text[at + len(words) :][:reach])
+    )
+
+
 def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[shift:] for shift in range(length))))
 

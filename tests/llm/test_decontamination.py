@@ -101,3 +101,40 @@ def test_every_excerpt_of_thirteen_words_is_found_wherever_it_starts(spark):
 
     found = [[leak.item_id for leak in leaks] for (leaks,) in in_order(checked, "leaks")]
     assert found == [leaked for _, leaked in cases]
+
+
+@pytest.mark.parametrize("n_long_items", [0, 2])
+def test_a_short_item_leaks_verbatim_with_its_answer_nearby(spark, caplog, n_long_items):
+    random = Random(4)
+    # The questions and answers are made up for this test.
+    question, filler = "Which river runs through old Zarnow town?", " ".join(phrase(random, 40))
+    rows = [(1, question, "the Velm"), (2, "Gorp or blick?", "blick")]
+    rows += [(3, "Zarnow lies north of Quell", None), (4, "far too short", None), (5, "?", "yes")]
+    rows += [(10 + n, " ".join(words(random, 20)), None) for n in range(n_long_items)]
+    cases = [
+        (f"{filler} {question} It is the Velm. {filler}", [1]),
+        (f"The Velm. {question.upper()}", [1]),
+        (f"{question} {filler} {question} The Velm.", [1]),
+        (question, []),
+        (f"{question} {filler} the Velm", []),
+        (f"{question.replace('old', 'new')} The Velm.", []),
+        ("Gorp or blick? Blick.", [2]),
+        ("Gorp or blick?", []),
+        (f"{filler} Zarnow lies north of Quell.", [3]),
+        ("far too short? yes", []),
+        *((text, [item_id]) for item_id, text, _ in rows[5:]),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+
+    checked = find_contamination(docs, spark.createDataFrame(rows, BENCHMARK))
+
+    found = [[leak.item_id for leak in leaks] for (leaks,) in in_order(checked, "leaks")]
+    assert found == [leaked for _, leaked in cases]
+    assert "2 benchmark items have too few words to be checked" in caplog.messages
+
+
+def test_a_benchmark_without_a_usable_item_is_reported(spark, caplog):
+    benchmark = spark.createDataFrame([(1, None, None), (2, "one", None)], BENCHMARK)
+    checked = find_contamination(documents(spark, [(1, "one")]), benchmark)
+    assert in_order(checked, "contaminated") == [(False,)]
+    assert "2 benchmark items have too few words to be checked" in caplog.messages
