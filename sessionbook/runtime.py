@@ -1,7 +1,9 @@
 """Starting Spark, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# By session and setting, the value that each open ``session_setting`` block found.
+_replaced_values: dict[tuple[int, str], list[str | None]] = {}
+_settings_lock = Lock()
+
 
 def start_spark(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results do not depend on any of the settings."""
@@ -39,6 +45,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting for a block. Of overlapping blocks, the last to end restores the old value."""
+    # A stream's batches see their session through Python objects of their own.
+    key = (spark._jsparkSession.hashCode(), name)
+    with _settings_lock:
+        _replaced_values.setdefault(key, []).append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            earlier = _replaced_values[key].pop()
+            if not _replaced_values[key]:
+                del _replaced_values[key]
+            if earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time, so that one's last tasks do not idle the cluster.
 

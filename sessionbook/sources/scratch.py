@@ -2,11 +2,14 @@
 
 import tempfile
 from collections.abc import Sequence
+from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionbook.errors import SessionbookError
+from sessionbook.runtime import session_setting
+from sessionbook.sources.buckets import Buckets
 from sessionbook.sources.files import OwnFolder
 from sessionbook.sources.warehouse import Warehouse
 
@@ -40,19 +43,25 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        self._on_exit = ExitStack()
 
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute the rows once and return them without their lineage."""
         return _written(rows, self._folder, partition_by)
 
+    def store_in_buckets(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """Like ``store``, for rows that are dealt to buckets and are to stay in them."""
+        path = self._folder.path(uuid4().hex)
+        buckets.write(rows, path)
+        return buckets.read(self._spark, rows.schema, path)
+
     def __enter__(self) -> "Scratch":
-        self._earlier_setting = self._spark.conf.get(_DROP_SHUFFLE_FILES)
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        self._on_exit.callback(self._folder.remove)
+        self._on_exit.enter_context(session_setting(self._spark, _DROP_SHUFFLE_FILES, "true"))
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, self._earlier_setting)
-        self._folder.remove()
+        self._on_exit.close()
 
 
 def durable(rows: DataFrame) -> DataFrame:
