@@ -57,7 +57,7 @@ def with_computed(
         return pa.concat_batches(batches).to_struct_array()
 
     in_chunks.__name__ = getattr(compute, "func", compute).__name__
-    _keep_batches_small(docs.sparkSession)
+    keep_batches_small(docs.sparkSession)
     name = unused_name(docs)
     result = F.arrow_udf(in_chunks, schema)(valid_text(), *others)
     return _unpacked(docs.withColumn(name, result), name, schema.names)
@@ -77,9 +77,11 @@ def map_chunks(
     return map_batches(rows, in_chunks, schema)
 
 
-def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, transform: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
     """Transform each partition's Arrow batches, which are kept small."""
-    _keep_batches_small(rows.sparkSession)
+    keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
@@ -140,7 +142,7 @@ def repeated(batch: pa.RecordBatch, names: Sequence[str], rows: np.ndarray) -> C
     return {name: batch[name].take(rows) for name in names}
 
 
-def _keep_batches_small(spark: SparkSession) -> None:
+def keep_batches_small(spark: SparkSession) -> None:
     """Unless the session has chosen a size, spare the executors Spark's 64 MB batches of text."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

@@ -4,6 +4,7 @@ The statements favour being obviously right over being fast, and expect one row
 """
 
 from sessionbook.llm.quality import STOP_WORDS, spellings
+from sessionbook.llm.term_counts import TERM_PATTERN
 from sessionbook.llm.words import WORD_PATTERN
 
 _WORDS = f"regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}')"
@@ -130,3 +131,98 @@ select doc_id, len(words) as n_words, len(words) - coalesce(n_kept, 0) as n_remo
     sha256(coalesce(text, '')) as kept_sha256
 from split left join kept using (doc_id)
 """
+
+SOURCE_DIVERGENCES = f"""
+with texts as (
+    select doc_id, coalesce(lang, '') as lang, coalesce(source, '') as source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as text
+    from documents
+), terms as materialized (
+    select doc_id, lang, source, unnest(regexp_extract_all(text, '{TERM_PATTERN}')) as term
+    from texts
+), kept as (
+    select lang, term, count(*)::hugeint as in_lang
+    from terms group by all having count(distinct doc_id) >= 3
+), groups as (
+    select distinct lang, source from texts
+), shares as materialized (
+    select lang, source, term, coalesce(seen, 0)::hugeint as times,
+        1 + 1000000000 * (times + 1) // sum(coalesce(seen, 0) + 1) over per_group as p,
+        1 + 1000000000 * (in_lang + 1) // sum(in_lang + 1) over per_group as q
+    from groups
+    join kept using (lang)
+    left join (select lang, source, term, count(*) as seen from terms group by all)
+        using (lang, source, term)
+    window per_group as (partition by lang, source)
+), sums as (
+    select lang, a.source, b.source as item, sum((a.p - b.p) * (a.p - b.p) // b.p) as value
+    from shares a join shares b using (lang, term)
+    group by all
+), items as (
+    select lang, source, 'pair' as part, item, coalesce(value, 0) as value
+    from groups
+    join (select lang, source as item from groups) using (lang)
+    left join sums using (lang, source, item)
+    where source != item
+    union all
+    select lang, source, 'term', term, (p - q) * (p - q) // q from shares where times > 0 and p > q
+)
+select lang, source, part, item, value::bigint as value,
+    row_number() over (partition by lang, source, part order by value desc, item)::int as rank
+from items
+qualify part = 'pair' or rank <= 200
+"""
+
+
+def _assigned(entries: str) -> str:
+    return f"""(
+    select vec_id, label, place, part, entry,
+        list_sum([(part[i] - centre[i]) * (part[i] - centre[i]) for i in range(1, len(part) + 1)])
+            as distance
+    from parts join {entries} using (place)
+    qualify row_number() over (partition by vec_id, place order by distance, entry) = 1
+)"""
+
+
+def _moved_to_means(entries: str) -> str:
+    return f"""(
+    select place, entry, coalesce(mean, centre) as centre
+    from {entries} left join (
+        select place, entry, list(component order by i) as mean
+        from (
+            select place, entry, i, floor(sum(part[i]) / count(*))::bigint as component
+            from {_assigned(entries)}, unnest(range(1, len(part) + 1)) as numbers (i)
+            group by all
+        )
+        group by all
+    ) using (place, entry)
+)"""
+
+
+PRODUCT_CODES = f"""
+with vectors as (
+    select vec_id, label, [floor(256 * x::double)::bigint for x in embedding] as vector,
+        len(embedding) // 16 as width
+    from embeddings
+    where len(embedding) = len([x for x in embedding if isfinite(x)])
+), parts as materialized (
+    select vec_id, label, place, vector[place * width + 1 : (place + 1) * width] as part
+    from vectors, range(16) as places (place)
+), first_entries as materialized (
+    select place, part as centre,
+        row_number() over (partition by place order by vec_id) - 1 as entry
+    from parts
+    qualify entry < 64
+), second_entries as materialized {_moved_to_means("first_entries")},
+final_entries as materialized {_moved_to_means("second_entries")},
+codes as (
+    select vec_id, label, string_agg(printf('%02x', entry), '' order by place) as code,
+        sum(distance)::bigint as error
+    from {_assigned("final_entries")}
+    group by all
+)
+select vec_id, code, error, (sum(error) over (partition by label))::bigint as label_error,
+    (select sha256(string_agg(array_to_string(centre, ','), ',' order by place, entry))
+     from final_entries) as codebooks_sha256
+from codes
+"""

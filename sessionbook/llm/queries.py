@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, bound to a folder of Parquet tables.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 """
 
 from uuid import uuid4
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbook.llm.decontamination import find_contamination
+from sessionbook.llm.divergence import audit_sources
 from sessionbook.llm.language import identify_language, train_language_model
 from sessionbook.llm.licenses import scan_licenses
 from sessionbook.llm.line_dedup import remove_repeated_lines
@@ -16,11 +17,14 @@ from sessionbook.llm.near_dedup import find_near_duplicates
 from sessionbook.llm.packing import pack_pieces
 from sessionbook.llm.quality import BASE_RULES, check_quality
 from sessionbook.llm.settings import SEQUENCE_TOKENS, judge_toxicity, read_table, tokenize
+from sessionbook.llm.simhash import find_simhash_duplicates
 from sessionbook.llm.substring_dedup import remove_repeated_passages
+from sessionbook.llm.vector_codes import encode_vectors, train_codebooks
 from sessionbook.llm.warc import read_pages, write_pages
 from sessionbook.llm.words import WORD_PATTERN
+from sessionbook.operators.joins import small_lookup_join
 from sessionbook.sources.files import Folder
-from sessionbook.sources.scratch import shared_folder
+from sessionbook.sources.scratch import durable, shared_folder
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +101,30 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes or paraphrases a benchmark item, and which."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select("doc_id", "contaminated", "leaks")
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its group of documents with close fingerprints."""
+    fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    grouped = find_simhash_duplicates(read_table(spark, folder, "documents"))
+    return grouped.select("doc_id", fingerprint, "component_id", "kept")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16-byte code and its error, with the total error of its label."""
+    vectors = read_table(spark, folder, "embeddings")
+    books = train_codebooks(vectors)
+    coded = durable(encode_vectors(vectors, books).drop("embedding")).where("code is not null")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return small_lookup_join(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words lie from the other sources', and the terms that it overuses."""
+    return audit_sources(read_table(spark, folder, "documents"))

@@ -11,6 +11,7 @@ TABLES = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string, answer string",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 

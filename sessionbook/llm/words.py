@@ -18,10 +18,10 @@ _BYTES_PER_ROW = 256
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
+def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into runs whose working arrays fit the processor's cache. No text is cut."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy() + _BYTES_PER_ROW
-    starts = run_starts(bounds_of(sizes)[:-1] // _CHUNK_BYTES).tolist()
+    starts = run_starts(bounds_of(sizes)[:-1] // chunk_bytes).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -66,6 +66,14 @@ class Words:
         hashes[long] = np.add.reduceat(mix(tails), bounds_of(n_tails)[:-1])
         return hashes
 
+    def strings(self) -> pa.Array:
+        """Return every word as text."""
+        # The buffer is first seen as strings that are words and the gaps between them in turn.
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        with_gaps = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
 
 def utf8(texts: pa.Array, spaces: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of all texts, each after some spaces, and their offsets. Null is empty."""
@@ -89,6 +97,11 @@ def split_terms(texts: pa.Array) -> Words:
     return Words.marked(data, offsets, letter_bytes(data) | (data - ord("0") < 10))
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """Return UTF-8 bytes with A to Z, and nothing else, lower-cased."""
+    return data | (data - ord("A") < 26).view(np.uint8) << 5
+
+
 def letter_bytes(data: np.ndarray) -> np.ndarray:
     """Mark a to z, and everything beyond ASCII but Latin-1, general and CJK punctuation."""
     letters = (data - ord("a") < 26) | (data > 127)

@@ -14,17 +14,22 @@ STATED = {
     queries.near_duplicates: plain_sql.NEAR_DUPLICATE_GROUPS,
     queries.quality_rules: plain_sql.QUALITY_VERDICTS,
     queries.substring_dedup: plain_sql.WORDS_LEFT_AFTER_PASSAGE_REMOVAL,
+    queries.vector_codes: plain_sql.PRODUCT_CODES,
+    queries.source_divergence: plain_sql.SOURCE_DIVERGENCES,
 }
 
 
 @pytest.fixture(scope="module")
 def sample_with_odd_rows(spark, medium_folder, tmp_path_factory):
     texts = list(enumerate([*ODD_TEXTS, prose(Random(0), 60)] * 2, -30))
-    docs, pages = (run_sql(medium_folder, f"from {t}").to_pylist() for t in ("documents", "pages"))
+    tables = ("documents", "pages", "embeddings")
+    docs, pages, vectors = (run_sql(medium_folder, f"from {t}").to_pylist() for t in tables)
+    odd_vectors = [None, *([0.5] * 63 + [x] for x in (None, float("nan"), -float("inf"), 1, 1))]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=docs + [{"doc_id": n, "text": text} for n, text in texts],
         pages=pages + [{"page_id": n, "html": text} for n, text in texts],
+        embeddings=vectors + [{"vec_id": n, "embedding": v} for n, v in enumerate(odd_vectors, -9)],
     )
 
 

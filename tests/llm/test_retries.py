@@ -11,6 +11,7 @@ from sessionbook.llm.line_dedup import remove_repeated_lines
 from sessionbook.llm.near_dedup import find_near_duplicates
 from sessionbook.llm.packing import pack_pieces
 from sessionbook.llm.settings import tokenize
+from sessionbook.llm.simhash import find_simhash_duplicates
 from sessionbook.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import documents, prose
 
@@ -38,7 +39,14 @@ def packed(docs):
 
 
 @pytest.mark.parametrize(
-    "operator", [remove_repeated_lines, remove_repeated_passages, find_near_duplicates, packed]
+    "operator",
+    [
+        remove_repeated_lines,
+        remove_repeated_passages,
+        find_near_duplicates,
+        find_simhash_duplicates,
+        packed,
+    ],
 )
 def test_repeated_tasks_change_no_result(docs, operator):
     found, wanted = (operator(rows).collect() for rows in (failing_once(docs), docs))
