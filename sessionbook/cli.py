@@ -1,12 +1,13 @@
 """Keep a register of trading sessions up to date from daily feeds, and report on it."""
 
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 from inspect import getdoc, signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sessionbook.catalog import named_queries
 from sessionbook.clock import SILENCE_DAYS, RunClock
@@ -14,18 +15,23 @@ from sessionbook.errors import SessionbookError
 from sessionbook.feeds.retention import retain_feeds
 from sessionbook.feeds.store import store_feed, withdraw_day
 from sessionbook.plans.daily import run_daily
+from sessionbook.plans.history_backfill import run_history_backfill
 from sessionbook.plans.initial_load import run_initial_load
 from sessionbook.plans.repair import run_repair
-from sessionbook.plans.runs import Run, Start, read_run_log
+from sessionbook.plans.run_log import Start, read_run_log
+from sessionbook.plans.runs import Run
 from sessionbook.plans.sequences import run_backfill, run_rebuild
 from sessionbook.plans.tables import adopt_tables, create_tables, import_tables
-from sessionbook.reports.runs import run_history, run_status
+from sessionbook.reports.runs import run_history, run_status, run_usage
 from sessionbook.reports.scheduler import of_job
 from sessionbook.runtime import start_spark
 from sessionbook.schemas import FEEDS
+from sessionbook.sources.lookup_store import STORED_DAYS, build_lookup_store, look_up
+from sessionbook.sources.sql import name_tables, run_sql
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
-from sessionbook.streaming import evening_match, ingest, monitors, register_upsert, status_events
+from sessionbook.streaming import evening_match, ingest, monitors, status_events
+from sessionbook.streaming.register_upsert import run_register_stream
 from sessionbook.streaming.runner import FeedStream
 
 _STREAMS = {
@@ -35,14 +41,18 @@ _STREAMS = {
     "reopening-alerts": monitors.start_reopening_alerts,
     "evening-match": evening_match.start_evening_match,
     "status-events": status_events.start_status_events,
-    "register": register_upsert.start_register_upsert,
 }
 
 _ARGUMENTS = {
     "input": {"help": "folder of the input tables, or a warehouse"},
     "warehouse": {"help": "folder that the jobs publish to"},
     "feed": {"choices": FEEDS},
-    "job": {"choices": list(_STREAMS)},
+    "job": {"choices": ["register", *_STREAMS]},
+    "store": {"help": "folder of a lookup store"},
+    "table": {"choices": list(STORED_DAYS)},
+    "security": {"help": "code of the security"},
+    "database": {"help": "database of Spark's catalog that is to hold the names"},
+    "statement": {"help": "SQL on session_register, session_history and the feeds"},
     "name": {"help": "a name that the list command prints"},
     "day": {"type": date.fromisoformat, "help": "trading day"},
     "first_day": {"type": date.fromisoformat, "help": "day of the first run"},
@@ -60,7 +70,8 @@ _ARGUMENTS = {
     "--day": {"type": date.fromisoformat, "help": "day to report on; default the run day"},
     "--instant": {"type": datetime.fromisoformat, "help": "UTC instant to go back to"},
     "--security": {"help": "security to trace"},
-    "--board": {"help": "board to trace it on"},
+    "--board": {"help": "board of the security"},
+    "--key": {"nargs": 2, "type": json.loads, "help": "trading session and issue id; may be null"},
     "--feed": {"choices": FEEDS, "help": "feed to trace it in"},
     "--output": {"help": "warehouse for the tables that the query publishes"},
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
@@ -102,6 +113,11 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
     _print_run(run_repair(spark, options.input, options.warehouse, _clock(options)))
 
 
+def _restore_history(spark: SparkSession, options: Namespace) -> None:
+    """Add to the history the past suspensions of shares that it lacks."""
+    _print_run(run_history_backfill(spark, options.input, options.warehouse, _clock(options)))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Replay the scheduled runs of a range of days, or resume such a replay."""
     days = (options.first_day, options.last_day)
@@ -137,8 +153,32 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     folders = (options.input, options.warehouse)
     stream = FeedStream(spark, *folders, options.interval, options.files_per_batch)
-    start = _STREAMS[options.job]
-    start(stream, **_settings_for(start, options)).awaitTermination()
+    if start := _STREAMS.get(options.job):
+        start(stream, **_settings_for(start, options)).awaitTermination()
+    else:
+        run_register_stream(stream, _clock(options), Start(**_settings_for(Start, options)))
+
+
+def _name_tables(spark: SparkSession, options: Namespace) -> None:
+    """Offer register, history and feeds by name in Spark's catalog, now and after every run."""
+    name_tables(Warehouse(spark, options.warehouse), options.database)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Print or save the result of a SQL statement on the latest published tables."""
+    _deliver(run_sql(spark, options.input, options.statement), options)
+
+
+def _build_lookup(spark: SparkSession, options: Namespace) -> None:
+    """Copy register, history and feeds to a store that is laid out for lookups by security."""
+    build_lookup_store(Warehouse(spark, options.store), Tables(spark, options.input))
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """Print or save a table's rows of one security, of one of its boards, or of one session."""
+    key = {} if options.board is None else {"boardid": options.board}
+    key |= zip(("tradingsession", "id_iss"), options.key or ())
+    _deliver(look_up(spark, options.store, options.table, options.security, **key), options)
 
 
 def _run_log(spark: SparkSession, options: Namespace) -> None:
@@ -148,12 +188,18 @@ def _run_log(spark: SparkSession, options: Namespace) -> None:
 
 
 def _job_report(spark: SparkSession, options: Namespace) -> None:
-    """Print the status of the jobs, and their runs with delays and durations."""
+    """Print the status of the jobs, and their runs with delays, durations and costs."""
     log = of_job(read_run_log(Warehouse(spark, options.warehouse)), options.owner, options.job_name)
     for report in (run_status, run_history):
         report(log).show(options.rows, truncate=80)
 
 
+def _usage_report(spark: SparkSession, options: Namespace) -> None:
+    """Print what each start added to the tables, and the time, jobs and rows that it took."""
+    log = of_job(read_run_log(Warehouse(spark, options.warehouse)), options.owner, options.job_name)
+    run_usage(log).show(options.rows, truncate=80)
+
+
 def _unused_folders(spark: SparkSession, options: Namespace) -> None:
     """Print the folders of old versions and failed runs, which you may remove."""
     for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
@@ -165,11 +211,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     query = named_queries().get(options.name)
     if query is None:
         raise SessionbookError(f"there is no query named {options.name}")
-    result = query(spark, options.input, **_settings_for(query, options))
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=False)
+    _deliver(query(spark, options.input, **_settings_for(query, options)), options)
 
 
 _CLOCK = "--run-time --silence-days"
@@ -181,14 +223,20 @@ _COMMANDS = {
     "initial-load": (_initial_load, f"input warehouse {_CLOCK} --incremental --strict"),
     "daily": (_daily, f"input warehouse {_CLOCK} --incremental --strict {_JOB} --planned-time"),
     "repair": (_repair, f"input warehouse {_CLOCK}"),
+    "restore-history": (_restore_history, f"input warehouse {_CLOCK}"),
     "backfill": (_backfill, "input warehouse first_day last_day --silence-days"),
     "rebuild": (_rebuild, f"input warehouse {_CLOCK} --rows"),
     "store-feed": (_store_feed, "input warehouse feed"),
     "withdraw-day": (_withdraw_day, "warehouse feed day"),
     "retain-feeds": (_retain_feeds, "input warehouse cutoff"),
-    "stream": (_stream, f"job input warehouse {_CLOCK} --interval --files-per-batch"),
+    "stream": (_stream, f"job input warehouse {_CLOCK} {_JOB} --interval --files-per-batch"),
+    "name-tables": (_name_tables, "warehouse database"),
+    "sql": (_sql, "input statement --save --rows"),
+    "build-lookup": (_build_lookup, "input store"),
+    "lookup": (_lookup, "store table security --board --key --save --rows"),
     "run-log": (_run_log, "warehouse --rows"),
     "job-report": (_job_report, f"warehouse {_JOB} --rows"),
+    "usage-report": (_usage_report, f"warehouse {_JOB} --rows"),
     "unused-folders": (_unused_folders, "warehouse --keep"),
     "query": (
         _query,
@@ -237,6 +285,13 @@ def _settings_for(function: Callable, options: Namespace) -> dict[str, object]:
     return {name: settings[name] for name in signature(function).parameters if name in settings}
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _print_run(run: Run) -> None:
     print(f"{run.job} of {run.run_time}")
     for step in run.steps:

@@ -10,6 +10,7 @@ from sessionbook.feeds.quarantine import QUARANTINED_ROWS, split_feeds
 from sessionbook.feeds.retention import ARCHIVED_ROWS, retain_feeds, retention_counts
 from sessionbook.feeds.store import bounds_to_repair, store_feed, withdraw_day
 from sessionbook.schemas import BOND_FEEDS, FEEDS
+from sessionbook.sources.lookup_store import build_lookup_store, store_directory
 from sessionbook.sources.scratch import output_warehouse
 from sessionbook.sources.tables import Tables
 
@@ -66,6 +67,13 @@ def feed_retention(
     return retention_counts(Tables(spark, warehouse.folder.uri).feeds(), archived)
 
 
+def security_lookup_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store feeds, register and history for lookups by security, and list what the store holds."""
+    store = output_warehouse(spark, output)
+    build_lookup_store(store, Tables(spark, folder))
+    return store_directory(Tables(spark, store.folder.uri))
+
+
 def _checked_feeds(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     tables.require_columns(*FEEDS)

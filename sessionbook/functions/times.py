@@ -24,12 +24,12 @@ def falls_on(instant: str, day: date) -> Column:
     return (F.col(instant) >= midnight(day)) & (F.col(instant) < midnight(day + timedelta(days=1)))
 
 
-def day_end_seconds(day: str) -> Column:
+def day_end_seconds(day: Column | str) -> Column:
     """Return the epoch second of the UTC midnight that ends a day."""
     return (F.unix_date(day).cast("long") + 1) * _DAY_SECONDS
 
 
-def due_time(trading_day: str) -> Column:
+def due_time(trading_day: Column | str) -> Column:
     """Return the time of the next day's run, by which a trading day's rows should be in."""
     return F.timestamp_seconds(day_end_seconds(trading_day) + _RUN_SECOND)
 

@@ -1,11 +1,9 @@
-"""Refuse a table that breaks its constraints, before anyone gets to read it."""
+"""Count how often a table breaks its constraints."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from sessionbook.errors import ConstraintViolation
-
 REPEATED_KEY = "repeated_key"
 
 
@@ -18,18 +16,3 @@ def count_violations(
         distinct_keys = f"count(distinct struct({', '.join(unique_key)}))"
         counts.append(f"count(*) - {distinct_keys} as {REPEATED_KEY}")
     return rows.selectExpr(*counts)
-
-
-def enforce(
-    table: str,
-    rows: DataFrame,
-    faults: Mapping[str, str],
-    unique_key: Sequence[str] = (),
-    tolerated: Collection[str] = (),
-) -> dict[str, int]:
-    """Raise ``ConstraintViolation`` on a repeated key or a fault; only count the tolerated ones."""
-    counts = count_violations(rows, faults, unique_key).first().asDict()
-    found = {name: count for name, count in counts.items() if count}
-    if violations := {name: count for name, count in found.items() if name not in tolerated}:
-        raise ConstraintViolation(table, violations)
-    return found

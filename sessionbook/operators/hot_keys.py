@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbook.runtime import shuffle_partitions
@@ -58,15 +58,19 @@ class HotKeys:
         return for_others(rows.where(~hot)).unionByName(for_hot(rows.where(hot)))
 
 
+def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
+    """Tell whether a key with so many of a table's rows is worth splitting."""
+    min_rows, n_shares = _limits(spark)
+    return key_rows >= min_rows and key_rows > all_rows / n_shares
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Scan the key columns for keys that alone exceed a shuffle partition's share of the rows.
 
     Rows are counted by hash slot instead of by key, so the shuffle and its result follow the
     number of partitions, however many keys there are.
     """
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    n_shares = max(shuffle_partitions(spark), _MIN_SHARES)
+    min_rows, n_shares = _limits(rows.sparkSession)
     slot = F.pmod(F.xxhash64(*keys), max(_SLOTS_PER_SHARE * n_shares, _MIN_SLOTS))
     loads = dict(
         rows.groupBy(slot.alias("slot"))
@@ -78,3 +82,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     share = sum(loads.values()) / n_shares
     loads.pop(None, None)
     return HotKeys(slot, {hot: ceil(load / share) for hot, load in loads.items() if load > share})
+
+
+def _limits(spark: SparkSession) -> tuple[int, int]:
+    """Return the least size of a hot key, and the number of shares into which rows are divided."""
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    return min_rows, max(shuffle_partitions(spark), _MIN_SHARES)

@@ -37,7 +37,7 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Inner, left or full join of rows with any skew to a lookup that has few rows per key.
+    """Join like ``join_on``, rows with any skew to a lookup that has few rows per key.
 
     The rows of a hot key are spread over many tasks, each with its own copy of that key's lookup
     rows. The salt includes the input partition so that even exact copies are spread, and a

@@ -12,7 +12,14 @@ from sessionbook.clock import DEFAULT_CLOCK, RunClock
 
 # These statements leave the ids of new rows null, because which row gets which id is not fixed.
 WITHOUT_NEW_IDS = frozenset(
-    {"initial_load", "bond_merge", "share_merge", "daily_actualization", "daily_history_append"}
+    {
+        "initial_load",
+        "bond_merge",
+        "share_merge",
+        "daily_actualization",
+        "daily_history_append",
+        "share_history_backfill",
+    }
 )
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

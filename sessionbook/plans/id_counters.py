@@ -20,9 +20,8 @@ def last_id(version: Version, table: str) -> int:
     return version.notes.get(_id_note(table), 0)
 
 
-def skip_stored_ids(draft: Draft, table: str, rows: DataFrame) -> None:
-    """Move a table's counter past the ids of rows that came from elsewhere."""
-    highest = rows.agg(F.max("id")).first()[0]
+def skip_stored_ids(draft: Draft, table: str, highest: int | None) -> None:
+    """Move a table's counter past the highest id of rows that came from elsewhere."""
     draft.notes[_id_note(table)] = max(last_id(draft, table), highest or 0)
 
 

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from sessionbook.clock import RunClock
 from sessionbook.errors import SessionbookError
 from sessionbook.functions.validity import SIZE_FAULTS
-from sessionbook.plans.checks import check_written
+from sessionbook.operators.observed import counted_write
 from sessionbook.plans.id_counters import issue_ids, last_id
 from sessionbook.plans.intake import Arrivals, Intake
 from sessionbook.plans.runs import Run, Step, run_job
 from sessionbook.plans.strict import refuse_faulty_source
 from sessionbook.plans.tables import stage_empty_tables
+from sessionbook.plans.writes import write_register
 from sessionbook.quality.keys import first_fill_faults
 from sessionbook.register.bounds import feed_names
+from sessionbook.register.layout import layout_of
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import REGISTER, SESSION_KEY, STAMPS
 from sessionbook.sources.scratch import Scratch
@@ -92,11 +94,12 @@ def _insert(draft: Draft, sessions: DataFrame, clock: RunClock) -> int:
     rows = issue_ids(draft, REGISTER, rows, SESSION_KEY)
     # After a rebuild the ids go on from the old ones, so only a new warehouse can vouch for them.
     refused = [*SIZE_FAULTS] if previous_last_id else [*SIZE_FAULTS, "id_range"]
-    check_written(draft, REGISTER, draft.replace(REGISTER, rows), refused, SESSION_KEY)
+    write_register(draft, layout_of(draft).place(rows), refused)
     return last_id(draft, REGISTER) - previous_last_id
 
 
 def _quarantine_keys(draft: Draft, sessions: DataFrame) -> int:
     keys = sessions.select(*SESSION_KEY, feed_names("feed_bits").alias("feeds")).distinct()
     keys = keys.withColumn("reasons", F.lit(_SEVERAL_FEEDS))
-    return draft.replace(QUARANTINED_KEYS, keys).count()
+    _, counts = counted_write(keys, {"keys": "true"}, partial(draft.replace, QUARANTINED_KEYS))
+    return counts["keys"]

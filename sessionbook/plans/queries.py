@@ -15,11 +15,13 @@ from sessionbook.clock import DEFAULT_CLOCK, RunClock
 from sessionbook.errors import RunFailed
 from sessionbook.functions.validity import is_valid
 from sessionbook.plans.daily import run_daily, run_merge, stage_daily
-from sessionbook.plans.id_counters import reserve_ids
+from sessionbook.plans.history_backfill import run_history_backfill
+from sessionbook.plans.id_counters import last_id, reserve_ids
 from sessionbook.plans.initial_load import run_initial_load
 from sessionbook.plans.intake import fold_in
 from sessionbook.plans.repair import REPAIRED_ROWS, run_repair
-from sessionbook.plans.runs import Run, read_run_log
+from sessionbook.plans.run_log import read_run_log
+from sessionbook.plans.runs import Run
 from sessionbook.plans.sequences import run_backfill, run_rebuild
 from sessionbook.plans.strict import SOURCE_FAULTS, FaultySource
 from sessionbook.plans.tables import (
@@ -31,8 +33,10 @@ from sessionbook.plans.tables import (
 from sessionbook.quality.keys import count_source_faults
 from sessionbook.register.bounds import partial_bounds
 from sessionbook.register.previews import bounds_changes, moved_rows
+from sessionbook.register.suspensions import RESTORED_COLUMNS
 from sessionbook.schemas import BOND, HISTORY, REGISTER, SHARE
-from sessionbook.sources.scratch import output_warehouse
+from sessionbook.sources.scratch import durable, output_warehouse
+from sessionbook.sources.sql import name_tables
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Version, Warehouse
 
@@ -159,6 +163,27 @@ def register_repair(
     return _with_copy_counts(tables.register().join(reasons, "id", "left"), tables.history())
 
 
+def share_history_backfill(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Restore the past suspensions of shares that the history lacks, and return the new rows."""
+    warehouse = _adopted(spark, folder, output)
+    is_new = F.col("id") > last_id(warehouse.latest(), HISTORY)
+    run_history_backfill(spark, folder, warehouse.folder.uri, clock)
+    return warehouse.latest().read(HISTORY).where(is_new).select("id", *RESTORED_COLUMNS)
+
+
+def named_tables_sql(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Name the tables for plain SQL, and count through those names before and after a daily run."""
+    warehouse = _adopted(spark, folder, output)
+    database = name_tables(warehouse)
+    before = durable(_counts_by_name(spark, database)).selectExpr("'before' as moment", "*")
+    run_daily(spark, folder, warehouse.folder.uri, clock)
+    return before.union(_counts_by_name(spark, database).selectExpr("'after'", "*"))
+
+
 def bond_merge(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:
@@ -230,6 +255,23 @@ def _strict_outcome(
     )
 
 
+def _counts_by_name(spark: SparkSession, database: str) -> DataFrame:
+    def counts(table: str) -> DataFrame:
+        columns = spark.sql(f"describe table {database}.{table}").collect()
+        return spark.sql(
+            f"""select '{_SHORT_NAMES[table]}' as table_name,
+                    date '1970-01-01' + int(floor(unix_seconds(update_date) / 86400)) as update_day,
+                    count(*) as row_count,
+                    count_if(end_session_date is null) as open_rows,
+                    count(distinct securityid) as security_count,
+                    {sum(bool(column.comment) for column in columns)} as described_columns
+                from {database}.{table}
+                group by update_day"""
+        )
+
+    return reduce(DataFrame.union, map(counts, _SHORT_NAMES))
+
+
 def _with_copy_counts(register: DataFrame, history: DataFrame) -> DataFrame:
     copies = history.groupBy("register_id").count().toDF("id", "archived_copies")
     return register.join(copies, "id", "left").fillna(0, "archived_copies")

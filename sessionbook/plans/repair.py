@@ -4,10 +4,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
-from sessionbook.plans.checks import check_written
 from sessionbook.plans.id_counters import issue_ids
 from sessionbook.plans.runs import Run, Step, run_job
+from sessionbook.plans.writes import append_history, history_rows, write_register
 from sessionbook.register.bounds import session_bounds
+from sessionbook.register.layout import layout_of
 from sessionbook.register.repair import plan_repair
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import FEEDS, HISTORY, REGISTER
@@ -39,10 +40,10 @@ def run_repair(
             copies = issue_ids(draft, HISTORY, copies, ["register_id"])
             repaired, *_ = concurrently(
                 spark,
-                lambda: draft.replace(REPAIRED_ROWS, faulty.select("id", "reasons")).count(),
-                lambda: check_written(draft, REGISTER, draft.replace(REGISTER, plan)),
-                lambda: check_written(draft, HISTORY, draft.append(HISTORY, copies)),
+                lambda: append_history(draft, copies),
+                lambda: write_register(draft, layout_of(draft).place(plan.drop("stored"))),
+                lambda: draft.replace(REPAIRED_ROWS, faulty.select("id", "reasons")),
             )
-        return [Step("repair", repaired, repaired, repaired, draft.read(HISTORY).count())]
+        return [Step("repair", repaired, repaired, repaired, history_rows(draft))]
 
     return run_job(Warehouse(spark, warehouse_folder), REPAIR, clock, stage)

@@ -1,33 +1,18 @@
 """What every run has in common: it publishes once or not at all, and it is logged either way."""
 
-import json
-import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
-
-from sessionbook.clock import RunClock, as_utc
+from sessionbook.clock import RunClock
 from sessionbook.errors import RunFailed, SessionbookError
-from sessionbook.plans.checks import LIMIT_BREACHES
-from sessionbook.schemas import HISTORY, REGISTER
+from sessionbook.plans.run_log import LoggedStart, Start
+from sessionbook.plans.writes import LIMIT_BREACHES
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
-logger = logging.getLogger(__name__)
-
 # Warehouse note: the run that last published the register.
 LAST_RUN = "last_run"
 
-_RUN_LOG = "run_log"
-_RUN_LOG_SCHEMA = """
-    job string, owner string, job_name string, planned_time timestamp, run_time timestamp,
-    started_at timestamp, ended_at timestamp, status string, error string,
-    register_rows bigint, open_rows bigint, history_rows bigint, limit_breaches map<string, bigint>,
-    steps array<struct<step_no: int, step_name: string, source_rows: bigint, matched_rows: bigint,
-                       inserted_rows: bigint, rows_after: bigint>>"""
-
 
 class Step(NamedTuple):
     """The row counts of one step of a run; ``rows_after`` is the size of the table it wrote."""
@@ -39,17 +24,6 @@ class Step(NamedTuple):
     rows_after: int
 
 
-class Start(NamedTuple):
-    """How a start is logged: whose job it is, under what name, and when it was due.
-
-    The name defaults to the kind of job, and the planned time to the run time.
-    """
-
-    owner: str = "MARKETDATA"
-    job_name: str | None = None
-    planned_time: datetime | None = None
-
-
 class Run(NamedTuple):
     """A published run."""
 
@@ -95,60 +69,18 @@ def run_job(
     A run is known by its job and run time. Starting the latest published run again changes
     nothing and returns its counts, so a scheduler may retry freely.
     """
-    entry = {
-        "job": job,
-        "owner": start.owner,
-        "job_name": start.job_name or job,
-        "planned_time": as_utc(start.planned_time or clock.run_time).isoformat(),
-        "run_time": clock.run_time.isoformat(),
-        "started_at": _now(),
-    }
+    logged = LoggedStart(warehouse, job, "batch", clock, start)
     try:
-        draft = warehouse.draft()
-        if is_last_run(draft, job, clock):
-            run, status = last_run(draft), "SKIPPED"
-        else:
-            run, status = stage_run(draft, job, clock, stage), "SUCCEEDED"
-            draft.publish()
+        with logged:
+            draft = warehouse.draft()
+            if is_last_run(draft, job, clock):
+                run, logged.status = last_run(draft), "SKIPPED"
+            else:
+                with logged.usage.measuring(warehouse.spark):
+                    run = stage_run(draft, job, clock, stage)
+                draft.publish()
+            steps = enumerate(run.steps, 1)
+            logged.facts["steps"] = [{"step_no": n, **step._asdict()} for n, step in steps]
     except Exception as error:
-        _log(warehouse, {**entry, "status": "FAILED", "error": str(error)})
         raise RunFailed(f"{job} of {clock.run_time} failed: {error}") from error
-    outcome = {"status": status, "limit_breaches": draft.notes.get(LIMIT_BREACHES)}
-    _log(warehouse, {**entry, **outcome}, run.steps)
     return run
-
-
-def read_run_log(warehouse: Warehouse) -> DataFrame:
-    """Return one row per start of a job: SUCCEEDED, FAILED, or SKIPPED as already published."""
-    folders = [warehouse.folder.path(_RUN_LOG)] if warehouse.folder.has(_RUN_LOG) else []
-    return warehouse.spark.read.json(folders, _RUN_LOG_SCHEMA, pathGlobFilter="*.json")
-
-
-def _log(warehouse: Warehouse, entry: dict[str, object], steps: Sequence[Step] = ()) -> None:
-    """Append a row to the run log. Writing it takes no Spark job, which may be what has failed."""
-    numbered = [{"step_no": number, **step._asdict()} for number, step in enumerate(steps, 1)]
-    line = json.dumps({**entry, "ended_at": _now(), "steps": numbered, **_sizes(warehouse)})
-    logger.info(line)
-    warehouse.folder.create_text(f"{_RUN_LOG}/{uuid4().hex}.json", line)
-
-
-def _sizes(warehouse: Warehouse) -> dict[str, int]:
-    """Count the rows that readers find now, unless the tables are absent or cannot be read."""
-    try:
-        published = warehouse.latest()
-        if REGISTER not in published.tables:
-            return {}
-        register = published.read(REGISTER).selectExpr("end_session_date is null as is_open")
-        sizes = register.union(published.read(HISTORY).selectExpr("boolean(null)")).selectExpr(
-            "count(is_open) as register_rows",
-            "count_if(is_open) as open_rows",
-            "count_if(is_open is null) as history_rows",
-        )
-        return sizes.first().asDict()
-    except Exception:
-        logger.exception("the run is logged without the sizes of its tables")
-        return {}
-
-
-def _now() -> str:
-    return datetime.now(timezone.utc).isoformat()

@@ -1,6 +1,7 @@
 """Create the register and history tables, fill them from stored rows, and describe them."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,22 +10,31 @@ from pyspark.sql.types import StringType, StructField
 
 from sessionbook.functions.labels import all_labels, any_applies
 from sessionbook.functions.validity import null_faults
-from sessionbook.operators.constraints import REPEATED_KEY, count_violations
+from sessionbook.operators.constraints import REPEATED_KEY
+from sessionbook.operators.hot_keys import is_hot
 from sessionbook.operators.joins import salted_join
-from sessionbook.plans.checks import LIMIT_BREACHES, check_written
 from sessionbook.plans.id_counters import skip_stored_ids
 from sessionbook.plans.intake import forget_arrivals
 from sessionbook.plans.runs import LAST_RUN
+from sessionbook.plans.writes import (
+    ADOPTED_REPEATS,
+    HISTORY_ROWS,
+    LIMIT_BREACHES,
+    OPEN_ROWS,
+    REGISTER_ROWS,
+    SIZES,
+    append_history,
+    write_register,
+)
+from sessionbook.register.layout import HOT_KEYS, layout_of
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import HISTORY, REGISTER, SCHEMAS, SESSION_KEY, UNIQUE_KEYS
+from sessionbook.sources.skipping import ADOPTED_HISTORY_END
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Warehouse note: rows beyond the first of their session key that an adopted register came with.
-ADOPTED_REPEATS = "adopted_repeats"
-
 
 def create_tables(warehouse: Warehouse) -> Version:
     """Publish an empty register and history in place of any earlier ones.
@@ -44,17 +54,20 @@ def import_tables(warehouse: Warehouse, inputs: Tables) -> Version:
     """
     draft = _draft_from(warehouse, inputs)
 
-    def copy(table: str) -> None:
+    def copy(table: str, write: Callable[[DataFrame], object]) -> None:
         judged = _with_refusals(inputs.read(table), table)
-        accepted, _ = concurrently(
+        concurrently(
             draft.spark,
-            lambda: draft.append(table, judged.where("reasons = ''")),
+            lambda: write(judged.where("reasons = ''")),
             lambda: draft.replace(_refused(table), judged.where("reasons != ''")),
+            lambda: skip_stored_ids(draft, table, inputs.read(table).agg(F.max("id")).first()[0]),
         )
-        check_written(draft, table, accepted, unique_key=UNIQUE_KEYS[table])
-        skip_stored_ids(draft, table, inputs.read(table))
 
-    concurrently(draft.spark, partial(copy, REGISTER), partial(copy, HISTORY))
+    concurrently(
+        draft.spark,
+        partial(copy, REGISTER, lambda rows: write_register(draft, layout_of(draft).place(rows))),
+        partial(copy, HISTORY, partial(append_history, draft)),
+    )
     return draft.publish()
 
 
@@ -67,15 +80,7 @@ def adopt_tables(warehouse: Warehouse, inputs: Tables) -> Version:
     draft = _draft_from(warehouse, inputs)
     for table in (REGISTER, HISTORY):
         draft.link(table, SCHEMAS[table], inputs.paths(table))
-    violations, *_ = concurrently(
-        draft.spark,
-        lambda: count_violations(draft.read(REGISTER), {}, SESSION_KEY).first(),
-        partial(skip_stored_ids, draft, REGISTER, draft.read(REGISTER)),
-        partial(skip_stored_ids, draft, HISTORY, draft.read(HISTORY)),
-    )
-    if repeats := violations[REPEATED_KEY]:
-        logger.warning("%d rows of the adopted register repeat a session key", repeats)
-        draft.notes[ADOPTED_REPEATS] = repeats
+    concurrently(draft.spark, partial(_note_register, draft), partial(_note_history, draft))
     return draft.publish()
 
 
@@ -89,8 +94,9 @@ def stage_empty_tables(draft: Draft) -> None:
     """Empty both tables in a draft, and forget the runs that filled them."""
     for table in (REGISTER, HISTORY):
         draft.link(table, SCHEMAS[table])
-    for note in (LAST_RUN, ADOPTED_REPEATS, LIMIT_BREACHES):
+    for note in (LAST_RUN, ADOPTED_REPEATS, HOT_KEYS, ADOPTED_HISTORY_END, LIMIT_BREACHES):
         draft.notes.pop(note, None)
+    draft.notes |= dict.fromkeys(SIZES, 0)
     forget_arrivals(draft)
 
 
@@ -101,6 +107,27 @@ def describe_table(version: Version, table: str) -> DataFrame:
     return version.read(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def _note_register(draft: Draft) -> None:
+    """Note, from one scan, all that runs need to know of a register that they did not write."""
+    per_key = draft.read(REGISTER).groupBy(*SESSION_KEY)
+    totals = ("count(*) as n", "count_if(end_session_date is null) as open", "max(id) as id")
+    facts = ("count(*)", "sum(n)", "sum(open)", "max(n)", "max(id)")
+    found = per_key.agg(*map(F.expr, totals)).selectExpr(*facts).first()
+    keys, rows, open_rows, largest, highest = (value or 0 for value in found)
+    skip_stored_ids(draft, REGISTER, highest)
+    draft.notes |= {REGISTER_ROWS: rows, OPEN_ROWS: open_rows}
+    if rows > keys:
+        logger.warning("%d rows of the adopted register repeat a session key", rows - keys)
+        draft.notes |= {ADOPTED_REPEATS: rows - keys, HOT_KEYS: is_hot(draft.spark, largest, rows)}
+
+
+def _note_history(draft: Draft) -> None:
+    facts = ("count(*)", "max(id)", "max(unix_seconds(dt))")
+    rows, highest, end = draft.read(HISTORY).selectExpr(*facts).first()
+    skip_stored_ids(draft, HISTORY, highest)
+    draft.notes |= {HISTORY_ROWS: rows, ADOPTED_HISTORY_END: end or 0}
+
+
 def _refused(table: str) -> str:
     return f"refused_{table}"
 

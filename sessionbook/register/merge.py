@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from sessionbook.clock import RunClock
 from sessionbook.functions.lifecycle import MERGE_RULES
-from sessionbook.operators.joins import join_on, salted_join
+from sessionbook.operators.joins import join_on
+from sessionbook.register.layout import IS_REPEAT, KEY_HASH, PlainLayout
 from sessionbook.schemas import ASSET_CLASSES, SESSION_KEY, SESSION_VALUES, STAMPS
 
 _ROW_VALUES = (*SESSION_VALUES, *STAMPS)
 
 
 def plan_merge(
-    register: DataFrame, sessions: DataFrame, clock: RunClock, unique_keys: bool = False
+    register: DataFrame, sessions: DataFrame, clock: RunClock, layout: PlainLayout = PlainLayout()
 ) -> DataFrame:
     """Work out all that a run does to the register, in one join for both asset classes.
 
@@ -28,11 +29,10 @@ def plan_merge(
     * ``ambiguous``: a class holds the key twice, so the plan must not be carried out.
 
     Bonds are applied first, and shares see their result. Both archive by the stored row.
-    ``unique_keys`` vouches that the register holds no key twice, which saves a search for hot ones.
+    The register must be placed by ``layout``, and so is the plan.
     """
-    stored = _packed(register, "stored")
-    join = join_on if unique_keys else salted_join
-    return _judged(join(stored, _classes_side_by_side(sessions), SESSION_KEY, "full"), clock)
+    by_key = _classes_side_by_side(layout.place(sessions), layout.key)
+    return _judged(layout.join(_packed(register, "stored"), by_key, "full"), clock)
 
 
 def plan_next_merge(plan: DataFrame, clock: RunClock) -> DataFrame:
@@ -63,14 +63,15 @@ def rows_to_archive(
 
 def _packed(rows: DataFrame, name: str) -> DataFrame:
     fields = [column for column in ("id", *_ROW_VALUES, "asset_class") if column in rows.columns]
-    return rows.selectExpr(*SESSION_KEY, f"{_struct(fields)} as {name}")
+    marks = [column for column in (KEY_HASH, IS_REPEAT) if column in rows.columns]
+    return rows.selectExpr(*SESSION_KEY, *marks, f"{_struct(fields)} as {name}")
 
 
-def _classes_side_by_side(sessions: DataFrame) -> DataFrame:
+def _classes_side_by_side(sessions: DataFrame, key: Sequence[str]) -> DataFrame:
     of_class = {name: f"filter (where asset_class = '{name}')" for name in ASSET_CLASSES}
     twice = " or ".join(f"count(*) {only} > 1" for only in of_class.values())
     session = _struct(SESSION_VALUES)
-    return sessions.groupBy(*SESSION_KEY).agg(
+    return sessions.groupBy(*key).agg(
         *(F.expr(f"first({session}) {only} as {name}") for name, only in of_class.items()),
         F.expr(f"{twice} as ambiguous"),
     )

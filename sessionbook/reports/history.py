@@ -4,14 +4,13 @@ A history row holds the values that were in force until its ``dt``; the register
 in force now.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.clock import as_utc
 from sessionbook.functions.labels import first_label
-from sessionbook.functions.times import falls_on
 from sessionbook.operators.as_of import attach_next_mark
 from sessionbook.operators.day_sets import days_by_key
 from sessionbook.operators.hot_keys import find_hot_keys
@@ -56,10 +55,9 @@ def as_of(register: DataFrame, history: DataFrame, instant: datetime) -> DataFra
     )
 
 
-def archived_on(register: DataFrame, history: DataFrame, day: date) -> DataFrame:
+def archived_on(register: DataFrame, of_day: DataFrame) -> DataFrame:
     """Set the copies archived on a day beside their register rows, ranked newest first."""
     compared = {"end": "end_session_date", "last_day": "max_dayoftrade", "matdate": "matdate"}
-    of_day = history.where(falls_on("dt", day))
     copies = rank_by_number(of_day, F.unix_micros("dt"), "sort_rank", descending=True)
     now = F.struct(*compared.values()).alias("now")
     current = register.select(F.col("id").alias("register_id"), now)

@@ -28,7 +28,7 @@ def report_archived_on_day(
 ) -> DataFrame:
     """What was archived on a day and what became of each session, newest first."""
     tables = Tables(spark, folder)
-    return history.archived_on(tables.register(), tables.history(), day)
+    return history.archived_on(tables.register(), tables.history_of_day(day))
 
 
 def report_open_maturing(
@@ -61,7 +61,7 @@ def trace_security(
     feed: str = "share_main",
 ) -> DataFrame:
     """One security's rows in history, register and a feed, to see why it was archived."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder).near_security(security)
     return publications.trace(
         tables.history(), tables.register(), tables.feeds([feed]), security, board
     )

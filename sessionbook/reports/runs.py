@@ -1,6 +1,6 @@
 """Reports on this library's own jobs, from their run log alone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.functions.times import next_run_time, seconds_between
@@ -11,7 +11,7 @@ FAILURE_CODE = 20_001
 
 
 def run_history(log: DataFrame) -> DataFrame:
-    """List every start with its delay, duration and the job's counters so far, newest first."""
+    """List every start with its delay, cost and the job's counters so far, newest first."""
     so_far = Window.partitionBy(*JOB_KEY).orderBy("started_at")
     failed = F.col("status") == "FAILED"
     starts = log.select(
@@ -20,8 +20,7 @@ def run_history(log: DataFrame) -> DataFrame:
         F.col("run_time").alias("start_date"),
         seconds_between("planned_time", "run_time").alias("delay_sec"),
         "status",
-        F.when(failed, FAILURE_CODE).otherwise(0).alias("error_code"),
-        F.col("error").alias("error_text"),
+        *_error_columns(),
         F.count("*").over(so_far).alias("run_count"),
         F.count_if(failed).over(so_far).alias("failure_count"),
         next_run_time("run_time").alias("next_run_date"),
@@ -29,7 +28,11 @@ def run_history(log: DataFrame) -> DataFrame:
         "open_rows",
         "history_rows",
         "started_at",
-        ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6).alias("run_seconds"),
+        "run_kind",
+        "batches",
+        (F.col("run_ms") / 1_000).alias("run_seconds"),
+        (F.col("cpu_ms") / 1_000).alias("cpu_seconds"),
+        "session_id",
         "limit_breaches",
     )
     return starts.orderBy(F.desc("started_at"))
@@ -49,6 +52,38 @@ def run_status(log: DataFrame) -> DataFrame:
             "run_count",
             "failure_count",
             "status as last_status",
+            "run_kind as last_run_kind",
+            "batches as last_batches",
             "run_seconds as last_run_seconds",
         )
     )
+
+
+def run_usage(log: DataFrame) -> DataFrame:
+    """List every start with what it added to the tables and what it cost, newest first."""
+    starts = log.select(
+        *JOB_KEY,
+        F.row_number().over(Window.partitionBy(*JOB_KEY).orderBy("started_at")).alias("run_no"),
+        "run_kind",
+        "run_time",
+        "status",
+        *_error_columns(),
+        "inserted_rows",
+        "archived_rows",
+        "run_ms",
+        "cpu_ms",
+        "session_id",
+        "spark_jobs",
+        "rows_read",
+        "rows_shuffled",
+        "batches",
+        "scanned_feed_rows",
+        "slowest_batch_ms",
+        "started_at",
+    )
+    return starts.orderBy(F.desc("started_at"))
+
+
+def _error_columns() -> tuple[Column, Column]:
+    code = F.when(F.col("status") == "FAILED", FAILURE_CODE).otherwise(0)
+    return code.alias("error_code"), F.col("error").alias("error_text")

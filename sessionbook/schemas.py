@@ -108,17 +108,19 @@ HISTORY_SCHEMA = StructType(
     ]
 )
 
-BOND_FEED_SCHEMA = _table(
-    securityid=_TEXT,
-    boardid=_TEXT,
-    tradingsession=_INT,
-    id_iss=_LONG,
-    shortname=_TEXT,
-    typecode=_TEXT,
-    matdate=_DATE,
-    dt=_DATE,
-    lasttradedate=_DATE,
-    loaded_at=_INSTANT,
+BOND_FEED_SCHEMA = StructType(
+    [
+        _optional("securityid", _TEXT, "Code under which the exchange publishes the security"),
+        _optional("boardid", _TEXT, "Trading board"),
+        _optional("tradingsession", _INT, "0 morning, 1 main, 2 evening, 3 or null day results"),
+        _optional("id_iss", _LONG, "Issue id of the security on that board"),
+        _optional("shortname", _TEXT, "Name of the security on that day"),
+        _optional("typecode", _TEXT, "Kind of the security on that day"),
+        _optional("matdate", _DATE, "Maturity as known on that day; null for perpetual bonds"),
+        _optional("dt", _DATE, "Trading day"),
+        _optional("lasttradedate", _DATE, "Day of the latest deal"),
+        _optional("loaded_at", _INSTANT, "Time at which the row arrived"),
+    ]
 )
 BOND_ONLY_COLUMNS = ("matdate", "lasttradedate")
 SHARE_FEED_SCHEMA = StructType(

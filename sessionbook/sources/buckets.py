@@ -4,7 +4,7 @@ Spark knows buckets only through its catalog. Each write and each read therefore
 as an external table for a moment; dropping that entry leaves the files alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,16 +18,20 @@ class Buckets(NamedTuple):
 
     columns: Sequence[str]
     number: int
+    # The columns by which each file is sorted, if not the same.
+    order: Sequence[str] = ()
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows so that each task holds one bucket."""
         return rows.repartition(self.number, *self.columns)
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(
+        self, rows: DataFrame, folder: str, options: Mapping[str, object] | None = None
+    ) -> None:
         """Write a new folder. A task makes a file for each bucket it holds, so deal mixed rows."""
-        writer = rows.write.bucketBy(self.number, *self.columns).sortBy(*self.columns)
+        writer = rows.write.bucketBy(self.number, *self.columns).sortBy(*self.order or self.columns)
         with _passing_table(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", path=folder)
+            writer.saveAsTable(name, "parquet", path=folder, **(options or {}))
 
     def read(self, spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
         """Return the rows of such a folder, which Spark then knows to be dealt."""
@@ -36,11 +40,11 @@ class Buckets(NamedTuple):
         with _passing_table(spark) as name:
             spark.sql(
                 f"""create table {name} ({fields}) using parquet
-                    clustered by ({columns}) sorted by ({columns}) into {self.number} buckets
-                    location :folder""",
+                    clustered by ({columns}) into {self.number} buckets location :folder""",
                 {"folder": folder},
             )
-            return spark.table(name)
+            # Columns that still bear the table's name would lose their buckets in a union.
+            return spark.table(name).toDF(*schema.names)
 
 
 @contextmanager

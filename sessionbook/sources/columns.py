@@ -1,55 +1,73 @@
 """Find Parquet files that lack a declared column, which Spark would silently read as nulls.
 
-Spark fills a column that a file lacks with the default named in the schema. Here each default is a
-value that no feed holds, and the scan asks for rows with any such value. A whole file answers from
-its statistics and dictionaries, so the executors check every file and read next to no rows.
+Only a file's footer decides, and footers are read on the executors. Asking Spark for the schema in
+each would take a job per file, so one scan of all files first picks those worth asking about: its
+tasks match each footer with a schema whose columns have extreme defaults, and look for a first row
+that shows one. A whole file denies that from the statistics in its footer, without reading rows.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sessionbook.errors import SchemaMismatch
 from sessionbook.functions.labels import all_labels
+from sessionbook.schemas import SCHEMAS
+from sessionbook.sources.files import literal_pattern
 
-_STAND_INS = {
+# By type, a value above those of any ordinary file. A file that does hold it only takes longer.
+_DEFAULTS = {
     "string": "'\U0010fffd absent column'",
-    "int": "2147470813",
-    "bigint": "9223372036854770813L",
-    "date": "date '+470813-07-13'",
-    "timestamp": "timestamp '+170813-07-13 00:00:00Z'",
+    "int": "2147483647",
+    "bigint": "9223372036854775807L",
+    "date": "date '+99999-12-31'",
+    "timestamp": "timestamp '+99999-12-31 00:00:00Z'",
 }
 
 
-def with_stand_ins(schema: StructType) -> StructType:
-    """Return the schema with which to read the rows that are to be checked."""
-    return StructType(
-        [
-            StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _stand_in(field)})
-            for field in schema
-        ]
-    )
-
+class TableFiles(NamedTuple):
+    """Files or folders of a table. Below ``root``, the names of subfolders may hold columns too."""
 
-def incomplete_files(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Return ``file`` and its ``missing`` columns for every row of a file that lacks any."""
-    absent = {field.name: f"{field.name} = {_stand_in(field)}" for field in schema}
-    return rows.where(" or ".join(absent.values())).select(
-        F.col("_metadata.file_path").alias("file"), all_labels(absent).alias("missing")
-    )
+    table: str
+    paths: Sequence[str]
+    root: str | None = None
 
+    def read(self, spark: SparkSession, schema: StructType | None) -> DataFrame:
+        """Return the rows with the given columns, or else with those that a footer names."""
+        reader = spark.read.schema(schema) if schema else spark.read
+        if self.root and self.paths:
+            reader = reader.option("basePath", self.root)
+        return reader.parquet(*self.paths)
 
-def refusing_stand_ins(rows: DataFrame, table: str) -> DataFrame:
-    """Let reading a column fail in a file that lacks it. Unread columns are still pruned.
 
-    This is for streams, whose files are not known before the scan that reads them.
-    """
+def require_columns(spark: SparkSession, tables: Sequence[TableFiles]) -> None:
+    """Raise ``SchemaMismatch`` if a file with rows lacks a column that its table declares."""
+    by_name = {files.table: files for files in tables if files.paths}
+    if not by_name:
+        return
+    suspects = reduce(DataFrame.union, (_suspects(spark, files) for files in by_name.values()))
+    for table, uri, doubted in sorted(suspects.collect()):
+        alone = by_name[table]._replace(paths=[literal_pattern(unquote(uri))])
+        in_footer = {name.lower() for name in alone.read(spark, None).columns}
+        if missing := [name for name in doubted if name not in in_footer]:
+            raise SchemaMismatch(f"{table} lacks the columns {', '.join(missing)} in {uri}")
 
-    def checked(field: StructField) -> str:
-        error = f"raise_error('{table} lacks the column {field.name} in ' || _metadata.file_path)"
-        return f"if({field.name} = {_stand_in(field)}, {error}, {field.name}) as {field.name}"
 
-    return rows.selectExpr(*map(checked, rows.schema))
-
-
-def _stand_in(field: StructField) -> str:
-    return _STAND_INS[field.dataType.simpleString()]
+def _suspects(spark: SparkSession, files: TableFiles) -> DataFrame:
+    """Return the table, the file and the columns wherever a first row shows defaults."""
+    defaults = {field: _DEFAULTS[field.dataType.simpleString()] for field in SCHEMAS[files.table]}
+    fields = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+        for field, default in defaults.items()
+    ]
+    shown = {field.name: f"{field.name} = {default}" for field, default in defaults.items()}
+    return (
+        files.read(spark, StructType(fields))
+        .where(f"_metadata.row_index = 0 and ({' or '.join(shown.values())})")
+        .select(F.lit(files.table), "_metadata.file_path", all_labels(shown))
+    )

@@ -1,10 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """Escape a path, which Spark's readers would otherwise take for a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 

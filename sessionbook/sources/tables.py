@@ -1,14 +1,15 @@
 """Read the input tables with their declared schemas, as batches or as file streams."""
 
-import re
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Sequence
+from copy import copy
+from datetime import date
+from functools import reduce
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from sessionbook.errors import SchemaMismatch
-from sessionbook.runtime import concurrently
+from sessionbook.clock import midnight
+from sessionbook.functions.times import falls_on
 from sessionbook.schemas import (
     BOND,
     BOND_FEEDS,
@@ -22,12 +23,17 @@ from sessionbook.schemas import (
     SCHEMAS,
     SHARE,
 )
-from sessionbook.sources.columns import incomplete_files, refusing_stand_ins, with_stand_ins
-from sessionbook.sources.files import Folder
-from sessionbook.sources.warehouse import Draft, Warehouse
-
-# Warehouse note: the input folder of its latest job.
-_INPUT_FOLDER = "input_folder"
+from sessionbook.sources.columns import TableFiles, require_columns
+from sessionbook.sources.files import Folder, literal_pattern
+from sessionbook.sources.skipping import (
+    ADOPTED_HISTORY_END,
+    ARCHIVE_DAY,
+    SHELF,
+    SHELVES,
+    in_partitions,
+    shelf_of,
+)
+from sessionbook.sources.warehouse import INPUT_FOLDER, Draft, Warehouse
 
 # Spark skips files that are a week older than the newest one; a late delivery must still count.
 _MAX_FILE_AGE = "36500d"
@@ -45,21 +51,29 @@ class Tables:
         warehouse = Warehouse(spark, folder)
         self._folder = warehouse.folder
         self._published = warehouse.latest()
-        upstream = self._published.notes.get(_INPUT_FOLDER)
-        self._upstream = Tables(spark, upstream) if upstream else None
+        self._shelf: int | None = None
 
     def note_as_input_of(self, draft: Draft) -> None:
         """Let readers of the draft's warehouse find here the tables that it does not hold."""
         if self._folder.uri != draft.warehouse.folder.uri:
-            draft.notes[_INPUT_FOLDER] = self._folder.uri
+            draft.notes[INPUT_FOLDER] = self._folder.uri
+
+    def landing(self) -> "Tables":
+        """Return the folder that the feeds are delivered to: this one, or the last one upstream."""
+        folder = self._published.notes.get(INPUT_FOLDER)
+        return Tables(self.spark, folder).landing() if folder else self
+
+    def near_security(self, securityid: str) -> "Tables":
+        """Return tables with all rows of a security; of a lookup store, only its shelf."""
+        narrowed = copy(self)
+        if shelves := self._published.notes.get(SHELVES):
+            narrowed._shelf = shelf_of(securityid, shelves)
+        return narrowed
 
     def paths(self, name: str) -> Sequence[str]:
         """Return the files or folders that hold a table."""
-        if name in self._published.tables:
-            return self._published.table(name).folders
-        if self._upstream:
-            return self._upstream.paths(name)
-        return [self._folder.path(f"{name}.parquet")]
+        paths = self._published.paths(name)
+        return paths if self._shelf is None else in_partitions(paths, SHELF, [self._shelf])
 
     def read(self, name: str) -> DataFrame:
         """Return a table with its declared columns; any others are ignored."""
@@ -70,11 +84,9 @@ class Tables:
         return _pool({name: self.read(name) for name in names})
 
     def feed_stream(self, names: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
-        """Pool the named feeds like ``feeds``, as a stream of the files delivered to them.
-
-        A batch fails if one of its files lacks a column that the job reads.
-        """
-        return _pool({name: self._stream(name, files_per_batch) for name in names})
+        """Pool the named feeds like ``feeds``, as a stream of the files delivered to them."""
+        landing = self.landing()
+        return _pool({name: landing._stream(name, files_per_batch) for name in names})
 
     def listings(self) -> DataFrame:
         """Return the listings, with the security code named as in the feeds."""
@@ -88,7 +100,15 @@ class Tables:
         """Return the archived copies of register rows."""
         return self.read(HISTORY).selectExpr(*HISTORY_COLUMNS)
 
-    def feed_files(self) -> DataFrame:
+    def history_of_day(self, day: date) -> DataFrame:
+        """Return the copies archived on a UTC day, without opening the folders of other days."""
+        paths = in_partitions(self.paths(HISTORY), ARCHIVE_DAY, [day])
+        if midnight(day).timestamp() > self._published.notes.get(ADOPTED_HISTORY_END, inf):
+            paths = [path for path in paths if path.endswith(f"/{ARCHIVE_DAY}={day}")]
+        rows = self.spark.read.schema(SCHEMAS[HISTORY]).parquet(*paths)
+        return rows.where(falls_on("dt", day)).selectExpr(*HISTORY_COLUMNS)
+
+    def feed_files(self, names: Sequence[str] = FEEDS) -> DataFrame:
         """List ``feed``, ``path``, the URI ``file``, ``size`` and ``modified`` of feed files."""
         listings = (
             self.spark.read.format("binaryFile")
@@ -101,7 +121,7 @@ class Tables:
                 "length as size",
                 "modificationTime as modified",
             )
-            for name in FEEDS
+            for name in names
         )
         return reduce(DataFrame.union, listings)
 
@@ -110,44 +130,37 @@ class Tables:
 
         Only the paths are collected, which Spark has to hold for any scan.
         """
-        chosen = {name: [] for name in FEEDS}
-        for name, path in files.select("feed", "path").collect():
-            chosen[name].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
-        self._require_columns(chosen)
-        feeds = {name: self._read(name, paths, SCHEMAS[name]) for name, paths in chosen.items()}
+        chosen = self.checked_feed_files(files.select("feed", "path").collect())
+        feeds = {feed.table: feed.read(self.spark, SCHEMAS[feed.table]) for feed in chosen}
         return _pool(feeds, "_metadata.file_path as file")
 
+    def checked_feed_files(self, files: Iterable[tuple[str, str]]) -> list[TableFiles]:
+        """Group pairs of feed and path by feed, refusing any file that lacks a declared column."""
+        paths = {name: [] for name in FEEDS}
+        for name, path in files:
+            paths[name].append(literal_pattern(path))
+        chosen = [self._files(name, paths[name]) for name in FEEDS]
+        require_columns(self.spark, chosen)
+        return chosen
+
     def require_columns(self, *names: str) -> None:
         """Refuse tables in which any file lacks a declared column."""
-        self._require_columns({name: self.paths(name) for name in names})
-
-    def _require_columns(self, paths: Mapping[str, Sequence[str]]) -> None:
-        def check(name: str) -> None:
-            rows = self._read(name, paths[name], with_stand_ins(SCHEMAS[name]))
-            for file, missing in incomplete_files(rows, SCHEMAS[name]).take(1):
-                raise SchemaMismatch(f"{name} lacks the columns {', '.join(missing)} in {file}")
-
-        concurrently(self.spark, *(partial(check, name) for name in paths if paths[name]))
+        require_columns(self.spark, [self._files(name, self.paths(name)) for name in names])
 
-    def _read(self, name: str, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """Read some files of a table, with the columns that its subfolders' names hold."""
-        reader, roots = self.spark.read.schema(schema), self.paths(name)
-        if paths and len(roots) == 1 and not Folder(self.spark, roots[0]).has_file(""):
-            reader = reader.option("basePath", roots[0])
-        return reader.parquet(*paths)
+    def _files(self, name: str, paths: Sequence[str]) -> TableFiles:
+        roots = self.paths(name)
+        in_one_folder = len(roots) == 1 and not Folder(self.spark, roots[0]).has_file("")
+        return TableFiles(name, paths, roots[0] if in_one_folder else None)
 
     def _stream(self, name: str, files_per_batch: int | None) -> DataFrame:
-        if self._upstream:
-            return self._upstream._stream(name, files_per_batch)
-        schema = with_stand_ins(SCHEMAS[name])
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         entry = f"{name}.parquet"
         if self._folder.has_file(entry):
             # A stream takes a folder or a pattern, so a lone file is given as a pattern.
             entry = "{" + entry + "}"
-        return refusing_stand_ins(reader.parquet(self._folder.path(entry)), name)
+        return reader.parquet(self._folder.path(entry))
 
 
 def _pool(feeds: dict[str, DataFrame], *more: str) -> DataFrame:

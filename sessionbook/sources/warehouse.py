@@ -6,8 +6,10 @@ latest version file, so whatever a stopped or failed job has written is never se
 """
 
 import json
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import Any, NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -17,6 +19,12 @@ from pyspark.sql.types import StructType
 
 from sessionbook.errors import PublishConflict, SessionbookError
 from sessionbook.sources.files import Folder
+from sessionbook.sources.names import point_names
+
+logger = logging.getLogger(__name__)
+
+# Warehouse notes: the input folder of its latest job, and the database that names its tables.
+INPUT_FOLDER, SQL_DATABASE = "input_folder", "sql_database"
 
 _ENTRY = re.compile(r"/v(?P<version>\d+)-\w+$")
 
@@ -55,6 +63,20 @@ class Version:
         schema, folders = self.table(name)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    @cached_property
+    def upstream(self) -> "Version | None":
+        """The input folder of the warehouse's jobs, if it has one."""
+        folder = self.notes.get(INPUT_FOLDER)
+        return Warehouse(self.spark, folder).latest() if folder else None
+
+    def paths(self, name: str) -> Sequence[str]:
+        """Return the folders of a table: its own, those upstream, or else ``<table>.parquet``."""
+        if name in self.tables:
+            return self.tables[name].folders
+        if self.upstream:
+            return self.upstream.paths(name)
+        return [self.warehouse.folder.path(f"{name}.parquet")]
+
 
 class Draft(Version):
     """The next version while it is being written. Only its own job can read it.
@@ -69,15 +91,20 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
         schema, folders = self.tables.get(name) or StoredTable(rows.schema, ())
-        written = self.write(self.new_entry(name), rows.to(schema.toNullable()))
-        self.link(name, schema, [*folders, *written])
-        return self.spark.read.schema(schema).parquet(*written)
-
-    def write(self, entry: str, rows: DataFrame) -> Sequence[str]:
-        """Write rows to a new entry of the warehouse, and return the folders that hold them."""
-        folder = self.warehouse.folder.path(entry)
-        rows.write.parquet(folder)
-        return [folder]
+        folder = self.warehouse.folder.path(self.new_entry(name))
+        rows.to(schema.toNullable()).write.parquet(folder)
+        self.link(name, schema, [*folders, folder])
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def append_partitions(
+        self, name: str, rows: DataFrame, column: str, options: Mapping[str, object] | None = None
+    ) -> None:
+        """Like ``append``, with a folder for each value of a further column that the rows have."""
+        schema, folders = self.tables.get(name) or StoredTable(rows.drop(column).schema, ())
+        entry = self.new_entry(name)
+        writer = rows.to(StructType([*schema, rows.schema[column]]).toNullable()).write
+        writer.save(self.warehouse.folder.path(entry), "parquet", None, column, **(options or {}))
+        self.link(name, schema, [*folders, *self.warehouse.folder.subfolders(entry)])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows, which may derive from the table, its whole content, and return it."""
@@ -101,7 +128,13 @@ class Draft(Version):
         content = json.dumps({"notes": self.notes, "tables": tables})
         if not home.create_text(_version_file(self.number), content):
             raise PublishConflict(f"another job has published version {self.number} of {home.uri}")
-        return Version(self.warehouse, self.number, dict(self.tables), dict(self.notes))
+        published = Version(self.warehouse, self.number, dict(self.tables), dict(self.notes))
+        if database := self.notes.get(SQL_DATABASE):
+            try:
+                point_names(self.spark, database, home.uri, published.paths)
+            except Exception:
+                logger.exception("version %d is published, but %s lags", self.number, database)
+        return published
 
 
 class Warehouse:

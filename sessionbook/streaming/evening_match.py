@@ -16,13 +16,13 @@ from sessionbook.operators.joins import small_lookup_join
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import BOND_FEEDS, LISTING_KEY
 from sessionbook.sources.warehouse import Draft
-from sessionbook.streaming.arrival_table import ArrivalTable, around, arrival_days
+from sessionbook.streaming.arrivals import append_arrivals, around, arrival_days, read_arrivals
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream, dated
 
 _DAY_KEY = (*LISTING_KEY, "dt")
 _MAX_DISTANCE_MICROS = 24 * 3_600 * 1_000_000
-_ARRIVALS = ArrivalTable("bond_arrivals")
+_ARRIVALS = "bond_arrivals"
 
 EVENING_MATCHES = KeyedTable("evening_matches", (*_DAY_KEY, "loaded_at"))
 
@@ -36,10 +36,11 @@ def start_evening_match(stream: FeedStream) -> StreamingQuery:
 def _stage(draft: Draft, batch: DataFrame) -> None:
     """Look back only at the batch's own keys, on the days of arrival that can hold partners."""
     nearby, affected = batch, F.lit(True)
-    if _ARRIVALS.name in draft.tables:
+    if _ARRIVALS in draft.tables:
         days = arrival_days(batch)
         keys = batch.select(*_DAY_KEY).distinct()
-        earlier = small_lookup_join(_ARRIVALS.read(draft, around(days, 2)), keys, _DAY_KEY)
+        earlier = read_arrivals(draft, _ARRIVALS, around(days, 2))
+        earlier = small_lookup_join(earlier, keys, _DAY_KEY)
         nearby, affected = batch.unionByName(earlier), utc_day("loaded_at").isin(*around(days, 1))
 
     def match() -> None:
@@ -47,7 +48,7 @@ def _stage(draft: Draft, batch: DataFrame) -> None:
         main = nearby.where("feed = 'bond_main'")
         EVENING_MATCHES.upsert(draft, _matches(evening, main, find_hot_keys(nearby, _DAY_KEY)))
 
-    concurrently(draft.spark, match, lambda: _ARRIVALS.append(draft, batch))
+    concurrently(draft.spark, match, lambda: append_arrivals(draft, _ARRIVALS, batch))
 
 
 def _matches(evening: DataFrame, main: DataFrame, hot: HotKeys) -> DataFrame:

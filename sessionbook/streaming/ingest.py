@@ -12,12 +12,12 @@ from sessionbook.operators.joins import join_on
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import FEEDS
 from sessionbook.sources.warehouse import Draft, Version
-from sessionbook.streaming.arrival_table import ArrivalTable, arrival_days
+from sessionbook.streaming.arrivals import append_arrivals, arrival_days, read_arrivals
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
 
-INGESTED_ROWS = ArrivalTable("ingested_rows")
-INGEST_QUARANTINE = ArrivalTable("ingest_quarantine")
+INGESTED_ROWS = "ingested_rows"
+INGEST_QUARANTINE = "ingest_quarantine"
 _ARRIVALS = KeyedTable("ingest_arrivals", ("feed", "dt"))
 
 
@@ -34,8 +34,8 @@ def start_ingest(stream: FeedStream) -> StreamingQuery:
 def ingest_counts(version: Version) -> DataFrame:
     """Count per feed and day the rows stored, quarantined and dropped as repeats."""
     arrived = _ARRIVALS.read(version).selectExpr("feed", "dt", "'valid' as kind", "rows")
-    stored = INGESTED_ROWS.read(version).selectExpr("feed", "dt", "'stored'", "1")
-    quarantined = INGEST_QUARANTINE.read(version).selectExpr("feed", "dt", "'quarantined'", "1")
+    stored = version.read(INGESTED_ROWS).selectExpr("feed", "dt", "'stored'", "1")
+    quarantined = version.read(INGEST_QUARANTINE).selectExpr("feed", "dt", "'quarantined'", "1")
     kinds = ("stored", "quarantined", "valid")
     return (
         arrived.union(stored)
@@ -54,15 +54,15 @@ def _stage(draft: Draft, batch: DataFrame) -> None:
         draft.spark,
         lambda: _store_new_rows(draft, valid),
         lambda: _ARRIVALS.accumulate(draft, arrivals, {"rows": add}),
-        lambda: INGEST_QUARANTINE.append(draft, invalid_rows(batch)),
+        lambda: draft.append(INGEST_QUARANTINE, invalid_rows(batch)),
     )
 
 
 def _store_new_rows(draft: Draft, valid: DataFrame) -> None:
     rows = valid.distinct()
-    if INGESTED_ROWS.name in draft.tables:
+    if INGESTED_ROWS in draft.tables:
         span = valid.select(*(F.unix_micros(end("loaded_at")) for end in (F.min, F.max))).first()
         within = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
-        stored = INGESTED_ROWS.read(draft, arrival_days(valid)).where(within)
+        stored = read_arrivals(draft, INGESTED_ROWS, arrival_days(valid)).where(within)
         rows = join_on(rows, stored, valid.columns, "left_anti")
-    INGESTED_ROWS.append(draft, rows)
+    append_arrivals(draft, INGESTED_ROWS, rows)

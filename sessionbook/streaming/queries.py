@@ -12,7 +12,7 @@ from sessionbook.plans.tables import adopt_unless_present
 from sessionbook.sources.scratch import output_warehouse
 from sessionbook.sources.tables import Tables
 from sessionbook.streaming import evening_match, ingest, monitors, status_events
-from sessionbook.streaming.register_upsert import start_register_upsert
+from sessionbook.streaming.register_upsert import run_register_stream
 from sessionbook.streaming.runner import FeedStream
 
 
@@ -74,7 +74,7 @@ def stream_register_upsert(
     """Make the daily run from streaming feeds, starting from the stored tables."""
     stream = _stream(spark, folder, output)
     adopt_unless_present(stream.warehouse, stream.inputs)
-    start_register_upsert(stream, clock).awaitTermination()
+    run_register_stream(stream, clock)
     return Tables(spark, stream.warehouse_folder).register()
 
 

@@ -4,141 +4,124 @@ The merge rules read old values, so merging batch upon batch would not end where
 does. Instead each batch is folded into stored session bounds, and those are judged afresh against
 the rows that the run started from. Rows that an earlier batch published keep their ids.
 
-The first pass of a run judges every session. After it only a batch's own keys can change, so the
-tables are partitioned by a hash of security and board, and a batch rewrites only its partitions.
+The first pass of a run judges every session, like the daily run. A later batch judges only the keys
+whose bounds it moves, and copies the other register rows within their buckets. A batch that moves
+no bounds writes neither table.
 """
 
-from collections.abc import Collection, Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sessionbook.clock import RunClock
 from sessionbook.feeds.quarantine import invalid_rows
 from sessionbook.functions.validity import is_valid
+from sessionbook.operators.joins import join_on
 from sessionbook.plans.id_counters import last_id
-from sessionbook.plans.intake import fold_in
+from sessionbook.plans.run_log import LoggedStart, Start
 from sessionbook.plans.runs import Step, is_last_run, stage_run
-from sessionbook.plans.upsert import COPY_IDENTITY, stage_upsert
-from sessionbook.register.bounds import partial_bounds
+from sessionbook.plans.upsert import COPY_IDENTITY, StoredPlan, stage_upsert, store_plan
+from sessionbook.plans.writes import HISTORY_ROWS, append_history, history_rows, write_register
+from sessionbook.register.bounds import combined_bounds, partial_bounds
+from sessionbook.register.layout import layout_of
 from sessionbook.register.source import session_source
-from sessionbook.runtime import concurrently, shuffle_partitions
-from sessionbook.schemas import FEEDS, HISTORY, LISTING_KEY, REGISTER
-from sessionbook.sources.tables import Tables
+from sessionbook.runtime import concurrently
+from sessionbook.schemas import FEEDS, HISTORY, REGISTER, SESSION_KEY
+from sessionbook.sources.scratch import Scratch
 from sessionbook.sources.warehouse import Draft, Version
-from sessionbook.streaming.arrival_table import ArrivalTable
-from sessionbook.streaming.runner import FeedStream
+from sessionbook.streaming.keyed_table import KeyedTable
+from sessionbook.streaming.runner import FeedStream, follow
 
 STREAMED_RUN = "streamed_run"
-STREAMED_QUARANTINE = ArrivalTable("streamed_quarantine")
-_BOUNDS = "streamed_bounds"
-# Of the current run: the register that it started from, its history rows, and every id that it
-# has given to a history row, even to one that a later batch took back.
-_START, _COPIES, _COPY_IDS = "streamed_start", "streamed_copies", "streamed_copy_ids"
+STREAMED_QUARANTINE = "streamed_quarantine"
 
-# Warehouse notes: the version that the current run started from, and the number of partitions.
+_BOUNDS = KeyedTable("streamed_bounds", SESSION_KEY)
+# Every id that the current run has given to a history row, even to one that it took back.
+_COPY_IDS = "streamed_copy_ids"
+# Warehouse note: the version that the current run started from.
 _START_VERSION = "streamed_run_start"
-_BUCKETS = "streamed_run_buckets"
 
 
-def start_register_upsert(stream: FeedStream, clock: RunClock) -> StreamingQuery:
-    """Publish register and history together after each batch. The tables must exist.
+def run_register_stream(stream: FeedStream, clock: RunClock, start: Start = Start()) -> None:
+    """Publish register and history together after each batch, until the stream ends.
 
-    Started again with the same clock, the job goes on with the same run. With a later clock it
-    begins a new run at once, so that sessions end by silence even on a day without files.
+    The tables must exist. Started again with the same clock, the job goes on with the same run.
+    With a later clock it begins a new run at once, so that sessions end by silence even on a day
+    without files. Each start is one row of the run log, which follows its progress.
     """
-    published = stream.warehouse.latest()
-    new_run = _BOUNDS in published.tables and not is_last_run(published, STREAMED_RUN, clock)
-    stage = partial(_stage, inputs=stream.inputs, clock=clock)
-    return stream.start(STREAMED_RUN, FEEDS, stage, begin_empty=new_run)
-
-
-class _Buckets(Draft):
-    """Some partitions of a draft's tables, which can be worked on like a draft of their own."""
-
-    def __init__(self, whole: Draft, bucket: Column, chosen: Collection[int]):
-        super().__init__(whole.warehouse, whole.number, {}, whole.notes)
-        self._whole = whole
-        self._bucket = bucket
-        self._names = {f"bucket={number}" for number in chosen}
-
-    def borrow(self, table: str, name: str) -> None:
-        """Take the chosen partitions of one of the whole draft's tables, if it has that."""
-        if table in self._whole.tables:
-            schema, folders = self._whole.table(table)
-            self.link(name, schema, [folder for folder in folders if self._is_chosen(folder)])
-
-    def give_back(self, name: str, table: str) -> None:
-        """Let a table of this draft take the place of those partitions in the whole one."""
-        schema, written = self.table(name)
-        earlier = self._whole.tables[table].folders if table in self._whole.tables else ()
-        others = [folder for folder in earlier if not self._is_chosen(folder)]
-        self._whole.link(table, schema, [*others, *written])
-
-    def write(self, entry: str, rows: DataFrame) -> Sequence[str]:
-        bucketed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(self.warehouse.folder.path(entry))
-        return self.warehouse.folder.subfolders(entry)
-
-    def _is_chosen(self, folder: str) -> bool:
-        return folder.rpartition("/")[2] in self._names
-
-
-def _stage(draft: Draft, batch: DataFrame, inputs: Tables, clock: RunClock) -> None:
-    inputs.note_as_input_of(draft)
-    merge = partial(_merge, rows=batch.where(is_valid()), listings=inputs.listings(), clock=clock)
+    with LoggedStart(stream.warehouse, STREAMED_RUN, "stream", clock, start) as logged:
+
+        def stage(draft: Draft, batch: DataFrame) -> None:
+            stream.inputs.note_as_input_of(draft)
+            listings = stream.inputs.listings()
+            concurrently(
+                draft.spark,
+                lambda: _merge(draft, batch.where(is_valid()), listings, clock),
+                lambda: draft.append(STREAMED_QUARANTINE, invalid_rows(batch)),
+            )
+
+        latest = stream.warehouse.latest()
+        new_run = _BOUNDS.name in latest.tables and not is_last_run(latest, STREAMED_RUN, clock)
+        query = stream.start(STREAMED_RUN, FEEDS, stage, begin_empty=new_run, usage=logged.usage)
+        follow(query, lambda progress: logged.report_progress(**progress._asdict()))
+
+
+def _merge(draft: Draft, rows: DataFrame, listings: DataFrame, clock: RunClock) -> None:
+    def first_pass(draft: Draft) -> list[Step]:
+        draft.notes[_START_VERSION] = draft.number - 1
+        draft.tables.pop(_COPY_IDS, None)
+        return stage_upsert(draft, session_source(_BOUNDS.read(draft), listings, clock), clock)
+
+    with Scratch(draft.spark) as scratch:
+        moved = _fold_in(draft, rows, scratch)
+        if not is_last_run(draft, STREAMED_RUN, clock):
+            stage_run(draft, STREAMED_RUN, clock, first_pass)
+        elif moved is not None:
+            _judge_again(draft, session_source(moved, listings, clock), moved, clock, scratch)
+
+
+def _fold_in(draft: Draft, rows: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """Upsert and return the bounds, in both classes, of the keys that the rows move, if any."""
+    if _BOUNDS.name not in draft.tables:
+        _BOUNDS.upsert(draft, combined_bounds(partial_bounds(rows)))
+        return _BOUNDS.read(draft)
+    delivered = scratch.store(partial_bounds(rows))
+    stored = scratch.store(_BOUNDS.read(draft, delivered))
+    folded = combined_bounds(stored.unionByName(delivered))
+    moved = scratch.store(join_on(folded, folded.subtract(stored), SESSION_KEY, "left_semi"))
+    if moved.isEmpty():
+        return None
+    _BOUNDS.upsert(draft, moved)
+    return moved
+
+
+def _judge_again(
+    draft: Draft, sessions: DataFrame, moved: DataFrame, clock: RunClock, scratch: Scratch
+) -> None:
+    """Replace what the run has made of some keys by what their sessions now call for."""
+    layout, start = layout_of(draft), draft.warehouse.version(draft.notes[_START_VERSION])
+    keys = moved.select(*SESSION_KEY).distinct()
+    as_started = layout.join(layout.read(start), layout.place(keys), "left_semi")
+    plan = store_plan(draft, as_started, sessions, clock, scratch)
+
+    others = layout.join(layout.read(draft), layout.place(keys), "left_anti")
+    inserted = draft.read(REGISTER).where(F.col("id") > last_id(start, REGISTER))
     concurrently(
         draft.spark,
-        lambda: stage_run(draft, STREAMED_RUN, clock, merge),
-        lambda: STREAMED_QUARANTINE.append(draft, invalid_rows(batch)),
+        lambda: write_register(draft, others.unionByName(plan.register_rows(draft, inserted))),
+        lambda: _replace_copies(draft, start, plan, keys),
     )
 
 
-def _merge(draft: Draft, rows: DataFrame, listings: DataFrame, clock: RunClock) -> list[Step]:
-    """Judge the partitions that the rows call for; the steps count the sessions in those."""
-    every = range(draft.notes.setdefault(_BUCKETS, shuffle_partitions(draft.spark)))
-    bucket = F.pmod(F.xxhash64(*LISTING_KEY), len(every))
-    if is_last_run(draft, STREAMED_RUN, clock):
-        start = draft.warehouse.version(draft.notes[_START_VERSION])
-        if _START not in draft.tables:
-            copy = _Buckets(draft, bucket, every)
-            copy.link(_START, start.table(REGISTER).schema)
-            copy.append(_START, start.read(REGISTER))
-            copy.give_back(_START, _START)
-        chosen = [number for (number,) in rows.select(bucket).distinct().collect()]
-        part, listings = _Buckets(draft, bucket, chosen), listings.where(bucket.isin(chosen))
-        issued = _rewind(part, start)
-    else:
-        start = draft.warehouse.version(draft.number - 1)
-        draft.notes[_START_VERSION] = start.number
-        for table in (REGISTER, _START, _COPIES, _COPY_IDS):
-            draft.tables.pop(table, None)
-        part, issued = _Buckets(draft, bucket, every), {}
-        part.link(REGISTER, *start.table(REGISTER))
-
-    history_schema, earlier_history = start.table(HISTORY)
-    part.link(HISTORY, history_schema)
-    part.borrow(_BOUNDS, _BOUNDS)
-    sessions = session_source(fold_in(part, partial_bounds(rows), _BOUNDS), listings, clock)
-    steps = stage_upsert(part, sessions, clock, issued=issued)
-    for name, table in ((_BOUNDS, _BOUNDS), (REGISTER, REGISTER), (HISTORY, _COPIES)):
-        part.give_back(name, table)
-    draft.link(HISTORY, history_schema, [*earlier_history, *draft.table(_COPIES).folders])
-    return steps
-
-
-def _rewind(part: _Buckets, start: Version) -> dict[str, DataFrame]:
-    """Put the register back to the start of the run, and return the ids given out since."""
-    for table in (REGISTER, _COPIES, _COPY_IDS):
-        part.borrow(table, table)
-    inserted = part.read(REGISTER).where(F.col("id") > last_id(start, REGISTER))
-    part.borrow(_START, REGISTER)
-
-    copy_ids = part.read(_COPIES).select("id", *LISTING_KEY, *COPY_IDENTITY)
-    if _COPY_IDS in part.tables:
-        copy_ids = copy_ids.union(part.read(_COPY_IDS)).distinct()
-    copy_ids = part.replace(_COPY_IDS, copy_ids)
-    part.give_back(_COPY_IDS, _COPY_IDS)
-    return {REGISTER: inserted, HISTORY: copy_ids}
+def _replace_copies(draft: Draft, start: Version, plan: StoredPlan, keys: DataFrame) -> None:
+    """Write the run's own history rows anew, after those that it started from."""
+    schema, folders = draft.table(HISTORY)
+    earlier_folders = start.table(HISTORY).folders
+    copies = draft.spark.read.schema(schema).parquet(*folders[len(earlier_folders) :])
+    issued = copies.select("id", *COPY_IDENTITY)
+    if _COPY_IDS in draft.tables:
+        issued = issued.union(draft.read(_COPY_IDS)).distinct()
+    revised = plan.history_rows(draft, draft.replace(_COPY_IDS, issued))
+
+    draft.link(HISTORY, schema, earlier_folders)
+    draft.notes[HISTORY_ROWS] = history_rows(start)
+    append_history(draft, join_on(copies, keys, SESSION_KEY, "left_anti").unionByName(revised))

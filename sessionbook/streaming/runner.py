@@ -2,15 +2,31 @@
 
 import json
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionbook.errors import SessionbookError
+from sessionbook.plans.usage import Usage
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft, Warehouse
 
+# Spark keeps the progress of the latest hundred batches, which take longer than this.
+_POLL_SECONDS = 5
+
+
+class Progress(NamedTuple):
+    """What a stream has done since it was started, by Spark's own progress reports."""
+
+    batches: int = 0
+    # A row counts each time that the job scans its batch.
+    scanned_feed_rows: int = 0
+    slowest_batch_ms: int = 0
+
 
 @dataclass(frozen=True)
 class FeedStream:
@@ -44,15 +60,25 @@ class FeedStream:
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         output_mode: str = "append",
         begin_empty: bool = False,
+        usage: Usage | None = None,
     ) -> StreamingQuery:
         """Start the named job on what ``prepare`` makes of the pooled feeds, or resume it.
 
         ``stage`` writes a batch's effect to a draft, which is published with the stream's id and
         the batch's number. A batch that Spark repeats after a stop thus has no second effect, and a
         job that lost its checkpoint is refused. An empty batch comes first with ``begin_empty``,
-        or if the job is new and has no files yet, so that readers find its tables.
+        or if the job is new and has no files yet, so that readers find its tables. A batch fails
+        while a delivered file lacks a declared column. The work on batches is added to ``usage``.
         """
         warehouse, note, checkpoint = self.warehouse, f"{name}_progress", f"_streams/{name}"
+        landing, checked_files = self.inputs.landing(), set()
+
+        def checked_stage(draft: Draft, batch: DataFrame) -> None:
+            with usage.measuring(self.spark) if usage else nullcontext():
+                delivered = set(landing.feed_files(feeds).select("feed", "path").collect())
+                landing.checked_feed_files(delivered - checked_files)
+                checked_files.update(delivered)
+                stage(draft, batch)
 
         def stream_id() -> str | None:
             if not warehouse.folder.has(f"{checkpoint}/metadata"):
@@ -65,7 +91,7 @@ class FeedStream:
                 # Spark's own state only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            stage(draft, batch)
+            checked_stage(draft, batch)
             draft.notes[note] = {"stream": stream_id(), "batch": number}
             draft.publish()
 
@@ -74,7 +100,7 @@ class FeedStream:
         if progress and progress["stream"] not in (None, stream_id()):
             raise SessionbookError(f"{name} has lost the checkpoint of its published batches")
         if begin_empty or not (progress or self.inputs.feeds(feeds).inputFiles()):
-            stage(first, prepare(self.spark.read.schema(rows.schema).parquet()))
+            checked_stage(first, prepare(self.spark.read.schema(rows.schema).parquet()))
             first.notes.setdefault(note, {"stream": None, "batch": -1})
             first.publish()
 
@@ -89,6 +115,30 @@ class FeedStream:
         )
 
 
+def follow(query: StreamingQuery, report: Callable[[Progress], None]) -> None:
+    """Wait for a stream to end, reporting its totals as batches finish, and raise its failure."""
+    totals, last_batch, active = Progress(), -1, True
+    report(totals)
+    try:
+        while active:
+            with suppress(StreamingQueryException):
+                query.awaitTermination(_POLL_SECONDS)
+            active = query.isActive
+            # A trigger that found no files reports too, but adds no batch.
+            done = [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
+            if new := [batch for batch in done if batch.batchId > last_batch]:
+                last_batch = new[-1].batchId
+                totals = Progress(
+                    totals.batches + len(new),
+                    totals.scanned_feed_rows + sum(batch.numInputRows for batch in new),
+                    max(totals.slowest_batch_ms, *(batch.batchDuration for batch in new)),
+                )
+                report(totals)
+    finally:
+        query.stop()
+    query.awaitTermination()
+
+
 def dated(*columns: Column | str) -> Callable[[DataFrame], DataFrame]:
     """Return the preparation that keeps some columns of the rows that have a trading day."""
     return lambda rows: rows.where("dt is not null").select(*columns)

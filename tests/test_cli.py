@@ -48,6 +48,7 @@ def test_streamed_run_and_saved_report(spark, run, folders, tmp_path):
     run("query", "register_feed_reconciliation", folders[1], "--save", str(tmp_path / "saved"))
     saved = spark.read.parquet(str(tmp_path / "saved"))
     assert [row.match_state for row in saved.collect()] == ["level", "level"]
+    assert "streamed_run" in run("job-report", folders[1])
 
 
 def test_queries_are_listed_with_their_purpose(run):
@@ -68,3 +69,20 @@ def test_daily_run_repair_and_job_report_on_retained_feeds(run, folders):
     assert "repair: 0 sessions" in run("repair", warehouse, warehouse)
     report = run("job-report", warehouse, *job)
     assert report.count("MORNING") == 2 and " 420|" in report and "repair" not in report
+
+
+def test_sql_by_name_and_restored_history(run, folders, tmp_path):
+    run("initial-load", *folders, "--run-time", "2022-04-29T10:00")
+    run("name-tables", folders[1], "from_the_command_line")
+    assert "1 rows inserted" in run("restore-history", *folders)
+    statement = "select securityid, end_session_date from session_history"
+    assert "|EARLY     |2022-04-20" in run("sql", folders[1], statement)
+    assert run("usage-report", folders[1]).count("SUCCEEDED") == 2
+
+
+def test_lookups_by_security_board_and_key(run, folders):
+    run("build-lookup", *folders)
+    lookup = ("lookup", folders[1], "share_main", "EARLY")
+    assert run(*lookup).count("EARLY") == 2
+    assert run(*lookup, "--board", "MAIN", "--key", "1", "7").count("EARLY") == 2
+    assert "EARLY" not in run(*lookup, "--board", "MAIN", "--key", "null", "7")

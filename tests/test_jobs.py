@@ -15,9 +15,11 @@ from sessionbook.plans.daily import run_daily
 from sessionbook.plans.id_counters import last_id
 from sessionbook.plans.initial_load import QUARANTINED_KEYS, run_initial_load
 from sessionbook.plans.intake import fold_in
-from sessionbook.plans.runs import Start, read_run_log
+from sessionbook.plans.run_log import Start, read_run_log
 from sessionbook.plans.tables import adopt_tables, create_tables
+from sessionbook.plans.writes import write_register
 from sessionbook.register.bounds import partial_bounds, session_bounds
+from sessionbook.register.layout import KEY_HASH
 from sessionbook.register.source import session_source
 from sessionbook.reports.runs import run_history, run_status
 from sessionbook.reports.scheduler import of_job
@@ -118,12 +120,13 @@ def test_a_run_may_not_precede_the_published_one(warehouse, clean_folder):
 
 
 def test_a_failed_run_is_logged_and_publishes_neither_table(warehouse, clean_folder, monkeypatch):
-    def lose_the_disk(*_):
+    def lose_the_disk(draft, rows):
+        write_register(draft, rows)
         raise OSError("disk lost")
 
     before = adopt(warehouse, clean_folder)
     with monkeypatch.context() as patch:
-        patch.setattr(upsert, "check_written", lose_the_disk)
+        patch.setattr(upsert, "write_register", lose_the_disk)
         with pytest.raises(RunFailed, match="daily_run .* failed: disk lost") as failure:
             daily(warehouse, clean_folder)
     assert isinstance(failure.value.__cause__, OSError)
@@ -233,7 +236,7 @@ def test_import_replaces_the_tables_and_describes_them(spark, warehouse, clean_f
         assert column.max_bytes == max(widths, default=None)
         assert column.description
     for table in (REGISTER, HISTORY):
-        files = spark.read.parquet(*warehouse.latest().table(table).folders)
+        files = spark.read.parquet(*warehouse.latest().table(table).folders).drop(KEY_HASH)
         assert_same_rows(files, Tables(spark, odd_folder).read(table))
         assert all(field.metadata["comment"] for field in files.schema)
 

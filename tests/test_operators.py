@@ -6,10 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from sessionbook.errors import ConstraintViolation
 from sessionbook.operators.as_of import attach_next_mark
 from sessionbook.operators.components import component_roots
-from sessionbook.operators.constraints import enforce
+from sessionbook.operators.constraints import count_violations
 from sessionbook.operators.day_sets import days_by_key
 from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.ids import assign_ids
@@ -152,6 +151,5 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 def test_constraints_count_null_keys_as_equal(spark):
     rows = spark.createDataFrame([(1, None), (1, None), (1, 2), (None, 2)], "a int, b int")
-    with pytest.raises(ConstraintViolation) as refusal:
-        enforce("pairs", rows, {"a_missing": "a is null", "b_range": "b > 9"}, ["a", "b"])
-    assert refusal.value.violations == {"a_missing": 1, "repeated_key": 1}
+    counts = count_violations(rows, {"a_missing": "a is null", "b_range": "b > 9"}, ["a", "b"])
+    assert counts.first().asDict() == {"a_missing": 1, "b_range": 0, "repeated_key": 1}

@@ -7,10 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from sessionbook.errors import PublishConflict, SchemaMismatch, SessionbookError
-from sessionbook.feeds.queries import feed_union
+from sessionbook.feeds.queries import feed_quarantine, feed_union
+from sessionbook.plans.usage import Usage
+from sessionbook.schemas import BOND_FEED_SCHEMA, SCHEMAS
+from sessionbook.sources import columns
 from sessionbook.sources.scratch import Scratch, shared_folder
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
+from sessionbook.streaming.queries import stream_feed_ingest
 from tests.support.compare import assert_same_rows
 from tests.support.landing import Landing
 from tests.support.rows import feed_row, write_tables
@@ -89,6 +93,32 @@ def test_every_file_of_a_feed_must_have_every_column(spark, tmp_path, column):
         feed_union(spark, landing.folder)
 
 
+@pytest.mark.parametrize("session", [2_147_470_813, 2**31 - 1])
+def test_an_extreme_session_number_is_quarantined_by_jobs_and_streams(spark, tmp_path, session):
+    folder = write_tables(tmp_path, share_main=[feed_row("A", -1, tradingsession=session)])
+    assert feed_quarantine(spark, folder).first().reasons == "tradingsession_range"
+    assert stream_feed_ingest(spark, folder).first().quarantined_rows == 1
+
+
+def test_no_value_passes_for_a_missing_column_nor_hides_one(spark, tmp_path):
+    defaults = {f.name: columns._DEFAULTS[f.dataType.simpleString()] for f in BOND_FEED_SCHEMA}
+    row = spark.range(1).selectExpr(*defaults.values()).toDF(*defaults)
+    feed, tables = str(tmp_path / "bond_main.parquet"), Tables(spark, str(tmp_path))
+    row.withColumnRenamed("dt", "DT").write.parquet(feed)
+    spark.range(1).to(BOND_FEED_SCHEMA).write.parquet(feed, "append")
+    tables.require_columns("bond_main")
+
+    row.drop("typecode").write.parquet(feed, "append")
+    with pytest.raises(SchemaMismatch, match="lacks the columns typecode in"):
+        tables.require_columns("bond_main")
+
+
+def test_whole_files_are_checked_in_one_job_that_reads_no_row(spark, medium_folder):
+    with Usage().measuring(spark) as usage:
+        Tables(spark, medium_folder).require_columns(*SCHEMAS)
+    assert (usage.spark_jobs, usage.rows_read) == (1, 0)
+
+
 def test_a_feed_may_be_partitioned_by_day_with_columns_in_any_order(spark, tmp_path, odd_folder):
     original = Tables(spark, odd_folder)
     rows = original.read("bond_evening")
@@ -121,6 +151,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 3
 
 
+def test_overlapping_scratch_blocks_leave_the_settings_as_they_were(spark):
+    before, first, second = spark.conf.getAll, Scratch(spark), Scratch(spark)
+    first.__enter__()
+    with second:
+        first.__exit__()
+        assert spark.conf.getAll != before
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SessionbookError, match="spark.checkpoint.dir"):

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from sessionbook.catalog import named_queries
 from sessionbook.clock import RunClock
 from sessionbook.errors import SessionbookError
+from sessionbook.plans.run_log import read_run_log
 from sessionbook.schemas import HISTORY, REGISTER, SESSION_KEY
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft
-from sessionbook.streaming import monitors, queries, status_events
-from sessionbook.streaming.arrival_table import ArrivalTable, arrival_days
+from sessionbook.streaming import monitors, queries, register_upsert, status_events
+from sessionbook.streaming.arrivals import append_arrivals, arrival_days, read_arrivals
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
 from tests.support.compare import assert_same_but_for_new_ids, assert_same_rows, expected, records
@@ -85,7 +86,8 @@ def test_a_file_without_a_column_stops_a_stream_until_it_is_mended(
         return named_queries()[name](spark, landing.folder, output=warehouse.folder.uri)
 
     pq.write_table(whole.drop_columns(column), path)
-    with pytest.raises(StreamingQueryException, match=f"lacks the column {column} in .*/2.parquet"):
+    refusal = f"lacks the columns {column} in .*/2.parquet"
+    with pytest.raises(StreamingQueryException, match=refusal):
         run()
     pq.write_table(whole, path)
     assert sorted(row.securityid for row in run().collect()) == ["A", "B"]
@@ -160,17 +162,16 @@ def test_an_evening_row_is_revised_by_a_partner_up_to_a_day_away(spark, warehous
 
 
 def test_an_arrival_table_hides_unpublished_rows_and_opens_only_the_days_asked(spark, warehouse):
-    table = ArrivalTable("arrivals")
     for offset, published in ((-3, True), (-2, False), (-2, True), (-1, True), (-1, False)):
         draft = warehouse.draft()
-        table.append(draft, spark.range(1).select(F.lit(at(offset, 23)).alias("loaded_at")))
+        row = spark.range(1).select(F.lit(at(offset, 23)).alias("loaded_at"))
+        append_arrivals(draft, "arrivals", row)
         if published:
             draft.publish()
     latest = warehouse.latest()
-    assert arrival_days(table.read(latest)) == {day(-3), day(-2), day(-1)}
-    assert table.read(latest).count() == 3
-    assert len(table.read(latest, [day(-3), day(-9)]).inputFiles()) == 1
-    assert len(latest.table("arrivals").folders) == 1
+    assert arrival_days(latest.read("arrivals")) == {day(-3), day(-2), day(-1)}
+    assert latest.read("arrivals").count() == 3
+    assert len(read_arrivals(latest, "arrivals", [day(-3), day(-9)]).inputFiles()) == 1
 
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("stream_")])
@@ -194,17 +195,42 @@ def test_a_copy_that_is_taken_back_and_archived_again_keeps_its_id(spark, wareho
     closed = {"matdate": day(90), "end_session_date": day(-10), "max_dayoftrade": day(-10)}
     stored = [register_row(n, f"B{n}", **closed) for n in range(40)]
     landing = Landing(tmp_path / "landing", {"session_register": stored})
-    ids, folders = [], []
+    ids = []
     for offset in (-11, -10, -1):
         landing.deliver(bond_main=[feed_row("B0", offset, matdate=day(60))])
         register = queries.stream_register_upsert(
             spark, landing.folder, output=warehouse.folder.uri
         )
         ids.append([row.id for row in warehouse.latest().read(HISTORY).collect()])
-        folders.append(set(warehouse.latest().table(REGISTER).folders))
     assert ids == [[1], [], [1]]
     assert register.count() == 40
-    assert len(folders[2] - folders[1]) == 1 < len(folders[2]) == len(folders[0])
+
+
+def test_a_later_batch_judges_only_the_keys_it_moves_and_shuffles_no_other(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    landing, judged, store_plan = Landing(tmp_path / "landing", {}), [], register_upsert.store_plan
+
+    def watched(*arguments):
+        plan = store_plan(*arguments)
+        judged.append(sorted(row.securityid for row in plan.rows.collect()))
+        return plan
+
+    def tables_after(*rows):
+        landing.deliver(share_main=list(rows))
+        queries.stream_register_upsert(spark, landing.folder, output=warehouse.folder.uri)
+        return [warehouse.latest().table(name) for name in (REGISTER, HISTORY)]
+
+    monkeypatch.setattr(register_upsert, "store_plan", watched)
+    tables_after(*(feed_row(f"S{n}", offset) for n in range(2_000) for offset in (-9, -7)))
+    moved = tables_after(feed_row("S1", -1), feed_row("S2", -8), feed_row("NEW", -1))
+    assert tables_after(feed_row("S1", -1), feed_row("S3", -8)) == moved
+
+    assert judged == [["NEW", "S1"]]
+    assert warehouse.latest().read(REGISTER).where("end_session_date is null").count() == 2
+    starts = read_run_log(warehouse).orderBy("started_at").collect()
+    first, *later = (start.rows_shuffled for start in starts)
+    assert max(later) < 200 < 2_000 < first
 
 
 def test_a_streamed_run_closes_silent_sessions_on_a_day_without_files(spark, warehouse, tmp_path):
