@@ -1,55 +1,154 @@
 """Plan a packing from the histogram of lengths, whose size depends on the capacity alone.
 
 A *configuration* is a choice of lengths that fit one sequence. The configuration linear program
-asks for the least total amount of configurations that covers the histogram. It is solved
-approximately by multiplicative weights, as in Plotkin, Shmoys and Tardos, "Fast Approximation
-Algorithms for Fractional Packing and Covering Problems" (1995), and the solution is then rounded.
+asks for the least total amount of configurations that covers the histogram. It is solved by
+multiplicative weights on both of its sides: a length gets dearer while it is short of cover, and a
+configuration grows while its lengths are worth more than the one sequence that it costs. A knapsack
+finds the configurations that are worth most at the current prices. It also turns those prices into
+a lower bound, and the solver stops once its cover comes close to that.
+
+The amounts are rounded a part at a time, and the program is solved again for the pieces left.
 """
 
 from collections import Counter
+from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 
+# The lengths in a sequence, longest first.
 Configuration = tuple[int, ...]
 
-# The part of any one length's demand that a step may cover.
-_STEP = 0.5
-# The price of a length falls by this share while its demand is covered.
-_PRICE_DECAY = 0.02
-# Prices start out a little convex, as long pieces are the harder ones to place.
-_PRICE_POWER = 1.02
+# A cover is close enough to a bound within this share of it and this part of one sequence.
+_RELATIVE_GAP, _ABSOLUTE_GAP = 5e-5, 0.05
+_MAX_PRICINGS, _OFFERS_PER_PRICING, _UPDATES_PER_PRICING = 100, 128, 30
+# The updates are stable while the product of their two rates is below one.
+_PRICE_RATE, _AMOUNT_RATE = 0.3, 2.5
+# A new configuration starts with the first share of what its scarcest length allows, and is
+# forgotten when it has shrunk to the second.
+_NEW_SHARE, _FORGOTTEN_SHARE = 1e-2, 1e-5
+# Each rounding settles at least this share of the sequences, which bounds how many it takes.
+_ROUNDED_SHARE = 0.5
 
 
-def plan_packing(histogram: np.ndarray) -> Counter[Configuration]:
-    """Return how many sequences of each configuration hold exactly the given pieces.
+class Solution(NamedTuple):
+    """Fractional amounts that cover a histogram, and a number of sequences that none can beat."""
 
-    ``histogram[n]`` counts the pieces of length ``n``, and its last index is the capacity.
-    """
-    return round_solution(solve_configuration_program(histogram), histogram)
+    amounts: Counter[Configuration]
+    lower_bound: float
 
 
-def solve_configuration_program(histogram: np.ndarray) -> Counter[Configuration]:
-    """Return fractional amounts of configurations that together cover the histogram.
+def plan_packing(histogram: np.ndarray) -> Counter[Configuration]:
+    """Return how many sequences of each configuration hold exactly the given pieces.
 
-    Each step takes some of the configuration that is worth most at the current prices, and lowers
-    the price of its lengths by a factor that depends on how much of their demand it covered.
+    ``histogram[n]`` counts the pieces of length ``n``, and its last index is the capacity. The
+    pieces that a rounding leaves are also tried by best fit, so the plan is never worse than that.
     """
-    lengths, demand = np.arange(len(histogram)), histogram.astype(float)
-    uncovered, prices = demand.copy(), lengths**_PRICE_POWER
-    amounts = Counter()
+    solution = solve_configuration_program(histogram)
+    fractional = solution.amounts.total() - _ABSOLUTE_GAP
+    settled, left, best = Counter(), histogram.copy(), best_fit(Counter(), histogram)
+    while left.any() and settled.total() + solution.lower_bound < best.total() - 1 + _ABSOLUTE_GAP:
+        settled += _rounded(solution.amounts, left)
+        best = min(best_fit(settled, left), best, key=Counter.total)
+        if _is_close(best.total(), fractional):
+            break
+        solution = solve_configuration_program(left)
+    return best
+
+
+def solve_configuration_program(histogram: np.ndarray) -> Solution:
+    """Improve a greedy cover by pricing and reweighting in turn, and return the best one met."""
+    capacity, present = len(histogram) - 1, np.flatnonzero(histogram).tolist()
+    uniform = {n: (n,) * min(capacity // n, int(histogram[n])) for n in present}
+    amounts = best = _greedy_cover(histogram)
+    prices, bound = np.arange(capacity + 1) / capacity, 0.0
+    for _ in range(_MAX_PRICINGS if present else 0):
+        dearest = sorted(present, key=lambda n: -prices[n] / n)[:_OFFERS_PER_PRICING]
+        offers = best_configurations(prices, histogram, dearest)
+        bound = max(bound, histogram @ prices / prices[list(offers[0])].sum())
+        if _is_close(best.total(), bound):
+            break
+        pool = _Pool([*amounts, *offers, *uniform.values()], histogram)
+        weights, prices = pool.reweighted(amounts, prices)
+        amounts = Counter({key: w for key, w in zip(pool.configurations, weights.tolist()) if w})
+        missing = (histogram - pool.covered(weights)).tolist()
+        rest = Counter({own: missing[n] / len(own) for n, own in uniform.items() if missing[n] > 0})
+        best = min(best, amounts + rest, key=Counter.total)
+    return Solution(best, bound)
+
+
+def _is_close(total: float, bound: float) -> bool:
+    """Sequences are whole, so the bound may be rounded up."""
+    return total <= max(ceil(bound - 1e-9) + _ABSOLUTE_GAP, bound * (1 + _RELATIVE_GAP))
+
+
+def _greedy_cover(histogram: np.ndarray) -> Counter[Configuration]:
+    """Fill sequences as full as the uncovered pieces allow, preferring long pieces a little."""
+    prices, uncovered = np.arange(len(histogram)) ** 1.02, histogram.astype(float)
+    capacity, amounts = len(histogram) - 1, Counter()
+    # Two pieces that fill a sequence exactly are never better off apart, and need no knapsack.
+    pairs = ((capacity - n, n) for n in range(1, (capacity + 1) // 2))
     while uncovered.any():
-        configuration = best_configuration(prices, np.ceil(uncovered).astype(np.int64))
+        pair = next((pair for pair in pairs if uncovered[list(pair)].all()), None)
+        configuration = pair or best_configurations(prices, np.ceil(uncovered).astype(np.int64))[0]
         used, copies = np.unique(configuration, return_counts=True)
-        amount = (np.minimum(np.ceil(_STEP * demand[used]), uncovered[used]) / copies).min()
-        amounts[configuration] += amount
-        prices[used] *= (1 - _PRICE_DECAY) ** (amount * copies / demand[used])
-        uncovered[used] -= amount * copies
-        uncovered[uncovered < 1e-12 * demand] = 0
+        amounts[configuration] = (uncovered[used] / copies).min()
+        uncovered[used] -= amounts[configuration] * copies
+        uncovered[uncovered < 1e-12 * histogram] = 0
     return amounts
 
 
-def best_configuration(prices: np.ndarray, supply: np.ndarray) -> Configuration:
-    """Solve the bounded knapsack by dynamic programming over bundles of 1, 2, 4... pieces."""
+class _Pool:
+    """Some configurations as a sparse matrix of how many pieces of each length they hold."""
+
+    def __init__(self, configurations: list[Configuration], histogram: np.ndarray):
+        self.configurations = list(dict.fromkeys(configurations))
+        entries = [
+            (number, length, copies)
+            for number, configuration in enumerate(self.configurations)
+            for length, copies in Counter(configuration).items()
+        ]
+        self._numbers, self._lengths, self._copies = np.array(entries).T.copy()
+        self._demand = histogram
+        firsts = np.searchsorted(self._numbers, np.arange(len(self.configurations)))
+        self._affordable = np.minimum.reduceat(histogram[self._lengths] // self._copies, firsts)
+
+    def covered(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self._lengths, self._copies * amounts[self._numbers], len(self._demand))
+
+    def worth(self, prices: np.ndarray) -> np.ndarray:
+        return np.bincount(self._numbers, self._copies * prices[self._lengths])
+
+    def reweighted(
+        self, earlier: Counter[Configuration], prices: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the averages of amounts and prices over a series of multiplicative updates."""
+        amounts = np.array([earlier[key] for key in self.configurations], float)
+        new = (amounts == 0) & (self.worth(prices) >= 1)
+        amounts[new] = _NEW_SHARE * self._affordable[new]
+        # The more lengths there are, the closer their prices stay to their share of a sequence.
+        balance = np.sqrt(np.count_nonzero(self._demand))
+        price_rate, amount_rate = _PRICE_RATE / balance, _AMOUNT_RATE * balance
+        covered, mean_amounts, mean_prices = self.covered(amounts), 0.0, 0.0
+        for _ in range(_UPDATES_PER_PRICING):
+            amounts = amounts * np.exp(np.minimum(amount_rate * (self.worth(prices) - 1), 1))
+            covered, before = self.covered(amounts), covered
+            # Prices answer to the cover that its last change foretells, or both sides would circle.
+            shortage = (self._demand - 2 * covered + before) / self._demand.clip(min=1)
+            prices = prices * np.exp(price_rate * shortage.clip(-1, 1))
+            mean_amounts += amounts / _UPDATES_PER_PRICING
+            mean_prices += prices / _UPDATES_PER_PRICING
+        return mean_amounts * (mean_amounts > _FORGOTTEN_SHARE * self._affordable), mean_prices
+
+
+def best_configurations(
+    prices: np.ndarray, supply: np.ndarray, firsts: Sequence[int] = ()
+) -> list[Configuration]:
+    """Return the dearest configuration, and then the dearest completion of each of ``firsts``.
+
+    This is the bounded knapsack, by dynamic programming over bundles of 1, 2, 4... pieces.
+    """
     capacity, bundles = len(prices) - 1, []
     for length in np.flatnonzero(supply).tolist():
         left, copies = min(int(supply[length]), capacity // length), 1
@@ -62,33 +161,50 @@ def best_configuration(prices: np.ndarray, supply: np.ndarray) -> Configuration:
     for choice, (length, copies) in zip(taken, bundles):
         size = length * copies
         with_bundle, without = best[:-size] + copies * prices[length], best[size:]
-        np.greater(with_bundle, without, out=choice[size:])
+        np.greater_equal(with_bundle, without, out=choice[size:])
         np.maximum(with_bundle, without, out=without)
 
-    room, configuration = capacity, ()
-    for choice, (length, copies) in zip(taken[::-1], reversed(bundles)):
-        if choice[room]:
-            room, configuration = room - length * copies, configuration + (length,) * copies
-    return configuration
+    def completed(*lengths: int) -> Configuration:
+        room, n_bundles = capacity - sum(lengths), len(bundles)
+        while len(chosen := np.flatnonzero(taken[:n_bundles, room])):
+            n_bundles = chosen[-1]
+            length, copies = bundles[n_bundles]
+            room, lengths = room - length * copies, lengths + (length,) * copies
+        return tuple(sorted(lengths, reverse=True))
+
+    return [completed(), *map(completed, firsts)]
+
+
+def _rounded(amounts: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
+    """Take the whole parts of the amounts out of ``left``, and round up the largest fractions."""
+    taken, wanted = Counter(), _ROUNDED_SHARE * amounts.total()
+
+    def take(configuration: Configuration, count: int) -> int:
+        pieces = Counter(configuration).items()
+        count = min(count, *(int(left[length]) // copies for length, copies in pieces))
+        for length, copies in pieces:
+            left[length] -= count * copies
+        taken[configuration] += count
+        return count
+
+    wanted -= sum(take(key, int(amount)) for key, amount in amounts.most_common() if amount >= 1)
+    for configuration in sorted(amounts, key=lambda key: taken[key] - amounts[key]):
+        if wanted <= 0:
+            break
+        wanted -= take(configuration, 1)
+    return +taken
 
 
-def round_solution(
-    amounts: Counter[Configuration], histogram: np.ndarray
-) -> Counter[Configuration]:
-    """Round the amounts down, and place the pieces left over by best fit, longest first.
+def best_fit(settled: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
+    """Add the pieces left, longest first, each to the fullest sequence that has room for it.
 
     Equal pieces and equal sequences move together, so the work does not grow with their number.
     """
-    capacity, left_over = len(histogram) - 1, histogram.tolist()
+    capacity, left_over = len(left) - 1, left.tolist()
     by_room = [Counter() for _ in range(capacity + 1)]
     by_room[capacity][()] = sum(left_over)
-    for configuration, amount in amounts.items():
-        affordable = min(left_over[n] // configuration.count(n) for n in set(configuration))
-        whole = min(int(amount + 1e-9), affordable)
-        if whole:
-            by_room[capacity - sum(configuration)][configuration] += whole
-            for length in configuration:
-                left_over[length] -= whole
+    for configuration, count in settled.items():
+        by_room[capacity - sum(configuration)][configuration] = count
 
     for length in range(capacity, 0, -1):
         while left_over[length]:

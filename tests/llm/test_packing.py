@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import product
 from random import Random
 
@@ -10,11 +11,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sessionbook.llm import packing_plan
 from sessionbook.llm.packing import assemble_sequences, pack_pieces
 from sessionbook.llm.packing_plan import (
-    best_configuration,
+    best_configurations,
+    best_fit,
     plan_packing,
-    round_solution,
     solve_configuration_program,
 )
 from sessionbook.llm.settings import tokenize
@@ -56,7 +58,7 @@ def test_the_knapsack_finds_the_dearest_configuration(seed):
     random = np.random.default_rng(seed)
     prices, supply = random.random(8) * np.arange(8), np.append(0, random.integers(0, 4, 7))
     choices = np.array(list(product(*(range(count + 1) for count in supply))))
-    found = np.bincount(best_configuration(prices, supply), minlength=8)
+    found = np.bincount(best_configurations(prices, supply)[0], minlength=8)
     assert (found <= supply).all() and found @ np.arange(8) <= 7
     assert found @ prices == pytest.approx((choices[choices @ np.arange(8) <= 7] @ prices).max())
 
@@ -65,7 +67,9 @@ def test_the_knapsack_finds_the_dearest_configuration(seed):
 def test_a_plan_holds_every_piece_and_comes_close_to_the_bound(pieces):
     odds = np.append(0, np.arange(1, 129) * np.exp(-np.arange(128) / 20))
     histogram = np.random.default_rng(0).multinomial(pieces, odds / odds.sum())
-    assert covered(solve_configuration_program(histogram), 128) == pytest.approx(histogram)
+    amounts, lower_bound = solve_configuration_program(histogram)
+    assert (covered(amounts, 128) >= histogram * (1 - 1e-9)).all()
+    assert lower_bound - 1e-3 <= amounts.total() <= 1.001 * lower_bound + 1
     plan = plan_packing(histogram)
     assert (covered(plan, 128) == histogram).all() and max(map(sum, plan)) <= 128
     assert plan.total() <= 1.002 * (histogram @ np.arange(129)) / 128 + 1
@@ -73,8 +77,53 @@ def test_a_plan_holds_every_piece_and_comes_close_to_the_bound(pieces):
 
 def test_the_program_beats_best_fit_alone_where_that_is_misled():
     histogram = np.bincount([51, 27, 26, 23, 23] * 6_000, minlength=101)
-    assert round_solution(Counter(), histogram).total() == 11_000
-    assert plan_packing(histogram).total() <= 9_001
+    assert best_fit(Counter(), histogram).total() == 11_000
+    assert plan_packing(histogram).total() == 9_000
+
+
+@pytest.mark.parametrize(
+    ("counts", "optimum"),
+    [
+        ({600: 1_000, 340: 1_000}, 1_000),
+        ({196: 10, 325: 70, 374: 50, 468: 30, 554: 90, 652: 70}, 160),
+    ],
+)
+def test_only_moving_prices_solve_the_program_where_full_sequences_mislead(
+    counts, optimum, monkeypatch
+):
+    histogram = np.bincount(list(Counter(counts).elements()), minlength=1_025)
+    assert plan_packing(histogram).total() == optimum
+    assert solve_configuration_program(histogram).amounts.total() == pytest.approx(optimum, abs=0.2)
+    monkeypatch.setattr(packing_plan, "_PRICE_RATE", 0)
+    assert solve_configuration_program(histogram).amounts.total() > 1.05 * optimum
+
+
+def test_plans_for_few_lengths_never_lose_to_best_fit_and_meet_their_bound():
+    random, savings = np.random.default_rng(0), []
+    for _ in range(30):
+        histogram, lengths = np.zeros(1_025, int), random.integers(150, 700, random.integers(4, 12))
+        histogram[lengths] = random.integers(10, 1_000, len(lengths))
+        plan = plan_packing(histogram)
+        assert (covered(plan, 1_024) == histogram).all() and max(map(sum, plan)) <= 1_024
+        assert plan.total() < solve_configuration_program(histogram).lower_bound + 2
+        savings.append(best_fit(Counter(), histogram).total() - plan.total())
+    assert 0 <= min(savings) < max(savings)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_small_plans_equal_an_exhaustive_search(seed):
+    random = np.random.default_rng(seed)
+    lengths, counts = random.choice(np.arange(15, 60), 5, False), random.integers(1, 6, 5)
+    choices = (np.array(choice) for choice in product(*(range(n + 1) for n in counts)))
+    fitting = np.array([choice for choice in choices if 0 < choice @ lengths <= 100])
+
+    @cache
+    def fewest(*left):
+        rests = [rest for rest in (left - fitting).tolist() if min(rest) >= 0]
+        return min((1 + fewest(*rest) for rest in rests), default=0)
+
+    histogram = np.bincount(np.repeat(lengths, counts), minlength=101)
+    assert plan_packing(histogram).total() == fewest(*counts.tolist())
 
 
 def test_sequences_are_gapless_and_give_the_documents_back(spark, ids_of):
