@@ -1,5 +1,6 @@
-"""Notices and opening paragraphs of common licenses, named by their SPDX identifiers."""
+"""Whole terms, notices and tags of common licenses, named by their SPDX identifiers."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 PERMISSIVE = "permissive"
@@ -8,12 +9,16 @@ RESTRICTED = "restricted"
 
 
 class Template(NamedTuple):
-    """A wording of a license. Every word of ``required`` must be among those matched."""
+    """A wording of a license. Every word of ``required`` must be among those matched.
+
+    The ``whole`` terms of a license are also found where a text quotes only a part of them.
+    """
 
     license: str
     category: str
     text: str
     required: str = ""
+    whole: bool = False
 
 
 # The Creative Commons licenses: abbreviation, long name and category.
@@ -25,11 +30,13 @@ _COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", RESTRICTED),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
 )
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # The GNU licenses: identifier, the word that sets the family apart, and version.
 _GNU = (
     ("GPL-2.0", "", "2"),
     ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library", "2"),
     ("LGPL-2.1", "Lesser", "2.1"),
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
@@ -42,7 +49,21 @@ _BSD_CLAUSES = """
     binary form must reproduce the above copyright notice, this list of conditions and the following
     disclaimer in the documentation and/or other materials provided with the distribution."""
 
-TEMPLATES = (
+# The licenses whose published terms, without their advice on applying them, are in this folder.
+_TERMS_FOLDER = Path(__file__).with_name("license_texts")
+_WHOLE_TERMS = {
+    PERMISSIVE: "Apache-2.0 Artistic-1.0-Perl CC0-1.0",
+    COPYLEFT: """GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0
+                 MPL-1.1 MPL-2.0""",
+}
+
+_TERMS = tuple(
+    Template(name, category, (_TERMS_FOLDER / f"{name}.txt").read_text("utf-8"), whole=True)
+    for category, names in _WHOLE_TERMS.items()
+    for name in names.split()
+)
+
+_NOTICES = (
     Template(
         "Apache-2.0", PERMISSIVE, "Licensed under the Apache License, Version 2.0", "Apache 2"
     ),
@@ -103,12 +124,24 @@ TEMPLATES = (
         )
     ),
     *(
-        Template(f"CC-{terms}-4.0", category, wording, required)
+        Template(f"CC-{terms}-{version}", category, wording, required)
         for terms, name, category in _COMMONS
+        for version in _COMMONS_VERSIONS
         for wording, required in (
-            (f"Licensed under CC {terms} 4.0", f"CC {terms} 4"),
-            (f"Creative Commons {name} 4.0 International", f"Commons {name} 4"),
+            (f"Licensed under CC {terms} {version}", f"CC {terms} {version}"),
+            (f"Creative Commons {name} {version}", f"Commons {name} {version}"),
         )
     ),
+)
+
+_TAGS = tuple(
+    Template(name, category, f"SPDX-License-Identifier: {name}", f"SPDX {name}")
+    for name, category in dict(template[:2] for template in (*_TERMS, *_NOTICES)).items()
+)
+
+TEMPLATES = (
+    *_TERMS,
+    *_NOTICES,
+    *_TAGS,
     Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved"),
 )

@@ -1,6 +1,7 @@
 """License scans: find license wordings in texts by patience alignment with templates."""
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -9,14 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionbook.llm.alignment import patience_alignment
-from sessionbook.llm.arrays import owners_of
+from sessionbook.llm.arrays import owners_of, ranges, run_starts
 from sessionbook.llm.frames import Columns, with_computed
 from sessionbook.llm.license_templates import TEMPLATES, Template
-from sessionbook.llm.words import Vocabulary, split_terms
+from sessionbook.llm.words import Vocabulary, Words, sequence_hashes, split_terms
 
 _SCHEMA = """
     matches array<struct<license string, category string, coverage double, start int, end int>>"""
 
+# Whole terms are located by runs of so many words. A quotation has at least so many of those, and
+# no longer gap between them; and it is aligned with so many more words at either end.
+_RUN_WORDS, _MIN_RUNS, _MAX_GAP, _MARGIN = 5, 8, 500, 20
+
 
 class Match(NamedTuple):
     """A template found in the words ``start:end`` of a text."""
@@ -28,20 +33,28 @@ class Match(NamedTuple):
     end: int
 
 
+Scored = tuple[int, Match]
+
+
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = 0.8,
+    min_quoted_words: int = 100,
 ) -> DataFrame:
     """Add all ``matches``, best first, and the best's ``license``, ``category`` and ``coverage``.
 
-    Coverage is the share of a template's words that align, regardless of case and punctuation, with
-    a stretch of text at most one and a half times as long. Of overlapping matches, the one with the
-    most matched less missed and inserted words stays, and of tied ones the earlier template.
+    Coverage is the share of a template's words that align with the text, regardless of case and
+    punctuation. A notice needs ``min_coverage`` within a stretch one and a half times as long.
+    Whole terms need ``min_quoted_words``, so half a license is reported with half the coverage. Of
+    overlapping matches, the one with the most matched less missed and inserted words stays; of tied
+    ones, that with the higher coverage and then the earlier template.
 
     A text without a match, null or empty ones included, has a null license and coverage 0. Rows are
     scanned alone and whole, without a shuffle.
     """
-    best = F.get("matches", 0)
-    return with_computed(docs, LicenseScanner(templates, min_coverage).scan, _SCHEMA).withColumns(
+    best, scanner = F.get("matches", 0), LicenseScanner(templates, min_coverage, min_quoted_words)
+    return with_computed(docs, scanner.scan, _SCHEMA).withColumns(
         {
             "license": best["license"],
             "category": best["category"],
@@ -51,34 +64,104 @@ def scan_licenses(
 
 
 class LicenseScanner:
-    """Aligns templates only where counts of their words show that the coverage can be reached."""
+    """Finds notices and whole terms, and keeps the best match of each stretch of a text."""
+
+    def __init__(self, templates: Sequence[Template], min_coverage: float, min_quoted_words: int):
+        if not _words_of(templates).counts.all():
+            raise ValueError("a license template has no words")
+        self._finders = (
+            _Quotations([template for template in templates if template.whole], min_quoted_words),
+            _Notices([template for template in templates if not template.whole], min_coverage),
+        )
+
+    def scan(self, texts: pa.Array) -> Columns:
+        """Return the ``matches`` of each text."""
+        terms, found = split_terms(texts), [[] for _ in range(len(texts))]
+        hashes = terms.hashes()
+        for row, scored in chain(*(finder.find(hashes, terms.bounds) for finder in self._finders)):
+            found[row].append(scored)
+        return {"matches": [_without_overlaps(scored) for scored in found]}
+
+
+class _Quotations:
+    """Aligns long templates once with each region in which a text follows their runs of words."""
+
+    def __init__(self, templates: Sequence[Template], min_words: int):
+        terms = _words_of(templates)
+        self._names = [template[:2] for template in templates]
+        self._words, self._bounds, self._min_words = terms.hashes(), terms.bounds, min_words
+        places, runs = _runs(self._words, self._bounds)
+        self._runs = Vocabulary(runs)
+        # Only a run that a template has once says where in it a text is.
+        cells = self._runs.ids(runs) * len(templates) + owners_of(self._bounds)[places]
+        cells, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
+        self._places = places[firsts[counts == 1]]
+        every_run = np.arange(len(self._runs) + 1) * len(templates)
+        self._place_bounds = np.searchsorted(cells[counts == 1], every_run)
+
+    def find(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Scored]]:
+        starts, runs = _runs(words, bounds)
+        runs = self._runs.ids(runs)
+        starts, runs = starts[runs >= 0], runs[runs >= 0]
+        counts = np.diff(self._place_bounds)[runs]
+        in_text = np.repeat(starts, counts)
+        in_terms = self._places[ranges(self._place_bounds[runs], counts)]
+        rows = np.searchsorted(bounds, in_text, "right") - 1
+        templates = np.searchsorted(self._bounds, in_terms, "right") - 1
+        hits = np.stack([rows, templates, in_text, in_terms])[:, np.lexsort([templates, rows])]
+        # A stray run would cut a quotation in two, so only steady stretches are joined to regions.
+        steady = np.hstack([hits[:, :0], *_regions(hits, _MARGIN)])
+        for region in _regions(steady, _MAX_GAP):
+            row, template = region[:2, 0]
+            text = words[bounds[row] : bounds[row + 1]]
+            spans = region[2:, [0, -1]] - [[bounds[row]], [self._bounds[template]]]
+            if scored := self._aligned(template, text, *(spans + [0, _RUN_WORDS]).tolist()):
+                yield row, scored
+
+    def _aligned(
+        self, template: int, text: np.ndarray, in_text: list[int], in_terms: list[int]
+    ) -> Scored | None:
+        terms = self._words[self._bounds[template] : self._bounds[template + 1]]
+        before = min(_MARGIN, in_terms[0], in_text[0])
+        after = min(_MARGIN, len(terms) - in_terms[1])
+        start = in_text[0] - before
+        quoted = terms[in_terms[0] - before : in_terms[1] + after]
+        pairs = patience_alignment(quoted.tolist(), text[start : in_text[1] + after].tolist())
+        if len(pairs) < max(min(self._min_words, len(terms)), 1):
+            return None
+        (first_term, first), (last_term, last) = pairs[0], pairs[-1]
+        score = 3 * len(pairs) - (last_term - first_term + 1) - (last - first + 1)
+        coverage = len(pairs) / len(terms)
+        return score, Match(*self._names[template], coverage, start + first, start + last + 1)
+
+
+class _Notices:
+    """Aligns short templates wherever counts of their words show that the coverage can be met."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self._templates = tuple(templates)
-        terms = split_terms(pa.array([template.text for template in templates], pa.string()))
-        if not terms.counts.all():
-            raise ValueError("a license template has no words")
+        terms = _words_of(templates)
         self._vocabulary = Vocabulary(terms.hashes())
         self._words = [self._ids(template.text) for template in templates]
         self._required = [set(self._ids(template.required)) for template in templates]
         self._needed = np.ceil(min_coverage * terms.counts - 1e-9).astype(int).clip(min=1)
         self._uses = np.zeros((len(self._vocabulary), len(templates)), np.float32)
         np.add.at(self._uses, (self._vocabulary.ids(terms.hashes()), owners_of(terms.bounds)), 1)
+        self._requires = np.zeros_like(self._uses)
+        for template, words in enumerate(self._required):
+            self._requires[list(words), template] = 1
 
-    def scan(self, texts: pa.Array) -> Columns:
-        """Return the ``matches`` of each text."""
-        terms = split_terms(texts)
-        ids = self._vocabulary.ids(terms.hashes())
+    def find(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Scored]]:
+        ids = self._vocabulary.ids(words)
         known = np.flatnonzero(ids >= 0)
-        holds = np.zeros((len(texts), len(self._vocabulary)), np.float32)
-        holds[owners_of(terms.bounds)[known], ids[known]] = 1
-
-        found = [[] for _ in range(len(texts))]
-        for row, template in np.argwhere(holds @ self._uses >= self._needed):
-            found[row] += self._aligned(template, ids[terms.bounds[row] : terms.bounds[row + 1]])
-        return {"matches": [_without_overlaps(scored) for scored in found]}
-
-    def _aligned(self, template: int, ids: np.ndarray) -> Iterator[tuple[int, Match]]:
+        holds = np.zeros((len(bounds) - 1, len(self._vocabulary)), np.float32)
+        holds[owners_of(bounds)[known], ids[known]] = 1
+        possible = (holds @ self._uses >= self._needed) & ((1 - holds) @ self._requires == 0)
+        for row, template in np.argwhere(possible):
+            for scored in self._aligned(template, ids[bounds[row] : bounds[row + 1]]):
+                yield row, scored
+
+    def _aligned(self, template: int, ids: np.ndarray) -> Iterator[Scored]:
         """Yield score and match for each stretch that starts with a word of the template."""
         words, needed = self._words[template], self._needed[template]
         name, category = self._templates[template][:2]
@@ -100,9 +183,27 @@ class LicenseScanner:
         return self._vocabulary.ids(split_terms(pa.array([text])).hashes()).tolist()
 
 
-def _without_overlaps(scored: list[tuple[int, Match]]) -> list[Match]:
+def _words_of(templates: Sequence[Template]) -> Words:
+    return split_terms(pa.array([template.text for template in templates], pa.string()))
+
+
+def _runs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the start and the hash of every run of words within a text."""
+    starts = ranges(bounds[:-1], (np.diff(bounds) - _RUN_WORDS + 1).clip(min=0))
+    return starts, sequence_hashes(words, starts, _RUN_WORDS)
+
+
+def _regions(hits: np.ndarray, max_step: int) -> list[np.ndarray]:
+    """Cut columns of row, template and their two places where a text stops following a template."""
+    steps = np.diff(hits[2:], prepend=0)
+    breaks = ((steps <= 0) | (steps > max_step)).any(axis=0)
+    parts = np.split(hits, run_starts(*hits[:2], np.cumsum(breaks))[1:], axis=1)
+    return [part for part in parts if part.shape[1] >= _MIN_RUNS]
+
+
+def _without_overlaps(scored: list[Scored]) -> list[Match]:
     kept, taken = [], set()
-    for _, match in sorted(scored, key=lambda entry: -entry[0]):
+    for _, match in sorted(scored, key=lambda entry: (-entry[0], -entry[1].coverage)):
         if taken.isdisjoint(range(match.start, match.end)):
             taken.update(range(match.start, match.end))
             kept.append(match)

@@ -1,15 +1,18 @@
 """License scans on planted notices and on look-alikes."""
 
+import re
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from sessionbook.llm.license_templates import TEMPLATES
+from sessionbook.llm.alignment import patience_alignment
+from sessionbook.llm.license_templates import TEMPLATES, Template
 from sessionbook.llm.licenses import LicenseScanner, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words
 
-SCANNER = LicenseScanner(TEMPLATES, 0.8)
+SCANNER = LicenseScanner(TEMPLATES, 0.8, 100)
+WHOLE = [template for template in TEMPLATES if template.whole]
 
 
 def found_in(text):
@@ -17,6 +20,17 @@ def found_in(text):
     return matches
 
 
+def terms_of(text):
+    return re.findall(r"[a-z0-9]+", text.lower())
+
+
+def edited(random, terms, share):
+    """Drop, replace or double about a share of the words."""
+    edits = ([[], words(random, 1), [term, *words(random, 1)]] for term in terms)
+    parts = (random.choice(e) if random.random() < share else [t] for t, e in zip(terms, edits))
+    return [word for part in parts for word in part]
+
+
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license)
 def test_each_wording_is_told_from_its_relatives_even_if_quoted_twice(template):
     random = Random(0)
@@ -31,6 +45,9 @@ def test_each_wording_is_told_from_its_relatives_even_if_quoted_twice(template):
     [
         ("Licensed under the MIT license.", [("MIT", 0.8)]),
         ("licensed under the terms of the Apache License, Version 2.0", [("Apache-2.0", 1.0)]),
+        ("// SPDX-License-Identifier: MIT", [("MIT", 1.0)]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", [("LGPL-2.1", 1.0)]),
+        ("Licensed under CC BY-SA 3.0", [("CC-BY-SA-3.0", 1.0)]),
         ("Released under the Artistic License.", []),
         ("Licensed under the Apache License, Version 1.0", []),
         ("licensed under the GNU General Public License, version 1", []),
@@ -42,6 +59,43 @@ def test_edited_notices_count_and_look_alikes_do_not(text, wanted):
     assert [(match.license, match.coverage) for match in found_in(text)] == wanted
 
 
+@pytest.mark.parametrize("template", WHOLE, ids=lambda template: template.license)
+def test_edited_terms_get_the_coverage_of_aligning_everything(template):
+    random, terms = Random(0), terms_of(template.text)
+    text = [*words(random, 300), *edited(random, terms, 0.1), *words(random, 300)]
+    [match] = found_in(" ".join(text))
+    assert match.license == template.license
+    assert match.coverage == pytest.approx(len(patience_alignment(terms, text)) / len(terms), 0.01)
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "MPL-1.1"])
+def test_half_a_license_has_half_the_coverage(name):
+    [terms] = (terms_of(template.text) for template in WHOLE if template.license == name)
+    for half in (terms[: len(terms) // 2], terms[len(terms) // 2 :]):
+        [match] = found_in(" ".join(half))
+        assert (match.license, match.coverage) == (name, pytest.approx(0.5, abs=0.01))
+
+
+def test_notices_are_found_wherever_aligning_at_every_start_finds_them():
+    random, outcomes = Random(2), set()
+    for template in [template for template in TEMPLATES if not template.whole] * 2:
+        terms, required = terms_of(template.text), set(terms_of(template.required))
+        text = [*random.choices(terms, k=3), *words(random, 3), *edited(random, terms, 0.25)]
+        stretches = (text[start : start + 3 * len(terms) // 2] for start in range(len(text)))
+        matched = ([terms[i] for i, _ in patience_alignment(terms, part)] for part in stretches)
+        wanted = any(len(m) >= 0.8 * len(terms) - 1e-9 and required <= set(m) for m in matched)
+        [found] = LicenseScanner([template], 0.8, 100).scan(pa.array([" ".join(text)]))["matches"]
+        assert bool(found) == wanted
+        outcomes.add(wanted)
+    assert outcomes == {False, True}
+
+
+def test_of_tied_matches_the_earlier_template_stays():
+    twins = [Template(name, "permissive", "free for all to use") for name in ("B", "A")]
+    [[match]] = LicenseScanner(twins, 0.8, 100).scan(pa.array(["Free for all to use"]))["matches"]
+    assert match.license == "B"
+
+
 def test_odd_rows_have_no_license_and_long_texts_are_read_to_the_end(spark):
     long = prose(Random(1), 100_000) + "\nAll rights reserved. Licensed under CC BY-NC 4.0."
     docs = documents(spark, [(1, text) for text in (*ODD_TEXTS, long)])
