@@ -10,12 +10,14 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbook.llm.arrays import bounds_of, owners_of, random_odd, ranges
 from sessionbook.llm.frames import Columns, valid_text, with_computed
 from sessionbook.llm.words import SPACE, letter_bytes, utf8
+from sessionbook.operators.joins import small_lookup_join
+from sessionbook.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -93,9 +95,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows that lack either are ignored and repeats count once.
 
-    The model is fitted on a sample of whole texts of at most ``max_sample_bytes``, shared equally
-    among the languages. A fifth of it is held back to calibrate the scores and to find the least
-    score above which predictions are right with ``target_precision``.
+    The model is fitted on a sample of at most ``max_sample_bytes``, shared equally among the
+    languages. A text of more than a quarter of a share is drawn in pieces, from anywhere in it. A
+    fifth of the sample is held back to calibrate the scores and to find the least score above which
+    predictions are right with ``target_precision``.
     """
     sample = _sample(examples, max_sample_bytes, seed)
     texts = sample["text"].combine_chunks()
@@ -112,30 +115,34 @@ def train_language_model(
 
 def _sample(examples: DataFrame, max_bytes: int, seed: int) -> pa.Table:
     """Draw texts in the order of their hashes until each language's share of the bytes is full."""
-    usable = examples.select(F.col("lang").cast("string"), valid_text()).withColumns(
-        {
-            "size": F.octet_length("text"),
-            "draw": F.pmod(F.xxhash64(F.lit(seed), "text"), 1 << 52) / (1 << 52),
-        }
-    )
-    usable = usable.where("lang is not null and size > 0")
+    usable = examples.select(F.col("lang").cast("string"), valid_text())
+    usable = usable.where("lang is not null and text != ''")
+    size = F.octet_length("text")
+
+    def draw(*columns: Column | str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *columns), 1 << 52) / (1 << 52)
+
     # A third of the rows may be copies of one text, so the supply is judged by distinct texts.
-    supply = F.approx_count_distinct("draw") * F.avg("size")
-    available = dict(usable.groupBy("lang").agg(supply).collect())
-    share = max_bytes / max(len(available), 1)
-    rate = F.lit(0.0)
-    for language, size in available.items():
-        rate = F.when(F.col("lang") == language, 2 * share / size).otherwise(rate)
-    in_turn = Window.partitionBy("lang").orderBy("draw", "text")
-    return (
-        usable.where((F.col("draw") < rate) & (F.col("size") <= share))
-        .distinct()
-        .withColumns({"turn": F.row_number().over(in_turn), "drawn": F.sum("size").over(in_turn)})
-        .where(F.col("drawn") <= share)
-        .select("lang", "turn", "text")
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("turn", "ascending")])
-    )
+    supply = (F.approx_count_distinct(draw("text")) * F.avg(size)).alias("supply")
+    with Scratch(examples.sparkSession) as scratch:
+        available = scratch.store(usable.groupBy("lang").agg(supply))
+        share = max_bytes / max(available.count(), 1)
+        # A character has up to four bytes, so no piece takes more than a quarter of the share.
+        cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{max(int(share / 16), 1)}}}"), 0)
+        pieces = F.when(size <= share / 4, F.array("text")).otherwise(cut)
+        in_turn = Window.partitionBy("lang").orderBy("draw", "text")
+        return (
+            small_lookup_join(usable, available, ["lang"])
+            .select("lang", "supply", F.posexplode(pieces).alias("piece", "text"))
+            .withColumn("draw", draw("text", F.nullifzero("piece")))
+            .where(F.col("draw") < 2 * share / F.col("supply"))
+            .distinct()
+            .withColumns({"turn": F.row_number().over(in_turn), "drawn": F.sum(size).over(in_turn)})
+            .where(F.col("drawn") <= share)
+            .select("lang", "turn", "text")
+            .toArrow()
+            .sort_by([("lang", "ascending"), ("turn", "ascending")])
+        )
 
 
 def _descend(

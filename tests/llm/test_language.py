@@ -1,5 +1,6 @@
 """Language identification on held-out texts, its calibration, and odd rows."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -61,3 +62,25 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
             assert language in ALPHABETS and 0 < score <= 1
         else:
             assert (language, score) == ("und", 0)
+
+
+def test_languages_with_only_very_long_texts_are_learned(spark):
+    random = Random(3)
+    rows = [(prose(random, 20_000, letters), language) for language, letters in ALPHABETS.items()]
+    examples = spark.createDataFrame([*rows, ("qz " * 90_000, "dd")], "text string, lang string")
+    learned = train_language_model(examples, max_sample_bytes=60_000)
+    texts = [*(prose(random, 50, letters) for letters in ALPHABETS.values()), "qz qz"]
+    assert learned.predict(pa.array(texts))["lang_pred"].tolist() == [*ALPHABETS, "dd"]
+
+
+def test_a_thousand_labels_can_be_trained(spark):
+    rows = [(prose(Random(n), 12), f"l{n:04d}") for n in range(1_000)]
+    learned = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    texts, labels = zip(*rows)
+    assert learned.languages == labels
+    assert np.mean(learned.predict(pa.array(texts))["lang_pred"] == labels) > 0.5
+
+
+def test_of_tied_languages_the_first_wins(model):
+    found = replace(model, weights=0 * model.weights).predict(pa.array(["xyxy"]))
+    assert (found["lang_pred"][0], found["score"][0]) == ("aa", pytest.approx(1 / 3))
