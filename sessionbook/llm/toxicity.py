@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionbook.llm.arrays import distinct_pairs, distinct_per_row, owners_of
+from sessionbook.llm.arrays import distinct_pairs, owners_of, run_starts
 from sessionbook.llm.frames import Columns, map_chunks, repeated, valid_text, with_computed
 from sessionbook.llm.words import SPACE, Vocabulary, Words, split_terms
 from sessionbook.sources.scratch import Scratch
@@ -96,8 +96,9 @@ def train_chain(
     """Learn the 0/1 columns ``categories`` of ``labels``, in order, from the texts of ``docs``.
 
     The chain is fitted on a sample of at most ``max_examples`` labelled ids. Spark counts their
-    words, stems and punctuation, and only which of the ``max_cues`` most telling ones per category
-    and fold each text holds is collected.
+    words, stems and punctuation. To hold one of those twice is a feature of its own, since a
+    harmless word may share a stem once by chance. Only which of the ``max_cues`` most telling
+    features per category and fold each text holds is collected.
 
     A null label leaves a text out of that category alone. Equal texts count once, and where their
     labels or those of one id disagree, the positive one wins. A category without examples of both
@@ -210,19 +211,27 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _feature_rows(cell: Sequence[str], batch: pa.RecordBatch) -> Columns:
+    """List each text's features; that of a repeat is the complement of the repeated one."""
     features, rows = [], []
     for owners, hashes in _features(batch["text"]):
-        bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
-        values, bounds = distinct_per_row(hashes, bounds)
-        features.append(values.view(np.int64))
-        rows.append(owners_of(bounds))
-    return {"feature": np.concatenate(features), **repeated(batch, cell, np.concatenate(rows))}
+        for own in np.split(hashes, run_starts(owners)[1:]):
+            own.sort()
+        firsts = run_starts(hashes, owners)
+        repeats = firsts[np.diff(firsts, append=len(hashes)) > 1]
+        features += [hashes[firsts], ~hashes[repeats]]
+        rows += [owners[firsts], owners[repeats]]
+    cells = repeated(batch, cell, np.concatenate(rows))
+    return {"feature": np.concatenate(features).view(np.int64), **cells}
 
 
 def _cues_in(texts: pa.Array, cues: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     rows, hashes = map(np.concatenate, zip(*_features(texts)))
-    ids = cues.ids(hashes)
-    return distinct_pairs(rows[ids >= 0], ids[ids >= 0])
+    held = []
+    for ids, needed in ((cues.ids(hashes), 1), (cues.ids(~hashes), 2)):
+        cells, counts = np.unique(rows[ids >= 0] << 32 | ids[ids >= 0], return_counts=True)
+        held.append(cells[counts >= needed])
+    cells = np.sort(np.concatenate(held))
+    return cells >> 32, cells & 0xFFFFFFFF
 
 
 def _cue_lists(cues: Vocabulary, texts: pa.Array) -> Columns:

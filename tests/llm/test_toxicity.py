@@ -1,11 +1,13 @@
 """The classifier chain on held-out texts. The offensive words are made up for the test."""
 
+import os
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from sessionbook.llm import toxicity
 from sessionbook.llm.settings import read_table
 from sessionbook.llm.toxicity import score_toxicity, train_chain
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
@@ -48,9 +50,35 @@ def test_odd_rows_stay_and_a_cue_at_the_end_of_a_long_text_counts(spark, chain):
     assert kept == [(True,)] * len(ODD_TEXTS) + [(False,), (True,)]
 
 
-def test_held_out_labels_of_the_sample_corpus(spark, medium_folder):
-    docs, labels = (read_table(spark, medium_folder, name) for name in ("documents", "labels"))
-    chain = train_chain(docs, labels.where("doc_id % 4 > 0"), ["toxic"])
-    rows = score_toxicity(docs, chain).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
-    assert np.mean([row.kept for row in rows if not row.toxic]) > 0.97
-    assert np.mean([row.kept for row in rows if row.toxic and row.lang == "en"]) < 0.2
+def test_a_later_link_learns_from_scores_of_models_that_never_saw_the_text(spark, monkeypatch):
+    fit_link, seen = toxicity._fit_link, []
+
+    class Memory:
+        """Stands in for a model that knows its own training rows by heart, and no others."""
+
+        def __init__(self, training):
+            self.probabilities = lambda examples: np.where(training, 1.0, 0.25)
+
+    def remembering(examples, *settings):
+        seen.append(examples.earlier)
+        return fit_link(examples, *settings) if examples.earlier.size else Memory(settings[-1])
+
+    monkeypatch.setattr(toxicity, "_fit_link", remembering)
+    rows = [(n, *row) for n, row in enumerate(examples(Random(3), 60))]
+    labelled = spark.createDataFrame(rows, ["doc_id", "text", *CATEGORIES])
+    train_chain(labelled, labelled, ["insult", "toxic"])
+    assert seen[-1].tolist() == [[0.25]] * 60
+
+
+def test_held_out_labels_of_the_sample_corpus_in_all_its_languages(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    labels, rows = labels.selectExpr("*", "quality = 0 as junk"), []
+    for fold in range(4):
+        chain = train_chain(docs, labels.where(f"doc_id % 4 != {fold}"), ["junk", "toxic"])
+        unseen = docs.join(labels.where(f"doc_id % 4 = {fold}"), "doc_id")
+        rows += score_toxicity(unseen, chain, ["toxic"]).select("lang", "toxic", "kept").collect()
+    assert np.mean([row.kept for row in rows if not row.toxic]) > 0.99
+    assert np.mean([row.kept for row in rows if row.toxic]) < 0.1
+    for lang in {row.lang for row in rows}:
+        assert np.mean([row.kept for row in rows if row.toxic and row.lang == lang]) < 0.15
