@@ -15,15 +15,15 @@ from sessionbook.sources.scratch import Scratch, durable
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, frequent_from: int = 10
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, frequent_from: int = 2
 ) -> DataFrame:
     """Delete from ``text`` every maximal run of lines that also starts at an earlier place.
 
     Places are ordered by id and then by line, so the first copy of every line stays. A run counts
     if it has ``min_lines`` lines and ``min_chars`` characters apart from the white space around
-    its lines: a short line goes as part of a repeated block, but not where it recurs by chance.
-    A line that occurs ``frequent_from`` times in the corpus is no chance, and loses its later
-    copies however short it is, unless it is mere layout without a letter or digit.
+    its lines. A line that occurs ``frequent_from`` times in the corpus loses its later copies in
+    any case, unless it is mere layout without a letter or digit. So by default no other repeated
+    line is left, and a higher number spares the short lines that recur by chance.
     Lines end at line feeds and are compared unchanged, by 128-bit fingerprints.
 
     Adds ``n_lines`` (before the deletion), ``n_removed_lines`` and ``removed_runs``, whose

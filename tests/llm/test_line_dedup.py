@@ -1,17 +1,17 @@
 """The suffix array and line deduplication against brute force."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import takewhile
 from os.path import commonprefix
 from random import Random
 
 import pytest
 
-from sessionbook.llm import suffix_array
+from sessionbook.llm import queries, suffix_array
 from sessionbook.llm.line_dedup import line_symbols, remove_repeated_lines
 from sessionbook.sources.scratch import Scratch
-from tests.llm.corpus import ODD_TEXTS, documents, in_order
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, run_sql
 
 LONG, OTHER_LONG = "A made-up footer that is long enough to count on its own.", "y" * 50
 
@@ -62,7 +62,8 @@ def test_later_copies_of_long_enough_runs_go_and_odd_rows_stay(spark):
         (None, LONG, None),
         *((20 + n, text, None) for n, text in enumerate(ODD_TEXTS)),
     ]
-    cleaned = remove_repeated_lines(documents(spark, [case[:2] for case in cases]))
+    docs = documents(spark, [case[:2] for case in cases])
+    cleaned = remove_repeated_lines(docs, frequent_from=10)
     rows = in_order(cleaned, "text", "n_lines", "n_removed_lines", "removed_runs")
     assert [row[0] for row in rows] == [text if left is None else left for _, text, left in cases]
     assert rows[1][1:] == (5, 2, [(1, 3)])
@@ -78,5 +79,29 @@ def test_later_copies_of_a_frequent_line_go_however_short_it_is(spark):
     cases += [(f"{footer}\nRare.", "Rare."), (f"{block}\nMine.", "Mine.")]
     cases += [(f"Nine {n}.\nSeen nine times.", None) for n in range(9)]
     cases += [(f"Ten {n}.\nSeen ten times.", f"Ten {n}." if n else None) for n in range(10)]
-    cleaned = remove_repeated_lines(documents(spark, enumerate(text for text, _ in cases)))
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    cleaned = remove_repeated_lines(docs, frequent_from=10)
     assert in_order(cleaned, "text") == [(left or text,) for text, left in cases]
+
+
+def test_the_sample_corpus_is_cleaned_as_by_comparing_with_every_earlier_place(
+    spark, medium_folder
+):
+    docs = run_sql(medium_folder, "select doc_id, text from documents order by doc_id").to_pylist()
+    earlier, wanted = defaultdict(list), {}
+    for doc in docs:
+        lines, removed = doc["text"].split("\n"), set()
+        for at, line in enumerate(lines):
+            run = max((commonprefix([lines[at:], rest]) for rest in earlier[line]), default=[])
+            if sum(len(part.strip()) for part in run) >= 50:
+                removed.update(range(at, at + len(run)))
+            elif run and any(map(str.isalnum, line)):
+                removed.add(at)
+            earlier[line].append(lines[at:])
+        wanted[doc["doc_id"]] = [line for at, line in enumerate(lines) if at not in removed]
+
+    found = dict(queries.line_dedup(spark, medium_folder).select("doc_id", "text").collect())
+
+    assert found == {doc_id: "\n".join(lines) for doc_id, lines in wanted.items()}
+    left = [line for lines in wanted.values() for line in lines if any(map(str.isalnum, line))]
+    assert len(set(left)) == len(left)
