@@ -27,8 +27,8 @@ def audit_sources(
 
     A language keeps the V terms that ``min_documents`` of its rows hold. In a source, or in the
     whole language, a term with c of N occurrences has the share
-    1 + floor(10^9 * (c + smoothing) / (N + smoothing * V)). A share p lies floor((p - q)^2 / q) from
-    a share q, which is its term of the chi-squared divergence.
+    1 + floor(10^9 * (c + smoothing) / (N + smoothing * V)). A share p lies floor((p - q)^2 / q)
+    from a share q, which is its term of the chi-squared divergence.
 
     * Part ``pair`` has each other source of the language as an item, with the sum over all kept
       terms. Sources that are unusually close may be mirrors of each other.

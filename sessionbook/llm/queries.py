@@ -3,8 +3,6 @@
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from sessionbook.llm.vector_codes import encode_vectors, train_codebooks
 from sessionbook.llm.warc import read_pages, write_pages
 from sessionbook.llm.words import WORD_PATTERN
 from sessionbook.operators.joins import small_lookup_join
-from sessionbook.sources.files import Folder
+from sessionbook.sources.files import OwnFolder
 from sessionbook.sources.scratch import durable, shared_folder
 
 
@@ -44,9 +42,12 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive the pages, storing repeated payloads once, and describe the records read back."""
-    archive = Folder(spark, output or f"{shared_folder(spark)}/archive-{uuid4().hex}").uri
-    write_pages(read_table(spark, folder, "pages"), archive)
-    return read_pages(spark, archive).drop("payload")
+    if output is None:
+        archive = OwnFolder(spark, shared_folder(spark), "archive")
+        archive.remove_on_exit()
+        output = archive.uri
+    write_pages(read_table(spark, folder, "pages"), output)
+    return read_pages(spark, output).drop("payload")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

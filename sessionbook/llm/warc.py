@@ -13,6 +13,7 @@ from sessionbook.llm.warc_format import encode_record
 from sessionbook.llm.warc_source import file_system, read_warc
 from sessionbook.llm.words import chunks
 from sessionbook.operators.joins import salted_join
+from sessionbook.sources.files import Folder
 from sessionbook.sources.scratch import Scratch
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,16 +41,18 @@ def write_pages(
     renamed, so a lost or repeated task leaves no record twice.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    # Without a scheme, each executor would take the path for one on its own disk.
+    uri = Folder(pages.sparkSession, folder).uri
 
     def archived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in chunks(batch["payload"]))
         rows = (row for part in parts for row in part.to_pylist())
         records = (_record(date, **row) for row in rows)
         for first in records:
-            name = _write_file(folder, chain([first], records), max_file_bytes)
+            name = _write_file(uri, chain([first], records), max_file_bytes)
             yield pa.record_batch({"name": [name]})
 
-    files, root = file_system(folder)
+    files, root = file_system(uri)
     files.create_dir(root)
     with Scratch(pages.sparkSession) as scratch:
         marked = _with_originals(pages, min_revisit_bytes, scratch)

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sessionbook.llm.warc_format import MalformedArchive, RecordReader, split_http
+from sessionbook.sources.files import Folder
 
 SCHEMA = """
     file string, record_type string, record_id string, target_uri string, date timestamp,
@@ -77,8 +78,8 @@ def read_warc(
     schema = StructType.fromDDL(SCHEMA)
     wanted = StructType([schema[name] for name in columns or schema.names])
     reader = spark.read.format(WarcSource.name()).schema(wanted)
-    tasks = spark.sparkContext.defaultParallelism
-    records = reader.load(path, minPartitions=tasks, ignoreCorruptFiles=ignore_corrupt_files)
+    uri, tasks = Folder(spark, path).uri, spark.sparkContext.defaultParallelism
+    records = reader.load(uri, minPartitions=tasks, ignoreCorruptFiles=ignore_corrupt_files)
     # No later filter is pushed past a nondeterministic one; see ``WarcSource`` for why none may be.
     return records.where(where).where("spark_partition_id() >= 0")
 
