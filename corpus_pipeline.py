@@ -3,6 +3,10 @@
 Every stage takes a session, the documents that its predecessor kept, and the folder of the corpus
 tables. All but the last return the columns of ``documents``, and drop any others. What a stage does
 with nulls, ties and repeated rows is stated by its operator, or else below.
+
+Deleting repeated lines takes from a near copy just what it shares with its original, and can cut a
+quotation to pieces. The two stages after it therefore judge a document by what is left of it and
+also by its text as it was collected.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,7 @@ from sessionbook.llm.settings import (
     tokenize,
 )
 from sessionbook.llm.words import WORD_PATTERN
+from sessionbook.operators.joins import join_on
 from sessionbook.sources.scratch import Scratch, durable
 
 
@@ -41,13 +46,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    with Scratch(spark) as scratch:
+        originals = scratch.store(_unedited_texts(docs, sf_dir))
+        return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), versions=originals)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote or paraphrase a benchmark item."""
-    checked = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return checked.where("not contaminated").select(*DOCUMENT_COLUMNS)
+    # Rows that share an id go together, and one without an id is known by its text.
+    nameless = F.when(F.isnull("doc_id"), F.xxhash64("text")).alias("nameless")
+    with Scratch(spark) as scratch:
+        versions = docs.select("doc_id", "text").union(scratch.store(_unedited_texts(docs, sf_dir)))
+        checked = find_contamination(versions, read_table(spark, sf_dir, "benchmark"))
+        leaking = durable(checked.where("contaminated").select("doc_id", nameless).distinct())
+    marked = docs.select(*DOCUMENT_COLUMNS, nameless)
+    return join_on(marked, leaking, leaking.columns, "left_anti").drop("nameless")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +68,14 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_pieces(tokenize(docs), SEQUENCE_TOKENS)
 
 
+def _unedited_texts(docs: DataFrame, folder: str) -> DataFrame:
+    """Return ``doc_id`` and the collected ``text`` of the documents that have been shortened."""
+    size = F.octet_length("text")
+    left = docs.groupBy("doc_id").agg(F.max(size).alias("bytes_left"))
+    collected = read_table(docs.sparkSession, folder, "documents")
+    return collected.join(left, "doc_id").where(size > F.col("bytes_left")).select("doc_id", "text")
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_repeated_lines),

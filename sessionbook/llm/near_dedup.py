@@ -60,11 +60,19 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = _BLOCK_SIZE
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_size: int = _BLOCK_SIZE,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
-    """Return the rows with the least id of each group, and of those with equal id and text one."""
+    """Return the rows with the least id of each group, and of those with equal id and text one.
+
+    ``versions`` may hold ``doc_id`` and further texts of the same documents, which link them too.
+    """
+    texts = docs.select("doc_id", "text")
+    texts = texts if versions is None else texts.union(versions.select(texts.columns))
     packed = docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("others"))
-    kept = with_findings(packed, _groups(docs, similarity, block_size).where(_IS_LEAST))
+    kept = with_findings(packed, _groups(texts, similarity, block_size).where(_IS_LEAST))
     repeats = kept.where("n_rows > 1").dropDuplicates(["doc_id", "text"])
     single = kept.where("n_rows = 1").union(repeats)
     return single.select("text", "others.*").select(*(f"`{name}`" for name in docs.columns))

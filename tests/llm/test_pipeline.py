@@ -9,13 +9,13 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, write_corpus
 
 def test_each_stage_drops_its_own_case_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
     random = Random(0)
-    question = prose(random, 25)
+    question, own = prose(random, 25), prose(Random(9), 40)
     texts = {n: prose(random, 80) for n in range(60)}
     texts |= {100 + n: f"{prose(random, 40)} zorks vrutz" for n in range(12)}
-    texts |= {200: texts[1], 201: f"Its own line.\n{texts[2]}"}
+    texts |= {200: texts[1], 201: f"{own}\n{texts[2]}", 301: f"Its own line.\n{texts[4]}"}
     texts |= {300: f"{texts[3]} more", 400: f"{prose(random, 50)} {question}"}
     texts |= dict(enumerate(ODD_TEXTS, 500))
-    rows = [*texts.items(), (5, texts[5]), (None, "no id")]
+    rows = [*texts.items(), (5, texts[5]), (None, "no id"), (None, question)]
     folder = write_corpus(
         tmp_path,
         documents=[{"doc_id": n, "text": text, "n_chars": -1} for n, text in rows],
@@ -38,10 +38,29 @@ def test_each_stage_drops_its_own_case_and_the_rest_is_packed(spark, tmp_path, m
 
     seen = list(inputs.values())
     dropped = [before.keys() - after.keys() for before, after in zip(seen, seen[1:])]
-    assert dropped == [set(range(100, 112)), {200}, {300}, {400}]
-    assert (seen[-1][201].text, seen[-1][201].n_chars) == ("Its own line.", 13)
+    assert dropped == [set(range(100, 112)), {200}, {300, 301}, {400}]
+    assert (seen[-1][201].text, seen[-1][201].n_chars) == (own, len(own))
     assert len(packed) == len(seen[-1]) and {row.doc_id for row in packed} == seen[-1].keys()
 
 
+def test_deleting_lines_hides_neither_a_near_copy_nor_a_quotation(spark, tmp_path):
+    random = Random(1)
+    lines, item = [prose(random, 30) for _ in range(20)], [prose(random, 9) for _ in range(3)]
+    texts = {
+        1: lines,
+        2: [f"{line} edited" if n % 3 == 0 else line for n, line in enumerate(lines)],
+        3: [prose(random, 40), item[0]],
+        4: [prose(random, 40), item[1]],
+        5: [prose(random, 40), *item],
+        6: [*lines[:5], prose(random, 300)],
+    }
+    folder = write_corpus(
+        tmp_path,
+        documents=[{"doc_id": n, "text": "\n".join(parts)} for n, parts in texts.items()],
+        benchmark=[{"item_id": 1, "text": " ".join(item)}],
+    )
+    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {1, 3, 4, 6}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
