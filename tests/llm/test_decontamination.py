@@ -1,5 +1,6 @@
 """Planted quotations and paraphrases, and retrieval against checking every pair."""
 
+from itertools import product
 from random import Random
 
 import pyarrow as pa
@@ -138,3 +139,38 @@ def test_a_benchmark_without_a_usable_item_is_reported(spark, caplog):
     checked = find_contamination(documents(spark, [(1, "one")]), benchmark)
     assert in_order(checked, "contaminated") == [(False,)]
     assert "2 benchmark items have too few words to be checked" in caplog.messages
+
+
+def test_leaks_are_those_of_a_plain_search_over_every_stretch(spark):
+    def common_length(item, stretch):
+        row = [0] * (len(stretch) + 1)
+        for word in item:
+            above, row = row, [0]
+            for at, other in enumerate(stretch):
+                row.append(above[at] + 1 if word == other else max(above[at + 1], row[-1]))
+        return row[-1]
+
+    def leaks(item, text):
+        def holds(run):
+            return f" {' '.join(run)} " in f" {' '.join(text)} "
+
+        needed = (0.5 if holds(item[-4:]) else 0.7) * len(item)
+        stretches = (text[at : at + 3 * len(item) // 2] for at in range(len(text)))
+        return any(holds(item[at : at + 13]) for at in range(len(item) - 12)) or (
+            common_length(item, text) >= needed
+            and any(common_length(item, stretch) >= needed for stretch in stretches)
+        )
+
+    random = Random(5)
+    items = [phrase(random, random.randint(12, 30)) for _ in range(20)]
+    shares = (0, 0.2, 0.35, 0.45, 0.7)
+    texts = [hidden(random, reworded(random, item, s), 20) for item in items for s in shares]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(items)]
+    docs, benchmark = documents(spark, enumerate(texts)), spark.createDataFrame(rows, BENCHMARK)
+
+    checked = find_contamination(docs, benchmark).collect()
+
+    found = {(row.doc_id, leak.item_id) for row in checked for leak in row.leaks}
+    pairs = product(enumerate(texts), enumerate(items))
+    wanted = {(doc_id, n) for (doc_id, text), (n, item) in pairs if leaks(item, text.split())}
+    assert found <= wanted and len(found) >= 0.95 * len(wanted) >= 38

@@ -1,5 +1,6 @@
 """Language identification on held-out texts, its calibration, and odd rows."""
 
+import re
 from dataclasses import replace
 from random import Random
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from sessionbook.llm import queries
+from sessionbook.llm.arrays import random_odd
 from sessionbook.llm.language import identify_language, train_language_model
 from sessionbook.llm.settings import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
@@ -81,6 +83,21 @@ def test_a_thousand_labels_can_be_trained(spark):
     assert np.mean(learned.predict(pa.array(texts))["lang_pred"] == labels) > 0.5
 
 
+def test_logits_are_the_mean_of_subword_embeddings_taken_one_by_one(model):
+    def plain_logits(text):
+        stream = f"    {' '.join(re.findall(r'[a-zà-ž]+', text.lower()))} ".encode()
+        codes = [
+            int.from_bytes(stream[at : at + size].ljust(size), "little") * int(random_odd(size))
+            for at in range(len(stream) - text[-1].isalpha())
+            for size in (2, 3, 4, 5)
+        ]
+        return model.embeddings[[code % 2**64 >> 47 for code in codes]].mean(axis=0) @ model.weights
+
+    texts = ["a", "Éñø, ab 12 XY!", prose(Random(4), 10_000, "abxyéž")]
+    logits, _ = model.evidence(pa.array(texts))
+    assert logits == pytest.approx(np.array([plain_logits(text) for text in texts]), abs=0.01)
+
+
 def test_of_tied_languages_the_first_wins(model):
     found = replace(model, weights=0 * model.weights).predict(pa.array(["xyxy"]))
     assert (found["lang_pred"][0], found["score"][0]) == ("aa", pytest.approx(1 / 3))

@@ -1,12 +1,13 @@
 """The quality rules at their bounds, and the shape of their plan."""
 
 import re
+from collections import Counter
 from random import Random
 
 from sessionbook.llm import queries
 from sessionbook.llm.quality import Rule, check_quality
 from sessionbook.llm.settings import read_table
-from tests.llm.corpus import documents, in_order, prose, words
+from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, split, words
 
 
 def test_counts_of_hand_made_texts(spark):
@@ -26,6 +27,23 @@ def test_counts_of_hand_made_texts(spark):
     assert in_order(checked, *counts) == list(cases.values())
 
 
+def test_counts_of_random_texts_agree_with_plain_python(spark):
+    def plain_counts(text):
+        found, lines = split(text), [line for line in (text or "").split("\n") if split(line)]
+        windows = [tuple(found[at : at + 8]) for at in range(len(found) - 7)]
+        times = Counter(windows)
+        covered = {at + n for at, run in enumerate(windows) if times[run] > 1 for n in range(8)}
+        chars = "".join(found)
+        symbols = sum(char in "#*$%&|<>" for char in chars)
+        return len(found), len(chars), symbols, len(lines) - len(set(lines)), len(covered)
+
+    random, parts = Random(1), [*["a "] * 12, "b ", *"#é\U0001f600\n\n\r\xa0"]
+    texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=n)) for n in range(200))]
+    checked = check_quality(documents(spark, enumerate(texts)))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert in_order(checked, *counts) == list(map(plain_counts, texts))
+
+
 def test_each_rule_catches_its_own_kind_of_junk(spark):
     random = Random(0)
 

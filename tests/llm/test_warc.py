@@ -4,6 +4,7 @@ import gzip
 import io
 from collections import Counter
 from datetime import UTC, datetime
+from email import message_from_bytes
 from random import Random
 
 import pytest
@@ -133,3 +134,20 @@ def test_pages_survive_the_round_trip_with_copies_as_revisits(spark, tmp_path):
 def test_a_line_break_in_a_field_cannot_forge_another():
     record = encode_record({"WARC-Target-URI": "u\r\nWARC-Type: forged"}, b"")
     assert "warc-type" not in next(iter(RecordReader(io.BytesIO(record))))
+
+
+def test_the_standard_library_finds_the_pages_in_a_written_archive(spark, tmp_path):
+    htmls = [None, "", "short", "short", "é" * 50, "é" * 50, "\r\n\r\nWARC/1.1\r\n" * 20]
+    rows = [(n, f"http://example.com/{n}", html) for n, html in enumerate(htmls)]
+    write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
+
+    found = {}
+    rest = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
+    while rest:
+        header, rest = rest.removeprefix(b"WARC/1.1\r\n").split(b"\r\n\r\n", 1)
+        fields = message_from_bytes(header)
+        size = int(fields["Content-Length"])
+        payload, rest = rest[:size].split(b"\r\n\r\n", 1)[1], rest[size + 4 :]
+        found[fields["WARC-Target-URI"]] = (fields["WARC-Type"], payload.decode())
+    wanted = {url: ("response", html or "") for _, url, html in rows}
+    assert found == wanted | {"http://example.com/5": ("revisit", "")}
