@@ -1,6 +1,7 @@
 """Count rows while they are written, instead of reading them again."""
 
 from collections.abc import Callable, Mapping
+from time import monotonic
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 Written = TypeVar("Written")
 
+_MAX_WAIT_SECONDS = 60
+
 
 def counted_write(
     rows: DataFrame, conditions: Mapping[str, str], write: Callable[[DataFrame], Written]
@@ -19,6 +22,17 @@ def counted_write(
     observation = Observation()
     counts = [F.expr(f"count_if({test}) as {name}") for name, test in conditions.items()]
     written = write(rows.observe(observation, *counts))
-    # Spark drops an observer along with any input that it finds to be empty.
-    observed = observation._jo.getRow().length() > 0
-    return written, observation.get if observed else rows.select(counts).first().asDict()
+    return written, observation.get if _arrives(observation) else rows.agg(*counts).first().asDict()
+
+
+def _arrives(observation: Observation) -> bool:
+    """Wait for the counts of a finished write, which may never come.
+
+    Spark drops an observer along with any input that it finds to be empty, and drops the event that
+    carries the counts if its listeners fall too far behind.
+    """
+    deadline = monotonic() + _MAX_WAIT_SECONDS
+    while (row := observation._jo.getRowOrEmpty()).isEmpty():
+        if monotonic() > deadline:
+            return False
+    return row.get().length() > 0

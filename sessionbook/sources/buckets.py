@@ -49,7 +49,7 @@ class Buckets(NamedTuple):
 
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
-    name = f"buckets_{uuid4().hex}"
+    name = f"{spark.catalog.currentDatabase()}.buckets_{uuid4().hex}"
     try:
         yield name
     finally:

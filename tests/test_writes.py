@@ -105,7 +105,7 @@ def test_a_second_run_shuffles_no_stored_row_and_reads_back_neither_table(
     run = daily(warehouse, large_register, incremental=incremental)
 
     assert (run.inserted_rows, run.archived_rows) == (1, 1)
-    assert run.rows_shuffled < STORED / 50
+    assert run.rows_shuffled < STORED / 50 and run.spark_jobs <= (32 if incremental else 24)
     [written] = warehouse.latest().table(REGISTER).folders
     assert not [scan for scan in events.scans("id") if written in scan or HISTORY in scan]
     assert len(warehouse.latest().read(REGISTER).inputFiles()) == 8
