@@ -131,19 +131,23 @@ def _copy_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
 def _bucket_members(originals: DataFrame, scratch: Scratch) -> DataFrame:
     """Return ``bucket``, its ``size`` and ``pivot``, and a member's ``text_hash``.
 
-    A bucket is named after its members, so that bands which gather the same texts count once.
+    A bucket is named after its members, so that bands which gather the same texts count once. One
+    that holds only texts of a single id has nothing to link, and is left out.
     """
-    entries = originals.select("text_hash", F.explode("bands").alias("band"))
+    entries = originals.select("text_hash", "doc_id", F.explode("bands").alias("band"))
     shared = (
         entries.groupBy("band")
         .agg(
             F.expr("bit_xor(text_hash) as bucket"),
             F.expr("count(*) as size"),
             F.expr("min(text_hash) as pivot"),
+            F.expr("min(doc_id) < max(doc_id) as several_ids"),
         )
-        .where("size > 1")
+        .where("several_ids")
+        .drop("several_ids")
     )
-    return salted_join(entries, scratch.store(shared), ["band"]).drop("band").distinct()
+    members = salted_join(entries.drop("doc_id"), scratch.store(shared), ["band"])
+    return members.drop("band").distinct()
 
 
 def _candidate_texts(texts: DataFrame, originals: DataFrame, members: DataFrame) -> DataFrame:
