@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionbook.llm.alignment import SubsequenceMatcher
 from sessionbook.llm.arrays import bounds_of, distinct_pairs, mix, ranges
+from sessionbook.llm.cells import Probing
 from sessionbook.llm.frames import (
     TEXT_KEY,
     Columns,
@@ -22,7 +23,14 @@ from sessionbook.llm.frames import (
     valid_text,
     with_findings,
 )
-from sessionbook.llm.latent import PASSAGE_WORDS, LatentIndex, Passages, build_index, term_ids
+from sessionbook.llm.latent import (
+    PASSAGE_WORDS,
+    LatentIndex,
+    LatentSpace,
+    fit_space,
+    term_hashes,
+    term_ids,
+)
 from sessionbook.llm.words import Vocabulary, sequence_hashes, split_terms
 from sessionbook.sources.scratch import Scratch, durable
 
@@ -63,7 +71,8 @@ def find_contamination(
     benchmark: DataFrame,
     criteria: Criteria = Criteria(),
     rank: int = 128,
-    max_shard_bytes: int = 500_000,
+    max_shard_bytes: int = 8_000_000,
+    probing: Probing = Probing(),
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, the benchmark items found in the text, by ``item_id``.
 
@@ -73,9 +82,11 @@ def find_contamination(
     ``answer_found``. Verbatim excerpts are also looked up exactly, so none is missed; the
     ``cosine`` is 0 if only that found the leak.
 
-    The benchmark is sent to the documents in shards of at most ``max_shard_bytes``, unless one item
-    is larger, and each shard takes its own passes over them. Null or empty texts are clean. Rows
-    are judged by their text, whatever the id.
+    Two passes over the documents fit one latent space for the whole benchmark. In a third, their
+    windows probe an index of the benchmark's passages, as thoroughly as ``probing`` says. An index
+    is broadcast, so it holds at most ``max_shard_bytes`` of items, unless one item is larger. Each
+    further shard repeats that last pass alone, and the result is the same however many there are.
+    Null or empty texts are clean. Rows are judged by their text, whatever the id.
 
     An item of fewer than ``min_item_words`` leaks where a text has all of it verbatim, and its
     answer within 32 words on either side. Items without words cannot be checked, nor can those that
@@ -84,14 +95,13 @@ def find_contamination(
     spark, texts, n_unchecked = docs.sparkSession, keyed_texts(docs), 0
     with Scratch(spark) as scratch:
         found = [spark.createDataFrame([], _LEAKS).limit(0)]
-        for shard in _shards(_items(benchmark), max_shard_bytes):
+        benchmark = scratch.store(_items(benchmark))
+        space = fit_space(docs, benchmark, rank, probing)
+        for shard in _shards(benchmark, max_shard_bytes):
             items = BenchmarkItems(shard, criteria)
             n_unchecked += items.n_unchecked
             if items.ids:
-                index = None
-                if len(items.passages.texts):
-                    index = build_index(docs, items.passages, items.vocabulary, rank)
-                found.append(scratch.store(map_chunks(texts, partial(items.leaks, index), _LEAKS)))
+                found.append(_stored_leaks(texts, items, space, scratch))
         if n_unchecked:
             logger.warning("%d benchmark items have too few words to be checked", n_unchecked)
         evidence = F.struct("item_id", "overlap", "cosine", "answer_found")
@@ -107,6 +117,22 @@ def find_contamination(
     )
 
 
+def _stored_leaks(
+    texts: DataFrame, items: "BenchmarkItems", space: LatentSpace, scratch: Scratch
+) -> DataFrame:
+    """Search all texts for the items of a shard, which the executors hold only meanwhile."""
+    shard = texts.sparkSession.sparkContext.broadcast((items, items.index(space)))
+
+    def leaks(batch: pa.RecordBatch) -> Columns:
+        checker, index = shard.value
+        return checker.leaks(index, batch)
+
+    try:
+        return scratch.store(map_chunks(texts, leaks, _LEAKS))
+    finally:
+        shard.destroy()
+
+
 class _RunIndex:
     """All runs of so many words in some items, to be found by hash wherever a text has one."""
 
@@ -152,8 +178,7 @@ class BenchmarkItems:
         self._words, self._bounds = term_ids(texts, self.vocabulary)
         self._answers, self._answer_bounds = term_ids(answers, self.vocabulary)
         self._criteria = criteria
-        long_bounds = self._bounds[: len(long) + 1]
-        self.passages = Passages.cut(self._words[: long_bounds[-1]], long_bounds, evenly=True)
+        self._long_texts = texts[: len(long)]
         every, lengths = np.arange(len(self.ids)), np.diff(self._bounds)
         self._exact = [_RunIndex(self._words, self._bounds, every, criteria.min_excerpt_words)]
         self._exact += [
@@ -161,11 +186,15 @@ class BenchmarkItems:
             for length in np.unique(n_words[short]).tolist()
         ]
 
-    def leaks(self, index: LatentIndex | None, batch: pa.RecordBatch) -> Columns:
+    def index(self, space: LatentSpace) -> LatentIndex:
+        """Place the passages of the long items in a latent space."""
+        return LatentIndex(space, *term_hashes(self._long_texts))
+
+    def leaks(self, index: LatentIndex, batch: pa.RecordBatch) -> Columns:
         """Return a row for each region of the batch's texts that leaks an item."""
-        ids, bounds = term_ids(batch["text"], self.vocabulary)
-        retrieved = self._regions(index, ids, bounds) if index else ()
-        regions = chain(retrieved, self._exact_regions(ids, bounds))
+        hashes, bounds = term_hashes(batch["text"])
+        ids = self.vocabulary.ids(hashes)
+        regions = chain(self._regions(index, hashes, bounds), self._exact_regions(ids, bounds))
         found = []
         for row, item, start, end, cosine in _merged(regions):
             if verdict := self.check(item, ids[bounds[row] : bounds[row + 1]], start, end):
@@ -197,10 +226,10 @@ class BenchmarkItems:
         return (overlap, answered) if excerpt or overlap >= needed else None
 
     def _regions(
-        self, index: LatentIndex, ids: np.ndarray, bounds: np.ndarray
+        self, index: LatentIndex, hashes: np.ndarray, bounds: np.ndarray
     ) -> Iterator[_Region]:
         """Widen each retrieved window to where the whole item could lie."""
-        passages, queries = Passages.cut(ids, bounds), self.passages
+        passages, queries = index.space.terms.passages(hashes, bounds), index.queries
         retrieved = index.search(passages, self._criteria.min_cosine, self._criteria.min_share)
         for window, query, cosine in retrieved:
             row, item = passages.texts[window], queries.texts[query]

@@ -2,14 +2,17 @@
 
 Texts are cut into passages, which are rows of a TF-IDF matrix with binary term frequencies. Its
 columns are the words of the queries, since no other word can make a passage resemble a query.
+Words are hashed to at most ``MAX_TERMS`` columns, so the space has a bounded size for any queries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sessionbook.llm.arrays import (
     bounds_of,
@@ -19,13 +22,17 @@ from sessionbook.llm.arrays import (
     run_starts,
     sum_rows,
 )
-from sessionbook.llm.frames import sum_over_texts
+from sessionbook.llm.cells import CellIndex, Cells, Probing, row_lengths, unit_rows
+from sessionbook.llm.frames import Columns, map_chunks, sum_over_texts
 from sessionbook.llm.words import Vocabulary, split_terms
 
 PASSAGE_WORDS = 32
+MAX_TERMS = 1 << 15
 
+_SLOT_BITS = 20
 _OVERSAMPLING = 16
-_QUERY_BLOCK = 1_024
+_PAIRS_AT_ONCE = 1 << 12
+_WINDOWS_AT_ONCE = 1 << 12
 
 
 class Passages(NamedTuple):
@@ -60,94 +67,190 @@ class Passages(NamedTuple):
         total[terms[firsts]] += sum_rows(self.times(matrix), rows, np.append(firsts, len(terms)))
 
 
+class Terms:
+    """The columns of the matrix: the hash slots that the queries' words fall in, numbered."""
+
+    def __init__(self, used_slots: np.ndarray):
+        self.count = min(len(used_slots), MAX_TERMS)
+        self._of_slot = np.full(1 << _SLOT_BITS, -1, np.int16)
+        self._of_slot[used_slots] = np.arange(len(used_slots)) % MAX_TERMS
+
+    def passages(self, hashes: np.ndarray, bounds: np.ndarray, evenly: bool = False) -> Passages:
+        """Cut texts, given as their words' hashes, like ``Passages.cut``."""
+        return Passages.cut(self._of_slot.take(_slots(hashes)), bounds, evenly)
+
+
+class LatentSpace(NamedTuple):
+    """All that is fitted: the weight and the vector of each term, and the cells of the index."""
+
+    terms: Terms
+    idf: np.ndarray
+    term_vectors: np.ndarray
+    cells: Cells
+
+
 class LatentIndex:
-    """Query passages in the latent space, to be compared with every window of a corpus.
+    """Query passages by their cells of the latent space, to be found by the windows of a corpus.
 
     A window is a passage and the next of its text, so it can hold any query wherever that starts.
     """
 
-    def __init__(self, queries: Passages, idf: np.ndarray, singular_vectors: np.ndarray):
-        self._queries = queries
-        self._idf = idf
-        self._term_vectors = (idf[:, None] * singular_vectors).astype(np.float32, order="C")
-        places = queries.times(self._term_vectors)
-        self._lengths = np.linalg.norm(places, axis=1).clip(min=1e-9)
-        self._directions = places / self._lengths[:, None]
+    def __init__(self, space: LatentSpace, hashes: np.ndarray, bounds: np.ndarray):
+        self.space = space
+        self.queries = queries = space.terms.passages(hashes, bounds, evenly=True)
+        places = queries.times(space.term_vectors)
+        self._lengths, self._directions = row_lengths(places), unit_rows(places)
+        self._index = CellIndex(space.cells, self._directions)
+        # Each query's terms and their parts of its weight, padded with terms that weigh nothing.
+        filled = np.arange(PASSAGE_WORDS) < np.diff(queries.term_bounds)[:, None]
+        self._terms = np.zeros(filled.shape, np.int16)
+        self._terms[filled] = queries.terms
+        weights = space.idf[self._terms] * filled
+        self._weights = (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def search(
         self, passages: Passages, min_cosine: float, min_share: float
     ) -> Iterator[tuple[int, int, float]]:
-        """Yield window, query and cosine of each close pair.
+        """Yield window, query and cosine of each close pair, once per cell in which they meet.
 
         One rare word in common can make the cosine high, so the window must also account for
         ``min_share`` of the query: first in the latent space, and then by the query's own terms.
         """
-        continued = np.append(passages.texts[1:] == passages.texts[:-1], False)
-        windows = passages.times(self._term_vectors)
-        windows[:-1] += windows[1:] * continued[:-1, None]
-        lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows))
-        for first in range(0, len(self._directions), _QUERY_BLOCK):
-            block = slice(first, first + _QUERY_BLOCK)
-            projections = windows @ self._directions[block].T
-            large = np.flatnonzero(projections >= min_share * self._lengths[block])
-            window, query = np.divmod(large, projections.shape[1])
-            cosines = projections[window, query] / lengths[window]
+        for first in range(0, len(passages.texts), _WINDOWS_AT_ONCE):
+            windows = _Windows(self.space, passages, first)
+            for window, query in _in_even_parts(self._close(windows, min_cosine, min_share)):
+                held = windows.hold(window, self._terms.take(query, axis=0))
+                shares = np.einsum("ij,ij->i", held, self._weights.take(query, axis=0))
+                window, query = window[shares >= min_share], query[shares >= min_share]
+                cosines = np.einsum("ij,ij->i", windows.directions[window], self._directions[query])
+                yield from zip(first + window, query, cosines.tolist())
+
+    def _close(
+        self, windows: "_Windows", min_cosine: float, min_share: float
+    ) -> Iterator[np.ndarray]:
+        """Yield the pairs that pass in the latent space, as a row of windows and one of queries."""
+        for window, query in self._index.meetings(windows.directions):
+            cosines = windows.directions[window] @ self._directions[query].T
             close = np.flatnonzero(cosines >= min_cosine)
-            shares = self._shares(passages, continued, window[close], first + query[close])
-            close = close[shares >= min_share]
-            yield from zip(window[close], first + query[close], cosines[close].tolist())
-
-    def _shares(
-        self, passages: Passages, continued: np.ndarray, windows: np.ndarray, queries: np.ndarray
-    ) -> np.ndarray:
-        """Return for each pair the part of the query's term weight that the window holds."""
-        counts = np.diff(self._queries.term_bounds)[queries]
-        pairs = owners_of(bounds_of(counts))
-        terms = self._queries.terms[ranges(self._queries.term_bounds[queries], counts)]
-        cells, held = owners_of(passages.term_bounds) << 32 | passages.terms, False
-        for rows in (windows, windows + continued[windows]):
-            wanted = rows[pairs] << 32 | terms
-            held |= cells.take(np.searchsorted(cells, wanted), mode="clip") == wanted
-        return np.bincount(pairs, self._idf[terms] * held) / np.bincount(pairs, self._idf[terms])
+            rows, columns = np.divmod(close, len(query))
+            window, query = window[rows], query[columns]
+            projections = cosines.ravel()[close] * windows.lengths[window]
+            large = projections >= min_share * self._lengths[query]
+            yield np.stack([window[large], query[large]])
 
 
-def term_ids(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Return the id of every word of the texts, or -1, and each text's bounds among them."""
+class _Windows:
+    """The windows that begin at a bounded run of passages: their places, and a bit per term."""
+
+    def __init__(self, space: LatentSpace, passages: Passages, first: int):
+        texts = passages.texts[first : first + _WINDOWS_AT_ONCE + 1]
+        bounds = passages.term_bounds[first : first + len(texts) + 1]
+        terms, bounds = passages.terms[bounds[0] : bounds[-1]], bounds - bounds[0]
+        continued = np.flatnonzero(texts[1:] == texts[:-1])
+        places = sum_rows(space.term_vectors, terms, bounds)
+        places[continued] += places[continued + 1]
+        places = places[:_WINDOWS_AT_ONCE]
+        self.lengths, self.directions = row_lengths(places), unit_rows(places)
+        self._bits = np.zeros((len(texts), space.terms.count // 8 + 1), np.uint8)
+        marks = (1 << (terms & 7)).astype(np.uint8)
+        np.add.at(self._bits.ravel(), self._bytes(owners_of(bounds), terms), marks)
+        self._bits[continued] |= self._bits[continued + 1]
+
+    def hold(self, windows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Return 1 for each term of a row that the row's window has, and 0 for the others."""
+        found = self._bits.take(self._bytes(windows[:, None], terms))
+        return (found >> (terms & 7).astype(np.uint8) & 1).astype(np.float32)
+
+    def _bytes(self, windows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return windows * self._bits.shape[1] + (terms >> 3)
+
+
+def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hash of every word of the texts, and each text's bounds among them."""
     terms = split_terms(texts)
-    return vocabulary.ids(terms.hashes()), terms.bounds
+    return terms.hashes(), terms.bounds
 
 
-def build_index(
-    docs: DataFrame, queries: Passages, vocabulary: Vocabulary, rank: int, seed: int = 0
-) -> LatentIndex:
-    """Fit a latent space of so many dimensions to all passages of the documents and the queries.
+def term_ids(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``term_hashes``, with each word's id in a vocabulary, or -1."""
+    hashes, bounds = term_hashes(texts)
+    return vocabulary.ids(hashes), bounds
+
 
-    One pass over the documents counts the passages of each term. A second multiplies the Gram
+def fit_space(
+    docs: DataFrame, queries: DataFrame, rank: int, probing: Probing, seed: int = 0
+) -> LatentSpace | None:
+    """Fit a space of so many dimensions to all passages of both, unless no query has a word.
+
+    One pass over the texts counts the passages of each term. A second multiplies the Gram
     matrix of their TF-IDF rows by random vectors, from which the leading right singular vectors
     follow as in Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011). The
     queries are stacked under the corpus with as much weight as all of it, so none is drowned out.
     """
-    n_terms, n_queries = len(vocabulary), len(queries.texts)
+    used = sum_over_texts(queries, _mark_slots, np.zeros(1 << _SLOT_BITS, np.int32))
+    terms = Terms(np.flatnonzero(used))
+    if not terms.count:
+        return None
+
+    def of_both(add_to: Callable[..., None], zero: np.ndarray) -> list[np.ndarray]:
+        sides = ((docs, False), (queries, True))
+        return [sum_over_texts(rows, partial(add_to, evenly), zero) for rows, evenly in sides]
 
-    def count(total: np.ndarray, texts: pa.Array) -> None:
-        passages = Passages.cut(*term_ids(texts, vocabulary))
-        total += np.append(np.bincount(passages.terms, minlength=n_terms), len(passages.texts))
+    def count(evenly: bool, total: np.ndarray, texts: pa.Array) -> None:
+        passages = terms.passages(*term_hashes(texts), evenly)
+        total += np.append(np.bincount(passages.terms, minlength=terms.count), len(passages.texts))
 
-    counts = sum_over_texts(docs, count, np.zeros(n_terms + 1, np.int64))
-    holders, n_passages = counts[:-1] + np.bincount(queries.terms, minlength=n_terms), counts[-1]
-    idf = np.log1p((n_passages + n_queries) / np.maximum(holders, 1))
+    in_docs, in_queries = of_both(count, np.zeros(terms.count + 1, np.int64))
+    holders, n_passages, n_queries = (in_docs + in_queries)[:-1], in_docs[-1], int(in_queries[-1])
+    idf = np.log1p((n_passages + n_queries) / holders)
 
     random = np.random.default_rng(seed)
-    probes = np.linalg.qr(random.normal(size=(n_terms, rank + _OVERSAMPLING))).Q
+    probes = np.linalg.qr(random.normal(size=(terms.count, rank + _OVERSAMPLING))).Q
     weighted = (idf[:, None] * probes).astype(np.float32, order="C")
 
-    def multiply(total: np.ndarray, texts: pa.Array) -> None:
-        Passages.cut(*term_ids(texts, vocabulary)).add_gram_product(total, weighted)
+    def multiply(evenly: bool, total: np.ndarray, texts: pa.Array) -> None:
+        terms.passages(*term_hashes(texts), evenly).add_gram_product(total, weighted)
+
+    of_docs, of_queries = of_both(multiply, np.zeros_like(weighted))
+    sketch = idf[:, None] * (of_docs * (n_queries / max(n_passages, 1)) + of_queries)
+    singular_vectors = _eigenvectors(sketch, probes)[:, :rank]
+    term_vectors = (idf[:, None] * singular_vectors).astype(np.float32, order="C")
+    sample = _sample_directions(queries, terms, term_vectors, probing.max_sample)
+    return LatentSpace(terms, idf, term_vectors, Cells(sample, n_queries, probing))
+
+
+def _sample_directions(
+    queries: DataFrame, terms: Terms, term_vectors: np.ndarray, size: int
+) -> np.ndarray:
+    """Return the directions of at most so many query passages, chosen and ordered by hash."""
+
+    def directions(batch: pa.RecordBatch) -> Columns:
+        places = terms.passages(*term_hashes(batch["text"]), evenly=True).times(term_vectors)
+        return {"direction": [row.tobytes() for row in unit_rows(places)]}
+
+    every = map_chunks(queries.select("text"), directions, "direction binary").distinct()
+    chosen = every.orderBy(F.xxhash64("direction")).limit(size).collect()
+    values = np.frombuffer(b"".join(row.direction for row in chosen), np.float32)
+    return values.reshape(len(chosen), -1)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+def _mark_slots(total: np.ndarray, texts: pa.Array) -> None:
+    total[_slots(split_terms(texts).hashes())] = 1
+
 
-    sketch = sum_over_texts(docs, multiply, np.zeros_like(weighted))
-    sketch *= n_queries / max(n_passages, 1)
-    queries.add_gram_product(sketch, weighted)
-    return LatentIndex(queries, idf, _eigenvectors(idf[:, None] * sketch, probes)[:, :rank])
+def _in_even_parts(pairs: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join and cut arrays with a column per pair into parts that fit the processor's cache."""
+    waiting = np.empty((2, 0), np.int64)
+    for more in pairs:
+        waiting = np.concatenate([waiting, more], axis=1)
+        while waiting.shape[1] >= _PAIRS_AT_ONCE:
+            yield waiting[:, :_PAIRS_AT_ONCE]
+            waiting = waiting[:, _PAIRS_AT_ONCE:]
+    yield waiting
 
 
 def _eigenvectors(sketch: np.ndarray, probes: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ import pytest
 
 from sessionbook.llm import queries
 from sessionbook.llm.decontamination import BenchmarkItems, Criteria, find_contamination
-from sessionbook.llm.latent import term_ids
+from sessionbook.llm.latent import MAX_TERMS, term_ids
+from sessionbook.plans.usage import Usage
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, run_sql, words
 
 VOCABULARY = words(Random(0), 5_000)
@@ -174,3 +175,48 @@ def test_leaks_are_those_of_a_plain_search_over_every_stretch(spark):
     pairs = product(enumerate(texts), enumerate(items))
     wanted = {(doc_id, n) for (doc_id, text), (n, item) in pairs if leaks(item, text.split())}
     assert found <= wanted and len(found) >= 0.95 * len(wanted) >= 38
+
+
+def test_the_index_finds_reworded_items_of_a_five_megabyte_benchmark(spark):
+    random, vocabulary = Random(6), words(Random(6), 80_000)
+
+    def drawn(count):
+        return [vocabulary[int(len(vocabulary) ** random.random()) - 1] for _ in range(count)]
+
+    items = [drawn(random.randint(15, 60)) for _ in range(24_000)]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(items)]
+    assert sum(len(text) for _, text, _ in rows) > 5_000_000
+    assert len({word for item in items for word in item}) > MAX_TERMS
+    # With every fourth word replaced each is a leak, and no excerpt is left for the exact lookup.
+    planted = [
+        [drawn(1)[0] if at % 4 == 3 else word for at, word in enumerate(item)]
+        for item in items[:400]
+    ]
+    texts = [" ".join(drawn(random.randrange(90)) + item + drawn(30)) for item in planted]
+    docs = documents(spark, enumerate(texts + [" ".join(drawn(150)) for _ in range(100)]))
+
+    checked = find_contamination(docs, spark.createDataFrame(rows, BENCHMARK)).collect()
+
+    found = {(row.doc_id, leak.item_id) for row in checked for leak in row.leaks}
+    assert found <= {(n, n) for n in range(400)} and len(found) >= 0.9 * 400
+
+
+def test_a_further_shard_costs_one_pass_and_changes_no_leak(spark, tmp_path):
+    random, n_docs = Random(7), 20_000
+    items = [phrase(random, 40) for _ in range(100)]
+    texts = [hidden(random, reworded(random, item, n % 5 / 10)) for n, item in enumerate(items)]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(items)]
+    documents(spark, enumerate(texts + [""] * (n_docs - 100))).write.parquet(str(tmp_path / "docs"))
+    docs, size = spark.read.parquet(str(tmp_path / "docs")), sum(len(row[1]) for row in rows)
+
+    def run(max_shard_bytes):
+        benchmark = spark.createDataFrame(rows, BENCHMARK)
+        with Usage().measuring(spark) as usage:
+            checked = find_contamination(docs, benchmark, max_shard_bytes=max_shard_bytes)
+        leaks = dict(checked.where("contaminated").select("doc_id", "leaks").collect())
+        return usage.rows_read // n_docs, leaks
+
+    (passes, whole), (passes_in_halves, halved) = run(2 * size), run(3 * size // 4)
+
+    assert (passes, passes_in_halves) == (3, 4)
+    assert halved == whole and len(whole) >= 80
