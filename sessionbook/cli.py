@@ -16,6 +16,7 @@ from sessionbook.feeds.retention import retain_feeds
 from sessionbook.feeds.store import store_feed, withdraw_day
 from sessionbook.plans.daily import run_daily
 from sessionbook.plans.history_backfill import run_history_backfill
+from sessionbook.plans.history_compaction import compact_history
 from sessionbook.plans.initial_load import run_initial_load
 from sessionbook.plans.repair import run_repair
 from sessionbook.plans.run_log import Start, read_run_log
@@ -26,7 +27,12 @@ from sessionbook.reports.runs import run_history, run_status, run_usage
 from sessionbook.reports.scheduler import of_job
 from sessionbook.runtime import start_spark
 from sessionbook.schemas import FEEDS
-from sessionbook.sources.lookup_store import STORED_DAYS, build_lookup_store, look_up
+from sessionbook.sources.lookup_store import (
+    STORED_DAYS,
+    build_lookup_store,
+    look_up,
+    refresh_lookup_store,
+)
 from sessionbook.sources.sql import name_tables, run_sql
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
@@ -174,6 +180,13 @@ def _build_lookup(spark: SparkSession, options: Namespace) -> None:
     build_lookup_store(Warehouse(spark, options.store), Tables(spark, options.input))
 
 
+def _refresh_lookup(spark: SparkSession, options: Namespace) -> None:
+    """Bring a lookup store up to date, reading only the files that are new to it."""
+    done = refresh_lookup_store(Warehouse(spark, options.store), Tables(spark, options.input))
+    for table, action, rows in done:
+        print(f"{table}: {action}, {rows} rows written")
+
+
 def _lookup(spark: SparkSession, options: Namespace) -> None:
     """Print or save a table's rows of one security, of one of its boards, or of one session."""
     key = {} if options.board is None else {"boardid": options.board}
@@ -200,6 +213,12 @@ def _usage_report(spark: SparkSession, options: Namespace) -> None:
     run_usage(log).show(options.rows, truncate=80)
 
 
+def _compact_history(spark: SparkSession, options: Namespace) -> None:
+    """Sort an adopted history into day folders, and join the folders of each day."""
+    before, after, rows = compact_history(Warehouse(spark, options.warehouse))
+    print(f"{before} folders became {after}, {rows} rows written")
+
+
 def _unused_folders(spark: SparkSession, options: Namespace) -> None:
     """Print the folders of old versions and failed runs, which you may remove."""
     for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
@@ -233,10 +252,12 @@ _COMMANDS = {
     "name-tables": (_name_tables, "warehouse database"),
     "sql": (_sql, "input statement --save --rows"),
     "build-lookup": (_build_lookup, "input store"),
+    "refresh-lookup": (_refresh_lookup, "input store"),
     "lookup": (_lookup, "store table security --board --key --save --rows"),
     "run-log": (_run_log, "warehouse --rows"),
     "job-report": (_job_report, f"warehouse {_JOB} --rows"),
     "usage-report": (_usage_report, f"warehouse {_JOB} --rows"),
+    "compact-history": (_compact_history, "warehouse"),
     "unused-folders": (_unused_folders, "warehouse --keep"),
     "query": (
         _query,

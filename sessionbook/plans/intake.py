@@ -16,14 +16,12 @@ from sessionbook.register.source import session_source
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import LISTINGS
 from sessionbook.sources.scratch import Scratch
-from sessionbook.sources.tables import Tables
+from sessionbook.sources.tables import FILE_IDENTITY, Tables
 from sessionbook.sources.warehouse import Draft, Version
 
 SESSION_BOUNDS = "session_bounds"
 TAKEN_FILES = "taken_files"
 
-_FILE_IDENTITY = ["file", "size", "modified"]
-
 # Warehouse note of incremental runs: the taken files are folded in up to this ``loaded_at``.
 _ARRIVED_UNTIL = "arrived_until"
 
@@ -155,11 +153,11 @@ def _new_rows(
     from_start = not (
         TAKEN_FILES in version.tables
         and (since is None) == (until is None)
-        and version.read(TAKEN_FILES).join(present, _FILE_IDENTITY, "left_anti").isEmpty()
+        and version.read(TAKEN_FILES).join(present, FILE_IDENTITY, "left_anti").isEmpty()
     )
     if not from_start:
         taken = version.read(TAKEN_FILES)
-    unseen = present.join(taken, _FILE_IDENTITY, "left_anti")
+    unseen = present.join(taken, FILE_IDENTITY, "left_anti")
     rows = inputs.rows_of_files(unseen)
     if until:
         ends = rows.groupBy("file").agg(F.max("loaded_at").alias("last_loaded_at"))

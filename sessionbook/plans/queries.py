@@ -35,6 +35,7 @@ from sessionbook.register.bounds import partial_bounds
 from sessionbook.register.previews import bounds_changes, moved_rows
 from sessionbook.register.suspensions import RESTORED_COLUMNS
 from sessionbook.schemas import BOND, HISTORY, REGISTER, SHARE
+from sessionbook.sources.lookup_store import refresh_lookup_store, refresh_report
 from sessionbook.sources.scratch import durable, output_warehouse
 from sessionbook.sources.sql import name_tables
 from sessionbook.sources.tables import Tables
@@ -72,6 +73,16 @@ def daily_actualization(
     return _after_daily_run(_adopted(spark, folder, output), folder, clock).register()
 
 
+def lookup_store_refresh(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Make the daily run, let a lookup store catch up with it, and list what that had to write."""
+    warehouse, store = _adopted(spark, folder, output), output_warehouse(spark, None)
+    refresh_lookup_store(store, Tables(spark, warehouse.folder.uri))
+    done = refresh_lookup_store(store, _after_daily_run(warehouse, folder, clock))
+    return refresh_report(Tables(spark, store.folder.uri), done)
+
+
 def daily_history_append(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK, output: str | None = None
 ) -> DataFrame:

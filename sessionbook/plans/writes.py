@@ -44,14 +44,22 @@ def write_register(draft: Draft, rows: DataFrame, refused_limits: Collection[str
 def append_history(draft: Draft, rows: DataFrame) -> int:
     """Add rows to the history, checked likewise, under their day of archiving; return how many."""
     earlier = history_rows(draft)
-    # Rebalancing joins small days into one task and splits large ones over many.
-    by_day = rows.withColumn(ARCHIVE_DAY, utc_day("dt")).hint("rebalance", ARCHIVE_DAY)
-    write = partial(draft.append_partitions, HISTORY, column=ARCHIVE_DAY, options=BLOOM_FILTERS)
-    appended = _checked(draft, HISTORY, by_day, write)["rows"]
+    write = partial(write_archive_days, draft)
+    appended = _checked(draft, HISTORY, by_archive_day(rows), write)["rows"]
     draft.notes[HISTORY_ROWS] = earlier + appended
     return appended
 
 
+def by_archive_day(rows: DataFrame) -> DataFrame:
+    """Mark history rows with their day; small days share a task, and large ones take many."""
+    return rows.withColumn(ARCHIVE_DAY, utc_day("dt")).hint("rebalance", ARCHIVE_DAY)
+
+
+def write_archive_days(draft: Draft, rows: DataFrame) -> None:
+    """Add a folder to the history for each day of rows that are dealt ``by_archive_day``."""
+    draft.append_partitions(HISTORY, rows, ARCHIVE_DAY, BLOOM_FILTERS)
+
+
 def history_rows(version: Version) -> int:
     """Return the size of the history, which is only counted if the version does not note it."""
     noted = version.notes.get(HISTORY_ROWS)

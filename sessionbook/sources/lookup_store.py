@@ -8,50 +8,73 @@ A lookup narrows its reading in four steps, all of them Parquet's or Spark's own
 4. Pages are short, and the column index passes over those before and after the security.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbook.errors import SessionbookError
+from sessionbook.operators.observed import counted_write
 from sessionbook.runtime import concurrently, shuffle_partitions
 from sessionbook.schemas import FEEDS, HISTORY, LISTING_KEY, REGISTER, SCHEMAS, SESSION_KEY
+from sessionbook.sources.columns import TableFiles
 from sessionbook.sources.skipping import BLOOM_FILTERS, SHELF, SHELVES, shelf_column
-from sessionbook.sources.tables import Tables
-from sessionbook.sources.warehouse import Version, Warehouse
+from sessionbook.sources.tables import FILE_IDENTITY, Tables
+from sessionbook.sources.warehouse import Draft, Version, Warehouse
 
 # The tables of a store, and the trading day that a row of each stands for.
 STORED_DAYS = {**dict.fromkeys(FEEDS, "dt"), **dict.fromkeys((REGISTER, HISTORY), "max_dayoftrade")}
+# A further table of a store: the input files whose rows it holds.
+COPIED_FILES = "copied_files"
+MAX_WRITES = 16
 
 _MAX_SHELVES = 1_024
 _SMALL_UNITS = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 1_000}
 
 
+class Refresh(NamedTuple):
+    """What a refresh did to a table, and how many rows it wrote for that."""
+
+    table_name: str
+    action: str
+    written_rows: int
+
+
 def build_lookup_store(store: Warehouse, inputs: Tables, shelves: int | None = None) -> Version:
     """Publish every row of the seven tables together, in place of the store's earlier content.
 
     By default there is a shelf for each shuffle partition, up to 1,024. Rows are dealt to tasks by
     range, so a security that floods a feed is written by many of them.
     """
-    draft = store.draft()
-    if draft.tables and SHELVES not in draft.notes:
-        raise SessionbookError(f"{store.folder.uri} is in use; give the store a folder of its own")
-    inputs.require_columns(*STORED_DAYS)
-    draft.notes[SHELVES] = shelves or min(shuffle_partitions(store.spark), _MAX_SHELVES)
-
-    def copy(table: str) -> None:
-        order = (SHELF, *SESSION_KEY, STORED_DAYS[table])
-        # The input partition tells even exact copies apart, and is the same when a task is retried.
-        marks = {SHELF: shelf_column(draft.notes[SHELVES]), "origin": F.spark_partition_id()}
-        dealt = inputs.read(table).withColumns(marks).repartitionByRange(*order, "origin")
-        draft.link(table, SCHEMAS[table])
-        options = BLOOM_FILTERS | _SMALL_UNITS
-        draft.append_partitions(table, dealt.sortWithinPartitions(*order), SHELF, options)
-
-    concurrently(store.spark, *(partial(copy, table) for table in STORED_DAYS))
+    draft = _own_draft(store)
+    _start_anew(draft, shelves)
+    _take_in(draft, inputs, MAX_WRITES)
     return draft.publish()
 
 
+def refresh_lookup_store(
+    store: Warehouse, inputs: Tables, max_writes: int = MAX_WRITES
+) -> list[Refresh]:
+    """Make the store hold what a new build would, reading only the files that it does not hold yet.
+
+    A table without new files is ``kept``, and one with some is ``extended`` by their rows, as feeds
+    and history are after a run. If a copied file has changed or gone, as the register's do in every
+    run, the table is ``replaced``. A lookup opens a folder for each write, so a table that would
+    exceed ``max_writes`` is ``compacted``: sorted anew together with its new rows.
+
+    All tables change together, and nothing is published if none does. A missing store is built.
+    """
+    draft = _own_draft(store)
+    if COPIED_FILES not in draft.tables:
+        _start_anew(draft, draft.notes.get(SHELVES))
+    done = _take_in(draft, inputs, max_writes)
+    if any(refresh.action != "kept" for refresh in done):
+        draft.publish()
+    return done
+
+
 def look_up(
     spark: SparkSession, store: str, table: str, securityid: str, **key: str | int | None
 ) -> DataFrame:
@@ -86,3 +109,74 @@ def store_directory(store: Tables) -> DataFrame:
             F.expr("max(last) as last_day"),
         )
     )
+
+
+def refresh_report(store: Tables, done: Sequence[Refresh]) -> DataFrame:
+    """List what a refresh did to each table beside the ``stored_rows`` that the store now has."""
+
+    def line(refresh: Refresh) -> DataFrame:
+        return store.read(refresh.table_name).agg(
+            F.lit(refresh.table_name).alias("table_name"),
+            F.lit(refresh.action).alias("action"),
+            F.lit(refresh.written_rows).cast("long").alias("written_rows"),
+            F.expr("count(*) as stored_rows"),
+        )
+
+    return reduce(DataFrame.union, map(line, done))
+
+
+def _own_draft(store: Warehouse) -> Draft:
+    draft = store.draft()
+    if draft.tables and SHELVES not in draft.notes:
+        raise SessionbookError(f"{store.folder.uri} is in use; give the store a folder of its own")
+    return draft
+
+
+def _start_anew(draft: Draft, shelves: int | None) -> None:
+    for table in (*STORED_DAYS, COPIED_FILES):
+        draft.tables.pop(table, None)
+    draft.notes[SHELVES] = shelves or min(shuffle_partitions(draft.spark), _MAX_SHELVES)
+
+
+def _take_in(draft: Draft, inputs: Tables, max_writes: int) -> list[Refresh]:
+    """List the input once and copy by that list, so that a file which lands meanwhile stays new."""
+    tables = list(STORED_DAYS)
+    listing = inputs.feed_files(tables)
+    copied = draft.read(COPIED_FILES) if COPIED_FILES in draft.tables else listing.where("false")
+    present, identity = draft.replace(COPIED_FILES, listing), ["feed", *FILE_IDENTITY]
+    gone = copied.join(present, identity, "left_anti").select("feed").distinct()
+    outdated = {table for (table,) in gone.collect()} | (STORED_DAYS.keys() - draft.tables.keys())
+    held = copied.where(~F.col("feed").isin(outdated))
+    new = present.join(held, identity, "left_anti").select("feed", "path").collect()
+
+    def update(files: TableFiles) -> Refresh:
+        table, rows = files.table, files.read(draft.spark, SCHEMAS[files.table])
+        if table in outdated:
+            action = "replaced"
+        elif not files.paths:
+            return Refresh(table, "kept", 0)
+        elif len({folder.rpartition("/")[0] for folder in draft.table(table).folders}) < max_writes:
+            action = "extended"
+        else:
+            action, rows = "compacted", draft.read(table).union(rows.select(SCHEMAS[table].names))
+        if action != "extended":
+            draft.link(table, SCHEMAS[table])
+        return Refresh(table, action, _shelve(draft, table, rows))
+
+    changes = inputs.checked_feed_files(new, tables)
+    return list(concurrently(draft.spark, *(partial(update, files) for files in changes)))
+
+
+def _shelve(draft: Draft, table: str, rows: DataFrame) -> int:
+    """Add rows to the shelves of a table in sorted files, and return their number."""
+    order = (SHELF, *SESSION_KEY, STORED_DAYS[table])
+    # The input partition tells even exact copies apart, and is the same when a task is retried.
+    marks = {SHELF: shelf_column(draft.notes[SHELVES]), "origin": F.spark_partition_id()}
+
+    def write(dealt: DataFrame) -> None:
+        options = BLOOM_FILTERS | _SMALL_UNITS
+        draft.append_partitions(table, dealt.sortWithinPartitions(*order), SHELF, options)
+
+    dealt = rows.withColumns(marks).repartitionByRange(*order, "origin")
+    _, counts = counted_write(dealt, {"rows": "true"}, write)
+    return counts["rows"]

@@ -35,6 +35,9 @@ from sessionbook.sources.skipping import (
 )
 from sessionbook.sources.warehouse import INPUT_FOLDER, Draft, Warehouse
 
+# The columns of ``Tables.feed_files`` by which a file is known again.
+FILE_IDENTITY = ["file", "size", "modified"]
+
 # Spark skips files that are a week older than the newest one; a late delivery must still count.
 _MAX_FILE_AGE = "36500d"
 
@@ -134,12 +137,14 @@ class Tables:
         feeds = {feed.table: feed.read(self.spark, SCHEMAS[feed.table]) for feed in chosen}
         return _pool(feeds, "_metadata.file_path as file")
 
-    def checked_feed_files(self, files: Iterable[tuple[str, str]]) -> list[TableFiles]:
+    def checked_feed_files(
+        self, files: Iterable[tuple[str, str]], names: Sequence[str] = FEEDS
+    ) -> list[TableFiles]:
         """Group pairs of feed and path by feed, refusing any file that lacks a declared column."""
-        paths = {name: [] for name in FEEDS}
+        paths = {name: [] for name in names}
         for name, path in files:
             paths[name].append(literal_pattern(path))
-        chosen = [self._files(name, paths[name]) for name in FEEDS]
+        chosen = [self._files(name, paths[name]) for name in names]
         require_columns(self.spark, chosen)
         return chosen
 

@@ -86,3 +86,9 @@ def test_lookups_by_security_board_and_key(run, folders):
     assert run(*lookup).count("EARLY") == 2
     assert run(*lookup, "--board", "MAIN", "--key", "1", "7").count("EARLY") == 2
     assert "EARLY" not in run(*lookup, "--board", "MAIN", "--key", "null", "7")
+    assert run("refresh-lookup", *folders).count("kept, 0 rows written") == 7
+
+
+def test_compaction_of_an_adopted_history(run, folders):
+    run("adopt-tables", *folders)
+    assert "1 folders became 0" in run("compact-history", folders[1])

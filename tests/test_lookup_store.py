@@ -8,16 +8,23 @@ from statistics import median
 import duckdb
 import pytest
 
-from sessionbook.errors import SessionbookError
+from sessionbook.errors import SchemaMismatch, SessionbookError
 from sessionbook.plans.tables import create_tables, import_tables
 from sessionbook.plans.usage import Usage
 from sessionbook.reports.queries import trace_security
 from sessionbook.schemas import HISTORY, REGISTER, SESSION_KEY
-from sessionbook.sources.lookup_store import STORED_DAYS, build_lookup_store, look_up
+from sessionbook.sources.lookup_store import (
+    STORED_DAYS,
+    build_lookup_store,
+    look_up,
+    refresh_lookup_store,
+)
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, records
-from tests.support.rows import feed_row, register_row, write_tables
+from tests.support.landing import Landing
+from tests.support.odd_exchange import odd_exchange
+from tests.support.rows import feed_row, register_row, write_rows, write_tables
 
 
 def built(store, folder, **options):
@@ -25,6 +32,16 @@ def built(store, folder, **options):
     return store.folder.uri
 
 
+def refreshed(store, folder, **options):
+    """Return the action and the rows written for each table that a refresh changes."""
+    inputs = Tables(store.spark, folder)
+    done = refresh_lookup_store(store, inputs, **options)
+    changed = {table: (action, rows) for table, action, rows in done if action != "kept"}
+    for table in changed:
+        assert_same_rows(Tables(store.spark, store.folder.uri).read(table), inputs.read(table))
+    return changed
+
+
 def rows_read(spark, query):
     with Usage().measuring(spark) as usage:
         query.collect()
@@ -108,3 +125,40 @@ def test_a_store_is_not_built_over_a_working_warehouse(warehouse, odd_folder):
     with pytest.raises(SessionbookError, match="a folder of its own"):
         built(warehouse, odd_folder)
     assert warehouse.latest().read(HISTORY).isEmpty()
+
+
+def test_a_refresh_reads_only_new_files_and_follows_those_that_change(spark, warehouse, tmp_path):
+    landing = Landing(tmp_path / "input", odd_exchange())
+    landing.deliver(bond_main=[feed_row(f"S{n}", -9) for n in range(5_000)])
+    feed = landing.path / "bond_main.parquet"
+    assert refreshed(warehouse, landing.folder).keys() == STORED_DAYS.keys()
+
+    write_rows(feed / "late [1].parquet", "bond_main", [feed_row("S1", -9), feed_row("NEW", -30)])
+    with Usage().measuring(spark) as usage:
+        done = refresh_lookup_store(warehouse, Tables(spark, landing.folder))
+    assert ("bond_main", "extended", 2) in done and 2 <= usage.rows_read < 100
+    assert look_up(spark, warehouse.folder.uri, "bond_main", "S1").count() == 2
+    assert refreshed(warehouse, landing.folder) == {} and warehouse.latest().number == 2
+
+    write_rows(feed / "next.parquet", "bond_main", [feed_row("S1", -1)])
+    assert refreshed(warehouse, landing.folder, max_writes=2) == {"bond_main": ("compacted", 5_003)}
+    assert len(Tables(spark, warehouse.folder.uri).near_security("S1").paths("bond_main")) == 1
+
+    write_rows(feed / "1.parquet", "bond_main", [feed_row("S2", -9)])
+    assert refreshed(warehouse, landing.folder) == {"bond_main": ("replaced", 4)}
+
+
+def test_a_failed_refresh_shows_nothing_and_its_retry_copies_once(spark, warehouse, tmp_path):
+    landing = Landing(tmp_path / "input", {})
+    store = built(warehouse, landing.folder)
+    write_rows(landing.path / "bond_main.parquet/1.parquet", "bond_main", [feed_row("A", -1)])
+    broken = landing.path / "share_main.parquet/1.parquet"
+    duckdb.sql(f"copy (select 'B' as securityid) to '{broken}'")
+
+    with pytest.raises(SchemaMismatch, match="share_main lacks"):
+        refreshed(warehouse, landing.folder)
+
+    assert look_up(spark, store, "bond_main", "A").isEmpty()
+    write_rows(broken, "share_main", [feed_row("B", -1)])
+    once = dict.fromkeys(("bond_main", "share_main"), ("extended", 1))
+    assert refreshed(warehouse, landing.folder) == once
