@@ -1,4 +1,4 @@
-"""An index of unit vectors by k-means cell, in which a search opens only the nearest cells."""
+"""An index of unit vectors by k-means cell, for exact searches and for quicker, rough ones."""
 
 from collections.abc import Iterator
 from math import isqrt
@@ -6,24 +6,31 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sessionbook.llm.arrays import bounds_of, sum_rows
+from sessionbook.llm.arrays import bounds_of, owners_of, sum_rows
 
 _ROUNDS = 4
 _MIN_CELL_SIZE = 32
 _ROWS_AT_ONCE = 2_048
+# Far more than single precision can shift an angle by.
+_ANGLE_MARGIN = 0.01
 
 
 class Probing(NamedTuple):
-    """How thorough an index is. More homes and probes find more, and take longer."""
+    """How thorough an index is. Unless it is exact, more homes and probes find more, slower."""
 
     # A vector is listed in its nearest ``homes`` cells, and a search opens its nearest ``probes``.
     homes: int = 4
     probes: int = 32
     # The most vectors that the cells are fitted to. All vectors are indexed.
     max_sample: int = 32_768
+    # Whether a search opens every cell that can hold a close vector, not just the nearest ones.
+    exact: bool = True
 
     def n_cells(self, n_vectors: int) -> int:
-        """Return the number of cells for so many vectors: one, unless more would spare work."""
+        """Return the number of cells for so many vectors: one, unless more would spare work.
+
+        The sample bounds the number. Further vectors make the cells fuller, and none is left out.
+        """
         n_cells = min(6 * isqrt(n_vectors), min(n_vectors, self.max_sample) // _MIN_CELL_SIZE)
         return n_cells if n_cells > self.homes * self.probes else 1
 
@@ -74,6 +81,33 @@ class CellIndex:
                     yield visitors[searches], self._members[members]
 
 
+class ExactIndex:
+    """Each vector in one cell, and the cone around each cell's vectors, so that none is missed."""
+
+    def __init__(self, cells: Cells, directions: np.ndarray):
+        self._members, self._bounds = cells.members(directions, 1)
+        self._axes = unit_rows(sum_rows(directions, self._members, self._bounds))
+        homes = owners_of(self._bounds)
+        cosines = np.einsum("ij,ij->i", directions[self._members], self._axes[homes])
+        self._radii = np.zeros(len(self._axes))
+        np.maximum.at(self._radii, homes, _angles(cosines))
+
+    def meetings(
+        self, directions: np.ndarray, min_cosine: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like ``CellIndex.meetings``; every pair with at least that cosine meets exactly once.
+
+        A search skips a cell only if the triangle inequality puts its whole cone out of reach.
+        """
+        reaches = self._radii + _angles(min_cosine) + _ANGLE_MARGIN
+        for searches in _blocks(0, len(directions)):
+            opens = _angles(self._axes @ directions[searches].T) <= reaches[:, None]
+            for cell in np.flatnonzero(opens.any(axis=1)).tolist():
+                visitors = searches.start + np.flatnonzero(opens[cell])
+                for members in _blocks(self._bounds[cell], self._bounds[cell + 1]):
+                    yield visitors, self._members[members]
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Scale every row to length one. Rows of zeros stay so."""
     return vectors / row_lengths(vectors)[:, None]
@@ -84,5 +118,9 @@ def row_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(min=1e-9)
 
 
+def _angles(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def _blocks(start: int, end: int) -> Iterator[slice]:
     return (slice(at, min(at + _ROWS_AT_ONCE, end)) for at in range(start, end, _ROWS_AT_ONCE))

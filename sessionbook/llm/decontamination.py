@@ -83,7 +83,8 @@ def find_contamination(
     ``cosine`` is 0 if only that found the leak.
 
     Two passes over the documents fit one latent space for the whole benchmark. In a third, their
-    windows probe an index of the benchmark's passages, as thoroughly as ``probing`` says. An index
+    windows search an index of the benchmark's passages, and meet every one within ``min_cosine``;
+    ``Probing(exact=False)`` opens only the nearest cells instead, and can miss some. An index
     is broadcast, so it holds at most ``max_shard_bytes`` of items, unless one item is larger. Each
     further shard repeats that last pass alone, and the result is the same however many there are.
     Null or empty texts are clean. Rows are judged by their text, whatever the id.

@@ -22,7 +22,7 @@ from sessionbook.llm.arrays import (
     run_starts,
     sum_rows,
 )
-from sessionbook.llm.cells import CellIndex, Cells, Probing, row_lengths, unit_rows
+from sessionbook.llm.cells import CellIndex, Cells, ExactIndex, Probing, row_lengths, unit_rows
 from sessionbook.llm.frames import Columns, map_chunks, sum_over_texts
 from sessionbook.llm.words import Vocabulary, split_terms
 
@@ -100,7 +100,8 @@ class LatentIndex:
         self.queries = queries = space.terms.passages(hashes, bounds, evenly=True)
         places = queries.times(space.term_vectors)
         self._lengths, self._directions = row_lengths(places), unit_rows(places)
-        self._index = CellIndex(space.cells, self._directions)
+        self._exact = space.cells.probing.exact
+        self._index = (ExactIndex if self._exact else CellIndex)(space.cells, self._directions)
         # Each query's terms and their parts of its weight, padded with terms that weigh nothing.
         filled = np.arange(PASSAGE_WORDS) < np.diff(queries.term_bounds)[:, None]
         self._terms = np.zeros(filled.shape, np.int16)
@@ -129,7 +130,11 @@ class LatentIndex:
         self, windows: "_Windows", min_cosine: float, min_share: float
     ) -> Iterator[np.ndarray]:
         """Yield the pairs that pass in the latent space, as a row of windows and one of queries."""
-        for window, query in self._index.meetings(windows.directions):
+        if self._exact:
+            meetings = self._index.meetings(windows.directions, min_cosine)
+        else:
+            meetings = self._index.meetings(windows.directions)
+        for window, query in meetings:
             cosines = windows.directions[window] @ self._directions[query].T
             close = np.flatnonzero(cosines >= min_cosine)
             rows, columns = np.divmod(close, len(query))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sessionbook.llm.cells import CellIndex, Cells, Probing, unit_rows
+from sessionbook.llm.cells import CellIndex, Cells, ExactIndex, Probing, unit_rows
 
 
 def met(index, searches, n_vectors):
@@ -33,3 +33,20 @@ def test_copies_of_one_vector_all_meet_every_search_even_one_without_a_direction
     cells = Cells(np.eye(1, 8), n_vectors, Probing())
     index = CellIndex(cells, np.eye(1, 8).repeat(n_vectors, axis=0))
     assert (met(index, unit_rows(np.eye(9, 8)), n_vectors) == 1).all()
+
+
+@pytest.mark.parametrize(("min_cosine", "most_met"), [(-1, 1), (0, 1), (0.3, 1), (0.95, 0.3)])
+def test_an_exact_search_meets_every_close_vector_once(min_cosine, most_met):
+    random = np.random.default_rng(1)
+    vectors = unit_rows(random.normal(size=(20_000, 8))).astype(np.float32)
+    vectors[-1] = 0
+    searches = vectors[-2_100:]
+    cells = Cells(vectors[:5_000], len(vectors), Probing(max_sample=5_000))
+
+    counts = np.zeros((len(searches), len(vectors)), np.int8)
+    for visitors, members in ExactIndex(cells, vectors).meetings(searches, min_cosine):
+        counts[np.ix_(visitors, members)] += 1
+
+    assert counts[searches @ vectors.T >= min_cosine].all()
+    assert counts.max() == 1 and counts.mean() <= most_met
+    assert not list(ExactIndex(cells, vectors[:0]).meetings(searches, min_cosine))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from sessionbook.llm import queries
+from sessionbook.llm.cells import Probing
 from sessionbook.llm.decontamination import BenchmarkItems, Criteria, find_contamination
 from sessionbook.llm.latent import MAX_TERMS, term_ids
 from sessionbook.plans.usage import Usage
@@ -220,3 +221,20 @@ def test_a_further_shard_costs_one_pass_and_changes_no_leak(spark, tmp_path):
 
     assert (passes, passes_in_halves) == (3, 4)
     assert halved == whole and len(whole) >= 80
+
+
+def test_no_leak_is_lost_in_cells_beyond_the_nearest(spark):
+    random = Random(8)
+    items = [phrase(random, random.randint(12, 30)) for _ in range(1_500)]
+    texts = [hidden(random, reworded(random, item, 0.25)) for item in items[:200]]
+    rows = [(n, " ".join(item), None) for n, item in enumerate(items)]
+    docs, benchmark = documents(spark, enumerate(texts)), spark.createDataFrame(rows, BENCHMARK)
+    in_many_cells, in_one_cell = Probing(homes=1, probes=1), Probing()
+    assert in_many_cells.n_cells(len(items)) > 40 and in_one_cell.n_cells(len(items)) == 1
+
+    def leaks(probing):
+        checked = find_contamination(docs, benchmark, probing=probing).collect()
+        return {(row.doc_id, leak.item_id, leak.overlap) for row in checked for leak in row.leaks}
+
+    wanted = leaks(in_one_cell)
+    assert leaks(in_many_cells) == wanted and len(wanted) > 190
