@@ -9,6 +9,7 @@ from sessionbook.feeds import rows
 from sessionbook.feeds.quarantine import QUARANTINED_ROWS, split_feeds
 from sessionbook.feeds.retention import ARCHIVED_ROWS, retain_feeds, retention_counts
 from sessionbook.feeds.store import bounds_to_repair, store_feed, withdraw_day
+from sessionbook.operators.task_size import bounded_tasks
 from sessionbook.schemas import BOND_FEEDS, FEEDS
 from sessionbook.sources.lookup_store import build_lookup_store, store_directory
 from sessionbook.sources.scratch import output_warehouse
@@ -28,8 +29,9 @@ def feed_quarantine(spark: SparkSession, folder: str, output: str | None = None)
 
 def feed_compaction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the feeds anew with one row per session and day, the latest correction winning."""
-    compacted = rows.compacted(_checked_feeds(spark, folder))
-    return output_warehouse(spark, output).save("compacted_feeds", compacted)
+    feed_rows = _checked_feeds(spark, folder)
+    with bounded_tasks(feed_rows):
+        return output_warehouse(spark, output).save("compacted_feeds", rows.compacted(feed_rows))
 
 
 def feed_rows_with_bounds(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,14 +55,24 @@ def on_first_day(feed_rows: DataFrame) -> DataFrame:
 def compacted(feed_rows: DataFrame) -> DataFrame:
     """Keep one row per feed, session and day: the latest arrival, then the greatest values."""
     latest = F.max(F.struct("loaded_at", "lasttradedate", "matdate", "shortname", "typecode"))
-    rows, key = led_by_hash(feed_rows, FEED_SESSION_KEY)
-    return (
-        rows.groupBy(*key, "dt")
-        .agg(
-            latest.alias("latest"),
-            F.count("*").alias("source_rows"),
-            F.min("loaded_at").alias("first_loaded_at"),
+    hot = find_hot_keys(feed_rows, SESSION_KEY)
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        rows, key = led_by_hash(rows, FEED_SESSION_KEY)
+        return (
+            rows.groupBy(*key, "dt")
+            .agg(
+                latest.alias("latest"),
+                F.count("*").alias("source_rows"),
+                F.min("loaded_at").alias("first_loaded_at"),
+            )
+            .select("*", "latest.*")
+            .select("feed", *FEED_COLUMNS, "source_rows", "first_loaded_at")
         )
-        .select("*", "latest.*")
-        .select("feed", *FEED_COLUMNS, "source_rows", "first_loaded_at")
-    )
+
+    def by_session(rows: DataFrame) -> DataFrame:
+        # Most days have one row, so combining them before the shuffle would only cost a sort.
+        # A session's days also compress far better side by side.
+        return by_day(rows.repartition(*FEED_SESSION_KEY))
+
+    return hot.split(feed_rows, for_hot=by_day, for_others=by_session)
