@@ -160,7 +160,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     folders = (options.input, options.warehouse)
     stream = FeedStream(spark, *folders, options.interval, options.files_per_batch)
     if start := _STREAMS.get(options.job):
-        start(stream, **_settings_for(start, options)).awaitTermination()
+        stream.run(start, **_settings_for(start, options))
     else:
         run_register_stream(stream, _clock(options), Start(**_settings_for(Start, options)))
 

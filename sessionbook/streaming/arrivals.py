@@ -1,15 +1,23 @@
 """Feed rows partitioned by their day of arrival, so that a batch looks back at few days."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sessionbook.functions.times import utc_day
+from sessionbook.operators.task_size import max_task_rows
 from sessionbook.sources.skipping import in_partitions
 from sessionbook.sources.warehouse import Draft, Version
 
 _ARRIVAL_DAY = "arrival_day"
+# Days are looked up by their number since 1970, and a missing one by a number that no day has.
+_FIRST_DAY, _NO_DAY = date(1970, 1, 1), 2**31 - 1
+# A small batch is spread over idle cores too, but not in files of fewer rows than this.
+_MIN_TASK_ROWS = 20_000
 
 
 def arrival_days(rows: DataFrame) -> set[date]:
@@ -17,18 +25,54 @@ def arrival_days(rows: DataFrame) -> set[date]:
     return {day for (day,) in rows.select(utc_day("loaded_at")).distinct().collect() if day}
 
 
+def rows_per_day(rows: DataFrame) -> dict[date | None, int]:
+    """Count the rows by their day of arrival."""
+    return dict(rows.groupBy(utc_day("loaded_at")).count().collect())
+
+
 def around(days: Iterable[date], margin: int) -> set[date]:
     """Return the days together with so many before and after each."""
     return {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
 
 
-def append_arrivals(draft: Draft, table: str, rows: DataFrame) -> None:
-    """Add feed rows to a table, in a folder for each day of arrival."""
-    by_day = rows.withColumn(_ARRIVAL_DAY, utc_day("loaded_at")).hint("rebalance", _ARRIVAL_DAY)
-    draft.append_partitions(table, by_day, _ARRIVAL_DAY)
+def append_arrivals(
+    draft: Draft,
+    table: str,
+    rows: DataFrame,
+    sizes: Mapping[date | None, int] | None = None,
+    spread: Column | None = None,
+    distinct: bool = False,
+) -> None:
+    """Add feed rows to a table, in a folder for each day of arrival, with a single shuffle.
+
+    ``sizes`` is ``rows_per_day`` of these rows or of more, if that is known. ``spread`` is the hash
+    by which a large day is shared among tasks, by default that of the whole row. It must be equal
+    for equal rows, which ``distinct`` then stores once.
+    """
+    sizes = rows_per_day(rows) if sizes is None else sizes
+    spread = F.xxhash64(*rows.columns) if spread is None else spread
+    by_day = _dealt_by_day(rows.withColumn(_ARRIVAL_DAY, utc_day("loaded_at")), sizes, spread)
+    if distinct:
+        by_day = by_day.distinct()
+    draft.append_partitions(table, by_day.drop("_task"), _ARRIVAL_DAY)
 
 
 def read_arrivals(version: Version, table: str, days: Iterable[date]) -> DataFrame:
     """Return the rows of such a table that arrived on some days, without listing any other day."""
     schema, folders = version.table(table)
     return version.spark.read.schema(schema).parquet(*in_partitions(folders, _ARRIVAL_DAY, days))
+
+
+def _dealt_by_day(rows: DataFrame, sizes: Mapping[date | None, int], spread: Column) -> DataFrame:
+    """Lay the days end to end and cut them into equal tasks, each numbered in ``_task``."""
+    spark, sizes = rows.sparkSession, sizes or {None: 1}
+    total = sum(sizes.values())
+    busy_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_TASK_ROWS)
+    n_tasks = max(ceil(total / max_task_rows(spark)), busy_cores)
+    entries = ", ".join(
+        f"{(day - _FIRST_DAY).days if day else _NO_DAY}, array({start}L, {size}L)"
+        for (day, size), start in zip(sizes.items(), accumulate(sizes.values(), initial=0))
+    )
+    span = F.expr(f"map({entries})[coalesce(unix_date({_ARRIVAL_DAY}), {_NO_DAY})]")
+    task = F.floor((span[0] + F.pmod(spread, span[1])) / ceil(total / n_tasks))
+    return rows.withColumn("_task", task.cast("int")).repartitionById(n_tasks, "_task")

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sessionbook.feeds.quarantine import invalid_rows
 from sessionbook.functions.validity import is_valid
+from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import join_on
+from sessionbook.operators.task_size import bounded_tasks
 from sessionbook.runtime import concurrently
 from sessionbook.schemas import FEEDS
 from sessionbook.sources.warehouse import Draft, Version
-from sessionbook.streaming.arrivals import append_arrivals, arrival_days, read_arrivals
+from sessionbook.streaming.arrivals import append_arrivals, read_arrivals, rows_per_day
 from sessionbook.streaming.keyed_table import KeyedTable
 from sessionbook.streaming.runner import FeedStream
 
@@ -50,19 +52,24 @@ def ingest_counts(version: Version) -> DataFrame:
 def _stage(draft: Draft, batch: DataFrame) -> None:
     valid = batch.where(is_valid()).drop("asset_class")
     arrivals = valid.groupBy(*_ARRIVALS.key).agg(F.count("*").alias("rows"))
-    concurrently(
-        draft.spark,
-        lambda: _store_new_rows(draft, valid),
-        lambda: _ARRIVALS.accumulate(draft, arrivals, {"rows": add}),
-        lambda: draft.append(INGEST_QUARANTINE, invalid_rows(batch)),
-    )
+    with bounded_tasks(batch):
+        concurrently(
+            draft.spark,
+            lambda: _store_new_rows(draft, batch, valid),
+            lambda: _ARRIVALS.accumulate(draft, arrivals, {"rows": add}),
+            lambda: draft.append(INGEST_QUARANTINE, invalid_rows(batch)),
+        )
 
 
-def _store_new_rows(draft: Draft, valid: DataFrame) -> None:
-    rows = valid.distinct()
+def _store_new_rows(draft: Draft, batch: DataFrame, valid: DataFrame) -> None:
+    """Drop repeats in the shuffle that the write needs anyway; only a flood's copies go earlier."""
+    sizes, hot = rows_per_day(batch), find_hot_keys(batch, ["securityid"])
+    rows = hot.split(valid, for_hot=lambda flood: flood.distinct())
     if INGESTED_ROWS in draft.tables:
         span = valid.select(*(F.unix_micros(end("loaded_at")) for end in (F.min, F.max))).first()
         within = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
-        stored = read_arrivals(draft, INGESTED_ROWS, arrival_days(valid)).where(within)
+        stored = read_arrivals(draft, INGESTED_ROWS, sizes.keys() - {None}).where(within)
         rows = join_on(rows, stored, valid.columns, "left_anti")
-    append_arrivals(draft, INGESTED_ROWS, rows)
+    # A security's rows compress best in one file, unless they are too many for one task.
+    spread = F.when(hot.condition, F.xxhash64(*valid.columns)).otherwise(F.xxhash64("securityid"))
+    append_arrivals(draft, INGESTED_ROWS, rows, sizes, spread, distinct=True)

@@ -19,7 +19,7 @@ from sessionbook.streaming.runner import FeedStream
 def stream_feed_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ingest the feeds; count per feed and day the rows stored, quarantined and repeated."""
     stream = _stream(spark, folder, output)
-    ingest.start_ingest(stream).awaitTermination()
+    stream.run(ingest.start_ingest)
     return ingest.ingest_counts(stream.warehouse.latest())
 
 

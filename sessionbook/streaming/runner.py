@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionbook.errors import SessionbookError
+from sessionbook.operators.task_size import bounded_reads
 from sessionbook.plans.usage import Usage
 from sessionbook.sources.tables import Tables
 from sessionbook.sources.warehouse import Draft, Warehouse
@@ -52,6 +53,14 @@ class FeedStream:
         """The warehouse that holds the job's tables and its checkpoint."""
         return Warehouse(self.spark, self.warehouse_folder)
 
+    def run(self, start: Callable[..., StreamingQuery], **settings: object) -> None:
+        """Start a job and wait for its end, reading even a large backlog in bounded tasks.
+
+        Spark cuts a batch's files into tasks before the job sees it, by the session's settings.
+        """
+        with bounded_reads(self.spark):
+            start(self, **settings).awaitTermination()
+
     def start(
         self,
         name: str,

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sessionbook.catalog import named_queries
 from sessionbook.operators.task_size import MAX_TASK_ROWS_SETTING, bounded_tasks
+from sessionbook.plans.usage import Usage
+from sessionbook.streaming.ingest import INGESTED_ROWS
 from tests.support.compare import assert_same_rows, expected
-from tests.support.rows import feed_row, write_tables
+from tests.support.rows import at, feed_row, write_tables
 
 TASK_ROWS = 200
 
@@ -51,3 +53,15 @@ def test_compaction_keeps_each_session_together_in_a_bounded_task(spark, tmp_pat
     assert_same_rows(compacted, expected("feed_compaction", folder))
     assert rows_of_largest_file(compacted) < 2 * TASK_ROWS
     assert compacted.select("securityid", "_metadata.file_path").distinct().count() == 2_000
+
+
+def test_ingest_shuffles_one_large_delivery_once_and_in_bounded_tasks(spark, tmp_path, warehouse):
+    rows = publications(300, 20, loaded_at=at(1))
+    folder = write_tables(tmp_path / "input", bond_main=rows + rows[::10])
+
+    with Usage().measuring(spark) as usage:
+        counts = named_queries()["stream_feed_ingest"](spark, folder, warehouse.folder.uri)
+
+    assert_same_rows(counts, expected("stream_feed_ingest", folder))
+    assert len(rows) < usage.rows_shuffled < 1.5 * len(rows)
+    assert rows_of_largest_file(warehouse.latest().read(INGESTED_ROWS)) < 3 * TASK_ROWS
