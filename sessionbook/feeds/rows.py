@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from sessionbook.operators.day_sets import first_day_totals
 from sessionbook.operators.hot_keys import find_hot_keys
 from sessionbook.operators.joins import salted_join
+from sessionbook.operators.prefilter import possible_matches
 from sessionbook.operators.sorting import led_by_hash
+from sessionbook.operators.task_size import bounded_tasks
 from sessionbook.register.bounds import DAY_BOUNDS, day_bounds
 from sessionbook.schemas import CLASS_SESSION_KEY, FEED_COLUMNS, FEED_SESSION_KEY, SESSION_KEY
+from sessionbook.sources.scratch import Scratch, durable
 
 
 def with_bounds(feed_rows: DataFrame) -> DataFrame:
@@ -34,8 +37,19 @@ def with_bounds(feed_rows: DataFrame) -> DataFrame:
 
 
 def on_first_day(feed_rows: DataFrame) -> DataFrame:
-    """Keep all rows of each session's first day in each feed; ``tied_rows`` says how many."""
+    """Keep all rows of each session's first day in each feed; ``tied_rows`` says how many.
+
+    The first days are found from the keys alone, so that few later rows have to be sorted.
+    """
     dated = feed_rows.where("dt is not null").select("feed", *FEED_COLUMNS)
+    first_days = dated.groupBy(*FEED_SESSION_KEY).agg(F.min("dt").alias("dt"))
+    with Scratch(dated.sparkSession) as scratch:
+        candidates = scratch.store(possible_matches(dated, first_days, first_days.columns))
+        with bounded_tasks(candidates):
+            return durable(_earliest(candidates))
+
+
+def _earliest(dated: DataFrame) -> DataFrame:
     hot = find_hot_keys(dated, SESSION_KEY)
 
     def by_join(rows: DataFrame) -> DataFrame:

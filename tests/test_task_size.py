@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionbook.catalog import named_queries
+from sessionbook.operators.prefilter import possible_matches
+from sessionbook.operators.sorting import led_by_hash
 from sessionbook.operators.task_size import MAX_TASK_ROWS_SETTING, bounded_tasks
 from sessionbook.plans.usage import Usage
 from sessionbook.streaming.ingest import INGESTED_ROWS
@@ -65,3 +67,25 @@ def test_ingest_shuffles_one_large_delivery_once_and_in_bounded_tasks(spark, tmp
     assert_same_rows(counts, expected("stream_feed_ingest", folder))
     assert len(rows) < usage.rows_shuffled < 1.5 * len(rows)
     assert rows_of_largest_file(warehouse.latest().read(INGESTED_ROWS)) < 3 * TASK_ROWS
+
+
+def test_first_days_are_picked_without_sorting_the_later_ones(spark, tmp_path, monkeypatch):
+    rows = publications(100, 40) + publications(100, 40, tradingsession=None) * 2
+    folder, sorted_rows = write_tables(tmp_path, share_main=rows), []
+
+    def watched(rows, keys):
+        sorted_rows.append(rows.count())
+        return led_by_hash(rows, keys)
+
+    monkeypatch.setattr("sessionbook.feeds.rows.led_by_hash", watched)
+    first = named_queries()["first_day_rows"](spark, folder)
+
+    assert_same_rows(first, expected("first_day_rows", folder))
+    assert 300 <= sum(sorted_rows) < 330
+
+
+def test_a_prefilter_keeps_every_wanted_row_once_and_few_others(spark):
+    rows = spark.range(400_000).selectExpr("id", "nullif(id, 0) as k")
+    kept = possible_matches(rows, rows.where("id % 2 = 0"), ["k"])
+    counts = dict(kept.groupBy(F.expr("id % 2")).count().collect())
+    assert counts[0] == 200_000 and counts.get(1, 0) < 200
