@@ -53,7 +53,7 @@ def stream_main_evening_match(
 ) -> DataFrame:
     """Pair each evening bond publication with that day's main one, or flag it as unmatched."""
     stream = _stream(spark, folder, output)
-    evening_match.start_evening_match(stream).awaitTermination()
+    stream.run(evening_match.start_evening_match)
     return evening_match.EVENING_MATCHES.read(stream.warehouse.latest())
 
 

@@ -8,6 +8,7 @@ from sessionbook.operators.prefilter import possible_matches
 from sessionbook.operators.sorting import led_by_hash
 from sessionbook.operators.task_size import MAX_TASK_ROWS_SETTING, bounded_tasks
 from sessionbook.plans.usage import Usage
+from sessionbook.streaming.evening_match import EVENING_MATCHES
 from sessionbook.streaming.ingest import INGESTED_ROWS
 from tests.support.compare import assert_same_rows, expected
 from tests.support.rows import at, feed_row, write_tables
@@ -89,3 +90,13 @@ def test_a_prefilter_keeps_every_wanted_row_once_and_few_others(spark):
     kept = possible_matches(rows, rows.where("id % 2 = 0"), ["k"])
     counts = dict(kept.groupBy(F.expr("id % 2")).count().collect())
     assert counts[0] == 200_000 and counts.get(1, 0) < 200
+
+
+def test_a_backlog_of_evening_rows_is_matched_in_bounded_tasks(spark, tmp_path, warehouse):
+    rows = publications(1_000, 3)
+    folder = write_tables(tmp_path / "input", bond_main=rows[100:], bond_evening=rows)
+
+    matches = named_queries()["stream_main_evening_match"](spark, folder, warehouse.folder.uri)
+
+    assert_same_rows(matches, expected("stream_main_evening_match", folder))
+    assert rows_of_largest_file(warehouse.latest().read(EVENING_MATCHES.name)) < TASK_ROWS
