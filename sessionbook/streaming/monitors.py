@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionbook.operators.joins import join_on
+from sessionbook.operators.joins import join_on, salted_join
+from sessionbook.operators.task_size import bounded_tasks
 from sessionbook.register.bounds import day_bounds
 from sessionbook.schemas import BOND_FEEDS, FEEDS, LISTING_KEY, SESSION_KEY
 from sessionbook.sources.warehouse import Draft
@@ -75,20 +76,19 @@ def start_reopening_alerts(stream: FeedStream) -> StreamingQuery:
     }
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        days = batch.groupBy(*SESSION_KEY, "dt").agg(
-            F.count("*").alias("rows"), F.min("loaded_at").alias("loaded_at")
-        )
-        alerts = (
-            join_on(days, closed, SESSION_KEY)
-            .where("dt > max_dayoftrade")
-            .groupBy("id", "end_session_date")
-            .agg(
-                F.min("dt").alias("first_new_day"),
-                F.max("dt").alias("last_new_day"),
-                F.min("loaded_at").alias("first_loaded_at"),
-                F.sum("rows").alias("new_rows"),
+        # Most sessions have one row a day, so totals by day would only add a second shuffle.
+        with bounded_tasks(batch):
+            alerts = (
+                salted_join(batch, closed, SESSION_KEY)
+                .where("dt > max_dayoftrade")
+                .groupBy("id", "end_session_date")
+                .agg(
+                    F.min("dt").alias("first_new_day"),
+                    F.max("dt").alias("last_new_day"),
+                    F.min("loaded_at").alias("first_loaded_at"),
+                    F.count("*").alias("new_rows"),
+                )
             )
-        )
-        REOPENING_ALERTS.accumulate(draft, alerts, combiners)
+            REOPENING_ALERTS.accumulate(draft, alerts, combiners)
 
     return stream.start(REOPENING_ALERTS.name, FEEDS, stage, dated(*SESSION_KEY, "dt", "loaded_at"))

@@ -44,7 +44,7 @@ def stream_reopened_sessions(
 ) -> DataFrame:
     """Alert on rows that arrive for sessions which the register holds as closed."""
     stream = _stream(spark, folder, output)
-    monitors.start_reopening_alerts(stream).awaitTermination()
+    stream.run(monitors.start_reopening_alerts)
     return monitors.REOPENING_ALERTS.read(stream.warehouse.latest())
 
 

@@ -11,7 +11,7 @@ from sessionbook.plans.usage import Usage
 from sessionbook.streaming.evening_match import EVENING_MATCHES
 from sessionbook.streaming.ingest import INGESTED_ROWS
 from tests.support.compare import assert_same_rows, expected
-from tests.support.rows import at, feed_row, write_tables
+from tests.support.rows import at, day, feed_row, register_row, write_tables
 
 TASK_ROWS = 200
 
@@ -100,3 +100,15 @@ def test_a_backlog_of_evening_rows_is_matched_in_bounded_tasks(spark, tmp_path,
 
     assert_same_rows(matches, expected("stream_main_evening_match", folder))
     assert rows_of_largest_file(warehouse.latest().read(EVENING_MATCHES.name)) < TASK_ROWS
+
+
+def test_reopening_alerts_shuffle_each_feed_row_once(spark, tmp_path):
+    rows, closed = publications(200, 30), {"end_session_date": day(-9), "max_dayoftrade": day(-9)}
+    register = [register_row(n, f"S{n % 150}", **closed) for n in range(160)]
+    folder = write_tables(tmp_path, share_main=rows + rows[:200], session_register=register)
+
+    with Usage().measuring(spark) as usage:
+        alerts = named_queries()["stream_reopened_sessions"](spark, folder)
+
+    assert_same_rows(alerts, expected("stream_reopened_sessions", folder))
+    assert len(rows) < usage.rows_shuffled < 1.5 * len(rows)
